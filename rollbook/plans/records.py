@@ -11,7 +11,14 @@ from rollbook.operators.coercion import infer_types
 from rollbook.operators.columns import has_columns, rename_columns
 from rollbook.sources.inputs import Source, open_inputs
 
-DATASETS = ("departments", "employees", "students", "performance")
+# Each dataset with the name under which the offices deliver it.
+FILE_NAMES = {
+    "departments": "Department_Information.csv",
+    "employees": "Employee_Information.csv",
+    "students": "Student_Counceling_Information.csv",
+    "performance": "Student_Performance_Data.csv",
+}
+DATASETS = tuple(FILE_NAMES)
 
 # A student sits a paper once, so this pair is meant to identify a performance row.
 PAIR = ("student_id", "paper_id")
