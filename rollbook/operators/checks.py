@@ -144,14 +144,17 @@ def count_failures(table: DataFrame, checks: Sequence[Check], by: Sequence[str]
     Keys are counted and never joined back to their rows.
     """
     counts = []
-    on_row = {
-        check.reason: check.condition for check in checks if isinstance(check.condition, BadRow)
-    }
+    on_row = [
+        F.struct(
+            F.lit(check.reason).alias("check_name"),
+            F.count_if(check.condition.holds(table)).alias("offending_rows"),
+        )
+        for check in checks
+        if isinstance(check.condition, BadRow)
+    ]
     if on_row:
-        totals = F.array(*[F.count_if(condition.holds(table)) for condition in on_row.values()])
-        by_reason = F.map_from_arrays(F.lit(list(on_row)), totals).alias("counts")
-        grouped = table.groupBy(*by).agg(by_reason)
-        counts.append(grouped.select(*by, F.explode("counts").alias("check_name", "offending_rows")))
+        grouped = table.groupBy(*by).agg(F.array(*on_row).alias("counts"))
+        counts.append(grouped.select(*by, F.inline("counts")))
     for check in checks:
         if not isinstance(check.condition, BadRow):
             keys = check.condition.offending_keys(table, by)

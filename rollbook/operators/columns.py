@@ -101,7 +101,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType):
+def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """``union_all``, led by a column ``label`` that names the table each row came from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table of a few given rows, held in the plan itself: no Python worker is started."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

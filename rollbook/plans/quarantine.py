@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.operators import checks
 from rollbook.operators.checks import Check
@@ -22,8 +21,9 @@ from rollbook.operators.columns import (
     available_columns,
     complete_rows,
     has_columns,
+    literal_table,
     rename_columns,
-    union_all,
+    union_labelled,
 )
 from rollbook.operators.conditions import without_bad_rows
 from rollbook.operators.duplicates import keep_first
@@ -150,10 +150,11 @@ class Quarantine:
 
     def status(self) -> DataFrame:
         """``(dataset, check_name, status, offending_rows)`` for every check."""
-        return union_all(
-            checks.check_status(*checked).select(F.lit(dataset).alias("dataset"), "*")
-            for dataset, checked in self._checked().items()
-        )
+        statuses = {name: checks.check_status(*each) for name, each in self._checked().items()}
+        if not statuses:
+            schema = "dataset string, check_name string, status string, offending_rows bigint"
+            return literal_table(SparkSession.active(), [], schema)
+        return union_labelled(statuses, "dataset")
 
     def _joins_departments(self) -> bool:
         holders = [self.performance]
@@ -233,10 +234,10 @@ def run_quarantine(
     tables = open_datasets(spark, sources, skip_missing=True)
     target = Database(spark, database)
     rules = Quarantine(*map(tables.get, CHECKED_DATASETS), **options)
-    skipped = [f"{dataset}: input missing" for dataset in DATASETS if dataset not in tables]
-    skipped += rules.skipped()
-    for skip in skipped:
-        log.warning("skipped %s", skip)
+    for skip in rules.skipped():
+        log.warning("skipping %s", skip)
+    missing = [f"{dataset}: input missing" for dataset in DATASETS if dataset not in tables]
+    skipped = missing + rules.skipped()
 
     def report(dataset: str) -> None:
         write_report(rules.report(dataset), f"{output_folder}/{dataset}_exceptions")

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 
 from rollbook.functions.dates import ISO
 from rollbook.operators import coercion, constraints
-from rollbook.operators.columns import union_all
+from rollbook.operators.columns import union_labelled
 from rollbook.operators.constraints import ColumnSpec, Reference, Tables, TableSpec
-from rollbook.sources.inputs import Source, open_inputs
 
 
 def _id(name: str) -> ColumnSpec:
@@ -84,9 +80,8 @@ _PARENT_LABELS = {
 }
 
 
-def open_registry_inputs(spark: SparkSession, sources: Mapping[str, Source]) -> dict[str, DataFrame]:
-    """Open and conform the input of each table. A missing one is an error."""
-    inputs = open_inputs(spark, sources, TABLE_NAMES)
+def conform_all(inputs: Tables) -> dict[str, DataFrame]:
+    """The input of each table, conformed to its declaration."""
     return {table.name: constraints.conform(inputs[table.name], table) for table in SCHEMA}
 
 
@@ -109,19 +104,17 @@ def integrity_report(tables: Tables) -> DataFrame:
             label = f"Orphans in {table.name} ({_PARENT_LABELS[table.name]} missing) - should be 0"
             conditions = constraints.missing_parents(table, tables)
             measured[label] = constraints.orphan_count(rows, conditions)
-    return union_all(
-        metrics.unpivot(F.lit(label).alias("check_name"), metrics.columns, "metric", "metric_value")
-        for label, metrics in measured.items()
-    )
+    lines = {name: row.unpivot([], None, "metric", "metric_value") for name, row in measured.items()}
+    return union_labelled(lines, "check_name")
 
 
 def coercion_losses(tables: Tables, *, strict: bool = False) -> DataFrame:
     """The dates and measures of the given tables that a load would turn to null."""
-    losses = []
+    losses = {}
     for table in SCHEMA:
         dates = dict.fromkeys(table.columns_of_type(DateType), ISO)
         numbers = table.columns_of_type(DecimalType)
         if table.name in tables and (dates or numbers):
-            cells = coercion.coercion_losses(tables[table.name], dates, numbers, strict=strict)
-            losses.append(cells.select(F.lit(table.name).alias("table_name"), "*"))
-    return union_all(losses)
+            rows = tables[table.name]
+            losses[table.name] = coercion.coercion_losses(rows, dates, numbers, strict=strict)
+    return union_labelled(losses, "table_name")

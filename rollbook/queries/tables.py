@@ -5,9 +5,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollbook.operators.columns import union_all
+from rollbook.operators.columns import union_labelled
 from rollbook.plans.records import COUNSELING_SCHEMA, PERFORMANCE_SCHEMA
 from rollbook.sources.catalog import Database
 from rollbook.sources.scratch import fresh_folder
@@ -102,9 +101,7 @@ class Workspace:
 
 def by_table(results: dict[str, DataFrame]) -> DataFrame:
     """Results for several tables as one, led by ``table_name``."""
-    return union_all(
-        rows.select(F.lit(table).alias("table_name"), "*") for table, rows in results.items()
-    )
+    return union_labelled(results, "table_name")
 
 
 def with_input_names(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ ordinary, white space kept and nulls written as empty fields.
 
 from __future__ import annotations
 
-import re
+import csv
 from collections import defaultdict
 from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from rollbook.functions.cells import quoted
 from rollbook.functions.text import null_if_token
 from rollbook.operators.columns import LINE_ID, has_columns, literal_table, nans_to_nulls
 from rollbook.operators.joins import lookup
+from rollbook.sources.folders import literal_pattern
 from rollbook.sources.scratch import store
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -50,30 +52,44 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple, list[str]]:
-    """The files under ``path`` by ``(is UTF-8, has records of several lines, header hash)``."""
+class _Layout(NamedTuple):
+    """What the files have in common that one scan can read together."""
+
+    encoding: str
+    multi_line: bool
+    first_line: str
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """The non-empty files under ``path``, each as a pattern that matches only itself."""
     lines = _with_origin(spark.read.text(path)).where("value != ''")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    utf8 = F.bool_and(F.is_valid_utf8("value"))
+    first_line = F.min_by("value", F.struct("_split_start", "_serial"))
     files = lines.groupBy("_file").agg(
-        F.bool_and(F.is_valid_utf8("value")),
+        F.when(utf8, "UTF-8").otherwise("ISO-8859-1"),
         F.bool_or(quotes % 2 == 1),
-        F.xxhash64(F.min_by("value", F.struct("_split_start", "_serial"))),
+        F.when(utf8, first_line).otherwise(F.decode(first_line.cast("binary"), "ISO-8859-1")),
     )
     layouts = defaultdict(list)
     for uri, *layout in sorted(files.collect()):
-        layouts[tuple(layout)].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+        layouts[_Layout(*layout)].append(literal_pattern(unquote(uri)))
     return layouts
 
 
-def _read_layout(spark: SparkSession, files: list[str], utf8: bool, multi_line: bool) -> DataFrame:
-    options = {**_DIALECT, "encoding": "UTF-8" if utf8 else "ISO-8859-1", "multiLine": multi_line}
-    headed = spark.read.options(**options).csv(files[0])
+def _read_layout(spark: SparkSession, layout: _Layout, files: list[str]) -> DataFrame:
+    options = {**_DIALECT, "encoding": layout.encoding, "multiLine": layout.multi_line}
+    if layout.first_line.count('"') % 2:
+        header = spark.read.options(**options).csv(files[0]).first()
+    else:
+        (header,) = csv.reader([layout.first_line])
+    fields = [f"_c{place}" for place in range(len(header))]
     values = {}
-    for field, name in zip(headed.columns, headed.first()):
+    for field, name in zip(fields, header):
         name = (name or "").strip() or field
         values.setdefault(name.lower(), null_if_token(F.col(field)).alias(name))
-    rows = spark.read.options(**options).schema(headed.schema).csv(files, header=True)
-    return _with_origin(rows).select(*values.values(), *_SPLIT, "_serial")
+    reader = spark.read.options(**options).schema(", ".join(f"{field} string" for field in fields))
+    return _with_origin(reader.csv(files, header=True)).select(*values.values(), *_SPLIT, "_serial")
 
 
 def _number_lines(rows: DataFrame) -> DataFrame:
@@ -98,9 +114,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     is parsed once, into a scratch table.
     """
     rows = literal_table(spark, [], "_file string, _split_start bigint, _serial bigint")
-    for (utf8, multi_line, _), files in _files_by_layout(spark, path).items():
-        part = _read_layout(spark, files, utf8, multi_line)
-        rows = rows.unionByName(part, allowMissingColumns=True)
+    for layout, files in _files_by_layout(spark, path).items():
+        rows = rows.unionByName(_read_layout(spark, layout, files), allowMissingColumns=True)
     if has_columns(rows, LINE_ID):
         own_order = rows.withColumn(LINE_ID, F.col(LINE_ID).cast("bigint"))
         return store(own_order.drop(*_SPLIT, "_serial"))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only this path, whatever characters it has."""
+    return re.sub(r"[][{},*?\\]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, resolved through the session's Hadoop configuration."""

@@ -6,14 +6,13 @@ is remembered lives on disk, in RocksDB or in Parquet, and not on the heap.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.sources.folders import Folder
+from rollbook.sources.folders import Folder, literal_pattern
 
 # Used for a stream unless its session chooses otherwise.
 STATE_SETTINGS = {
@@ -32,7 +31,7 @@ def read_stream(
     parent, _, name = path.rstrip("/").rpartition("/")
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so the file is named by a pattern.
-        path = f"{parent or '.'}/{{{re.escape(name)}}}"
+        path = f"{parent or '.'}/{{{literal_pattern(name)}}}"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
