@@ -9,13 +9,34 @@ other. Both factors stay in tables, so neither needs to be small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import union_labelled
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import ScratchTable
+from rollbook.session import cached, shuffle_partitions
+from rollbook.sources.scratch import ScratchTable, store
 
 MAX_PASSES = 500
+ROWS_PER_SLICE = 10_000
+
+# An error this small is accepted even for a value of zero.
+NEGLIGIBLE = 1e-9
+
+
+def _slices(rows: str) -> Column:
+    return F.coalesce(F.ceil(F.col(rows) / ROWS_PER_SLICE), F.lit(1))
+
+
+def _arranged(cells: DataFrame) -> DataFrame:
+    """The cells partitioned by ``first``, a large group in several slices, for all passes to reuse."""
+    large = cells.groupBy("first").count().where(F.col("count") > ROWS_PER_SLICE)
+    sized = lookup(cells, store(large), ["first"])
+    sliced = sized.withColumn("slice", F.pmod(F.xxhash64("second"), _slices("count"))).drop("count")
+    parts = sliced.repartition(shuffle_partitions(cells.sparkSession), "first", "slice")
+    return parts.sortWithinPartitions("first", "slice")
 
 
 def _first_effects(cells: DataFrame, values: str, penalty: float) -> DataFrame:
@@ -26,12 +47,17 @@ def _first_effects(cells: DataFrame, values: str, penalty: float) -> DataFrame:
     )
 
 
-def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
+def _with_first_effects(arranged: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Bring ``_first_effects`` to the arranged cells, which stay where they are."""
+    copies = firsts.withColumn("slice", F.explode(F.sequence(F.lit(0), _slices("rows") - 1)))
+    return arranged.join(copies.hint("merge"), ["first", "slice"])
+
+
+def _initial_state(arranged: DataFrame, penalty: float) -> DataFrame:
     """Per ``second``, with its effect at zero: the residual, and the diagonal and row sum of S."""
-    firsts = _first_effects(cells, "value", penalty)
     shrink = F.sum(1 / (F.col("rows") + penalty))
     return (
-        lookup(cells, firsts, ["first"])
+        _with_first_effects(arranged, _first_effects(arranged, "value", penalty))
         .groupBy("second")
         .agg(
             F.count("*").alias("rows"),
@@ -43,51 +69,48 @@ def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _with_product(cells: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
+def _with_product(arranged: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
     """Add ``probe``, the residual scaled by the diagonal, and ``s_probe``, S times that."""
     probed = state.selectExpr("*", "residual / diagonal AS probe")
-    spread = lookup(cells, probed.select("second", "probe"), ["second"])
-    absorbed = _first_effects(spread, "probe", penalty).drop("rows")
-    returned = lookup(cells, absorbed, ["first"]).groupBy("second").agg(F.sum("effect").alias("back"))
-    product = (F.col("rows") + penalty) * F.col("probe") - F.col("back")
-    return probed.join(returned, "second").withColumn("s_probe", product).drop("back")
+    spread = lookup(arranged, probed.select("second", "probe"), ["second"])
+    absorbed = _with_first_effects(arranged, _first_effects(spread, "probe", penalty))
+    totals = absorbed.groupBy("second").agg(F.sum("effect").alias("absorbed"))
+    product = (F.col("rows") + penalty) * F.col("probe") - F.col("absorbed")
+    return probed.join(totals, "second").withColumn("s_probe", product).drop("absorbed")
 
 
-def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """The state once no effect can be further than ``tolerance`` from the minimum.
+def _approximations(arranged: DataFrame, penalty: float) -> Iterator[tuple[DataFrame, float]]:
+    """Ever better effects of the second factor, each with a bound on the error of any effect.
 
     This is the form of Chronopoulos and Gear (1989), whose inner products all come from one
     table, so a pass is a single write. S has no positive entry off its diagonal and positive
-    row sums; the largest ``|residual| / row_sum`` therefore bounds the error of every effect.
+    row sums, which makes the largest ``|residual| / row_sum`` such a bound.
     """
-    step = ScratchTable(_initial_state(cells, penalty))
-    state, last_norm, last_length = step.rows, None, None
+    step = ScratchTable(_initial_state(arranged, penalty))
+    state, last_norm, last_length = step.rows, float("inf"), 1.0
     for _ in range(MAX_PASSES):
-        if (state.selectExpr("max(abs(residual) / row_sum)").first()[0] or 0) <= tolerance:
-            return state
-        previous, step = step, ScratchTable(
-            _with_product(cells, state, penalty),
+        yield state, state.selectExpr("max(abs(residual) / row_sum)").first()[0] or 0.0
+        previous = step
+        step = ScratchTable(
+            _with_product(arranged, state, penalty),
             norm=F.expr("sum(residual * probe)"),
             curvature=F.expr("sum(probe * s_probe)"),
         )
         previous.discard()
-        norm, curvature = step.totals["norm"], step.totals["curvature"]
-        carry = norm / last_norm if last_norm else 0.0
-        length = norm / (curvature - (carry * norm / last_length if last_norm else 0.0))
-        turned = step.rows.withColumns(
+        norm = step.totals["norm"]
+        carry = norm / last_norm
+        length = norm / (step.totals["curvature"] - carry * norm / last_length)
+        direction = F.col("probe") + carry * F.col("direction")
+        s_direction = F.col("s_probe") + carry * F.col("s_direction")
+        state = step.rows.withColumns(
             {
-                "direction": F.col("probe") + carry * F.col("direction"),
-                "s_direction": F.col("s_probe") + carry * F.col("s_direction"),
+                "direction": direction,
+                "s_direction": s_direction,
+                "effect": F.col("effect") + length * direction,
+                "residual": F.col("residual") - length * s_direction,
             }
-        )
-        state = turned.drop("probe", "s_probe").withColumns(
-            {
-                "effect": F.col("effect") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("s_direction"),
-            }
-        )
+        ).drop("probe", "s_probe")
         last_norm, last_length = norm, length
-    raise RuntimeError(f"the effects did not settle within {MAX_PASSES} passes")
 
 
 def crossed_effects(
@@ -97,13 +120,13 @@ def crossed_effects(
     value: str,
     *,
     penalty: float = 5.0,
-    tolerance: float = 0.005,
-) -> tuple[DataFrame, DataFrame]:
-    """For each factor a table ``(id, rows, adjusted)``: the overall mean plus the id's effect.
+    relative_error: float = 0.001,
+) -> DataFrame:
+    """``(factor, id, rows, adjusted)`` for each id of both factors: the mean plus its effect.
 
     Rows with a null in any of the three columns are ignored, and a pair of ids should come
-    only once. Name the factor with fewer ids ``second``. Each effect is within ``tolerance``
-    of its value at the minimum.
+    only once. Name the factor with fewer ids ``second``. Every ``adjusted`` value is proven to
+    be within ``relative_error`` of the exact one.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive, or the minimum is not unique")
@@ -112,11 +135,24 @@ def crossed_effects(
     mean = stored.totals["mean"] or 0.0
     cells = stored.rows.withColumn("value", F.col("value") - mean)
 
-    seconds = _solve(cells, penalty, tolerance)
-    explained = lookup(cells, seconds.selectExpr("second", "effect AS other"), ["second"])
-    firsts = _first_effects(explained, "value - other", penalty)
-    adjusted = (F.col("effect") + mean).alias("adjusted")
-    return (
-        firsts.select(F.col("first").alias("id"), "rows", adjusted),
-        seconds.select(F.col("second").alias("id"), "rows", adjusted),
-    )
+    def adjusted(seconds: DataFrame) -> DataFrame:
+        explained = lookup(cells, seconds.selectExpr("second", "effect AS other"), ["second"])
+        firsts = _first_effects(explained, "value - other", penalty)
+        level = (F.col("effect") + mean).alias("adjusted")
+        factors = {
+            first: firsts.select(F.col("first").cast("string").alias("id"), "rows", level),
+            second: seconds.select(F.col("second").cast("string").alias("id"), "rows", level),
+        }
+        return union_labelled(factors, "factor")
+
+    # The error allowed depends on the smallest adjusted value. Start from a guess at that.
+    allowed = max(relative_error * abs(mean) / 4, NEGLIGIBLE)
+    with cached(_arranged(cells)) as arranged:
+        for seconds, error in _approximations(arranged, penalty):
+            if error <= allowed:
+                result = ScratchTable(adjusted(seconds), smallest=F.min(F.abs("adjusted")))
+                smallest = result.totals["smallest"] or 0.0
+                allowed = max(relative_error * (smallest - error), NEGLIGIBLE)
+                if error <= allowed:
+                    return result.rows
+    raise RuntimeError(f"the effects did not settle within {MAX_PASSES} passes")

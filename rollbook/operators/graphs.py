@@ -28,6 +28,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     are left.
     """
     state = links.selectExpr("source", "target", "1L AS hops", "false AS settled")
+    previous = None
     while True:
         ahead = state.toDF("target", "next_target", "next_hops", "next_settled")
         advanced = lookup(state.where("NOT settled"), ahead, ["target"]).selectExpr(
@@ -42,7 +43,9 @@ def follow_links(links: DataFrame) -> DataFrame:
             settled=F.expr("count_if(moved AND settled)"),
             open=F.expr("count_if(NOT settled)"),
         )
-        state = step.rows.drop("moved")
+        if previous:
+            previous.discard()
+        previous, state = step, step.rows.drop("moved")
         if not (step.totals["settled"] and step.totals["open"]):
             return state.selectExpr(
                 "source", "if(settled, target, null) AS final", "if(settled, hops, null) AS hops"

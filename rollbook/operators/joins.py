@@ -17,17 +17,22 @@ import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column, quoted
 from rollbook.operators.columns import LINE_ID, has_columns, literal_table, rename_columns
+from rollbook.session import shuffle_partitions
 
 KEY_BUCKETS = 8192
 SLICES_PER_PARTITION = 8
 MIN_SLICE_ROWS = 500
 
+# The crowded buckets found in each live DataFrame, by key, so that no table is counted twice.
+_known_crowding: WeakKeyDictionary[DataFrame, dict[str, dict[int, int]]] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the session's broadcast limit."""
@@ -35,32 +40,37 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _bucket(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """The hash bucket of a row's key, in a type common to both sides so that they agree."""
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for the hash of a row's key, taken in a type common to both sides so that they agree."""
     names = [quoted(key) for key in keys]
-    common = left.select(*names).union(right.select(*names)).schema
-    return F.pmod(F.xxhash64(*[column(key.name).cast(key.dataType) for key in common]), KEY_BUCKETS)
+    common = left.select(*names).union(right.select(*names)).dtypes
+    return f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kind})' for key, kind in common)})"
+
+
+def _bucket(key_hash: str) -> str:
+    return f"pmod({key_hash}, {KEY_BUCKETS})"
 
 
-def _crowded_buckets(rows: DataFrame, bucket: Column) -> DataFrame | None:
-    """``(_bucket, _slices)`` for the buckets above a fair share: under ``KEY_BUCKETS`` rows."""
-    spark = rows.sparkSession
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(SLICES_PER_PARTITION * partitions, KEY_BUCKETS // 2)
-    share = max(sum(sizes.values()) / shares, MIN_SLICE_ROWS)
-    crowded = [(number, math.ceil(size / share)) for number, size in sizes.items() if size > share]
-    return literal_table(spark, crowded, "_bucket bigint, _slices bigint") if crowded else None
+def _crowding(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The number of slices for each of the ``KEY_BUCKETS`` that holds more than a fair share."""
+    known = _known_crowding.setdefault(rows, {})
+    if key_hash not in known:
+        sizes = dict(rows.groupBy(F.expr(_bucket(key_hash))).count().collect())
+        shares = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), KEY_BUCKETS // 2)
+        share = max(sum(sizes.values()) / shares, MIN_SLICE_ROWS)
+        known[key_hash] = {b: math.ceil(size / share) for b, size in sizes.items() if size > share}
+    return known[key_hash]
 
 
 def _salt(
-    dealt: DataFrame, copied: DataFrame, crowded: DataFrame, bucket: Column, name: str
+    dealt: DataFrame, copied: DataFrame, crowding: dict[int, int], key_hash: str, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add the join key ``name``: one slice for a row of ``dealt``, each for one of ``copied``."""
+    crowded = literal_table(dealt.sparkSession, crowding.items(), "_bucket bigint, _slices bigint")
 
-    def with_slice(rows: DataFrame, value: Column) -> DataFrame:
-        sized = rows.join(F.broadcast(crowded), bucket == F.col("_bucket"), "left")
-        return sized.withColumn(name, value).drop("_bucket", "_slices")
+    def with_slice(rows: DataFrame, number: Column) -> DataFrame:
+        sized = rows.join(F.broadcast(crowded), F.expr(f"_bucket = {_bucket(key_hash)}"), "left")
+        return sized.withColumn(name, number).drop("_bucket", "_slices")
 
     slices = F.coalesce("_slices", F.lit(1))
     identity = [LINE_ID] if has_columns(dealt, LINE_ID) else map(quoted, dealt.columns)
@@ -94,11 +104,11 @@ def _join_to_unique(
         return _equi_join(rows, F.broadcast(table), keys, how, null_safe)
     if how != "left":
         table = table.distinct()
-    bucket = _bucket(rows, table, keys)
-    crowded = _crowded_buckets(rows if key_source is None else key_source, bucket)
-    if crowded is None:
+    key_hash = _key_hash(rows, table, keys)
+    crowding = _crowding(rows if key_source is None else key_source, key_hash)
+    if not crowding:
         return _equi_join(rows, table, keys, how, null_safe)
-    rows, table = _salt(rows, table, crowded, bucket, "_slice")
+    rows, table = _salt(rows, table, crowding, key_hash, "_slice")
     return _equi_join(rows, table, [*keys, "_slice"], how, null_safe).drop("_slice")
 
 
@@ -114,6 +124,25 @@ def lookup(
     return _join_to_unique(rows, table, keys, "left", null_safe, key_source)
 
 
+def lookup_clause(spark: SparkSession, child: str, parent: str, key: str) -> str:
+    """A ``lookup`` between two catalog tables as an SQL ``FROM`` clause, for use in a view.
+
+    The two sides are called ``child`` and ``parent``. Any slicing is fitted to the rows they
+    hold now, and stays correct whatever they hold later.
+    """
+    rows, table = spark.table(child), spark.table(parent)
+    key_hash = _key_hash(rows, table, [key])
+    crowding = {} if fits_broadcast(table) else _crowding(rows, key_hash)
+    if not crowding:
+        return f"{child} AS child LEFT JOIN {parent} AS parent USING ({key})"
+    by_bucket = ", ".join(f"{bucket}L, {count}" for bucket, count in crowding.items())
+    slices = f"coalesce(try_element_at(map({by_bucket}), {_bucket(key_hash)}), 1)"
+    return f"""
+        (SELECT *, pmod(xxhash64({LINE_ID}), {slices}) AS _slice FROM {child}) AS child
+        LEFT JOIN (SELECT *, explode(sequence(0L, {slices} - 1)) AS _slice FROM {parent}) AS parent
+        USING ({key}, _slice)"""
+
+
 def semi_join(
     rows: DataFrame,
     parent: DataFrame,
@@ -154,17 +183,17 @@ def join_many(
     if fits_broadcast(right):
         return _equi_join(left, F.broadcast(right), keys, how, null_safe)
 
-    bucket = _bucket(left, right, keys)
-    left_crowd = _crowded_buckets(left if key_source is None else key_source, bucket)
-    right_crowd = _crowded_buckets(right, bucket)
+    key_hash = _key_hash(left, right, keys)
+    left_crowding = _crowding(left if key_source is None else key_source, key_hash)
+    right_crowding = _crowding(right, key_hash)
     ours, theirs, slices = left, right, []
-    if left_crowd is not None:
-        ours, theirs = _salt(ours, theirs, left_crowd, bucket, "_left_slice")
+    if left_crowding:
+        ours, theirs = _salt(ours, theirs, left_crowding, key_hash, "_left_slice")
         slices.append("_left_slice")
-    if right_crowd is None:
+    if not right_crowding:
         return _equi_join(ours, theirs, [*keys, *slices], how, null_safe).drop(*slices)
 
-    theirs, ours = _salt(theirs, ours, right_crowd, bucket, "_right_slice")
+    theirs, ours = _salt(theirs, ours, right_crowding, key_hash, "_right_slice")
     slices.append("_right_slice")
     pairs = _equi_join(ours, theirs, [*keys, *slices], "inner", null_safe).drop(*slices)
     if not keep_unmatched:

@@ -16,8 +16,8 @@ from rollbook.sources.scratch import ScratchTable, store
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# About the most distinct values that one task sorts for exact quartiles.
-VALUES_PER_TASK = 2_000_000
+# Up to this many distinct values, exact quartiles sort each group in one task.
+VALUES_PER_TASK = 200_000
 
 
 def _long_form(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -56,10 +56,9 @@ def _rank_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     their group by their totals, and the values within their range.
     """
     stored = ScratchTable(counts, rows=F.count("*"))
-    ranges = math.ceil(stored.totals["rows"] / VALUES_PER_TASK)
-    if ranges <= 1:
+    if stored.totals["rows"] <= VALUES_PER_TASK:
         return _place_in_group(stored.rows, group, "value")
-    cut = stored.rows.repartitionByRange(ranges, *group, "value")
+    cut = stored.rows.repartitionByRange(*group, "value")
     ranged = store(cut.withColumn("range", F.spark_partition_id()))
     part = [*group, "range"]
     totals = ranged.groupBy(*part).agg(F.sum("weight").alias("weight"), F.sum("mass").alias("mass"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import any_missing
 from rollbook.operators import regression
-from rollbook.operators.columns import LINE_ID, union_all
+from rollbook.operators.columns import LINE_ID
 from rollbook.operators.effects import crossed_effects
 from rollbook.operators.joins import lookup
 from rollbook.operators.regression import as_line, fit_lines, overall_line, value_on
@@ -72,10 +72,8 @@ def adjusted_marks(clean: DataFrame, penalty: float = 5.0) -> DataFrame:
     each towards the overall mean as that many average marks would.
     """
     effects = crossed_effects(clean, STUDENT, "paper_id", MARKS, penalty=penalty)
-    return union_all(
-        table.select(F.lit(entity), "*").toDF("entity", "entity_id", "mark_rows", "adjusted_mark")
-        for entity, table in zip(("student", "paper"), effects)
-    )
+    named = effects.replace({STUDENT: "student", "paper_id": "paper"}, subset=["factor"])
+    return named.toDF("entity", "entity_id", "mark_rows", "adjusted_mark")
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,10 @@ from rollbook.operators.joins import semi_join
 from rollbook.plans import quarantine
 from rollbook.plans.analysis import TARGET_HOURS
 from rollbook.plans.records import MARK_COLUMNS, PAIR
+from rollbook.session import cached
 from rollbook.sources.folders import Folder
 from rollbook.sources.versioned import VersionedTable
-from rollbook.streaming.runner import cached, start_stream
+from rollbook.streaming.runner import start_stream
 
 
 class RowQuarantine:
@@ -58,6 +59,7 @@ class CleanMarks:
         known = quarantine.clean_students(students)
 
         def merge(batch: int, firsts: DataFrame) -> None:
+            # A stateful batch must be read to its end exactly once, whatever the join does.
             with cached(firsts):
                 self.table.commit(batch, semi_join(firsts, known, ["student_id"]))
 

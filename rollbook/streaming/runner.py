@@ -38,19 +38,6 @@ def read_stream(
     return reader.parquet(path)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute all of a batch once and keep it while it is used.
-
-    A stateful batch must be read to its end exactly once, whatever a later join makes of it.
-    """
-    batch.persist().count()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them when it starts."""

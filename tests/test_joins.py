@@ -54,6 +54,17 @@ def test_clashing_columns_get_the_suffix_and_null_keys_match(sides):
     assert joined.where("key IS NULL AND line_id_right IS NOT NULL").count() == 300
 
 
+def test_a_view_looks_up_correctly_even_after_its_tables_change(spark, sides, database):
+    left, right = sides
+    database.replace_all({"rows": left, "counts": right.groupBy("key").count()})
+    clause = joins.lookup_clause(spark, *map(database.qualified, ["rows", "counts"]), "key")
+    database.define_view("both", f"SELECT line_id, key, count FROM {clause}")
+    for keys, table in ((LEFT, left), (RIGHT, right)):
+        database.replace("rows", table)
+        expected = [(n, key, len(_partners(key, False)) or None) for n, key in enumerate(keys)]
+        assert_same_rows(database.read("both"), expected)
+
+
 def test_salting_agrees_on_keys_of_different_types(spark, no_broadcasts):
     left, right = numbered(spark, [7] * 50, "key int"), numbered(spark, [7], "key bigint")
     assert joins.semi_join(left, right, ["key"]).count() == 50

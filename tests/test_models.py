@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators import regression
-from rollbook.operators.effects import crossed_effects
+from rollbook.operators import effects, regression
 from rollbook.plans import analysis, models
 from rollbook.queries import analysis as queries
 from rollbook.queries.analysis_sql import UNROUNDED_PREDICTIONS
@@ -71,7 +70,8 @@ def _solved_directly(cells, penalty: float) -> dict[tuple, float]:
     return dict(zip(ids, values.mean() + effects))
 
 
-def test_crossed_effects_keep_their_tolerance_on_barely_linked_groups(spark):
+def test_crossed_effects_keep_their_tolerance_on_barely_linked_groups(spark, monkeypatch):
+    monkeypatch.setattr(effects, "ROWS_PER_SLICE", 4)
     chance = np.random.default_rng(0)
     cells = [
         (10 * group + student, 10 * group + paper, float(level + chance.normal()))
@@ -80,9 +80,9 @@ def test_crossed_effects_keep_their_tolerance_on_barely_linked_groups(spark):
         for paper in range(6)
     ] + [(0, 10, 40.0), (99, 99, 0.0)]
     table = numbered(spark, [*cells, (0, None, 1.0), (0, 1, None)], "s int, p int, value double")
-    effects = crossed_effects(table, "s", "p", "value", penalty=0.5, tolerance=1e-4)
-    found = {(side, row.id): row.adjusted for side in (0, 1) for row in effects[side].collect()}
-    assert found == pytest.approx(_solved_directly(cells, 0.5), abs=1e-4, rel=0)
+    solved = effects.crossed_effects(table, "s", "p", "value", penalty=0.5, relative_error=1e-6)
+    found = {(int(row.factor == "p"), int(row.id)): row.adjusted for row in solved.collect()}
+    assert found == pytest.approx(_solved_directly(cells, 0.5), rel=1e-6)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
