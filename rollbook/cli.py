@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_switch(job: argparse.ArgumentParser, name: str, effect: str) -> None:
         job.add_argument(name, action="store_true", help=effect)
 
-    job = add_job("quarantine", _quarantine, "report bad rows and build the fact table", output=True)
+    job = add_job("quarantine", _quarantine, "report bad rows, build the fact table", output=True)
     _add_flat_sources(job)
     job.add_argument("--department-key", default="Department_ID", help="the students' department")
     add_switch(job, "--single-match", "do not let repeated students or departments multiply rows")

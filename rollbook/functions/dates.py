@@ -86,7 +86,8 @@ def tidy_date_text(text: Column) -> Column:
     """
     bare = F.regexp_replace(strip(text), f"(?i){_WEEKDAY}|{_ORDINAL_SUFFIX}|{_TIME_OF_DAY}", "")
     short_month = F.regexp_replace(bare, _LONG_MONTH, "$1")
-    return F.regexp_replace(short_month, r"(?U)(?:(?<=\p{L})\.)?[,\s]+", " ")
+    spaced = F.regexp_replace(short_month, r"(?U)(?:(?<=\p{L})\.)?[,\s]+", " ")
+    return F.when(text.rlike("[^-/.0-9]"), spaced).otherwise(text)
 
 
 def with_full_year(text: Column, latest_year: int) -> Column:

@@ -28,8 +28,8 @@ def _children(schema: Sequence[TableSpec], parent: str, on_delete: str | None =
     return [
         table.name
         for table in schema
-        for reference in table.references
-        if reference.parent == parent and on_delete in (None, reference.on_delete)
+        for key in table.foreign_keys
+        if key.parent == parent and on_delete in (None, key.on_delete)
     ]
 
 
@@ -40,7 +40,7 @@ def decide_deletes(
 
     Columns: the parent's key, ``status``, ``blocking_rows`` and ``rows_deleted``. The status
     is ``unknown`` if the parent has no such row, ``refused`` if rows refer to it through a
-    restricting reference, and else ``deleted``.
+    restricting foreign key, and else ``deleted``.
     """
     key = key_of(schema, parent)
     wanted = requests.select(key).dropna()

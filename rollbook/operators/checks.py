@@ -94,7 +94,7 @@ def non_negative(name: str, *, strict: bool = False) -> Check:
     return Check(f"{name} negative or null", in_range(name, low=0, strict=strict).condition)
 
 
-def references(name: str, parent: DataFrame | None, parent_column: str) -> Check:
+def foreign_key(name: str, parent: DataFrame | None, parent_column: str) -> Check:
     """Fails values that are null or not in the parent; an empty parent fails every row."""
     condition = MissingParent((name,), parent, parent_column)
     return Check(f"FK {name}->{parent_column} missing", condition)
@@ -108,24 +108,24 @@ def applicable(table: DataFrame, checks: Sequence[Check]) -> list[Check]:
     return [check for check in checks if check.condition.applies_to(table)]
 
 
-def with_reasons(flagged: DataFrame, flags: Sequence[Column], checks: Sequence[Check]) -> DataFrame:
-    """One row per flagged row and failed check, with ``check_no`` and ``reason`` added."""
-    if not checks:
-        return flagged.limit(0).withColumns({"check_no": F.lit(0), "reason": F.lit("")})
-    numbers = [F.lit(number) for number in range(len(checks))]
-    reasons = F.lit([check.reason for check in checks])
-    failed = explode_raised(flagged, flags, numbers, "check_no")
-    return failed.withColumn("reason", F.get(reasons, "check_no"))
-
-
 def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per input row and failed check: its columns, ``check_no`` and ``reason``.
 
     ``check_no`` is the check's place among those that apply. NaN is returned as null.
     """
     checks = applicable(table, checks)
-    failed = with_reasons(*flag_rows(table, [check.condition for check in checks]), checks)
-    return nans_to_nulls(failed.select(*map(quoted, table.columns), "check_no", "reason"))
+    if not checks:
+        return table.limit(0).withColumns({"check_no": F.lit(0), "reason": F.lit("")})
+    flagged, flags = flag_rows(table, [check.condition for check in checks])
+    failed = explode_raised(flagged, flags, [F.lit(n) for n in range(len(checks))], "check_no")
+    reason = F.get(F.lit([check.reason for check in checks]), "check_no").alias("reason")
+    return nans_to_nulls(failed.select(*map(quoted, table.columns), "check_no", reason))
+
+
+def passing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The rows that fail none of the checks."""
+    flagged, flags = flag_rows(table, [check.condition for check in applicable(table, checks)])
+    return flagged.where(~any_of(flags)).select(*map(quoted, table.columns))
 
 
 def exception_report(table: DataFrame, checks: Sequence[Check]) -> DataFrame:

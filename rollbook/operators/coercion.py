@@ -22,6 +22,7 @@ from rollbook.functions.numbers import decimal_or_null, integer_or_null, narrowe
 from rollbook.operators.columns import LINE_ID, find_field, require_fields
 from rollbook.operators.conditions import explode_raised
 from rollbook.operators.joins import lookup
+from rollbook.session import spread_over_cores
 
 
 def _text_columns(table: DataFrame, names: Sequence[str]) -> list[str]:
@@ -143,7 +144,8 @@ def parse_dates_freeform(
     ``status``. That is ``unreadable``, ``century assumed`` for a two-digit year, which is put
     no later than ``latest_year``, or else ``parsed``.
     """
-    cells = table.unpivot(LINE_ID, list(names), "column_name", "raw_text").dropna()
+    texts = spread_over_cores(table.select(LINE_ID, *names), LINE_ID)
+    cells = texts.unpivot(LINE_ID, None, "column_name", "raw_text").dropna()
     tidy, full = F.col("tidy"), F.col("full")
     parsed = (
         cells.withColumn("tidy", dates.tidy_date_text(F.col("raw_text")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from rollbook.functions.cells import any_missing, as_value, column, is_floating, is_numeric
+from rollbook.functions.cells import any_missing, as_value, is_floating, is_numeric
 
 # A row's place in its input: a unique bigint that ascends in input order and may have gaps.
 LINE_ID = "line_id"

@@ -56,12 +56,16 @@ class BadRow(Condition):
 
 @dataclass(frozen=True)
 class RepeatedKey(Condition):
-    """Every row of a key that is in several rows. Without ``nulls_equal``, null keys pass."""
+    """Every row of a key that is in several rows. Without ``nulls_equal``, null keys pass.
+
+    ``key`` reads from each field the value that is compared.
+    """
 
     nulls_equal: bool = True
+    key: Callable[[StructField], Column] = as_value
 
     def _keys(self, table: DataFrame) -> dict[str, Column]:
-        return {f"_key_{place}": as_value(field) for place, field in enumerate(self.fields(table))}
+        return {f"_key_{place}": self.key(field) for place, field in enumerate(self.fields(table))}
 
     def offending_keys(self, table: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The keys repeated within one group of ``within``, with their ``occurrences``."""
@@ -81,9 +85,9 @@ class RepeatedKey(Condition):
 
 @dataclass(frozen=True)
 class MissingParent(Condition):
-    """A reference that is null or in no row of ``parent``.
+    """A foreign key that is null or in no row of ``parent``.
 
-    ``key`` reads the reference from its field. ``excused`` may name keys that need no parent.
+    ``key`` reads it from its field. ``excused`` may name keys that need no parent.
     """
 
     parent: DataFrame | None

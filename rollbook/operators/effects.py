@@ -31,7 +31,7 @@ def _slices(rows: str) -> Column:
 
 
 def _arranged(cells: DataFrame) -> DataFrame:
-    """The cells partitioned by ``first``, a large group in several slices, for all passes to reuse."""
+    """The cells partitioned by ``first``, with a large group in several slices."""
     large = cells.groupBy("first").count().where(F.col("count") > ROWS_PER_SLICE)
     sized = lookup(cells, store(large), ["first"])
     sliced = sized.withColumn("slice", F.pmod(F.xxhash64("second"), _slices("count"))).drop("count")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column, quoted
 from rollbook.operators.columns import LINE_ID, has_columns, literal_table, rename_columns
-from rollbook.session import shuffle_partitions
+from rollbook.session import estimated_bytes, shuffle_partitions
 
 KEY_BUCKETS = 8192
 SLICES_PER_PARTITION = 8
@@ -37,7 +37,7 @@ _known_crowding: WeakKeyDictionary[DataFrame, dict[str, dict[int, int]]] = WeakK
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and estimated_bytes(table) <= limit
 
 
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:

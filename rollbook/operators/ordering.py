@@ -91,7 +91,8 @@ def with_running_total(rows: DataFrame, name: str, *, of: str, order: str) -> Da
 def head(rows: DataFrame, count: int = 5, order: Sequence[str] = (LINE_ID,)) -> DataFrame:
     """The first ``count`` rows, led by their ``row_index``. Each task offers only its own first."""
     ordered = F.struct(F.struct(*order), F.struct("*").alias("row"))
-    first = rows.orderBy(*order).limit(count).agg(F.array_sort(F.collect_list(ordered)).alias("all"))
+    in_order = F.array_sort(F.collect_list(ordered)).alias("all")
+    first = rows.orderBy(*order).limit(count).agg(in_order)
     return first.select(F.posexplode("all")).select(
         F.col("pos").cast("bigint").alias("row_index"), "col.row.*"
     )

@@ -14,11 +14,13 @@ from rollbook.operators.statistics import finite_rows
 # The fewest points that make a line.
 MIN_HISTORY = 2
 
+_SLOPE = "if(constant_x OR var_x = 0, 0, cov / var_x) AS slope"
+
 
 def fit_lines(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Fit ``y`` on ``x``, with intercept, to the finite pairs of each group. Works on streams.
 
-    Columns: ``*by``, ``history_rows``, ``mean_x``, ``mean_y``, ``slope``, ``intercept``,
+    Beside ``by`` and the moments, the columns are ``history_rows``, ``slope``, ``intercept``,
     ``constant_x``, ``correlation`` (null if either side is constant) and ``rms_residual``.
     Where ``x`` is constant the line is level, at the mean of ``y``. The moments are taken
     about the running means, so large values with a small spread keep their precision.
@@ -33,19 +35,14 @@ def fit_lines(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFr
             F.var_pop(x).alias("var_x"),
             F.var_pop(y).alias("var_y"),
             F.covar_pop(x, y).alias("cov"),
+            F.min(x).alias("min_x"),
             (F.min(x) == F.max(x)).alias("constant_x"),
             (F.min(y) == F.max(y)).alias("constant_y"),
         )
     )
-    sloped = moments.selectExpr("*", "if(constant_x OR var_x = 0, 0, cov / var_x) AS slope")
-    return sloped.selectExpr(
-        *by,
-        "history_rows",
-        "mean_x",
-        "mean_y",
-        "slope",
+    return moments.selectExpr("*", _SLOPE).selectExpr(
+        "*",
         "mean_y - slope * mean_x AS intercept",
-        "constant_x",
         "if(constant_x OR constant_y, null, try_divide(cov, sqrt(var_x * var_y))) AS correlation",
         "sqrt(greatest(var_y - slope * cov, 0)) AS rms_residual",
     )
@@ -61,9 +58,25 @@ def value_on(line: Column, x: Column | float) -> Column:
     return line["mean_y"] + line["slope"] * (x - line["mean_x"])
 
 
-def overall_line(rows: DataFrame, x: str, y: str) -> Column:
-    """One line through all rows, as a scalar subquery that any other table can use."""
-    return fit_lines(rows, x, y).select(as_line()).scalar()
+def overall_line(lines: DataFrame) -> Column:
+    """One line through the points of all groups, as a constant that any table can use.
+
+    It is pooled from the moments in a stored table of ``fit_lines``; no point is read again.
+    """
+
+    def average(value: Column) -> Column:
+        return F.sum(F.col("history_rows") * value) / F.sum("history_rows")
+
+    centre = lines.agg(average(F.col("mean_x")), average(F.col("mean_y"))).first()
+    mean_x, mean_y = (F.lit(mean).cast("double") for mean in centre)
+    dx, dy = F.col("mean_x") - mean_x, F.col("mean_y") - mean_y
+    pooled = lines.agg(
+        average(F.col("var_x") + dx * dx).alias("var_x"),
+        average(F.col("cov") + dx * dy).alias("cov"),
+        F.expr("every(constant_x) AND min(min_x) = max(min_x)").alias("constant_x"),
+    )
+    slope = pooled.selectExpr(_SLOPE).scalar()
+    return F.struct(mean_x.alias("mean_x"), mean_y.alias("mean_y"), slope.alias("slope"))
 
 
 def predict(lines: DataFrame, x: float) -> DataFrame:

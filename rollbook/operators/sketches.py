@@ -27,7 +27,7 @@ KEYS_PER_BLOCK = 24
 
 
 def estimate_distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: exact ``total_rows`` and ``null_key_rows``, and the other keys' ``distinct_estimate``."""
+    """One row: ``total_rows``, ``null_key_rows`` and the other keys' ``distinct_estimate``."""
     incomplete = any_missing(*require_fields(rows, *keys))
     sketch = F.hll_sketch_agg(F.when(~incomplete, F.xxhash64(*map(quoted, keys))), HLL_PRECISION)
     return rows.agg(
@@ -94,6 +94,6 @@ class KeyFilter:
         if any_block is None:
             return keys
         block, masks = _block_and_bits(key, any_block.blocks)
-        bits_set = [F.col(f"word_{place}").bitwiseAND(mask) != 0 for place, mask in enumerate(masks)]
+        bits_set = [F.col(f"word_{n}").bitwiseAND(mask) != 0 for n, mask in enumerate(masks)]
         present = reduce(operator.and_, bits_set, block == F.col("block"))
         return keys.join(self.table, present, "left_anti")

@@ -37,7 +37,7 @@ def _sum_before(name: str, group: Sequence[str], order: str) -> Column:
 
 
 def _place_in_group(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Add the ``rank`` at which each row's ``weight`` starts, and its group's ``size`` and ``mean``."""
+    """Add the ``rank`` at which a row's weight starts, and its group's ``size`` and ``mean``."""
     whole = Window.partitionBy(*group)
     size = F.sum("weight").over(whole)
     return counts.withColumns(

@@ -53,7 +53,8 @@ def scatter_density(fact: DataFrame, hours_step: float = 1, marks_step: float =
 def scatter_sample(fact: DataFrame, size: int = SAMPLE_POINTS, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of the points of the scatter plot."""
     lines = available_columns(fact, FACT_LINES)
-    return statistics.uniform_sample(fact.select(*lines, "effort_hours", "marks"), lines, size, seed)
+    points = fact.select(*lines, "effort_hours", "marks")
+    return statistics.uniform_sample(points, lines, size, seed)
 
 
 def lines_by(rows: DataFrame, key: str) -> DataFrame:
@@ -63,7 +64,9 @@ def lines_by(rows: DataFrame, key: str) -> DataFrame:
 
 
 def predict_marks(
-    fact: DataFrame, candidates: DataFrame | Sequence[str] | None = None, hours: float = TARGET_HOURS
+    fact: DataFrame,
+    candidates: DataFrame | Sequence[str] | None = None,
+    hours: float = TARGET_HOURS,
 ) -> DataFrame:
     """Each candidate's mark for ``hours`` of effort, by a line through their own history.
 
@@ -73,12 +76,15 @@ def predict_marks(
     """
     if candidates is None:
         candidates = fact if has_columns(fact, "student_id") else []
+    history = fact
     if not isinstance(candidates, DataFrame):
+        if has_columns(fact, "student_id"):
+            history = fact.where(F.col("student_id").isin(list(candidates)))
         candidates = literal_table(fact.sparkSession, zip(candidates), "student_id string")
     wanted = candidates.select("student_id").dropna().distinct()
 
     if has_columns(fact, "student_id", *MEASURES):
-        lines = regression.fit_lines(fact, "effort_hours", "marks", ["student_id"])
+        lines = regression.fit_lines(history, "effort_hours", "marks", ["student_id"])
         predicted = regression.predict(wanted.join(lines, "student_id", "left"), hours)
     else:
         predicted = wanted.selectExpr(
@@ -161,8 +167,9 @@ def run_analysis(
         log.info("first fact rows:\n%s", "\n".join(map(str, rows)))
         return literal_table(spark, rows, first.schema)
 
+    predictions = predict_marks(fact, candidates, hours)
     steps = {
-        "predictions": lambda: written("predictions", store(predict_marks(fact, candidates, hours))),
+        "predictions": lambda: written("predictions", store(predictions)),
         "statistics": lambda: written("statistics", describe_numbers(fact)),
         "first_rows": first_rows,
         "row_count": fact.count,
@@ -171,4 +178,5 @@ def run_analysis(
         steps["plot"] = lambda: written("marks_by_effort", scatter_density(fact))
     done = run_together(spark, steps)
     log.info("analysed %d fact rows", done["row_count"])
-    return AnalysisRun(done["row_count"], done["first_rows"], done["statistics"], done["predictions"])
+    done.pop("plot", None)
+    return AnalysisRun(**done)

@@ -137,7 +137,7 @@ def join_fanout(performance: DataFrame, students: DataFrame, departments: DataFr
 
 
 def duplicate_pair_conflicts(performance: DataFrame) -> DataFrame:
-    """Each repeated pair as a harmless ``copy`` or a ``conflict``, and the row that cleaning picks."""
+    """Each repeated pair as a harmless ``copy`` or a ``conflict``, and the row cleaning picks."""
     versions = (
         nans_to_nulls(performance)
         .groupBy(*PAIR, *MEASURES)

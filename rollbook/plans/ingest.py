@@ -112,7 +112,8 @@ def check_performance_files(uploads: DataFrame) -> DataFrame:
         )
         for check in per_file
     ]
-    lines = open_files(files_of(uploads, "performance")).select("file_id", F.inline(F.array(*needs)))
+    files = open_files(files_of(uploads, "performance"))
+    lines = files.select("file_id", F.inline(F.array(*needs)))
     offending = F.when(F.array_size("lacking") == 0, F.coalesce("offending_rows", F.lit(0)))
     return lines.join(counts, ["file_id", "check_name"], "left").select(
         "file_id",

@@ -48,7 +48,9 @@ def renumbering_requests(requests: DataFrame, parent: str) -> DataFrame:
     return rekeys.toDF("change_id", "old_id", "new_id").dropna("all", subset=["old_id", "new_id"])
 
 
-def run_renumbering(tables: Tables, requests: DataFrame, parent: str, target: Database) -> KeyChange:
+def run_renumbering(
+    tables: Tables, requests: DataFrame, parent: str, target: Database
+) -> KeyChange:
     """Renumber the requested rows of ``parent`` there and in all its children.
 
     Refused requests are stored with their reason in ``<parent>_refused_changes``. The returned

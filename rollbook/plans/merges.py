@@ -69,7 +69,8 @@ class MarksArchive:
             F.count_if(F.isnull("hours")).alias("null_hours"),
             F.count_distinct("student_id").alias("distinct_students"),
         )
-        summed = with_running_total(store(counts), "rows_after", of="rows_appended", order="delivery")
+        stored = store(counts)
+        summed = with_running_total(stored, "rows_after", of="rows_appended", order="delivery")
         return summed.select("delivery", "rows_appended", "rows_after", *counts.columns[2:])
 
 
@@ -123,7 +124,7 @@ class CurrentMarks:
             uploads.sparkSession,
             {
                 "marks": lambda: self.table.commit(self.table.version() + 1, changes),
-                "quarantine": lambda: self.quarantine.commit(self.quarantine.version() + 1, invalid),
+                "invalid": lambda: self.quarantine.commit(self.quarantine.version() + 1, invalid),
             },
         )
 
@@ -146,7 +147,7 @@ class IncrementalFact:
         )
 
     def merge(self, performance: DataFrame, students: DataFrame) -> DataFrame:
-        """Merge raw rows. Returns the fact rows that changed, with ``effect`` inserted or deleted."""
+        """Merge raw rows. Returns the changed fact rows, with ``effect`` inserted or deleted."""
         before = self.fact.version()
         after = before + 1
         old_marks, old_students = self.marks.read(before), self.students.read(before)

@@ -1,7 +1,7 @@
 """Models of marks beyond the per-student line, and tests of how well they predict.
 
-``clean`` is the quarantine job's cleaned marks. It is read several times here, so pass a
-stored table.
+``clean`` is the quarantine job's cleaned marks. Holding marks out reads it twice, so give
+the functions that do so a stored table.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from rollbook.operators.effects import crossed_effects
 from rollbook.operators.joins import lookup
 from rollbook.operators.regression import as_line, fit_lines, overall_line, value_on
 from rollbook.operators.statistics import finite_rows
-from rollbook.plans.analysis import lines_by
 from rollbook.plans.records import HIGHEST_MARK, LOWEST_MARK
 from rollbook.sources.folders import Folder
-from rollbook.sources.scratch import ScratchTable
+from rollbook.sources.scratch import ScratchTable, store
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +34,16 @@ def backtest(clean: DataFrame) -> DataFrame:
     The student's own line is set against the student's mean and one line for everybody.
     """
     rows = regression.hold_out_latest(finite_rows(clean, HOURS), [STUDENT], min_rows=3)
-    training = rows.where("NOT held_out")
-    own_lines = fit_lines(training, HOURS, MARKS, [STUDENT]).select(STUDENT, as_line().alias("own"))
-    tests = rows.where("held_out").join(own_lines, STUDENT)
-    tests = tests.withColumn("overall", overall_line(training, HOURS, MARKS))
+    lines = store(fit_lines(rows, HOURS, MARKS, [STUDENT, "held_out"]))
+    training = lines.where("NOT held_out")
+    # A held-out group is a single row, so its means are that row's measures.
+    measures = F.col("mean_x").alias(HOURS), F.col("mean_y").alias(MARKS)
+    held_out = lines.where("held_out").select(STUDENT, *measures)
+    tests = held_out.join(training.select(STUDENT, as_line().alias("own")), STUDENT)
     models = {
         "student_line": value_on(F.col("own"), F.col(HOURS)),
         "student_mean": F.col("own.mean_y"),
-        "global_line": value_on(F.col("overall"), F.col(HOURS)),
+        "global_line": value_on(overall_line(training), F.col(HOURS)),
     }
     return regression.prediction_errors(tests, MARKS, models)
 
@@ -53,8 +54,10 @@ def estimate_missing_marks(performance: DataFrame, clean: DataFrame) -> DataFram
     Its ``basis`` is ``student`` if the student has a line of their own, and else ``global``.
     """
     unmarked = performance.where(any_missing(performance.schema[MARKS]) & (F.col(HOURS) >= 0))
-    own_lines = lines_by(clean, STUDENT).select(STUDENT, as_line().alias("own"))
-    line = F.coalesce("own", overall_line(clean, HOURS, MARKS))
+    lines = store(fit_lines(clean, HOURS, MARKS, [STUDENT]))
+    with_history = lines.where(F.col("history_rows") >= regression.MIN_HISTORY)
+    own_lines = with_history.select(STUDENT, as_line().alias("own"))
+    line = F.coalesce("own", overall_line(lines))
     gaps = lookup(finite_rows(unmarked, HOURS), own_lines, [STUDENT]).withColumn("line", line)
     return gaps.select(
         LINE_ID,

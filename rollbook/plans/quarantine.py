@@ -67,7 +67,7 @@ def pair_check() -> Check:
 def student_check(students: DataFrame | None) -> Check:
     """A mark belongs to a student who has a complete row among the raw ``students``."""
     complete = None if students is None else clean_students(students)
-    return checks.references("Student_ID", complete, "Student_ID")
+    return checks.foreign_key("Student_ID", complete, "Student_ID")
 
 
 def clean_departments(departments: DataFrame) -> DataFrame:
@@ -135,7 +135,9 @@ class Quarantine:
     def _checked(self) -> dict[str, tuple[DataFrame, list[Check]]]:
         """Each dataset that is present, with its checks in report order."""
         unique_departments = [checks.unique("Department_ID"), checks.unique("Department_Name")]
-        known_department = checks.references(self.department_key, self.departments, "Department_ID")
+        known_department = checks.foreign_key(
+            self.department_key, self.departments, "Department_ID"
+        )
         on_marks = [*measure_checks(strict=self.strict), pair_check(), student_check(self.students)]
         checked = {
             "departments": (self.departments, [*unique_departments, checks.not_null()]),

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 from rollbook.functions.dates import ISO
 from rollbook.operators import coercion, constraints
 from rollbook.operators.columns import union_labelled
-from rollbook.operators.constraints import ColumnSpec, Reference, Tables, TableSpec
+from rollbook.operators.constraints import ColumnSpec, ForeignKey, Tables, TableSpec
 
 
 def _id(name: str) -> ColumnSpec:
@@ -28,9 +28,9 @@ def _measure(name: str) -> ColumnSpec:
 
 
 # A student takes their admissions and marks with them. A department or paper in use stays.
-_TO_STUDENT = Reference("student_id", "students", on_delete="cascade")
-_TO_DEPARTMENT = Reference("department_id", "departments")
-_TO_PAPER = Reference("paper_id", "performances")
+_TO_STUDENT = ForeignKey("student_id", "students", on_delete="cascade")
+_TO_DEPARTMENT = ForeignKey("department_id", "departments")
+_TO_PAPER = ForeignKey("paper_id", "performances")
 
 # Parents first. "performances" holds the papers, and "student_performances" the marks.
 SCHEMA = (
@@ -55,19 +55,19 @@ SCHEMA = (
         "employees",
         (_id("employee_id"), _id("department_id"), _date("dob"), _date("doj")),
         primary_key=("employee_id",),
-        references=(_TO_DEPARTMENT,),
+        foreign_keys=(_TO_DEPARTMENT,),
     ),
     TableSpec(
         "admissions",
         (_id("student_id"), _id("department_id"), ColumnSpec("choice", StringType(), False, 20)),
         primary_key=("student_id", "department_id"),
-        references=(_TO_STUDENT, _TO_DEPARTMENT),
+        foreign_keys=(_TO_STUDENT, _TO_DEPARTMENT),
     ),
     TableSpec(
         "student_performances",
         (_id("student_id"), _id("paper_id"), _measure("mark"), _measure("hours")),
         primary_key=("student_id", "paper_id"),
-        references=(_TO_STUDENT, _TO_PAPER),
+        foreign_keys=(_TO_STUDENT, _TO_PAPER),
     ),
 )
 TABLE_NAMES = tuple(table.name for table in SCHEMA)
@@ -86,7 +86,7 @@ def conform_all(inputs: Tables) -> dict[str, DataFrame]:
 
 
 def integrity_report(tables: Tables) -> DataFrame:
-    """``(check_name, metric, metric_value)`` for the keys and references of all six tables.
+    """``(check_name, metric, metric_value)`` for the keys and foreign keys of all six tables.
 
     An entity table is sound if ``total`` equals ``distinct_ids``; every other metric should
     be 0.
@@ -100,11 +100,14 @@ def integrity_report(tables: Tables) -> DataFrame:
         else:
             label = f"Duplicate {table.name} (blocked by PK) - should be 0"
             measured[label] = constraints.duplicate_group_count(rows, table.primary_key)
-        if table.references:
+        if table.foreign_keys:
             label = f"Orphans in {table.name} ({_PARENT_LABELS[table.name]} missing) - should be 0"
             conditions = constraints.missing_parents(table, tables)
             measured[label] = constraints.orphan_count(rows, conditions)
-    lines = {name: row.unpivot([], None, "metric", "metric_value") for name, row in measured.items()}
+    lines = {
+        label: metrics.unpivot([], None, "metric", "metric_value")
+        for label, metrics in measured.items()
+    }
     return union_labelled(lines, "check_name")
 
 

@@ -81,20 +81,24 @@ def fit_paper_lines(spark: SparkSession, data_folder: str) -> DataFrame:
     """How strongly marks follow effort in each paper."""
     lines = analysis.lines_by(_clean(spark, data_folder), "paper_id")
     return regression.predict(lines, analysis.TARGET_HOURS).selectExpr(
-        "paper_id", "history_rows", "slope", "intercept", "correlation", "prediction AS marks_at_10h"
+        "paper_id",
+        "history_rows",
+        "slope",
+        "intercept",
+        "correlation",
+        "prediction AS marks_at_10h",
     )
 
 
 def prediction_backtest(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The error of the per-student line on each student's latest mark, beside two simpler models."""
+    """The per-student line's error on each student's latest mark, beside two simpler models."""
     return models.backtest(store(_clean(spark, data_folder).drop("paper_id")))
 
 
 def estimate_missing_marks(spark: SparkSession, data_folder: str) -> DataFrame:
     """An estimate from effort for every row that lacks its mark."""
-    clean = store(_clean(spark, data_folder).select("student_id", *MEASURES))
     performance = DataFolder(spark, data_folder)["student_performance"]
-    return models.estimate_missing_marks(performance, clean)
+    return models.estimate_missing_marks(performance, _clean(spark, data_folder))
 
 
 def residual_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -105,7 +109,7 @@ def residual_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def pooled_mark_model(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Train and save one model for all students; return its prediction of each one's latest mark."""
+    """Train and save one model for all students; return its guess at each one's latest mark."""
     model = models.PooledModel(Workspace(spark, "analysis").folder / "pooled_model")
     evaluation = models.train_and_evaluate(store(_clean(spark, data_folder)), model)
     return evaluation.scored.select(LINE_ID, "student_id", "marks", "predicted_marks")

@@ -8,7 +8,8 @@ _STATISTICS = """
     max(x) AS maximum"""
 
 _MEASURES = """
-    LATERAL (VALUES ('marks', marks), ('effort_hours', if(isfinite(effort_hours), effort_hours, NULL))
+    LATERAL (VALUES
+        ('marks', marks), ('effort_hours', if(isfinite(effort_hours), effort_hours, NULL))
     ) measures(column_name, x)"""
 
 _FINITE = """
@@ -111,4 +112,5 @@ RESIDUAL_OUTLIERS = f"""
     SELECT line_id, student_id, paper_id, marks, intercept + slope * effort_hours AS expected,
            marks - expected AS residual
     FROM finite JOIN own USING (student_id)
-    QUALIFY abs(residual) > greatest(1, 3 * sqrt(avg(residual ** 2) OVER (PARTITION BY student_id)))"""
+    QUALIFY abs(residual) > 1
+        AND abs(residual) > 3 * sqrt(avg(residual ** 2) OVER (PARTITION BY student_id))"""

@@ -70,7 +70,7 @@ def normalisation_losses(spark: SparkSession, data_folder: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_folder: str) -> DataFrame:
     """Nulls, blanks, padding and repeats in every source column of the flat tables."""
     data = DataFolder(spark, data_folder)
-    return by_table({table: profiles.profile_columns(data[table]) for table in FLAT_INPUTS.values()})
+    return by_table({name: profiles.profile_columns(data[name]) for name in FLAT_INPUTS.values()})
 
 
 def collation_duplicates(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -94,7 +94,10 @@ def key_uniqueness_approx(spark: SparkSession, data_folder: str) -> DataFrame:
     """Rows against estimated distinct keys in each large table, to spot a doubled delivery."""
     data = DataFolder(spark, data_folder)
     return by_table(
-        {name: sketches.estimate_distinct_keys(data[name], key) for name, key in INTENDED_KEYS.items()}
+        {
+            table: sketches.estimate_distinct_keys(data[table], key)
+            for table, key in INTENDED_KEYS.items()
+        }
     )
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +86,8 @@ def database_round_trip(spark: SparkSession, data_folder: str, url: str | None =
     The database is at ``url``, or else where ``JDBC_URL_SETTING`` says. Failing both it is an
     embedded Derby in memory, which only a one-process session can use.
     """
-    embedded = f"jdbc:derby:memory:rollbook_{uuid.uuid4().hex};create=true"
-    database = SqlDatabase(spark, url or spark.conf.get(JDBC_URL_SETTING, embedded))
+    url = url or spark.conf.get(JDBC_URL_SETTING, None)
+    database = SqlDatabase(spark, url) if url else SqlDatabase.embedded(spark)
     counseling = DataFolder(spark, data_folder)["student_counseling"]
     rows = counseling.select(LINE_ID, "student_id", "doa", "department_admission")
     database.replace("counseling", coercion.coerce_columns(rows, {"doa": MONTH_FIRST}))
@@ -117,7 +115,7 @@ def upsert_marks(spark: SparkSession, data_folder: str) -> DataFrame:
 def incremental_fact_refresh(
     spark: SparkSession, data_folder: str, built_until: str = "2021-01-01"
 ) -> DataFrame:
-    """Build the fact table from the rows recorded before a day, merge the rest, list what changed."""
+    """Build the fact table from the rows recorded before a day, merge the rest, list changes."""
     inputs = DataFolder(spark, data_folder).marks_and_students()
     old = F.coalesce(F.col("recorded_at") < F.lit(built_until).cast("timestamp_ntz"), F.lit(False))
     fact = IncrementalFact(Workspace(spark, "fact").folder)

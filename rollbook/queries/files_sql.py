@@ -67,7 +67,8 @@ CSV_FOUNDING_YEARS = rf"""
 UPLOAD_CHECK_STATUS = f"""
     WITH {UPLOADS}, {UPLOADED_MARKS},
     checks(check_no, check_name, needs) AS (VALUES
-        (1, 'Marks outside range', ['Marks']), (2, 'Effort_Hours negative or null', ['Effort_Hours']),
+        (1, 'Marks outside range', ['Marks']),
+        (2, 'Effort_Hours negative or null', ['Effort_Hours']),
         (3, 'Duplicate (''Student_ID'', ''Paper_ID'')', ['Student_ID', 'Paper_ID'])),
     faults AS (
         SELECT file_id, [({number("marks")} BETWEEN 0 AND 100) IS NOT TRUE,
@@ -107,11 +108,13 @@ INGEST_DATASETS = f"""
 CSV_EXPORT_ROUND_TRIP = f"""
     WITH {MARKS}
     SELECT line_id, nullif(student_id, '') AS student_id, nullif(semster_name, '') AS semster_name,
-           nullif(paper_id, '') AS paper_id, nullif(paper_name, '') AS paper_name, marks, effort_hours
+           nullif(paper_id, '') AS paper_id, nullif(paper_name, '') AS paper_name,
+           marks, effort_hours
     FROM performance"""
 
 DATABASE_ROUND_TRIP = f"""
-    SELECT line_id, student_id, {date("doa")} AS doa, department_admission FROM student_counseling"""
+    SELECT line_id, student_id, {date("doa")} AS doa, department_admission
+    FROM student_counseling"""
 
 TABLE_APPEND_BY_NAME = f"""
     WITH {MARKS}

@@ -55,7 +55,7 @@ def fact_with_departments(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def fact_single_match(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The fact table with one row per cleaned mark: repeated students and departments count once."""
+    """The fact table with one row per cleaned mark, however students and departments repeat."""
     data = DataFolder(spark, data_folder)
     tables = data["department_info"], data["student_counseling"], data["student_performance"]
     return Quarantine(*tables, department_key="Department_Admission", single_match=True).fact()
@@ -94,7 +94,7 @@ def quarantine_employees(spark: SparkSession, data_folder: str) -> DataFrame:
         checks.unique("Employee_ID"),
         checks.unique("Email"),
         checks.not_null("Employee_ID", "Department_ID"),
-        checks.references("Department_ID", data["department_info"], "Department_ID"),
+        checks.foreign_key("Department_ID", data["department_info"], "Department_ID"),
     ]
     report = checks.exception_report(data["employee_info"], own_checks)
     report = _published(report, Workspace(spark, "quarantine"), "employees")
@@ -148,7 +148,7 @@ def check_unique_composite(spark: SparkSession, data_folder: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every marks row whose student has no counseling row at all, complete or not."""
     data = DataFolder(spark, data_folder)
-    any_row = checks.references("Student_ID", data["student_counseling"], "Student_ID")
+    any_row = checks.foreign_key("Student_ID", data["student_counseling"], "Student_ID")
     return _marks_failing(data, any_row)
 
 

@@ -23,7 +23,7 @@ def integrity_report(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def validate_constraints(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Every violation of the registry's keys, references, not-null rules and size limits."""
+    """Every violation of the registry's keys, foreign keys, not-null rules and size limits."""
     inputs = DataFolder(spark, data_folder).registry()
     return with_input_names(constraints.violations(registry.SCHEMA, inputs))
 

@@ -1,25 +1,50 @@
 """What the registry queries return, in DuckDB SQL."""
 
+from typing import NamedTuple
+
 from rollbook.queries.shared_sql import MARKS, date, number
 
-# Per input: its required columns, keys (the primary one first), references and text limits.
+
+class _Rules(NamedTuple):
+    """The constraints on one input. The first of ``keys`` is the primary key."""
+
+    required: list[str]
+    keys: list[str]
+    foreign_keys: list[str]
+    lengths: dict[str, int]
+
+
 _RULES = {
-    "reg_departments": (
-        ["department_id", "department_name"], ["department_id", "department_name"], [],
-        {"department_name": 150},
+    "reg_departments": _Rules(
+        required=["department_id", "department_name"],
+        keys=["department_id", "department_name"],
+        foreign_keys=[],
+        lengths={"department_name": 150},
+    ),
+    "reg_students": _Rules(["student_id"], keys=["student_id"], foreign_keys=[], lengths={}),
+    "reg_papers": _Rules(
+        required=["paper_id", "paper_name", "semester_name"],
+        keys=["paper_id", "paper_name,semester_name"],
+        foreign_keys=[],
+        lengths={"paper_name": 150, "semester_name": 40},
     ),
-    "reg_students": (["student_id"], ["student_id"], [], {}),
-    "reg_papers": (
-        ["paper_id", "paper_name", "semester_name"], ["paper_id", "paper_name,semester_name"], [],
-        {"paper_name": 150, "semester_name": 40},
+    "reg_employees": _Rules(
+        required=["employee_id", "department_id"],
+        keys=["employee_id"],
+        foreign_keys=["department_id"],
+        lengths={},
     ),
-    "reg_employees": (["employee_id", "department_id"], ["employee_id"], ["department_id"], {}),
-    "reg_admissions": (
-        ["student_id", "department_id"], ["student_id,department_id"],
-        ["student_id", "department_id"], {"choice": 20},
+    "reg_admissions": _Rules(
+        required=["student_id", "department_id"],
+        keys=["student_id,department_id"],
+        foreign_keys=["student_id", "department_id"],
+        lengths={"choice": 20},
     ),
-    "reg_marks": (
-        ["student_id", "paper_id"], ["student_id,paper_id"], ["student_id", "paper_id"], {},
+    "reg_marks": _Rules(
+        required=["student_id", "paper_id"],
+        keys=["student_id,paper_id"],
+        foreign_keys=["student_id", "paper_id"],
+        lengths={},
     ),
 }
 _PARENTS = {
@@ -29,23 +54,25 @@ _PARENTS = {
 
 def _oversized(table: str) -> list[tuple[str, str, str]]:
     """``(violation, column, test)`` for each size limit of an input."""
-    tests = [("length", name, f"length({name}) > {most}") for name, most in _RULES[table][3].items()]
+    limits = _RULES[table].lengths
+    tests = [("length", name, f"length({name}) > {most}") for name, most in limits.items()]
     if table == "reg_marks":
         tests += [("precision", n, f"abs({number(n)}) >= 999.995") for n in ("mark", "hours")]
     return tests
 
 
 def _violations(table: str) -> str:
-    required, keys, references, _ = _RULES[table]
+    required, keys, foreign_keys, _ = _RULES[table]
     tests = [("not_null", name, f"{name} IS NULL") for name in required] + _oversized(table)
     for kind, key in zip(("primary_key", "unique"), keys):
         filled = " AND ".join(f"{name} IS NOT NULL" for name in key.split(","))
         tests.append((kind, key, f"{filled} AND count(*) OVER (PARTITION BY {key}) > 1"))
-    for name in references:
+    for name in foreign_keys:
         known = f"{name} IN (SELECT {name} FROM {_PARENTS[name]})"
         tests.append(("foreign_key", name, f"{name} IS NOT NULL AND ({known}) IS NOT TRUE"))
     return " UNION ALL ".join(
-        f"""SELECT '{table}' AS table_name, line_id, '{kind}' AS violation, '{names}' AS column_names
+        f"""SELECT '{table}' AS table_name, line_id, '{kind}' AS violation,
+                   '{names}' AS column_names
             FROM (SELECT line_id, {test} AS broken FROM {table}) WHERE broken"""
         for kind, names, test in tests
     )
@@ -53,12 +80,12 @@ def _violations(table: str) -> str:
 
 def _judged(table: str) -> str:
     """A common table ``<table>_judged``: the input with the reason to reject each row, or null."""
-    required, keys, references, _ = _RULES[table]
+    required, keys, foreign_keys, _ = _RULES[table]
     nulls = [f"{name} IS NULL" for name in required]
     sizes = [test for _, _, test in _oversized(table)]
     orphans = [
         f"{name} NOT IN (SELECT {name} FROM {_PARENTS[name]}_judged WHERE reason IS NULL)"
-        for name in references
+        for name in foreign_keys
     ]
     later = [f"line_id > min(line_id) OVER (PARTITION BY fault, {key})" for key in keys]
     return f"""
@@ -77,24 +104,26 @@ def _granted(key: str) -> str:
     SELECT * FROM (
         SELECT {key} AS old_id, arg_min(new_{key}, change_id) AS new_id FROM key_changes
         WHERE kind = 'rekey' AND {key} IS NOT NULL AND new_{key} IS NOT NULL GROUP BY {key})
-    QUALIFY count(*) OVER (PARTITION BY new_id) = 1 AND old_id IN ({ids}) AND new_id NOT IN ({ids})"""
+    QUALIFY count(*) OVER (PARTITION BY new_id) = 1
+        AND old_id IN ({ids}) AND new_id NOT IN ({ids})"""
 
 
 def _orphans(label: str, table: str) -> str:
-    known = " AND ".join(f"{n} IN (SELECT {n} FROM {_PARENTS[n]})" for n in _RULES[table][2])
+    keys = _RULES[table].foreign_keys
+    known = " AND ".join(f"{key} IN (SELECT {key} FROM {_PARENTS[key]})" for key in keys)
     return f"""SELECT 'Orphans in {label} - should be 0', 'orphans', count(*)
                FROM {table} WHERE ({known}) IS NOT TRUE"""
 
 
 def _duplicates(label: str, table: str) -> str:
     return f"""SELECT 'Duplicate {label} (blocked by PK) - should be 0', 'groups', count(*)
-               FROM (SELECT 1 FROM {table} GROUP BY {_RULES[table][1][0]} HAVING count(*) > 1)"""
+               FROM (SELECT 1 FROM {table} GROUP BY {_RULES[table].keys[0]} HAVING count(*) > 1)"""
 
 
 def _uniqueness(label: str, table: str) -> str:
     return f"""SELECT 'PK uniqueness - {label}' AS check_name,
                       unnest(['total', 'distinct_ids']) AS metric,
-                      unnest([count(*), count(DISTINCT {_RULES[table][1][0]})]) AS metric_value
+                      unnest([count(*), count(DISTINCT {_RULES[table].keys[0]})]) AS metric_value
                FROM {table}"""
 
 
@@ -216,4 +245,5 @@ ASSIGN_INTEGER_KEYS = f"""
         SELECT paper_id, row_number() OVER (ORDER BY min(line_id)) AS paper_key
         FROM performance WHERE paper_id IS NOT NULL GROUP BY paper_id)
     SELECT line_id, student_key, paper_key, marks AS mark, effort_hours AS hours
-    FROM performance LEFT JOIN student_keys USING (student_id) LEFT JOIN paper_keys USING (paper_id)"""
+    FROM performance
+    LEFT JOIN student_keys USING (student_id) LEFT JOIN paper_keys USING (paper_id)"""

@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that several specifications use."""
 
+from rollbook.functions.text import NULL_TOKENS
+
 MARK_SOURCE = "student_id, semster_name, paper_id, paper_name, marks, effort_hours"
 STUDENT_SOURCE = "student_id, doa, dob, department_choices, department_admission"
 
@@ -84,7 +86,7 @@ UPLOADS = rf"""
         FROM tokens),
     fields AS (
         SELECT file_id, dense_rank() OVER (PARTITION BY file_id ORDER BY line) - 2 AS record_no,
-               (row_number() OVER (PARTITION BY file_id, line ORDER BY place) - 1)::INT AS column_no,
+               row_number() OVER (PARTITION BY file_id, line ORDER BY place)::INT - 1 AS column_no,
                if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw) AS field
         FROM (SELECT * FROM token_lines
               QUALIFY raw != '' OR count(*) OVER (PARTITION BY file_id, line) > 1)),
@@ -94,10 +96,7 @@ UPLOADS = rf"""
         SELECT DISTINCT file_id, dataset, file_encoding, record_no
         FROM fields JOIN files USING (file_id) WHERE record_no >= 0),
     cells AS (
-        SELECT records.*, column_no, name, if(field IN (
-                   '', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'None',
-                   'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'),
-                   NULL, field) AS cell
+        SELECT records.*, column_no, name, if(field IN {('', *NULL_TOKENS)}, NULL, field) AS cell
         FROM records JOIN headers USING (file_id)
         LEFT JOIN fields USING (file_id, record_no, column_no))"""
 

@@ -1,4 +1,4 @@
-"""Starting a Spark session, caching in it and using it from several threads."""
+"""Starting a Spark session and keeping its cores busy."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -20,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+WORTH_SPREADING_BYTES = 200 * 2**10
+SPLIT_BYTES = 64 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,11 +34,33 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which runs no job. After a join it is far too high."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out by a unique ``key`` an input that is too small to give every core a file split.
+
+    For work that costs much more per byte than a shuffle does, such as parsing text. A large
+    input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * SPLIT_BYTES:
+        return rows.repartition(cores, key)
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute all the rows now and keep them on the executors while the block runs.

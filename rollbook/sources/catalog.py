@@ -49,7 +49,7 @@ class Database:
         return self.spark.table(self.qualified(table))
 
     def attach(self, table: str, path: str | None = None, schema: StructType | None = None) -> None:
-        """Register Parquet files, by default those in the table's own folder, without copying them."""
+        """Register Parquet files as a table, by default those in its own folder."""
         path = path or self._folder_of(table).path
         self.spark.catalog.createTable(self.qualified(table), path, "parquet", schema)
 

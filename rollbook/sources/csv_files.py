@@ -97,7 +97,7 @@ def _number_lines(rows: DataFrame) -> DataFrame:
     splits = rows.groupBy(*_SPLIT).agg(F.count("*"), F.min("_serial"))
     listed = sorted(splits.collect())
     starts = accumulate((count for _, _, count, _ in listed), initial=0)
-    shifts = [(file, split, start - first) for (file, split, _, first), start in zip(listed, starts)]
+    shifts = [(*split, start - first) for (*split, _, first), start in zip(listed, starts)]
     schema = "_file string, _split_start bigint, _shift bigint"
     shifted = lookup(rows, literal_table(rows.sparkSession, shifts, schema), _SPLIT)
     names = [quoted(name) for name in rows.columns if name not in (*_SPLIT, "_serial")]

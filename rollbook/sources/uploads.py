@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import narrowest_type
 from rollbook.functions.text import null_if_token, strip
+from rollbook.session import spread_over_cores
 from rollbook.sources.scratch import store
 
 UPLOADS_SCHEMA = "file_id bigint, dataset string, file_name string, file_bytes binary"
@@ -72,7 +73,7 @@ def open_files(uploads: DataFrame) -> DataFrame:
     as_utf8 = F.col("file_bytes").cast("string")
     valid = F.is_valid_utf8(as_utf8)
     text = F.when(valid, F.regexp_replace(as_utf8, r"\A\uFEFF", ""))
-    files = uploads.withColumns(
+    files = spread_over_cores(uploads, "file_id").withColumns(
         {
             "file_encoding": F.when(valid, "utf-8").when(~valid, "latin-1"),
             "text": text.otherwise(F.decode("file_bytes", "ISO-8859-1")),
@@ -128,7 +129,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     cells = split_records(open_files(uploads), keep_files=True).select(
         "file_id", "record_no", "fields", F.posexplode_outer("header").alias("column_no", "name")
     )
-    values = cells.where("column_no IS NOT NULL").withColumn("value", field_value(F.col("column_no")))
+    values = cells.dropna(subset=["name"]).withColumn("value", field_value(F.col("column_no")))
     return values.groupBy("file_id", "column_no", F.col("name").alias("column_name")).agg(
         narrowest_type(F.col("value"), F.isnotnull("record_no")).alias("inferred_type"),
         F.count("record_no").alias("records"),

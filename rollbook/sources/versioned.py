@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.columns import literal_table
 from rollbook.operators.duplicates import keep_first
-from rollbook.operators.joins import anti_join
+from rollbook.operators.joins import anti_join, semi_join
 from rollbook.sources.folders import Folder
 
 # Every so many changes the table is written whole, if they have grown to a share of its size.
@@ -28,12 +28,23 @@ _CHANGE, _WHOLE = "change", "whole"
 
 
 class VersionedTable:
-    """A table in ``folder``. With ``keys`` later rows replace earlier ones, else they add to them."""
-
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str] = ()):
+    """A table in ``folder`` to which each change adds its rows.
+
+    With ``keys`` it holds one row per key: the latest written or, given a column ``lowest``,
+    the one that is lowest in it.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        lowest: str | None = None,
+    ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.lowest = lowest
         self._own_parts: set[tuple[int, str]] = set()
 
     def _parts(self) -> list[tuple[int, str]]:
@@ -56,6 +67,15 @@ class VersionedTable:
         paths = [self._folder_of(part).path for part in parts]
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
+    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """One row per key. Only the keys that occur in the changes are grouped."""
+        if self.lowest:
+            contested = semi_join(base, changes, self.keys, null_safe=True)
+            winners = keep_first(changes.unionByName(contested), self.keys, self.lowest)
+        else:
+            winners = keep_first(changes, self.keys, -F.col("_version"))
+        return anti_join(base, changes, self.keys, null_safe=True).unionByName(winners)
+
     def _write(self, part: tuple[int, str], rows: DataFrame, deleted: DataFrame | None) -> None:
         marked = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deleted is not None:
@@ -74,9 +94,7 @@ class VersionedTable:
         """The rows now, or as they were at ``version``."""
         parts = self._live_parts(version)
         if self.keys and len(parts) > 1:
-            changes = self._scan(parts[1:])
-            unchanged = anti_join(self._scan(parts[:1]), changes, self.keys, null_safe=True)
-            rows = unchanged.unionByName(keep_first(changes, self.keys, -F.col("_version")))
+            rows = self._merge(self._scan(parts[:1]), self._scan(parts[1:]))
         else:
             rows = self._scan(parts)
         return rows.where("NOT _deleted").select(*self.schema.names)

@@ -1,9 +1,9 @@
 """Jobs on a stream of marks.
 
-Each keeps its progress and its tables in one ``folder``. Those that remember something do so
-as a streaming aggregate, which reduces a frequent key before the shuffle and passes on only
-the keys that a batch changed. All aggregates are independent of order, so the tables do not
-depend on batch sizes, arrival order or restarts. ``every`` is as in ``start_stream``.
+Each keeps its progress and its tables in one ``folder``. Counts and moments are streaming
+aggregates, which reduce a frequent key before the shuffle and pass on only the keys that a
+batch changed. No table depends on batch sizes, arrival order or restarts. ``every`` is as in
+``start_stream``.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators import checks, regression
 from rollbook.operators.columns import LINE_ID, nans_to_nulls
-from rollbook.operators.conditions import any_of, flag_rows
 from rollbook.operators.duplicates import repeated_keys
-from rollbook.operators.joins import semi_join
 from rollbook.plans import quarantine
 from rollbook.plans.analysis import TARGET_HOURS
 from rollbook.plans.records import MARK_COLUMNS, PAIR
-from rollbook.session import cached
+from rollbook.session import run_together
 from rollbook.sources.folders import Folder
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.runner import start_stream
@@ -34,15 +32,22 @@ class RowQuarantine:
         self.accepted = VersionedTable(folder / "accepted", MARK_COLUMNS)
         self.rejected = VersionedTable(folder / "rejected", f"{MARK_COLUMNS}, reason string")
 
-    def start(self, marks: DataFrame, students: DataFrame, every: str | None = None):
+    def start(
+        self, marks: DataFrame, students: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Check the measures, and the student against the static table ``students``."""
         row_checks = [*quarantine.measure_checks(), quarantine.student_check(students)]
 
         def route(batch: int, rows: DataFrame) -> None:
-            flagged, flags = flag_rows(nans_to_nulls(rows), [each.condition for each in row_checks])
-            with cached(flagged):
-                self.accepted.commit(batch, flagged.where(~any_of(flags)))
-                self.rejected.commit(batch, checks.with_reasons(flagged, flags, row_checks))
+            failing = checks.failing_rows(rows, row_checks)
+            passing = checks.passing_rows(rows, row_checks)
+            run_together(
+                self.folder.spark,
+                {
+                    "rejected": lambda: self.rejected.commit(batch, failing),
+                    "accepted": lambda: self.accepted.commit(batch, passing),
+                },
+            )
 
         return start_stream(marks, self.folder, route, every)
 
@@ -52,18 +57,17 @@ class CleanMarks:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.table = VersionedTable(folder / "table", MARK_COLUMNS, keys=PAIR)
+        self.table = VersionedTable(folder / "table", MARK_COLUMNS, keys=PAIR, lowest=LINE_ID)
 
-    def start(self, marks: DataFrame, students: DataFrame, every: str | None = None):
+    def start(
+        self, marks: DataFrame, students: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Merge each batch; a row of lower ``line_id`` replaces the stored one however late."""
-        known = quarantine.clean_students(students)
 
-        def merge(batch: int, firsts: DataFrame) -> None:
-            # A stateful batch must be read to its end exactly once, whatever the join does.
-            with cached(firsts):
-                self.table.commit(batch, semi_join(firsts, known, ["student_id"]))
+        def merge(batch: int, rows: DataFrame) -> None:
+            self.table.commit(batch, quarantine.clean_performance(rows, students))
 
-        return start_stream(quarantine.first_valid_marks(marks), self.folder, merge, every)
+        return start_stream(marks, self.folder, merge, every)
 
 
 class DailyStatus:
@@ -95,7 +99,7 @@ class DailyStatus:
 
 
 class RepeatedPairs:
-    """Keeps in ``table`` each student and paper seen more than once, with its first and last row."""
+    """Keeps in ``table`` each student and paper seen repeatedly, with its first and last row."""
 
     def __init__(self, folder: Folder):
         self.folder = folder

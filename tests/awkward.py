@@ -24,11 +24,11 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-STUDENTS = ["S0", *(f"S{n}" for n in range(1, 25)), "s1", " S2", "S3 ", "O'Hara", "", None]
+STUDENTS = ["S0", *(f"S{n}" for n in range(1, 25)), "s1", " S2", "S3\u00a0", "O'Hara", "", None]
 PAPERS = ["P0", *(f"P{n}" for n in range(1, 30)), "p1", "", None]
-DEPARTMENTS = ["D0", "D1", "D2", "D3", "d1", " D2\t", " D3", " ", "", "None", None]
+DEPARTMENTS = ["D0", "D1", "D2", "D3", "d1", " D2\t", "\u00a0D3", " ", "", "None", None]
 NAMES = [
-    "Optics", "optics ", "Óptics", "Óptics", " Optics", "Øptics", "Straße", "STRASSE", "NA",
+    "Optics", "optics ", "Óptics", "O\u0301ptics", " Optics", "Øptics", "Straße", "STRASSE", "NA",
     'The "Open", Problem', "two\nlines", "two\r\nlines", "back\\slash", "光学", "\U0001f393" * 150,
     "x" * 151, "", "\t", None,
 ]
@@ -72,7 +72,8 @@ def _csv_file(pick, chance: random.Random, dataset: str | None) -> bytes | None:
         return chance.choice([None, b"", b"\n\r\n", b"\xef\xbb\xbf"])
     layout = HEADERS.get(dataset, HEADERS["performance"])
     columns = [column for column in layout.items() if chance.random() < 0.9]
-    columns += [(name, NUMBER_TEXTS[:5]) for name in chance.sample(STRAY_HEADERS, chance.randint(1, 2))]
+    strays = chance.sample(STRAY_HEADERS, chance.randint(1, 2))
+    columns += [(name, NUMBER_TEXTS[:5]) for name in strays]
     chance.shuffle(columns)
 
     def line(fields) -> str:

@@ -43,19 +43,19 @@ def test_range_check_rejects_unknown_ends_and_if_strict_bad_text(spark):
     with pytest.raises(ValueError, match="closed must be one of"):
         checks.in_range("Marks", 0, 1, "open")
     with pytest.raises(PySparkException, match="not a number"):
-        failing_lines(numbered(spark, ["x"], "hours string"), checks.non_negative("hours", strict=True))
+        failing_lines(numbered(spark, ["x"], "h string"), checks.non_negative("h", strict=True))
 
 
 def test_a_null_reference_fails_and_an_empty_parent_fails_all(spark):
     child = numbered(spark, ["a", "b", None], "key string")
     parent = numbered(spark, ["a", "a", None], "id string")
-    assert failing_lines(child, checks.references("key", parent, "id")) == [1, 2]
-    assert failing_lines(child, checks.references("key", parent.limit(0), "id")) == [0, 1, 2]
+    assert failing_lines(child, checks.foreign_key("key", parent, "id")) == [1, 2]
+    assert failing_lines(child, checks.foreign_key("key", parent.limit(0), "id")) == [0, 1, 2]
 
 
 def test_a_table_can_refer_to_itself(spark):
     staff = numbered(spark, [("a", "a"), ("b", "a"), ("c", "x")], "id string, boss string")
-    assert failing_lines(staff, checks.references("boss", staff, "id")) == [2]
+    assert failing_lines(staff, checks.foreign_key("boss", staff, "id")) == [2]
 
 
 def test_a_report_merges_identical_rows_but_not_reasons(spark):
@@ -73,7 +73,7 @@ def test_status_has_a_line_for_every_check_even_under_one_reason(spark):
         checks.unique("key", "hours"),
         checks.not_null("key"),
         checks.not_null("hours"),
-        checks.references("key", None, "id"),
+        checks.foreign_key("key", None, "id"),
     ]
     assert rows_of(checks.check_status(table, own)) == [
         ("Duplicate ('key', 'hours')", "EXC", 2),
@@ -88,7 +88,8 @@ def test_without_any_applicable_check_or_rule_the_schema_stays(spark):
     report = checks.exception_report(table, [checks.unique("absent")])
     assert (report.columns, report.count()) == (["line_id", "key", "check_no", "reason"], 0)
     empty = audits.ledger(table, [audits.required("absent")])
-    assert (empty.dtypes, empty.count()) == (audits.ledger(table, [audits.missing_cells()]).dtypes, 0)
+    assert empty.dtypes == audits.ledger(table, [audits.missing_cells()]).dtypes
+    assert empty.count() == 0
 
 
 def test_minimum_year(spark):

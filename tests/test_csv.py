@@ -44,7 +44,7 @@ def test_uploads_give_back_what_a_csv_writer_wrote(spark, records):
 def test_each_upload_has_its_own_header_and_encoding(spark):
     files = uploads_of(
         spark,
-        '﻿" a\t",b\r\n\r\ncafé,"NA"\n\n1\n1,2,3'.encode(),
+        '\ufeff" a\t",b\r\n\r\ncafé,"NA"\n\n1\n1,2,3'.encode(),
         b"B,a,a\ncaf\xe9,caf\xc3\xa9,second\n",
         b'a,b\n5" disk,"x ""y"", z"\n,\n',
         b"a,b\n",
@@ -77,7 +77,7 @@ def test_a_folder_of_files_is_read_like_uploads(spark, tmp_path):
     assert [record[1:] for record in records] == [("S1", "50"), ("Zoë", "70")]
 
 
-def test_staging_keeps_every_value_and_replaces_the_raw_tables(spark, database, monkeypatch, caplog):
+def test_staging_keeps_every_value_and_replaces_old_tables(spark, database, monkeypatch, caplog):
     monkeypatch.setattr(ingest, "MAX_RAW_COLUMNS", 3)
     files = uploads_of(spark, b"Marks,a.b\n1,x\n", b"Marks,a.b,marks,rare\n2,,3,4\n", None)
     ingest.stage_uploads(uploads_of(spark, b"Old\n1\n", dataset="students"), database.name)
@@ -95,7 +95,7 @@ def test_staging_keeps_every_value_and_replaces_the_raw_tables(spark, database,
 
 
 def test_null_tokens_padded_headers_and_quotes_in_a_file(spark, tmp_path):
-    lines = ["﻿ Name ,Marks,name", *(f"{token},1,x" for token in NULL_TOKENS), "", ",2"]
+    lines = ["\ufeff Name ,Marks,name", *(f"{token},1,x" for token in NULL_TOKENS), "", ",2"]
     lines += ['"x ""y"", z\\", 3 ', '"two\nlines",4,x,surplus']
     path = tmp_path / "marks [1] 50%.csv"
     path.write_bytes("\r\n".join(lines).encode())
@@ -138,7 +138,8 @@ def test_every_form_of_input_gets_a_line_id(spark, database, tmp_path):
     rows.write.parquet(str(tmp_path / "rows.parquet"))
     write_csv(rows, str(tmp_path / "rows"))
     database.replace("rows", rows)
-    for source in (rows, f"{tmp_path}/rows.parquet", f"{tmp_path}/rows", f"table:{database.name}.rows"):
+    paths = f"{tmp_path}/rows.parquet", f"{tmp_path}/rows"
+    for source in (rows, *paths, f"table:{database.name}.rows"):
         assert values_of(open_input(spark, source), "name") == ["0", "1", "2"]
 
 

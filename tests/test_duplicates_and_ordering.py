@@ -58,7 +58,7 @@ def test_sections_must_be_few(spark, monkeypatch):
 
 
 def test_running_total_crosses_blocks(spark):
-    table = literal_table(spark, [(10**9, 5), (0, 1), (7, 0), (-(10**9), 2)], "year int, rows bigint")
+    table = literal_table(spark, [(10**9, 5), (0, 1), (7, 0), (-(10**9), 2)], "year int, rows long")
     summed = ordering.with_running_total(table, "total", of="rows", order="year")
     assert [total for *_, total in rows_of(summed)] == [2, 3, 3, 8]
 

@@ -51,6 +51,7 @@ S3,Spring,P3,Moss,70,2.5
 }
 PERFORMANCE_HEADER = FILES["performance"].splitlines()[0].split(",")
 LEDGER_HEADER = ["row_index", "column", "issue_type", "details"]
+FINDINGS = ["10", "0", "3", "9"]
 
 
 @pytest.fixture
@@ -115,7 +116,7 @@ def test_without_marks_there_is_no_fact_table(spark, database, tmp_path):
     assert (run.fact, run.fact_rows, run.rules.status().count()) == (None, 0, 0)
 
 
-def test_a_word_among_the_marks_is_reported_as_written_or_if_strict_stops(spark, database, tmp_path):
+def test_a_word_among_the_marks_is_reported_or_if_strict_stops(spark, database, tmp_path):
     marks = numbered(spark, ["absent", "50"], "Marks string")
     run = run_quarantine(spark, {"performance": marks}, str(tmp_path), database.name)
     assert csv_lines(tmp_path / "performance_exceptions")[1:] == [["absent", "Marks outside range"]]
@@ -125,8 +126,9 @@ def test_a_word_among_the_marks_is_reported_as_written_or_if_strict_stops(spark,
 
 
 def test_a_students_file_with_a_department_id_is_joined_by_it(spark):
-    departments = numbered(spark, [("D1", "main"), ("D1", "old")], "department_id string, note string")
-    students = numbered(spark, [("S1", "D1", "new")], "student_id string, department_id string, note string")
+    noted = "department_id string, note string"
+    departments = numbered(spark, [("D1", "main"), ("D1", "old")], noted)
+    students = numbered(spark, [("S1", "D1", "new")], f"student_id string, {noted}")
     marks = numbered(spark, [("S1", "resit")], "student_id string, note string")
     fact = Quarantine(departments, students, marks).fact()
     assert rows_of(fact, "note", "note_student", "note_dept") == [("resit", "new", "main")]
@@ -147,7 +149,8 @@ def test_normalise_then_audit(spark, sources, database, tmp_path):
         (0, "P1", "Light", "Spring"), (3, "P2", None, "Spring"), (6, "P3", "Moss", "Spring"),
     ]
     assert rows_of(database.read(audit.EMPLOYEES)) == [(0, "007", None, "D1")]
-    assert rows_of(database.read(audit.COUNSELING))[0] == (0, "S1", None, date(2013, 7, 1), "D1", None)
+    counseling = rows_of(database.read(audit.COUNSELING))
+    assert counseling[0] == (0, "S1", None, date(2013, 7, 1), "D1", None)
     assert csv_lines(tmp_path / "Employee_Information_exceptions") == [LEDGER_HEADER]
     assert csv_lines(tmp_path / "Department_Information_exceptions")[-3:] == [
         ["1", "DOE", "Out-of-Range", "DOE=nan (must be >=1900)"],
@@ -166,7 +169,7 @@ def test_normalise_then_audit(spark, sources, database, tmp_path):
         *[[row, *repeated] for row in "012"],
     ]
     summary = csv_lines(tmp_path / "ETL_Exception_Summary")
-    assert summary == [["dataset", "exceptions"], *map(list, zip(audit.AUDITED, ["10", "0", "3", "9"]))]
+    assert dict(summary) == {"dataset": "exceptions"} | dict(zip(audit.AUDITED, FINDINGS))
     assert rows_of(run.cleaned, "row_index", "line_id") == [(0, 1), (1, 2), (2, 4)]
     assert len(csv_lines(tmp_path / "Student_Performance_Data_cleaned")) == 4
 
@@ -226,7 +229,7 @@ def test_the_audit_runs_alone_after_the_catalog_is_lost(spark, sources, database
     for table in normalise.ENTITY_TABLES:
         database.drop(table)
     cli.main(f"audit --output {tmp_path} --database {database.name} --keep-order".split())
-    assert [n for _, n in csv_lines(tmp_path / "ETL_Exception_Summary")[1:]] == ["10", "0", "3", "9"]
+    assert [count for _, count in csv_lines(tmp_path / "ETL_Exception_Summary")[1:]] == FINDINGS
     cleaned = csv_lines(tmp_path / "Student_Performance_Data_cleaned")
     assert [line[4] for line in cleaned] == ["Marks", "40.0", "80.0", "55.0"]
 

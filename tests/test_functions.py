@@ -32,14 +32,13 @@ def test_null_tokens_match_exactly(gives):
 
 
 def test_strip_removes_all_unicode_white_space(gives):
-    gives(text.strip, {"\t a b \n": "a b", " ": "", "a\n b": "a\n b", None: None})
+    padded = "\t\N{NO-BREAK SPACE}a b\N{IDEOGRAPHIC SPACE}\n"
+    gives(text.strip, {padded: "a b", " ": "", "a\n b": "a\n b", None: None})
 
 
 def test_collation_key_ignores_only_case_accents_and_trailing_spaces(gives):
-    gives(
-        text.collation_key,
-        {"ZOË  ": "zoe", "Zoë": "zoe", " Zoe\t": " zoe\t", "Søß": "søß", "": "", None: None},
-    )
+    alike = dict.fromkeys(["ZOË  ", "Zoë", "Zoe\N{COMBINING DIAERESIS}"], "zoe")
+    gives(text.collation_key, alike | {" Zoe\t": " zoe\t", "Søß": "søß", "": "", None: None})
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

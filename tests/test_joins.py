@@ -27,7 +27,9 @@ def _partners(key, null_safe):
 @pytest.mark.parametrize("keep_unmatched", [False, True])
 def test_many_to_many(sides, keep_unmatched, null_safe):
     left, right = sides[0], sides[1].withColumnRenamed("line_id", "partner")
-    joined = joins.join_many(left, right, ["key"], keep_unmatched=keep_unmatched, null_safe=null_safe)
+    joined = joins.join_many(
+        left, right, ["key"], keep_unmatched=keep_unmatched, null_safe=null_safe
+    )
     expected = [
         (line, key, partner)
         for line, key in enumerate(LEFT)

@@ -43,7 +43,9 @@ def test_uploads_merge_in_any_order_and_only_once(spark, folder, awkward_data):
 
 def test_the_refreshed_fact_table_equals_a_rebuilt_one(spark, folder, awkward_data, monkeypatch):
     inputs = DataFolder(spark, awkward_data).marks_and_students()
-    first, second, third = ([rows.where(f"pmod(line_id, 3) = {n}") for rows in inputs] for n in range(3))
+    first, second, third = (
+        [rows.where(f"pmod(line_id, 3) = {part}") for rows in inputs] for part in range(3)
+    )
     IncrementalFact(folder).merge(*first)
     before = rows_of(IncrementalFact(folder).fact.read())
 

@@ -56,7 +56,7 @@ def test_the_analysis_predicts_as_its_sql_does(request, spark, data):
 
 def test_a_line_keeps_its_precision_far_from_the_origin(spark):
     rows = [("a", 1e9 + step, 50.0 + 2 * step) for step in range(9)]
-    (line,) = regression.fit_lines(numbered(spark, rows, HISTORY), "effort_hours", "marks").collect()
+    line = regression.fit_lines(numbered(spark, rows, HISTORY), "effort_hours", "marks").first()
     assert (line.slope, line.correlation) == pytest.approx((2, 1), abs=1e-6)
 
 
@@ -106,7 +106,8 @@ def test_the_pooled_model_beats_the_mean_on_held_out_marks(spark, larger_data):
         assert_same_rows(zip(scored["line_id"].to_pylist()), connection.sql(latest).fetchall())
         error, baseline = connection.sql("""
             SELECT avg(abs(marks - predicted_marks)),
-                   avg(abs(marks - (SELECT avg(marks) FROM finite ANTI JOIN scored USING (line_id))))
+                   avg(abs(marks - (
+                       SELECT avg(marks) FROM finite ANTI JOIN scored USING (line_id))))
             FROM scored""").fetchall()[0]
     assert error <= 0.8 * baseline
 

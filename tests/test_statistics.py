@@ -65,7 +65,8 @@ def test_a_sample_depends_on_its_seed_and_not_on_storage(spark):
 @pytest.mark.parametrize("data", ALL_DATA)
 def test_the_scatter_sample_looks_like_the_fact_table(request, spark, data):
     folder = request.getfixturevalue(data)
-    fact = _sql(folder, f"WITH {MARKS} SELECT line_id, student_line_id, effort_hours, marks FROM fact")
+    points = f"WITH {MARKS} SELECT line_id, student_line_id, effort_hours, marks FROM fact"
+    fact = _sql(folder, points)
     sample = rows_of(analysis.scatter_sample(spark, folder))
     assert len(set(sample)) == min(2000, len(fact)) and set(sample) <= set(fact)
     for drawn, whole in zip(map(np.sort, zip(*sample)), map(np.sort, zip(*fact))):
@@ -90,7 +91,8 @@ def test_estimated_quartiles_are_within_a_hundredth_in_rank(request, spark, data
     assert estimated.keys() == exact.keys()
     for key, row in estimated.items():
         values = exact[key]
-        assert (row.value_count, row.minimum, row.maximum) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.minimum, row.maximum) == (min(values), max(values))
         for name, share in statistics.QUARTILES.items():
             assert row[name] in values
             assert (values < row[name]).sum() <= (share + 0.01) * len(values) + 1
@@ -100,7 +102,7 @@ def test_estimated_quartiles_are_within_a_hundredth_in_rank(request, spark, data
 @pytest.mark.parametrize("data", ALL_DATA)
 def test_distinct_keys_are_estimated_within_five_percent(request, spark, data):
     folder = request.getfixturevalue(data)
-    estimates = {row[0]: row[1:] for row in diagnostics.key_uniqueness_approx(spark, folder).collect()}
+    estimates = {r[0]: r[1:] for r in diagnostics.key_uniqueness_approx(spark, folder).collect()}
     for table, key in diagnostics.INTENDED_KEYS.items():
         keys = _sql(folder, f"SELECT {', '.join(key)} FROM {table}")
         whole = [each for each in keys if None not in each]
@@ -154,4 +156,5 @@ def test_the_orphan_screen_raises_no_false_alarm(request, spark, data):
 
 
 def test_an_empty_key_filter_rules_out_every_key(spark):
-    assert sketches.KeyFilter.of(spark.range(0), "id").surely_absent(spark.range(9), "id").count() == 9
+    empty = sketches.KeyFilter.of(spark.range(0), "id")
+    assert empty.surely_absent(spark.range(9), "id").count() == 9

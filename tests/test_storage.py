@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from math import nan
 from pathlib import Path
@@ -42,8 +41,7 @@ def test_files_that_the_catalog_has_forgotten_are_replaced(spark, database):
 
 @pytest.fixture
 def derby(spark) -> SqlDatabase:
-    """A database inside the test's own process; it opens no port."""
-    return SqlDatabase(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    return SqlDatabase.embedded(spark)
 
 
 def test_database_round_trip_append_and_replace(spark, derby):
@@ -117,6 +115,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     ended = []
+    steps = {"bad": lambda: 1 / 0, "slow": lambda: ended.append(spark.range(3).count())}
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, {"bad": lambda: 1 / 0, "slow": lambda: ended.append(spark.range(3).count())})
+        run_together(spark, steps)
     assert ended == [3]
