@@ -21,6 +21,7 @@ from rollbook.sources.scratch import ScratchTable, store
 
 MAX_PASSES = 500
 ROWS_PER_SLICE = 10_000
+MIN_PARTITION_ROWS = 50_000
 
 # An error this small is accepted even for a value of zero.
 NEGLIGIBLE = 1e-9
@@ -30,13 +31,13 @@ def _slices(rows: str) -> Column:
     return F.coalesce(F.ceil(F.col(rows) / ROWS_PER_SLICE), F.lit(1))
 
 
-def _arranged(cells: DataFrame) -> DataFrame:
+def _arranged(cells: DataFrame, count: int) -> DataFrame:
     """The cells partitioned by ``first``, with a large group in several slices."""
     large = cells.groupBy("first").count().where(F.col("count") > ROWS_PER_SLICE)
     sized = lookup(cells, store(large), ["first"])
     sliced = sized.withColumn("slice", F.pmod(F.xxhash64("second"), _slices("count"))).drop("count")
-    parts = sliced.repartition(shuffle_partitions(cells.sparkSession), "first", "slice")
-    return parts.sortWithinPartitions("first", "slice")
+    parts = min(count // MIN_PARTITION_ROWS + 1, shuffle_partitions(cells.sparkSession))
+    return sliced.repartition(parts, "first", "slice").sortWithinPartitions("first", "slice")
 
 
 def _first_effects(cells: DataFrame, values: str, penalty: float) -> DataFrame:
@@ -131,7 +132,7 @@ def crossed_effects(
     if penalty <= 0:
         raise ValueError("the penalty must be positive, or the minimum is not unique")
     observed = rows.select(first, second, value).toDF("first", "second", "value").dropna()
-    stored = ScratchTable(observed, mean=F.avg("value"))
+    stored = ScratchTable(observed, mean=F.avg("value"), count=F.count("*"))
     mean = stored.totals["mean"] or 0.0
     cells = stored.rows.withColumn("value", F.col("value") - mean)
 
@@ -147,7 +148,7 @@ def crossed_effects(
 
     # The error allowed depends on the smallest adjusted value. Start from a guess at that.
     allowed = max(relative_error * abs(mean) / 4, NEGLIGIBLE)
-    with cached(_arranged(cells)) as arranged:
+    with cached(_arranged(cells, stored.totals["count"])) as arranged:
         for seconds, error in _approximations(arranged, penalty):
             if error <= allowed:
                 result = ScratchTable(adjusted(seconds), smallest=F.min(F.abs("adjusted")))

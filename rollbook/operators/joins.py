@@ -169,6 +169,17 @@ def anti_join(
     return _join_to_unique(rows, parent_keys, keys, "left_anti", null_safe, key_source)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the part of ``table`` that shares a key with ``rows``, for a join between them.
+
+    Where only ``rows`` is small enough to broadcast, its keys filter the table during the scan.
+    Looking up a small delivery then does not shuffle a large table.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows.select(*map(quoted, keys))):
+        return table
+    return semi_join(table, rows, keys, null_safe=True)
+
+
 def join_many(
     left: DataFrame,
     right: DataFrame,

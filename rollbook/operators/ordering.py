@@ -27,7 +27,7 @@ def _block_starts(blocks: DataFrame, sections: Sequence[str], bits: int) -> Data
     A short list is summed on the spot and broadcast. A longer one is again a table ordered by
     a unique integer, of ``bits`` bits, and is summed as one.
     """
-    listed = blocks.orderBy(*sections, "_block").take(MAX_LISTED_BLOCKS + 1)
+    listed = sorted(blocks.take(MAX_LISTED_BLOCKS + 1))
     if len(listed) <= MAX_LISTED_BLOCKS:
         starts = accumulate((block["_size"] for block in listed), initial=0)
         rows = [(*block[:-1], start) for block, start in zip(listed, starts)]

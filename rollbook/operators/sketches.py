@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import any_missing, column, quoted
@@ -26,14 +26,21 @@ WORDS_PER_BLOCK = 8
 KEYS_PER_BLOCK = 24
 
 
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+
+
 def estimate_distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``total_rows``, ``null_key_rows`` and the other keys' ``distinct_estimate``."""
     incomplete = any_missing(*require_fields(rows, *keys))
     sketch = F.hll_sketch_agg(F.when(~incomplete, F.xxhash64(*map(quoted, keys))), HLL_PRECISION)
-    return rows.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(incomplete).alias("null_key_rows"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+    partial = _in_merge_groups(rows).agg(
+        F.count("*").alias("rows"), F.count_if(incomplete).alias("nulls"), sketch.alias("sketch")
+    )
+    return partial.agg(
+        F.zeroifnull(F.sum("rows")).alias("total_rows"),
+        F.zeroifnull(F.sum("nulls")).alias("null_key_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
 
 
@@ -44,7 +51,7 @@ def frequent_values(rows: DataFrame, name: str, share: float = 0.01) -> DataFram
     The sketch tracks enough values to keep its error under a tenth of ``share``.
     """
     tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
-    partial = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+    partial = _in_merge_groups(rows).agg(
         F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )

@@ -19,6 +19,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Up to this many distinct values, exact quartiles sort each group in one task.
 VALUES_PER_TASK = 200_000
 
+# Every task offers a whole sample to the last one, so their number is bounded.
+MAX_SAMPLING_TASKS = 4096
+
 
 def _long_form(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
     """``(*by, column_no, value)``, with null for a value that is not finite."""
@@ -143,4 +146,5 @@ def uniform_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int = 0
 
     The same rows and seed give the same sample, however the rows are stored.
     """
-    return rows.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(size)
+    lot = F.xxhash64(F.lit(seed), *key)
+    return rows.coalesce(MAX_SAMPLING_TASKS).orderBy(lot, *key).limit(size)

@@ -111,8 +111,7 @@ def orphan_causes(performance: DataFrame, students: DataFrame) -> DataFrame:
     tidy_id = F.upper(strip(F.col(STUDENT))).alias("tidy_id")
     known = clean_students(students).select(LINE_ID, tidy_id, F.col(STUDENT).alias("known_id"))
     spellings = keep_first(known, ["tidy_id"]).drop(LINE_ID)
-    tidied = performance.select(tidy_id)
-    matched = lookup(orphans.select("*", tidy_id), spellings, ["tidy_id"], key_source=tidied)
+    matched = orphans.select("*", tidy_id).join(spellings, "tidy_id", "left")
     cause = (
         F.when(F.isnotnull("complete"), "incomplete student")
         .when(F.isnotnull("known_id"), "spelling")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from rollbook.operators import checks
 from rollbook.operators.columns import LINE_ID
 from rollbook.operators.duplicates import keep_first
-from rollbook.operators.joins import lookup, semi_join
+from rollbook.operators.joins import lookup, narrowed_to, semi_join
 from rollbook.operators.ordering import with_running_total
 from rollbook.plans import quarantine
 from rollbook.plans.ingest import POSITION, records_of
@@ -115,7 +115,7 @@ class CurrentMarks:
         valid = quarantine.valid_marks(records.dropna(subset=PAIR))
         latest = keep_first(valid, PAIR, F.struct(*map(F.bitwise_not, POSITION)))
         stored = self.table.read().select(*PAIR, F.struct(*POSITION).alias("set_at"), "outcome")
-        newer = latest.join(stored, list(PAIR), "left").where(
+        newer = latest.join(narrowed_to(stored, valid, PAIR), list(PAIR), "left").where(
             F.isnull("set_at.file_id") | (F.struct(*POSITION) > F.col("set_at"))
         )
         outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
@@ -154,22 +154,24 @@ class IncrementalFact:
 
         def admit_marks() -> None:
             held = old_marks.select(*PAIR, F.col(LINE_ID).alias("held"))
+            held = narrowed_to(held, performance, PAIR)
             offered = quarantine.first_valid_marks(performance)
             compared = lookup(offered, held, PAIR, null_safe=True, key_source=performance)
             self.marks.commit(after, compared.where(f"held IS NULL OR {LINE_ID} < held"))
 
         def admit_students() -> None:
             complete = quarantine.clean_students(students)
-            self.students.commit(after, complete.join(old_students, LINE_ID, "left_anti"))
+            held = narrowed_to(old_students.select(LINE_ID), students, [LINE_ID])
+            self.students.commit(after, complete.join(held, LINE_ID, "left_anti"))
 
         run_together(performance.sparkSession, {"marks": admit_marks, "students": admit_students})
         new_marks = self.marks.change(after).drop("deleted")
         new_students = self.students.change(after).drop("deleted")
 
-        inserted = quarantine.pair_with_students(self.marks.read(after), new_students).unionByName(
-            quarantine.pair_with_students(new_marks, old_students)
-        )
+        of_new_students = quarantine.pair_with_students(self.marks.read(after), new_students)
+        their_students = narrowed_to(old_students, new_marks, ["student_id"])
+        of_old_students = quarantine.pair_with_students(new_marks, their_students)
         displaced = semi_join(self.fact.read(before), new_marks, PAIR, null_safe=True)
-        self.fact.commit(after, inserted, deleted=displaced)
+        self.fact.commit(after, of_new_students.unionByName(of_old_students), deleted=displaced)
         effect = F.when(F.col("deleted"), "deleted").otherwise("inserted")
         return self.fact.change(after).withColumn("effect", effect).drop("deleted")

@@ -56,7 +56,7 @@ def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * SPLIT_BYTES:
+    if not rows.isStreaming and WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * SPLIT_BYTES:
         return rows.repartition(cores, key)
     return rows
 

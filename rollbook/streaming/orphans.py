@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.columns import LINE_ID, complete_rows
-from rollbook.operators.joins import anti_join, lookup, semi_join
+from rollbook.operators.joins import anti_join, lookup, narrowed_to, semi_join
 from rollbook.plans.records import PERFORMANCE_SCHEMA
 from rollbook.session import run_together
 from rollbook.sources.folders import Folder
@@ -48,12 +48,13 @@ class WaitingRoom:
     def _take_batch(self, batch: int, rows: DataFrame) -> None:
         """Earlier state is read as of the previous batch, so a replay gives the same result."""
         arrivals = rows.where("NOT is_mark").groupBy(*STUDENT).agg(F.min("recorded_at").alias("at"))
-        compared = arrivals.join(self.registered.read(batch - 1), STUDENT, "left")
+        known = narrowed_to(self.registered.read(batch - 1), arrivals, STUDENT)
+        compared = arrivals.join(known, STUDENT, "left")
         earliest = compared.withColumn("registered_at", F.least("registered_at", "at"))
         self.registered.commit(batch, earliest)
 
         marks = rows.where("is_mark").drop("is_mark")
-        registered = self.registered.read(batch)
+        registered = narrowed_to(self.registered.read(batch), marks, STUDENT)
         released = semi_join(self.waiting.read(batch - 1), self.registered.change(batch), STUDENT)
         admitted = semi_join(marks, registered, STUDENT).unionByName(released)
         held = anti_join(marks, registered, STUDENT)

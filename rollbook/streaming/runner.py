@@ -6,12 +6,14 @@ is remembered lives on disk, in RocksDB or in Parquet, and not on the heap.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.session import is_one_process
 from rollbook.sources.folders import Folder, literal_pattern
 
 # Used for a stream unless its session chooses otherwise.
@@ -23,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -41,14 +45,15 @@ def read_stream(
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def start_stream(
@@ -65,5 +70,9 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger)
     writer = writer.option("checkpointLocation", (folder / "progress").path)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if is_one_process(spark):
+        # Each partition has a state store of its own, and Spark does not coalesce those.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.foreachBatch(lambda rows, number: on_batch(number, rows)).start()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.checks import not_null
-from rollbook.operators.joins import semi_join
+from rollbook.operators.joins import narrowed_to, semi_join
 from rollbook.plans.ingest import LAYOUTS, files_of, records_of
 from rollbook.plans.records import MEASURES, PAIR
 from rollbook.sources.folders import Folder
@@ -42,9 +42,8 @@ class UploadIngest:
 
     def _take_batch(self, batch: int, uploads: DataFrame) -> None:
         sent = uploads.groupBy("file_name").agg(F.min("file_id"), F.count("*"))
-        compared = sent.toDF("file_name", "lowest_id", "copies").join(
-            self.files.read(batch - 1), "file_name", "left"
-        )
+        known = narrowed_to(self.files.read(batch - 1), uploads, ["file_name"])
+        compared = sent.toDF("file_name", "lowest_id", "copies").join(known, "file_name", "left")
         self.files.commit(
             batch,
             compared.selectExpr(

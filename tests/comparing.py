@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -77,6 +78,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_folder) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_distributed(result: DataFrame) -> None:
+    """The plan has no cross join, no row-at-a-time Python and no window over a whole table."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindow)", plan), plan
+
+
 def csv_lines(folder) -> list[list[str]]:
     """The header and then all records of a written CSV folder, in the order of its files."""
     header, records = None, []
