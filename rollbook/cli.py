@@ -9,11 +9,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.dates import ISO, MONTH_FIRST
+from rollbook.operators.columns import MissingColumnError
 from rollbook.plans import analysis, audit, ingest, loading, normalise, quarantine
 from rollbook.plans.records import DATASETS, FILE_NAMES
 from rollbook.plans.registry import TABLE_NAMES
 from rollbook.session import build_session
 from rollbook.sources.catalog import Database
+from rollbook.sources.inputs import MissingInputError
 
 SOURCE_HELP = "a CSV file or folder, a path ending in .parquet, or table:NAME"
 
@@ -65,7 +67,9 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     sources = {name: getattr(args, name) for name in TABLE_NAMES}
     run = loading.run_load_with_rejects if args.keep_going else loading.run_strict_load
-    load = run(spark, sources, args.database, date_pattern=args.date_pattern)
+    load = run(
+        spark, sources, args.database, date_pattern=args.date_pattern, collated=args.collated
+    )
     _show(load.integrity)
     if args.keep_going:
         _show(load.rejects.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
@@ -145,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_sources(job, TABLE_NAMES, required=True)
     _add_date_pattern(job, ISO)
     add_switch(job, "--keep-going", "set bad rows aside instead of refusing the whole load")
+    add_switch(job, "--collated", "let names that differ only in case or accents count as equal")
 
     purpose = "describe the fact table and predict marks"
     job = add_job("analyse", _analyse, purpose, database=False, output=True)
@@ -162,4 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (MissingInputError, MissingColumnError) as error:
+        raise SystemExit(f"error: {error}") from error

@@ -35,6 +35,10 @@ from rollbook.operators.duplicates import distinct_rows
 
 log = logging.getLogger(__name__)
 
+# The columns that a report adds, named so that they do not clash with a table's own.
+REASON = "__reason"
+CHECK_NO = "__check_no"
+
 CLOSED_ENDS = ("both", "left", "right", "neither")
 
 
@@ -104,22 +108,22 @@ def applicable(table: DataFrame, checks: Sequence[Check]) -> list[Check]:
     """The checks that can run on the table. The others are logged as skipped."""
     for check in checks:
         if not check.condition.applies_to(table):
-            log.info("skipping check %r: a column or table that it needs is absent", check.reason)
+            log.debug("skipping check %r: a column or table that it needs is absent", check.reason)
     return [check for check in checks if check.condition.applies_to(table)]
 
 
 def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per input row and failed check: its columns, ``check_no`` and ``reason``.
+    """One row per input row and failed check: its columns, ``CHECK_NO`` and ``REASON``.
 
-    ``check_no`` is the check's place among those that apply. NaN is returned as null.
+    ``CHECK_NO`` is the check's place among those that apply. NaN is returned as null.
     """
     checks = applicable(table, checks)
     if not checks:
-        return table.limit(0).withColumns({"check_no": F.lit(0), "reason": F.lit("")})
+        return table.limit(0).withColumns({CHECK_NO: F.lit(0), REASON: F.lit("")})
     flagged, flags = flag_rows(table, [check.condition for check in checks])
-    failed = explode_raised(flagged, flags, [F.lit(n) for n in range(len(checks))], "check_no")
-    reason = F.get(F.lit([check.reason for check in checks]), "check_no").alias("reason")
-    return nans_to_nulls(failed.select(*map(quoted, table.columns), "check_no", reason))
+    failed = explode_raised(flagged, flags, [F.lit(n) for n in range(len(checks))], CHECK_NO)
+    reason = F.get(F.lit([check.reason for check in checks]), CHECK_NO).alias(REASON)
+    return nans_to_nulls(failed.select(*map(quoted, table.columns), CHECK_NO, reason))
 
 
 def passing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -131,10 +135,10 @@ def passing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def exception_report(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """``failing_rows`` with identical rows merged under the lowest of their ``line_id``.
 
-    Columns: ``line_id``, the source columns, ``check_no`` and ``reason``.
+    Columns: ``line_id``, the source columns, ``CHECK_NO`` and ``REASON``.
     """
-    report = distinct_rows(failing_rows(table, checks))
-    return report.select(LINE_ID, *map(quoted, source_columns(table)), "check_no", "reason")
+    report = distinct_rows(failing_rows(table, checks), count_as="__copies")
+    return report.select(LINE_ID, *map(quoted, source_columns(table)), CHECK_NO, REASON)
 
 
 def count_failures(table: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:

@@ -33,12 +33,12 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str | Column = LINE_
     return firsts.select(*map(quoted, rows.columns))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each distinct combination of the source columns with its first ``line_id`` and ``copies``."""
+def distinct_rows(rows: DataFrame, count_as: str = "copies") -> DataFrame:
+    """Each distinct combination of the source columns, with its first ``line_id`` and its count."""
     names = [quoted(name) for name in source_columns(rows)]
     groups = nans_to_nulls(rows).groupBy(*names)
-    counted = groups.agg(F.min(LINE_ID).alias(LINE_ID), F.count("*").alias("copies"))
-    return counted.select(LINE_ID, *names, "copies")
+    counted = groups.agg(F.min(LINE_ID).alias(LINE_ID), F.count("*").alias(count_as))
+    return counted.select(LINE_ID, *names, count_as)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

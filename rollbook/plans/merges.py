@@ -111,6 +111,7 @@ class CurrentMarks:
         records = store(records_of(uploads, "performance").select(*POSITION, *PAIR, *MEASURES))
         record_checks = [checks.not_null(*PAIR), *quarantine.measure_checks()]
         invalid = checks.failing_rows(records, record_checks)
+        invalid = invalid.withColumnRenamed(checks.REASON, "reason")
 
         valid = quarantine.valid_marks(records.dropna(subset=PAIR))
         latest = keep_first(valid, PAIR, F.struct(*map(F.bitwise_not, POSITION)))

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import checks
-from rollbook.operators.checks import Check
+from rollbook.operators.checks import CHECK_NO, Check
 from rollbook.operators.coercion import coerce_columns
 from rollbook.operators.columns import (
     LINE_ID,
@@ -39,7 +39,7 @@ from rollbook.plans.records import (
 )
 from rollbook.session import run_together
 from rollbook.sources.catalog import Database
-from rollbook.sources.csv_files import write_csv
+from rollbook.sources.csv_files import write_csv, write_sorted_csv
 from rollbook.sources.inputs import Source
 
 log = logging.getLogger(__name__)
@@ -202,10 +202,14 @@ def fact_rows(performance: DataFrame, students: DataFrame) -> DataFrame:
     return Quarantine(students=students, performance=performance).fact()
 
 
-def write_report(report: DataFrame, folder: str) -> None:
-    """Write an exception report as CSV: source columns and ``__reason``, by check and row."""
-    ordered = report.orderBy("check_no", LINE_ID).drop("check_no", LINE_ID)
-    write_csv(with_office_headers(ordered).withColumnRenamed("reason", "__reason"), folder)
+def write_report(report: DataFrame, folder: str) -> DataFrame:
+    """Write an exception report as CSV, by check and row. Returns its rows, now stored."""
+
+    def present(rows: DataFrame) -> DataFrame:
+        return with_office_headers(rows.drop(CHECK_NO, LINE_ID))
+
+    stored, _ = write_sorted_csv(report, folder, [CHECK_NO, LINE_ID], present)
+    return stored
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import checks, duplicates, joins
+from rollbook.operators.checks import CHECK_NO, REASON
 from rollbook.operators.columns import LINE_ID, union_all
 from rollbook.operators.ordering import with_row_index
 from rollbook.plans import quarantine
 from rollbook.plans.quarantine import Quarantine, run_quarantine, write_report
 from rollbook.queries.tables import DataFolder, Workspace
-from rollbook.sources.scratch import store
 
 # The range rules of check_range_bounds: column, lower and upper bound, closed ends.
 RANGE_RULES = {
@@ -33,11 +33,12 @@ UNIQUE_COLUMNS = (
 )
 
 
+def _with_plain_reason(report: DataFrame) -> DataFrame:
+    return report.drop(CHECK_NO).withColumnRenamed(REASON, "reason")
+
+
 def _published(report: DataFrame, work: Workspace, dataset: str) -> DataFrame:
-    """Write a report as CSV and return its rows, which are computed only once."""
-    stored = store(report)
-    write_report(stored, f"{work.output}/{dataset}_exceptions")
-    return stored
+    return write_report(report, f"{work.output}/{dataset}_exceptions")
 
 
 def quarantine_etl(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -65,7 +66,7 @@ def quarantine_performance(spark: SparkSession, data_folder: str) -> DataFrame:
     """Report marks that are out of range, have bad hours, repeat a pair or lack their student."""
     performance, students = DataFolder(spark, data_folder).marks_and_students()
     report = Quarantine(students=students, performance=performance).report("performance")
-    return _published(report, Workspace(spark, "quarantine"), "performance").drop("check_no")
+    return _with_plain_reason(_published(report, Workspace(spark, "quarantine"), "performance"))
 
 
 def quarantine_students(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def quarantine_students(spark: SparkSession, data_folder: str) -> DataFrame:
     students = data["student_counseling"]
     work.database.replace("students_clean", quarantine.clean_students(students))
     rules = Quarantine(data["department_info"], students, department_key="Department_Admission")
-    return _published(rules.report("students"), work, "students").drop("check_no")
+    return _with_plain_reason(_published(rules.report("students"), work, "students"))
 
 
 def quarantine_departments(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def quarantine_departments(spark: SparkSession, data_folder: str) -> DataFrame:
     cleaned = work.database.replace("departments_clean", quarantine.clean_departments(departments))
     report = _published(Quarantine(departments).report("departments"), work, "departments")
     kept = cleaned.select(LINE_ID, F.lit(True).alias("kept"))
-    return report.drop("check_no").join(kept, LINE_ID, "left").fillna({"kept": False})
+    return _with_plain_reason(report).join(kept, LINE_ID, "left").fillna({"kept": False})
 
 
 def quarantine_employees(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -98,8 +99,8 @@ def quarantine_employees(spark: SparkSession, data_folder: str) -> DataFrame:
     ]
     report = checks.exception_report(data["employee_info"], own_checks)
     report = _published(report, Workspace(spark, "quarantine"), "employees")
-    numbered = with_row_index(report, "report_position", sections=["check_no"])
-    return numbered.select("report_position", *report.columns).drop("check_no")
+    numbered = with_row_index(report, "report_position", sections=[CHECK_NO])
+    return _with_plain_reason(numbered.select("report_position", *report.columns))
 
 
 def clean_performance(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -127,7 +128,8 @@ def check_unique_students(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def _marks_failing(data: DataFolder, check: checks.Check) -> DataFrame:
-    return checks.failing_rows(data["student_performance"], [check]).drop("recorded_at", "check_no")
+    marks = data["student_performance"].drop("recorded_at")
+    return _with_plain_reason(checks.failing_rows(marks, [check]))
 
 
 def check_nulls(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -159,9 +161,9 @@ def check_range_bounds(spark: SparkSession, data_folder: str) -> DataFrame:
     values = F.array(*[name for name, *_ in RANGE_RULES.values()])
     return failed.select(
         LINE_ID,
-        F.get(F.lit(list(RANGE_RULES)), "check_no").alias("rule_name"),
-        F.get(values, "check_no").alias("checked_value"),
-        "reason",
+        F.get(F.lit(list(RANGE_RULES)), CHECK_NO).alias("rule_name"),
+        F.get(values, CHECK_NO).alias("checked_value"),
+        F.col(REASON).alias("reason"),
     )
 
 

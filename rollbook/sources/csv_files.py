@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -16,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.functions.cells import quoted
+from rollbook.functions.cells import column, quoted
 from rollbook.functions.text import null_if_token
 from rollbook.operators.columns import LINE_ID, has_columns, literal_table, nans_to_nulls
 from rollbook.operators.joins import lookup
 from rollbook.sources.folders import literal_pattern
-from rollbook.sources.scratch import store
+from rollbook.sources.scratch import ScratchTable, store
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _SPLIT = ("_file", "_split_start")
 
+# A sorted output of up to this many rows is a single file, which a spreadsheet can open.
+SINGLE_FILE_ROWS = 100_000
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with UTF-8 CSV files, each with a header, even if there are no rows.
@@ -36,6 +40,23 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, header=True, emptyValue="", lineSep="\n")
 
 
+def write_sorted_csv(
+    rows: DataFrame, folder: str, order: Sequence[str], present: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """Write the columns that ``present`` makes of the rows, sorted by ``order``.
+
+    The rows are stored first, because sorting reads them twice. Returns the stored rows and
+    their number.
+    """
+    stored = ScratchTable(rows, count=F.count("*"))
+    if stored.totals["count"] <= SINGLE_FILE_ROWS:
+        ordered = stored.rows.coalesce(1).sortWithinPartitions(*order)
+    else:
+        ordered = stored.rows.orderBy(*order)
+    write_csv(present(ordered), folder)
+    return stored.rows, stored.totals["count"]
+
+
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote. Only empty fields are null: ``NA`` stays text."""
     reader = spark.read.schema(schema).options(**_DIALECT)
@@ -83,13 +104,16 @@ def _read_layout(spark: SparkSession, layout: _Layout, files: list[str]) -> Data
         header = spark.read.options(**options).csv(files[0]).first()
     else:
         (header,) = csv.reader([layout.first_line])
-    fields = [f"_c{place}" for place in range(len(header))]
-    values = {}
-    for field, name in zip(fields, header):
-        name = (name or "").strip() or field
-        values.setdefault(name.lower(), null_if_token(F.col(field)).alias(name))
-    reader = spark.read.options(**options).schema(", ".join(f"{field} string" for field in fields))
-    return _with_origin(reader.csv(files, header=True)).select(*values.values(), *_SPLIT, "_serial")
+    schema, values = StructType(), {}
+    for place, given in enumerate(header):
+        name = (given or "").strip()
+        # An unnamed or repeated column keeps its values, under a name made from its place.
+        if not name or name.lower() in values:
+            given = name = f"{name}_{place}"
+        schema.add(given, "string")
+        values[name.lower()] = null_if_token(column(given)).alias(name)
+    rows = spark.read.options(**options).schema(schema).csv(files, header=True)
+    return _with_origin(rows).select(*values.values(), *_SPLIT, "_serial")
 
 
 def _number_lines(rows: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import LINE_ID, has_columns, trim_headers
+from rollbook.session import run_together
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.scratch import store
 
@@ -67,14 +69,17 @@ def open_inputs(
     skip_missing: bool = False,
 ) -> dict[str, DataFrame]:
     """Open each named input. A missing one is an error or, with ``skip_missing``, a warning."""
-    tables = {}
-    for name in names:
+
+    def open_one(name: str) -> DataFrame | None:
         try:
             if sources.get(name) is None:
                 raise MissingInputError(f"no source was given for {name}")
-            tables[name] = open_input(spark, sources[name])
+            return open_input(spark, sources[name])
         except MissingInputError as error:
             if not skip_missing:
                 raise
             log.warning("skipping %s: %s", name, error)
-    return tables
+            return None
+
+    opened = run_together(spark, {name: partial(open_one, name) for name in names})
+    return {name: rows for name, rows in opened.items() if rows is not None}

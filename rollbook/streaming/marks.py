@@ -40,6 +40,7 @@ class RowQuarantine:
 
         def route(batch: int, rows: DataFrame) -> None:
             failing = checks.failing_rows(rows, row_checks)
+            failing = failing.withColumnRenamed(checks.REASON, "reason")
             passing = checks.passing_rows(rows, row_checks)
             run_together(
                 self.folder.spark,

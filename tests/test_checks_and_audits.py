@@ -86,7 +86,7 @@ def test_status_has_a_line_for_every_check_even_under_one_reason(spark):
 def test_without_any_applicable_check_or_rule_the_schema_stays(spark):
     table = numbered(spark, [None], "key string")
     report = checks.exception_report(table, [checks.unique("absent")])
-    assert (report.columns, report.count()) == (["line_id", "key", "check_no", "reason"], 0)
+    assert (report.columns, report.count()) == (["line_id", "key", "__check_no", "__reason"], 0)
     empty = audits.ledger(table, [audits.required("absent")])
     assert empty.dtypes == audits.ledger(table, [audits.missing_cells()]).dtypes
     assert empty.count() == 0

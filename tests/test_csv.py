@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from rollbook.functions.text import NULL_TOKENS
 from rollbook.operators.columns import literal_table
 from rollbook.plans import ingest
-from rollbook.sources import uploads
+from rollbook.sources import csv_files, uploads
 from rollbook.sources.csv_files import read_csv, read_export, write_csv
 from rollbook.sources.inputs import MissingInputError, open_input
 from tests.comparing import assert_same_rows, csv_lines, numbered, rows_of, values_of
@@ -100,9 +100,9 @@ def test_null_tokens_padded_headers_and_quotes_in_a_file(spark, tmp_path):
     path = tmp_path / "marks [1] 50%.csv"
     path.write_bytes("\r\n".join(lines).encode())
     table = read_csv(spark, str(tmp_path))
-    assert table.columns == ["line_id", "Name", "Marks"]
+    assert table.columns == ["line_id", "Name", "Marks", "name_2"]
     last = [(None, "2"), ('x "y", z\\', " 3 "), ("two\nlines", "4")]
-    assert [row[1:] for row in rows_of(table)] == [(None, "1")] * len(NULL_TOKENS) + last
+    assert [row[1:3] for row in rows_of(table)] == [(None, "1")] * len(NULL_TOKENS) + last
 
 
 def test_one_bad_byte_makes_its_whole_file_latin_1(spark, tmp_path):
@@ -133,6 +133,25 @@ def test_an_export_comes_back_undamaged(spark, tmp_path):
     assert csv_lines(tmp_path) == [["line_id", "text", "number"]]
 
 
+@pytest.mark.parametrize("single_file_rows", [10, 10_000])
+def test_a_sorted_export_is_in_order_across_its_files(
+    spark, settings, tmp_path, monkeypatch, single_file_rows
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(csv_files, "SINGLE_FILE_ROWS", single_file_rows)
+    rows = spark.range(500).selectExpr("-id AS place", "id").repartition(5)
+    _, count = csv_files.write_sorted_csv(rows, str(tmp_path), ["place"], lambda r: r.select("id"))
+    assert count == 500 and csv_lines(tmp_path)[1:] == [[str(n)] for n in reversed(range(500))]
+    assert (len(list(tmp_path.glob("part-*"))) == 1) == (single_file_rows > 500)
+
+
+def test_a_header_may_span_lines(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('"Marks\n(of 100)",a.b\n1,2\n')
+    assert read_csv(spark, str(tmp_path)).first().asDict() == {
+        "line_id": 0, "Marks\n(of 100)": "1", "a.b": "2",
+    }
+
+
 def test_every_form_of_input_gets_a_line_id(spark, database, tmp_path):
     rows = spark.range(0, 3, 1, 1).selectExpr("string(id) AS ` name `")
     rows.write.parquet(str(tmp_path / "rows.parquet"))

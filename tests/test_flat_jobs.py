@@ -234,6 +234,23 @@ def test_the_audit_runs_alone_after_the_catalog_is_lost(spark, sources, database
     assert [line[4] for line in cleaned] == ["Marks", "40.0", "80.0", "55.0"]
 
 
+def test_the_command_line_names_a_missing_input(spark, database, tmp_path):
+    with pytest.raises(SystemExit, match="Department_Information.csv does not exist"):
+        cli.main(f"normalise --input {tmp_path} --database {database.name}".split())
+
+
+def test_extra_columns_pass_through_whatever_they_are_called(spark, database, tmp_path):
+    header = ["Student_ID", "Paper_ID", "Marks", "Reason", "copies", "check_no", "no. of `resits`"]
+    row = ["S1", "P1", "50", "illness", "2", "7", "1"]
+    (tmp_path / "marks.csv").write_text("\n".join(",".join(line) for line in (header, row, row)))
+    run_quarantine(spark, {"performance": f"{tmp_path}/marks.csv"}, str(tmp_path), database.name)
+    assert csv_lines(tmp_path / "performance_exceptions") == [
+        [*header, "__reason"], [*row, "Duplicate ('Student_ID', 'Paper_ID')"],
+    ]
+    analysed = run_analysis(spark, f"{tmp_path}/transformed", str(tmp_path))
+    assert analysed.statistics.count() == 4
+
+
 def test_the_analysis_copes_without_any_number_column(spark, tmp_path):
     run = run_analysis(spark, numbered(spark, ["S1"], "Student_ID string"), str(tmp_path))
     assert (run.row_count, run.first_rows.count(), run.statistics.count()) == (1, 1, 0)
