@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import any_missing
@@ -27,6 +27,10 @@ log = logging.getLogger(__name__)
 
 HOURS, MARKS, STUDENT = "effort_hours", "marks", "student_id"
 
+# The pooled model fits its offsets in this order, each as if it had this many more residuals
+# of zero.
+OFFSET_SHRINKAGE = {"paper_id": 5.0, STUDENT: 1.0}
+
 
 def backtest(clean: DataFrame) -> DataFrame:
     """Errors on the latest mark of each student with three or more, trained on all other rows.
@@ -81,55 +85,53 @@ def adjusted_marks(clean: DataFrame, penalty: float = 5.0) -> DataFrame:
 
 @dataclass(frozen=True)
 class PooledModel:
-    """One model for all students, saved as three Parquet tables in ``folder``.
+    """One model for all students: a common ``line`` on hours, plus ``offsets`` by id column.
 
-    A mark is a common line on hours, plus an offset for the paper, plus one for the student.
     An offset is a mean residual shrunk towards zero, so a short history moves a prediction a
     little and an unseen paper or student not at all.
     """
 
-    folder: Folder
+    line: Row
+    offsets: dict[str, DataFrame]
 
-    # Offsets are fitted in this order, each as if it had this many more residuals of zero.
-    SHRINKAGE = {"paper_id": 5.0, STUDENT: 1.0}
+    @classmethod
+    def train(cls, rows: DataFrame, folder: Folder) -> PooledModel:
+        """Fit the model to rows with finite measures, saving each part in ``folder`` as Parquet."""
 
-    def _part(self, name: str) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / name).path)
+        def saved(name: str, part: DataFrame) -> DataFrame:
+            part.write.mode("overwrite").parquet((folder / name).path)
+            return folder.spark.read.schema(part.schema).parquet((folder / name).path)
 
-    def _save(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet((self.folder / name).path)
+        line = fit_lines(rows, HOURS, MARKS).select("intercept", "slope", "mean_y")
+        model = cls(saved("line", line).first(), {})
+        for key, shrinkage in OFFSET_SHRINKAGE.items():
+            offset = F.sum(F.col(MARKS) - F.col("_fitted")) / (F.count("*") + shrinkage)
+            offsets = model._fit(rows).groupBy(key).agg(offset.alias("_offset"))
+            model = cls(model.line, model.offsets | {key: saved(f"offsets_by_{key}", offsets)})
+        return model
 
-    def _with_line(self, rows: DataFrame) -> DataFrame:
-        line = F.struct(*[F.lit(v).cast("double").alias(k) for k, v in self.line().items()])
-        return rows.withColumn("_fitted", value_on(line, F.col(HOURS)))
+    @classmethod
+    def load(cls, folder: Folder) -> PooledModel:
+        """The model that ``train`` saved."""
 
-    def _with_offset(self, fitted: DataFrame, key: str, rows: DataFrame) -> DataFrame:
-        found = lookup(fitted, self._part(f"offsets_by_{key}"), [key], key_source=rows)
-        return found.withColumn("_fitted", F.expr("_fitted + coalesce(_offset, 0)")).drop("_offset")
+        def part(name: str) -> DataFrame:
+            return folder.spark.read.parquet((folder / name).path)
 
-    def line(self) -> dict[str, float | None]:
-        """The common line: ``mean_x``, ``mean_y`` and ``slope``."""
-        return self._part("line").first().asDict()
+        offsets = {key: part(f"offsets_by_{key}") for key in OFFSET_SHRINKAGE}
+        return cls(part("line").first(), offsets)
 
-    def train(self, rows: DataFrame) -> None:
-        """Fit the model to rows with finite measures, replacing what the folder held."""
-        self._save("line", fit_lines(rows, HOURS, MARKS).select("mean_x", "mean_y", "slope"))
-        fitted = self._with_line(rows)
-        for key, shrinkage in self.SHRINKAGE.items():
-            offset = F.sum(F.col(MARKS) - F.col("_fitted")) / (F.count("*") + shrinkage)
-            self._save(f"offsets_by_{key}", fitted.groupBy(key).agg(offset.alias("_offset")))
-            fitted = self._with_offset(fitted, key, rows)
+    def _fit(self, rows: DataFrame) -> DataFrame:
+        fitted = rows.withColumn("_fitted", F.col(HOURS) * self.line.slope + self.line.intercept)
+        for key, offsets in self.offsets.items():
+            found = lookup(fitted, offsets, [key], key_source=rows)
+            shifted = F.col("_fitted") + F.zeroifnull("_offset")
+            fitted = found.withColumn("_fitted", shifted).drop("_offset")
+        return fitted
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_marks``, within the range of marks and to two decimals."""
-        fitted = self._with_line(rows)
-        for key in self.SHRINKAGE:
-            fitted = self._with_offset(fitted, key, rows)
-        return fitted.withColumn("predicted_marks", _as_mark(F.col("_fitted"))).drop("_fitted")
-
-
-def _as_mark(value: Column) -> Column:
-    return F.round(F.least(F.greatest(value, F.lit(LOWEST_MARK)), F.lit(HIGHEST_MARK)), 2)
+        clamped = F.least(F.greatest("_fitted", F.lit(LOWEST_MARK)), F.lit(HIGHEST_MARK))
+        return self._fit(rows).withColumn("predicted_marks", F.round(clamped, 2)).drop("_fitted")
 
 
 @dataclass(frozen=True)
@@ -141,14 +143,14 @@ class Evaluation:
     baseline_error: float | None
 
 
-def train_and_evaluate(clean: DataFrame, model: PooledModel) -> Evaluation:
+def train_and_evaluate(clean: DataFrame, folder: Folder) -> Evaluation:
     """Hold out the latest mark of each student with two or more, train on the rest and score."""
     split = ScratchTable(regression.hold_out_latest(finite_rows(clean, HOURS), [STUDENT], 2))
-    model.train(split.rows.where("NOT held_out"))
+    model = PooledModel.train(split.rows.where("NOT held_out"), folder)
     scored = ScratchTable(
         model.score(split.rows.where("held_out").drop("held_out")),
         model_error=F.avg(F.abs(F.col("predicted_marks") - F.col(MARKS))),
-        baseline_error=F.avg(F.abs(F.col(MARKS) - model.line()["mean_y"])),
+        baseline_error=F.avg(F.abs(F.col(MARKS) - model.line.mean_y)),
     )
     split.discard()
     log.info("mean absolute error on held-out marks: %s", scored.totals)

@@ -10,7 +10,7 @@ from rollbook.plans import analysis, models
 from rollbook.plans.quarantine import FACT_TABLE, clean_performance, fact_rows
 from rollbook.plans.records import MEASURES, PAIR
 from rollbook.queries.tables import DataFolder, Workspace
-from rollbook.sources.scratch import store
+from rollbook.sources.scratch import fresh_folder, store
 
 
 def _fact(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -110,8 +110,8 @@ def residual_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def pooled_mark_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train and save one model for all students; return its guess at each one's latest mark."""
-    model = models.PooledModel(Workspace(spark, "analysis").folder / "pooled_model")
-    evaluation = models.train_and_evaluate(store(_clean(spark, data_folder)), model)
+    folder = fresh_folder(spark, "pooled_model")
+    evaluation = models.train_and_evaluate(store(_clean(spark, data_folder)), folder)
     return evaluation.scored.select(LINE_ID, "student_id", "marks", "predicted_marks")
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ class Database:
         """All rows of a table or view."""
         return self.spark.table(self.qualified(table))
 
+    def feeds(self, rows: DataFrame, tables: Iterable[str]) -> bool:
+        """Whether ``rows`` are read from the files of any of these tables."""
+        folders = tuple(f"{urlparse(self._folder_of(table).path).path}/" for table in tables)
+        return any(unquote(urlparse(file).path).startswith(folders) for file in rows.inputFiles())
+
     def attach(self, table: str, path: str | None = None, schema: StructType | None = None) -> None:
         """Register Parquet files as a table, by default those in its own folder."""
         path = path or self._folder_of(table).path

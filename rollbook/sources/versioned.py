@@ -77,9 +77,9 @@ class VersionedTable:
         return anti_join(base, changes, self.keys, null_safe=True).unionByName(winners)
 
     def _write(self, part: tuple[int, str], rows: DataFrame, deleted: DataFrame | None) -> None:
-        marked = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
+        marked = rows.to(self.schema).withColumn("_deleted", F.lit(False))
         if deleted is not None:
-            marked = marked.union(deleted.select(*self.schema.names, F.lit(True)))
+            marked = marked.union(deleted.to(self.schema).withColumn("_deleted", F.lit(True)))
         if not self._folder_of(part).exists():
             self._own_parts.add(part)
         writer = marked.withColumn("_version", F.lit(part[0]).cast("long")).write.mode("overwrite")
@@ -116,13 +116,15 @@ class VersionedTable:
 
     def commit(self, version: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Add or replace ``rows`` and remove the ``deleted`` ones; no key may come twice."""
+        # Only the previous version is final: this one may yet be written again.
+        if self.keys and self._needs_compaction(version - 1):
+            self.replace(version - 1, self.read(version - 1))
         self._write((version, _CHANGE), rows, deleted)
-        if self.keys and self._needs_compaction(version):
-            self.replace(version, self.read(version))
 
     def _needs_compaction(self, version: int) -> bool:
-        base, *changes = self._live_parts(version)
-        if not changes or len(changes) % CHANGES_PER_COMPACTION:
+        parts = self._live_parts(version)
+        if len(parts) <= 1 or (len(parts) - 1) % CHANGES_PER_COMPACTION:
             return False
+        base, *changes = parts
         changed_bytes = sum(self._folder_of(part).size() for part in changes)
         return changed_bytes >= COMPACTION_SHARE * self._folder_of(base).size()

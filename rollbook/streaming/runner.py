@@ -29,17 +29,16 @@ _starting = threading.Lock()
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files in a folder as they arrive; a single file is a stream of one batch."""
     parent, _, name = path.rstrip("/").rpartition("/")
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so the file is named by a pattern.
         path = f"{parent or '.'}/{{{literal_pattern(name)}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default the source would ignore a file that is a week older than the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path)
 
 
 @contextmanager

@@ -123,12 +123,12 @@ def test_held_out_marks_do_not_reach_the_saved_model(spark, folder):
     schema = f"{HISTORY}, paper_id string"
     rows = [(f"S{s}", float(p), 10.0 * p + s, f"P{p}") for s in range(6) for p in range(s + 1)]
     clean = numbered(spark, rows, schema)
-    first = models.train_and_evaluate(clean, models.PooledModel(folder / "first"))
+    first = models.train_and_evaluate(clean, folder / "first")
     held_out = F.col("line_id").isin([row.line_id for row in first.scored.collect()])
     altered = clean.withColumn("marks", F.when(held_out, 0.0).otherwise(F.col("marks")))
-    second = models.train_and_evaluate(altered, models.PooledModel(folder / "second"))
+    second = models.train_and_evaluate(altered, folder / "second")
     assert rows_of(first.scored.drop("marks")) == rows_of(second.scored.drop("marks"))
     assert first.model_error < first.baseline_error
 
     strangers = numbered(spark, [("new", 1000.0, None, None)], schema)
-    assert models.PooledModel(folder / "first").score(strangers).first().predicted_marks == 100
+    assert models.PooledModel.load(folder / "first").score(strangers).first().predicted_marks == 100

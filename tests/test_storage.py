@@ -99,6 +99,21 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_files(spark, folder,
     assert kept == ["-change", "2-whole", "3-change", "4-change", "4-whole", "5-change"]
 
 
+def test_the_latest_change_can_be_rewritten_even_after_a_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "CHANGES_PER_COMPACTION", 1)
+    table = VersionedTable(folder, KEYED, ["key"])
+    for version, key in [(0, "a"), (1, "b"), (2, "abandoned"), (2, "c")]:
+        table.commit(version, literal_table(spark, [(key, version)], "key string, value bigint"))
+    assert rows_of(table.read()) == [("a", 0), ("b", 1), ("c", 2)]
+
+
+def test_the_lowest_row_wins_whenever_it_was_written(spark, folder):
+    table = VersionedTable(folder, KEYED, ["key"], lowest="value")
+    for version, rows in enumerate([[("a", 1), (None, 9)], [("a", 2), (None, 3)], [(None, 4)]]):
+        table.commit(version, literal_table(spark, rows, KEYED))
+    assert rows_of(table.read()) == [(None, 3), ("a", 1)]
+
+
 def test_scratch_tables_live_in_the_shared_folder(spark):
     table = scratch.ScratchTable(spark.range(4), total=F.sum("id"))
     (file, *_) = table.rows.inputFiles()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from tests.awkward import awkward_tables, write_table
 from tests.comparing import assert_matches_sql, values_of
 
 TABLES = awkward_tables()
+LONG_AGO = 10**9
 
 
 @pytest.fixture
@@ -23,7 +25,8 @@ def feed(spark, folder, tmp_path, settings):
     """Runs a job over tables that arrive in three files, in no order of line or time.
 
     After two files the job stops, and the record that its last batch finished is lost, as in a
-    crash. A new job object then replays that batch and takes the third file.
+    crash. A new job object then replays that batch and takes the third file, which was
+    written years before the others.
     """
     settings({"spark.sql.shuffle.partitions": "2"})
 
@@ -31,7 +34,10 @@ def feed(spark, folder, tmp_path, settings):
         for parts in ([0, 1], [2]):
             for table in tables:
                 for part in parts:
-                    write_table(tmp_path / table / f"{part}.parquet", table, TABLES[table][part::3])
+                    file = tmp_path / table / f"{part}.parquet"
+                    write_table(file, table, TABLES[table][part::3])
+                    if part == 2:
+                        os.utime(file, (LONG_AGO, LONG_AGO))
             streams = [read_stream(spark, str(tmp_path / t), SCHEMAS[t], 1) for t in tables]
             job = job_type(folder)
             query = job.start(*streams, *static)
