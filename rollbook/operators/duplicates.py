@@ -28,7 +28,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str | Column = LINE_
     grouping = [quoted(name) for name in names]
     # With text columns Spark aggregates by sorting, which is quick only while the first bytes
     # of the keys differ. Identifiers share a prefix; their hashes do not.
-    groups = rows.groupBy(F.xxhash64(*grouping).alias("_key_hash"), *grouping)
+    groups = rows.groupBy(F.hash(*grouping).alias("_key_hash"), *grouping)
     firsts = groups.agg(*[F.min_by(quoted(name), order).alias(name) for name in others])
     return firsts.select(*map(quoted, rows.columns))
 

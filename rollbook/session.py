@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more than the default hundred generated classes, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 WORTH_SPREADING_BYTES = 200 * 2**10
