@@ -34,26 +34,28 @@ _LONG_MONTH = (
 )
 _TWO_DIGIT_YEAR = r"\A(?:\d{1,2}|[A-Za-z]{3})[-/. ](?:\d{1,2}|[A-Za-z]{3})[-/. ]\d\d\z"
 
+# What the fields of a pattern accept. Spark alone would also take 001 as a month and +12345 as
+# a year, and it is slow to refuse text.
+_FIELD_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "M": "(?:0?[1-9]|1[0-2])",
+    "MM": "(?:0[1-9]|1[0-2])",
+    "MMM": "[A-Za-z]{3}",
+    "d": "(?:0?[1-9]|[12][0-9]|3[01])",
+    "dd": "(?:0[1-9]|[12][0-9]|3[01])",
+}
 
-def _shape(pattern: str) -> str:
-    """A regular expression for the digit counts of ``pattern``, which Spark does not enforce."""
-    pieces = []
-    for letter, run in groupby(pattern.replace("'", "")):
-        width = len(list(run))
-        if not letter.isalpha():
-            pieces.append(re.escape(letter * width))
-        elif letter == "y" and width == 4:
-            pieces.append("(?!0000)[0-9]{4}")
-        elif letter in "MdHhms" and width <= 2:
-            pieces.append(f"[0-9]{{{width},2}}")
-        else:
-            pieces.append(".+")
-    return rf"\A{''.join(pieces)}\z"
+
+def looks_like(text: Column, pattern: str) -> Column:
+    """Whether the whole text has the shape of ``pattern``; it may still be 30 February."""
+    fields = ["".join(run) for _, run in groupby(pattern.replace("'", ""))]
+    shapes = [_FIELD_SHAPES.get(f, ".+") if f.isalpha() else re.escape(f) for f in fields]
+    return text.rlike(rf"\A{''.join(shapes)}\z")
 
 
 def parse_date(text: Column, pattern: str) -> Column:
     """The date, if the whole text is a real date written exactly in ``pattern``."""
-    return F.try_to_date(F.when(text.rlike(_shape(pattern)), text), pattern)
+    return F.try_to_date(F.when(looks_like(text, pattern), text), pattern)
 
 
 def first_fitting_pattern(text: Column, patterns: Sequence[str]) -> Column:

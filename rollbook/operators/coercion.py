@@ -146,17 +146,18 @@ def parse_dates_freeform(
     """
     texts = spread_over_cores(table.select(LINE_ID, *names), LINE_ID)
     cells = texts.unpivot(LINE_ID, None, "column_name", "raw_text").dropna()
-    tidy, full = F.col("tidy"), F.col("full")
+    tidy, full, pattern = F.col("tidy"), F.col("full"), F.col("pattern")
+    shapes = [F.when(dates.looks_like(full, each), each) for each in dates.COMMON_PATTERNS]
     parsed = (
         cells.withColumn("tidy", dates.tidy_date_text(F.col("raw_text")))
         .withColumn("full", dates.with_full_year(tidy, latest_year))
-        .withColumn("date_format", dates.first_fitting_pattern(full, dates.COMMON_PATTERNS))
+        .withColumn("pattern", F.coalesce(*shapes))
+        .withColumn("parsed_date", dates.parse_date_as(full, pattern, dates.COMMON_PATTERNS))
     )
-    date = dates.parse_date_as(full, F.col("date_format"), dates.COMMON_PATTERNS)
-    status = F.when(F.isnull("date_format"), "unreadable").when(tidy != full, "century assumed")
+    status = F.when(F.isnull("parsed_date"), "unreadable").when(tidy != full, "century assumed")
     return parsed.select(
         *cells.columns,
-        date.alias("parsed_date"),
-        "date_format",
+        "parsed_date",
+        F.when(F.isnotnull("parsed_date"), pattern).alias("date_format"),
         status.otherwise("parsed").alias("status"),
     )

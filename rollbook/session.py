@@ -51,7 +51,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out by a unique ``key`` an input that is too small to give every core a file split.
 
     For work that costs much more per byte than a shuffle does, such as parsing text. A large
@@ -59,7 +59,7 @@ def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if not rows.isStreaming and WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * SPLIT_BYTES:
-        return rows.repartition(cores, key)
+        return rows.repartition(cores, *key)
     return rows
 
 

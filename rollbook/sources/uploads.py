@@ -2,8 +2,8 @@
 
 An *uploads* table has one row per file, with a unique ``file_id`` and the whole file in
 ``file_bytes``. Spark's CSV source wants one layout for all files, so the files are split here
-with built-in expressions, in parallel and without a shuffle. A file is the unit of work; for
-one too large to hold in a cell use ``rollbook.sources.csv_files``.
+with built-in expressions; a large delivery needs no shuffle for that. One task cuts a file into
+its records, so for a file too large to hold in a cell use ``rollbook.sources.csv_files``.
 
 A file is UTF-8, without its byte order mark, unless a byte is invalid; then all of it is
 Latin-1. LF or CRLF ends a record and empty lines are skipped. A field that starts with a
@@ -73,7 +73,7 @@ def open_files(uploads: DataFrame) -> DataFrame:
     as_utf8 = F.col("file_bytes").cast("string")
     valid = F.is_valid_utf8(as_utf8)
     text = F.when(valid, F.regexp_replace(as_utf8, r"\A\uFEFF", ""))
-    files = spread_over_cores(uploads, "file_id").withColumns(
+    files = uploads.withColumns(
         {
             "file_encoding": F.when(valid, "utf-8").when(~valid, "latin-1"),
             "text": text.otherwise(F.decode("file_bytes", "ISO-8859-1")),
@@ -95,6 +95,8 @@ def split_records(files: DataFrame, *, keep_files: bool = False) -> DataFrame:
     is_data = F.col("_place") > 0
     if not keep_files:
         records = records.where(is_data)
+    # In a delivery of modest size, one file may hold most of the records.
+    records = spread_over_cores(records, "file_id", "_place")
     return records.withColumns(
         {
             "record_no": F.when(is_data, F.col("_place").cast("bigint") - 1),
@@ -103,9 +105,7 @@ def split_records(files: DataFrame, *, keep_files: bool = False) -> DataFrame:
     ).drop("text", "_place", "_record")
 
 
-def read_columns(
-    uploads: DataFrame, columns: Mapping[str, str | Sequence[str]], *, keep_files: bool = False
-) -> DataFrame:
+def read_columns(uploads: DataFrame, columns: Mapping[str, str | Sequence[str]]) -> DataFrame:
     """``split_records`` plus a text column for each ``{name: header name}``.
 
     Where several header names are given, each file uses the first one that it has.
@@ -115,7 +115,7 @@ def read_columns(
         spellings = [spellings] if isinstance(spellings, str) else spellings
         found = [F.nullifzero(F.array_position("header", spelling)) for spelling in spellings]
         places[f"_place_{number}"] = (F.coalesce(*found) - 1).cast("int")
-    records = split_records(open_files(uploads).withColumns(places), keep_files=keep_files)
+    records = split_records(open_files(uploads).withColumns(places))
     values = {name: field_value(F.col(place)) for name, place in zip(columns, places)}
     return records.withColumns(values).drop(*places)
 
