@@ -132,7 +132,9 @@ def any_of(flags: Iterable[Column]) -> Column:
     return reduce(operator.or_, flags, F.lit(False))
 
 
-def explode_raised(rows: DataFrame, flags: Sequence[Column], labels: Sequence[Column], name: str):
+def explode_raised(
+    rows: DataFrame, flags: Sequence[Column], labels: Sequence[Column], name: str
+) -> DataFrame:
     """One row per raised flag, with that flag's label in column ``name``."""
     raised = F.array(*[F.when(flag, label) for flag, label in zip(flags, labels)])
     return rows.where(any_of(flags)).withColumn(name, F.explode(raised)).where(F.isnotnull(name))

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column
@@ -136,7 +136,7 @@ def _raw_column_names(headers: DataFrame) -> list[str]:
 def _raw_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """All values of all records: a column for each of ``names``, and ``OTHER_FIELDS``."""
 
-    def place(name):
+    def place(name: Column) -> Column:
         return (F.array_position("header", name) - 1).cast("int")
 
     own = F.lit(list(names)).cast("array<string>")
@@ -154,7 +154,9 @@ def _raw_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _stage_dataset(uploads: DataFrame, files: DataFrame, dataset: str, target: Database):
+def _stage_dataset(
+    uploads: DataFrame, files: DataFrame, dataset: str, target: Database
+) -> DataFrame:
     """Replace a dataset's raw table. Returns the records and non-null cells it holds per file."""
     names = _raw_column_names(files_of(files, dataset))
     stored = target.replace(dataset, _raw_records(files_of(uploads, dataset), names))

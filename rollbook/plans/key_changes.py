@@ -8,6 +8,7 @@ database other than the one they are read from, so a stopped job is simply run a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -87,12 +88,13 @@ def assign_integer_keys(performance: DataFrame, students: DataFrame, target: Dat
     or a student who is not among ``students``, gets a null key.
     """
 
-    def minted(rows: DataFrame, entity: str):
-        return lambda: target.replace(
-            f"{entity}_keys", integer_keys(rows, f"{entity}_id", f"{entity}_key")
-        )
+    def mint(rows: DataFrame, entity: str) -> DataFrame:
+        return target.replace(f"{entity}_keys", integer_keys(rows, f"{entity}_id", f"{entity}_key"))
 
-    steps = {"student_id": minted(students, "student"), "paper_id": minted(performance, "paper")}
+    steps = {
+        "student_id": partial(mint, students, "student"),
+        "paper_id": partial(mint, performance, "paper"),
+    }
     marks = marks_table(performance)
     for text_id, keys in run_together(target.spark, steps).items():
         marks = lookup(marks, keys, [text_id], key_source=performance)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators import constraints
 from rollbook.operators.columns import LINE_ID, union_all
 from rollbook.plans import key_changes, loading, registry
+from rollbook.plans.key_changes import KeyChange
 from rollbook.queries.tables import DataFolder, Workspace, by_table, with_input_names
 from rollbook.session import run_together
 
@@ -47,7 +49,9 @@ def load_with_rejects(spark: SparkSession, data_folder: str) -> DataFrame:
     return with_input_names(load.rejects)
 
 
-def _changed(spark: SparkSession, data_folder: str, job, *parents: str):
+def _changed(
+    spark: SparkSession, data_folder: str, job: Callable[..., KeyChange], *parents: str
+) -> dict[str, KeyChange]:
     """Run a key-change job for each parent, into one new database."""
     data, target = DataFolder(spark, data_folder), Workspace(spark, "registry").database
     run = partial(job, data.registry(), data["key_changes"], target=target)

@@ -74,7 +74,9 @@ class Database:
         """Take the table out of the catalog if it is there."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
-    def create_if_absent(self, table: str, schema: StructType, partition: str | None = None):
+    def create_if_absent(
+        self, table: str, schema: StructType, partition: str | None = None
+    ) -> None:
         """Declare the table unless it exists. Files already in its folder become its rows."""
         if self.has(table):
             return
