@@ -62,3 +62,9 @@ class ScratchTable:
 def store(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from a scratch table."""
     return ScratchTable(rows).rows
+
+
+def store_if_shuffled(rows: DataFrame) -> DataFrame:
+    """Rows fit to be read several times: stored if computing them takes a shuffle."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return store(rows) if "Exchange hashpartitioning" in plan else rows

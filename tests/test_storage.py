@@ -122,6 +122,12 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert not Path(file.removeprefix("file://")).exists()
 
 
+def test_only_rows_that_take_a_shuffle_are_worth_storing(spark):
+    scanned = spark.range(9).where("id > 2")
+    assert scratch.store_if_shuffled(scanned) is scanned
+    assert scratch.store_if_shuffled(scanned.groupBy(F.col("id") % 2).count()).inputFiles()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
