@@ -22,6 +22,7 @@ from rollbook.functions.text import null_if_token
 from rollbook.operators.columns import LINE_ID, has_columns, literal_table, nans_to_nulls
 from rollbook.operators.joins import lookup
 from rollbook.sources.folders import literal_pattern
+from rollbook.sources import uploads
 from rollbook.sources.scratch import ScratchTable, store
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -30,6 +31,11 @@ _SPLIT = ("_file", "_split_start")
 # A sorted output of up to this many rows is a single file, which a spreadsheet can open.
 SINGLE_FILE_ROWS = 100_000
 
+# Where records span lines, Spark's reader needs the same line end throughout a file. Up to this
+# size such a file is read whole, as an upload is, so that hand-edited ones may mix LF and CRLF.
+WHOLE_FILE_BYTES = 32 * 2**20
+_COMPRESSED = r"\.(gz|bz2|zstd?|lz4|snappy|deflate)\z"
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with UTF-8 CSV files, each with a header, even if there are no rows.
@@ -78,18 +84,25 @@ class _Layout(NamedTuple):
 
     encoding: str
     multi_line: bool
+    read_whole: bool
     first_line: str
 
+    def options(self) -> dict:
+        return {**_DIALECT, "encoding": self.encoding, "multiLine": self.multi_line}
+
 
 def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     """The non-empty files under ``path``, each as a pattern that matches only itself."""
-    lines = _with_origin(spark.read.text(path)).where("value != ''")
+    small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    holdable = small & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    lines = _with_origin(spark.read.text(path).withColumn("holdable", holdable))
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    utf8 = F.bool_and(F.is_valid_utf8("value"))
+    utf8, multi_line = F.bool_and(F.is_valid_utf8("value")), F.bool_or(quotes % 2 == 1)
     first_line = F.min_by("value", F.struct("_split_start", "_serial"))
-    files = lines.groupBy("_file").agg(
+    files = lines.where("trim(value) != ''").groupBy("_file").agg(
         F.when(utf8, "UTF-8").otherwise("ISO-8859-1"),
-        F.bool_or(quotes % 2 == 1),
+        multi_line,
+        multi_line & F.bool_and("holdable"),
         F.when(utf8, first_line).otherwise(F.decode(first_line.cast("binary"), "ISO-8859-1")),
     )
     layouts = defaultdict(list)
@@ -98,22 +111,42 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
     return layouts
 
 
-def _read_layout(spark: SparkSession, layout: _Layout, files: list[str]) -> DataFrame:
-    options = {**_DIALECT, "encoding": layout.encoding, "multiLine": layout.multi_line}
+def _header(spark: SparkSession, layout: _Layout, file: str) -> list[str]:
+    """The header's fields. An unnamed or repeated one gets a name made from its place."""
     if layout.first_line.count('"') % 2:
-        header = spark.read.options(**options).csv(files[0]).first()
+        fields = spark.read.options(**layout.options()).csv(file).first()
     else:
-        (header,) = csv.reader([layout.first_line])
-    schema, values = StructType(), {}
-    for place, given in enumerate(header):
-        name = (given or "").strip()
-        # An unnamed or repeated column keeps its values, under a name made from its place.
-        if not name or name.lower() in values:
-            given = name = f"{name}_{place}"
-        schema.add(given, "string")
-        values[name.lower()] = null_if_token(column(given)).alias(name)
-    rows = spark.read.options(**options).schema(schema).csv(files, header=True)
-    return _with_origin(rows).select(*values.values(), *_SPLIT, "_serial")
+        (fields,) = csv.reader([layout.first_line])
+    header = {}
+    for place, field in enumerate(fields):
+        name = (field or "").strip()
+        if not name or name.lower() in header:
+            field = name = f"{name}_{place}"
+        header[name.lower()] = field
+    return list(header.values())
+
+
+def _read_whole(spark: SparkSession, header: list[str], files: list[str]) -> DataFrame:
+    from_header_on = F.ltrim(F.col("content").cast("string"), F.lit(" \r\n")).cast("binary")
+    contents = spark.read.format("binaryFile").load(files)
+    contents = contents.select("_metadata.file_path", from_header_on).toDF("file_id", "file_bytes")
+    records = uploads.split_records(uploads.open_files(contents))
+    return records.where("trim(array_join(fields, ',')) != ''").select(
+        *[uploads.field_value(F.lit(n)).alias(name.strip()) for n, name in enumerate(header)],
+        F.col("file_id").alias("_file"),
+        F.lit(0).alias("_split_start"),
+        F.col("record_no").alias("_serial"),
+    )
+
+
+def _read_layout(spark: SparkSession, layout: _Layout, files: list[str]) -> DataFrame:
+    header = _header(spark, layout, files[0])
+    if layout.read_whole:
+        return _read_whole(spark, header, files)
+    schema = ", ".join(f"{quoted(name)} string" for name in header)
+    rows = spark.read.options(**layout.options()).schema(schema).csv(files, header=True)
+    values = [null_if_token(column(name)).alias(name.strip()) for name in header]
+    return _with_origin(rows).select(*values, *_SPLIT, "_serial")
 
 
 def _number_lines(rows: DataFrame) -> DataFrame:

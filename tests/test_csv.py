@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 from math import inf, nan
 
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from rollbook.functions.text import NULL_TOKENS
 from rollbook.operators.columns import literal_table
 from rollbook.plans import ingest
+from rollbook.queries.tables import DataFolder
 from rollbook.sources import csv_files, uploads
 from rollbook.sources.csv_files import read_csv, read_export, write_csv
 from rollbook.sources.inputs import MissingInputError, open_input
@@ -112,6 +114,39 @@ def test_one_bad_byte_makes_its_whole_file_latin_1(spark, tmp_path):
     assert values_of(read_csv(spark, str(tmp_path)), "name") == ["cafÃ©", "café", "café"]
 
 
+def test_both_readers_agree_on_realistic_files(spark, larger_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    files = ingest.files_of(DataFolder(spark, larger_data)["csv_uploads"], "performance")
+    for file in files.collect():
+        (tmp_path / f"{file.file_id:020d}.csv").write_bytes(file.file_bytes or b"")
+    shared = ["student_id", "paper_id", "paper_name", "marks", "effort_hours"]
+    as_uploads = rows_of(ingest.records_of(files, "performance"), *ingest.POSITION, *shared)
+    as_files = rows_of(read_csv(spark, str(tmp_path)), "line_id", *shared)
+    assert [row[1:] for row in as_files] == [row[2:] for row in as_uploads]
+
+
+@pytest.mark.parametrize("value", ["x", '"two\nlines"'])
+@pytest.mark.parametrize("before_header", ["", "\n\n", "  \n"])
+def test_blank_lines_before_the_header_are_skipped(spark, tmp_path, before_header, value):
+    (tmp_path / "rows.csv").write_text(f"{before_header}a,b\n1,{value}\n")
+    assert rows_of(read_csv(spark, str(tmp_path)), "a", "b") == [("1", value.strip('"'))]
+
+
+@pytest.mark.parametrize("value", ["x", '"two\nlines"'])
+@pytest.mark.parametrize(("first", "second"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_line_ends_may_be_mixed(spark, tmp_path, first, second, value):
+    content = f"a,b{first}1,{value}{second}2,y{second}3,z{first}"
+    (tmp_path / "rows.csv").write_bytes(content.encode())
+    assert values_of(read_csv(spark, str(tmp_path)), "b") == [value.strip('"'), "y", "z"]
+
+
+def test_records_may_span_lines_in_latin_1_and_in_compressed_files(spark, tmp_path):
+    content = b'caf\xe9\n"Zo\xeb\nB"\n'
+    (tmp_path / "a.csv").write_bytes(content)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content))
+    assert values_of(read_csv(spark, str(tmp_path)), "café") == ["Zoë\nB"] * 2
+
+
 def test_lines_are_numbered_in_order_across_the_splits_of_a_file(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"})
     for name, numbers in {"a.csv": range(30_000), "b.csv": range(30_000, 31_000)}.items():
