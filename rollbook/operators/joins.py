@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
@@ -73,7 +74,8 @@ def _salt(
         return sized.withColumn(name, number).drop("_bucket", "_slices")
 
     slices = F.coalesce("_slices", F.lit(1))
-    identity = [LINE_ID] if has_columns(dealt, LINE_ID) else map(quoted, dealt.columns)
+    hashable = [name for name, kind in dealt.dtypes if not re.search(r"map<|\bvariant\b", kind)]
+    identity = [LINE_ID] if has_columns(dealt, LINE_ID) else map(quoted, hashable)
     return (
         with_slice(dealt, F.pmod(F.xxhash64(F.lit(name), *identity), slices)),
         with_slice(copied, F.explode(F.sequence(F.lit(0), slices - 1))),

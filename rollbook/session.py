@@ -63,6 +63,19 @@ def spread_over_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the block with other values for some of the session's settings."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute all the rows now and keep them on the executors while the block runs.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme, for readers other than Spark."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         file_system, path = self._resolve()
@@ -42,6 +48,12 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, where there must be none yet."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, False)) as file:
+            file.write(content)
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         file_system, path = self._resolve()
