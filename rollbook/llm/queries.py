@@ -9,6 +9,9 @@ from rollbook.llm import byte_bpe
 from rollbook.llm.corpus import BPE_RANKS, PIECE_MODEL, held_out, read_table, tokenizer_file
 from rollbook.llm.decontamination import mark_leaks
 from rollbook.llm.language_id import LanguageModel
+from rollbook.llm.main_text import MainTextExtractor
+from rollbook.llm.neighbours import VectorIndex
+from rollbook.llm.ngram_model import NgramModel
 from rollbook.llm.secret_scan import BASE_RULES, BlobLedger
 from rollbook.llm.simhash import near_duplicate_groups
 from rollbook.llm.token_counts import count_tokens
@@ -60,6 +63,12 @@ def benchmark_leaks(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    index = VectorIndex(read_table(spark, data_folder, "embeddings"))
+    return index.search(F.col("vec_id") % 20 == 0, 20)
+
+
 def document_languages(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's language and spans, by a model that has not seen the ``held_out`` third.
 
@@ -75,6 +84,22 @@ def document_languages(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def ngram_scores(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's log10 probability, by a trigram model of all but the ``held_out`` fifth."""
+    docs = read_table(spark, data_folder, "documents")
+    model = NgramModel.fit(docs.where(~held_out(5)))
+    return model.score(docs).select(
+        "doc_id",
+        held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.layout.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def simhash_components(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's fingerprint, and the least document that links of up to two bits reach."""
     docs = read_table(spark, data_folder, "documents")
@@ -83,6 +108,14 @@ def simhash_components(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each page's article, without menus, adverts, notices, comments or markup."""
+    pages = read_table(spark, data_folder, "pages")
+    return MainTextExtractor.fit(pages).extract(pages).selectExpr(
+        "page_id", "url", "text", "CAST(length(text) AS bigint) AS n_chars"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoded bytes."""
     docs = read_table(spark, data_folder, "documents")
