@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column, quoted
 from rollbook.llm.tasks import annotate, map_batches, whole_text
-from rollbook.operators.joins import fits_broadcast, lookup, semi_join
+from rollbook.operators.joins import lookup
 from rollbook.sources.folders import Folder
 from rollbook.sources.scratch import ScratchTable, fresh_folder, store
 from rollbook.sources.versioned import VersionedTable
@@ -81,13 +81,17 @@ DEFAULT_RULES = (
 )
 
 
-def _address(text: str) -> Column:
-    return F.unhex(F.sha2(whole_text(text), 256)).alias("blob")
+def _address(text: str, keys: Sequence[str]) -> list[Column]:
+    """A row's ``blob``, and a ``ticket`` that tells it from the other rows that hold this blob."""
+    blob = F.unhex(F.sha2(whole_text(text), 256))
+    return [blob.alias("blob"), F.xxhash64(*map(column, keys)).alias("ticket")]
 
 
 def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Ledger rows from ``(blob, text, rules)``."""
     for batch in batches:
+        # Rows that are repeated with all their keys hold the same ticket.
+        batch = batch.take(pc.index_in(batch["blob"].unique(), batch["blob"]))
         due, rows = pc.list_flatten(batch["rules"]), pc.list_parent_indices(batch["rules"])
         findings = [[] for _ in range(len(batch))]
         for rule in rules:
@@ -114,9 +118,9 @@ def _blanked(text: str | None, secrets: list[dict] | None, marker: str) -> str |
 class BlobLedger:
     """The scans recorded in the folder ``path``; without one, only for this application.
 
-    A ``versions`` table has a row for each version of each file: a text, and any columns that
-    say where it belongs, such as a path and a commit. These may be null or repeated. A null text
-    is the empty blob. A run that is stopped records nothing, and one may write at a time.
+    A ``versions`` table has a row for each version of each file: a text, and ``keys`` that say
+    where it belongs, such as a path and a commit. These may be null or repeated. A null text is
+    the empty blob. A run that is stopped records nothing, and one may write at a time.
     """
 
     def __init__(
@@ -134,23 +138,21 @@ class BlobLedger:
     def _rule_versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules]).cast("array<string>")
 
-    def _unseen(self, blobs: DataFrame) -> ScratchTable:
-        """The blobs that are due for a scan, with the ``rules`` that have not seen them."""
+    def _unseen(self, index: DataFrame) -> ScratchTable:
+        """The blobs that are due for a scan, one ticket for each, and the ``rules`` it is due for."""
         current = self._rule_versions()
-        seen = self._table.read().groupBy("blob")
-        seen = seen.agg(F.flatten(F.collect_list(F.array_intersect("rules", current))).alias("seen"))
-        due = F.array_except(current, F.coalesce("seen", F.array())).alias("rules")
-        pairs = blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", due)
-        return ScratchTable(pairs.where(F.size("rules") > 0), pairs=F.sum(F.size("rules")))
-
-    def _update(self, versions: DataFrame, text: str, blobs: DataFrame) -> None:
-        """Scan and record what is due. Copies of a blob shrink to one before they are shuffled."""
-        unseen = self._unseen(blobs)
+        seen = F.flatten(F.collect_set(F.array_intersect("rules", current))).alias("seen")
+        blobs = index.groupBy("blob").agg(F.min("ticket").alias("ticket"))
+        compared = blobs.join(self._table.read().groupBy("blob").agg(seen), "blob", "left")
+        due = compared.withColumn("rules", F.array_except(current, F.coalesce("seen", F.array())))
+        return ScratchTable(due.drop("seen").where("size(rules) > 0"), pairs=F.sum(F.size("rules")))
+
+    def _update(self, versions: DataFrame, text: str, keys: Sequence[str], index: DataFrame) -> None:
+        """Scan and record what is due. Tickets spread the copies of a blob, and pick one of them."""
+        unseen = self._unseen(index)
         if unseen.totals["pairs"]:
-            texts = versions.select(_address(text), whole_text(text).alias("text"))
-            if fits_broadcast(unseen.rows.select("blob")):
-                texts = semi_join(texts, unseen.rows, ["blob"])
-            due = texts.dropDuplicates(["blob"]).join(unseen.rows, "blob")
+            texts = versions.select(*_address(text, keys), whole_text(text).alias("text"))
+            due = texts.join(unseen.rows, ["blob", "ticket"])
             scans = map_batches(due, _LEDGER_SCHEMA, partial(_scan, self.rules))
             self._table.commit(self._table.version() + 1, scans)
             self.scanned_pairs += unseen.totals["pairs"]
@@ -163,7 +165,7 @@ class BlobLedger:
         findings = findings.withColumn("place", place).where("place > 0")
         kinds = F.lit([rule.kind for rule in self.rules]).cast("array<string>")
         secrets = F.transform(
-            F.array_sort(F.collect_list(F.struct("start", "place", "end"))),
+            F.array_sort(F.collect_set(F.struct("start", "place", "end"))),
             lambda found: F.struct(
                 F.element_at(kinds, found["place"]).alias("kind"),
                 found["start"].alias("start"),
@@ -172,33 +174,39 @@ class BlobLedger:
         )
         return store(findings.groupBy("blob").agg(secrets.alias("secrets")))
 
-    def scan(self, versions: DataFrame, *, text: str = "text") -> DataFrame:
-        """Every row, with its ``blob`` and ``secrets`` in place of the text.
+    def scan(
+        self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), *, text: str = "text"
+    ) -> DataFrame:
+        """For every row its ``keys``, ``blob`` and ``secrets``, and no other column.
 
         ``secrets`` lists ``(kind, start, end)`` by start and then in the order of the rules. It
         is empty for a clean text. Findings of different kinds may overlap.
         """
-        places = [name for name in versions.columns if name.lower() != text.lower()]
-        # The filler stands in for a table that has nothing but texts.
-        place = F.struct(*map(column, places) if places else [F.lit(0).alias("blob")])
-        index = store(versions.select(_address(text), place.alias("place")))
-        self._update(versions, text, index)
-        kept = [name for name in places if name.lower() not in ("blob", "secrets")]
+        path = F.struct(*map(column, keys)).alias("path")
+        index = store(versions.select(*_address(text, keys), path))
+        self._update(versions, text, keys, index)
         return lookup(index, self._secrets_by_blob(), ["blob"]).select(
-            *[F.col("place")[name].alias(name) for name in kept],
+            "path.*",
             F.lower(F.hex("blob")).alias("blob"),
             F.coalesce("secrets", F.array()).alias("secrets"),
         )
 
-    def redact(self, versions: DataFrame, *, text: str = "text", marker: str = REDACTED) -> DataFrame:
+    def redact(
+        self,
+        versions: DataFrame,
+        keys: Sequence[str] = ("doc_id",),
+        *,
+        text: str = "text",
+        marker: str = REDACTED,
+    ) -> DataFrame:
         """The same rows and columns, with one ``marker`` for each stretch of secrets.
 
         Clean texts and null texts are unchanged.
         """
-        blobs = store(versions.select(_address(text)))
-        self._update(versions, text, blobs)
-        rows = versions.select(_address(text), F.struct("*").alias("row"))
-        found = lookup(rows, self._secrets_by_blob(), ["blob"], key_source=blobs)
+        index = store(versions.select(*_address(text, keys)))
+        self._update(versions, text, keys, index)
+        rows = versions.select(*_address(text, keys), F.struct("*").alias("row"))
+        found = lookup(rows, self._secrets_by_blob(), ["blob"], key_source=index)
 
         def blank(texts: pa.Array, secrets: pa.Array) -> list:
             pairs = zip(texts.to_pylist(), secrets.to_pylist())

@@ -22,9 +22,13 @@ from rollbook.sources.scratch import fresh_folder
 
 Part = TypeVar("Part")
 
-# A task needs some tens of bytes per character, so Spark's own 64 MB is far too much.
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 * 2**20
+# Used unless the session chooses otherwise. No result depends on them.
+SETTINGS = {
+    # A task needs some tens of bytes per character, so Spark's own 64 MB is far too much.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Texts need not be sorted for a join if each partition of the other side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -43,9 +47,10 @@ def _zipped_library() -> bytes:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let the executors import the library, and keep their batches small unless told otherwise."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    """Let the executors import the library, and apply the ``SETTINGS`` that are still open."""
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     if spark.sparkContext not in _supplied:
         folder = fresh_folder(spark, "library")
         folder.remove_on_exit()
