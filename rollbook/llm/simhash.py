@@ -27,7 +27,7 @@ from rollbook.functions.cells import column
 from rollbook.llm.arrays import as_lists, bounds_of, ranges, row_numbers
 from rollbook.llm.tasks import annotate, map_batches, whole_text
 from rollbook.llm.words import split_on_white_space
-from rollbook.operators.columns import literal_table, union_all
+from rollbook.operators.columns import union_all
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.joins import anti_join, lookup, semi_join
 from rollbook.sources.scratch import ScratchTable, store
@@ -94,13 +94,12 @@ def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> It
     rows, rings = fingerprints.select("simhash", F.lit(-1).cast("bigint").alias("ring")), [-1]
     while rings:
         # The number of rings depends on the depth of splitting alone, which 64 bits bound.
-        starts = [
-            (ring, start, ring & ~chains(ring, start, max_distance)[:2][-1])
+        rests = [
+            [ring & ~chains(ring, start, max_distance)[:2][-1] for start in range(segments)]
             for ring in rings
-            for start in range(segments)
         ]
-        starts = literal_table(rows.sparkSession, starts, "ring bigint, start int, rest bigint")
-        keyed = rows.join(F.broadcast(starts), "ring")
+        rests = F.map_from_arrays(F.lit(rings), F.lit(rests)).cast("map<bigint, array<bigint>>")
+        keyed = rows.select("*", F.posexplode(rests[F.col("ring")]).alias("start", "rest"))
         keyed = keyed.withColumn("shared_bits", F.expr("simhash & ~rest"))
         too_large = (F.col("count") > bucket_size) & (F.bit_count("rest") >= segments)
         crowded = ScratchTable(
