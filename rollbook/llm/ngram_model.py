@@ -3,63 +3,51 @@
 Nothing is pruned or sampled, so the model grows with the corpus. It is kept in a shared folder as
 Elias-Fano tries of a fixed size, and is never broadcast or shuffled: the n-grams of the texts to
 be scored travel to the task that has mapped their shard, and only sums by document come back.
-
-A shard can work out its probabilities alone, but for two things that one narrow exchange supplies:
-the totals of the contexts that are spread over several shards, and the counts of the rare words.
 """
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Iterator
 from dataclasses import fields
 from functools import partial
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column
 from rollbook.llm.arrays import run_bounds
+from rollbook.llm.ngram_counts import count_words, plan_layout, write_shards
 from rollbook.llm.ngram_shards import (
     BOUNDARY,
+    PARCELS,
     Layout,
+    opened,
     parcels,
+    scattered,
     summed,
     text_blocks,
-    tokenise,
     unpacked,
 )
-from rollbook.llm.ngram_trie import (
-    STEPS_PER_DECADE,
-    CountedTrie,
-    Trie,
-    context_statistics,
-    map_arrays,
-    save_arrays,
-)
+from rollbook.llm.ngram_trie import STEPS_PER_DECADE, Trie, map_arrays, save_arrays, shard_uri
 from rollbook.llm.tasks import gathered, map_batches, whole_text
 from rollbook.operators.joins import lookup
-from rollbook.session import changed_settings
+from rollbook.session import changed_settings, shuffle_partitions
 from rollbook.sources.folders import Folder
-from rollbook.sources.scratch import ScratchTable, fresh_folder, store
-
-log = logging.getLogger(__name__)
+from rollbook.sources.scratch import fresh_folder, store
 
 ORDER = 3
 DISCOUNT = 0.9
 SHARD_TOKENS = 2**20
 RANKED_WORDS = 2**20
 
-_PARCELS = "shard int, parcel binary"
-_GRAMS_AT_ONCE = 2**18
+_COLUMNS_AT_ONCE = 2**18
 _NULL_KEY = -(2**63)
 _FOR_CONTEXT, _FOR_WORD = 1, 2
+_DOCUMENT, _SUMS = ["id", "variant"], ["copies", "tokens", "known", "base_cost", "cost"]
 
 # Logarithms are added up as integers, so that the order of the terms cannot change a sum.
 _BASE_STEPS = 2**32
@@ -67,124 +55,58 @@ _BASE_STEPS = 2**32
 _FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    def by_block() -> Iterator[np.ndarray]:
-        for block in text_blocks(batches):
-            hashes, numbers, _ = tokenise(block["text"])
-            yield np.array([np.append(hashes, BOUNDARY), np.append(np.bincount(numbers), len(block))])
-
-    for parts in gathered(by_block(), lambda part: part.shape[1], 8 * _GRAMS_AT_ONCE):
-        yield list(summed(np.hstack(parts)))
-
-
-def _counted_parcels(layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for block in text_blocks(batches):
-        grams, _ = layout.value.grams(block["text"])
-        counted = summed(np.pad(grams, [(0, 1), (0, 0)], constant_values=1))
-        yield parcels(layout.value.shard_of(counted[0], counted[-2]), counted)
-
-
-def _received(layout: Layout, table: pa.Table) -> Iterator[np.ndarray]:
-    return (unpacked(parcel.as_py(), layout.order + 1) for parcel in table["parcel"])
-
-
-def _merged(layout: Layout, parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams and their counts, summed in steps so that repeats take no memory."""
-    counted = np.zeros((layout.order + 1, 0), np.int64)
-    for more in gathered(parts, lambda part: part.shape[1], 8 * _GRAMS_AT_ONCE):
-        counted = summed(np.hstack([counted, *more]))
-    return counted[:-1], counted[-1]
-
-
-def _fact_columns(order: int) -> list[str]:
-    """A fact is about a context of some ``length``, or with length 0 about a word."""
-    return ["shard", "length", "total", "types", *[f"word_{place}" for place in range(order - 1)]]
-
-
-def _open_facts(layout: Layout, shard: int, table: pa.Table) -> pa.Table:
-    """This shard's part of each total that it cannot know alone, addressed to all that need it."""
-    facts, rare = [], [np.zeros(0, np.int64)]
+def _in_bulk(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    return map(np.hstack, gathered(matrices, lambda matrix: matrix.shape[1], _COLUMNS_AT_ONCE))
 
-    def add(shards, length: int, totals, types, words: np.ndarray) -> None:
-        padded = np.pad(words, [(0, layout.order - 1 - len(words)), (0, 0)])
-        facts.append(np.vstack([np.broadcast_arrays(shards, length, totals, types, words[0])[:4], padded]))
 
-    def of_spread_words() -> Iterator[np.ndarray]:
-        for part in _received(layout, table):
-            needed = part[[0, -2]]
-            rare.append(needed[~layout.is_ranked(needed)])
-            yield part[:, layout.is_spread(part[0])]
-
-    for contexts, totals, types in context_statistics(*_merged(layout, of_spread_words())):
-        add(shard, len(contexts), totals, types, contexts)
-        homes = layout.home_of(contexts)
-        add(homes[homes != shard], len(contexts), 0, 0, contexts[:, homes != shard])
-    add(shard, 1, 0, 0, layout.spread_over(shard)[None])
-    add(shard, 0, 0, 0, pd.unique(np.concatenate(rare))[None])
-    return pa.table(list(np.hstack(facts)), _fact_columns(layout.order))
-
-
-def _write_shard(layout: Layout, uri: str, discount: float, table: pa.Table, facts: pa.Table) -> int:
-    """Build a shard from its parcels and completed facts, and return the bytes that it takes."""
-    grams, counts = _merged(layout, _received(layout, table))
-    _, lengths, totals, types, *words = (facts[name].to_numpy() for name in _fact_columns(layout.order))
-    trie = CountedTrie(grams, counts, np.array(words))
-    for length, level in enumerate(trie.depths, 1):
-        told = lengths == length
-        nodes = level.context_of[len(counts) :][told]
-        level.totals[nodes], level.types[nodes] = totals[told], types[told]
-    word_counts = layout.ranked_counts.take(trie.words, mode="clip") * layout.is_ranked(trie.words)
-    word_counts[trie.depths[0].context_of[len(counts) :][lengths == 0]] = totals[lengths == 0]
-    del grams, counts
-    arrays = trie.encode(word_counts, layout.mass, discount)
-    save_arrays(uri, arrays)
-    return sum(each.nbytes for each in arrays.values())
-
-
-def _requests(layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Parcels of each n-gram, its document, and which parts of its cost the shard is asked for."""
+def _requests(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Parcels of n-grams, each led by its document and the parts of its cost that are wanted."""
+    layout = shared.value
     for block in text_blocks(batches):
-        grams, texts = layout.value.grams(block["text"])
-        shards, homes = layout.value.shard_of(grams[0], grams[-1]), layout.value.home_of(grams[:-1])
+        grams, texts = layout.grams(block["text"])
+        shards, homes = layout.shard_of(grams[0], grams[-1]), layout.home_of(grams[:-1])
         apart = shards != homes
         parts = np.where(apart, _FOR_WORD, _FOR_WORD | _FOR_CONTEXT)
-        asked = np.vstack([grams, block["id"].to_numpy()[texts], block["variant"].to_numpy()[texts], parts])
-        again = asked[:, apart]
-        again[len(grams) - 1], again[-1] = BOUNDARY, _FOR_CONTEXT
-        asked = np.hstack([asked, again])
-        yield parcels(np.concatenate([shards, homes[apart]]), asked)
-
-
-def _answers(uri: str, shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Sums by document, from requests that are sorted by shard."""
+        asked = np.vstack([*[block[name].to_numpy()[texts] for name in _DOCUMENT], parts, grams])
+        at_home = asked[:, apart]
+        at_home[len(_DOCUMENT)], at_home[-1] = _FOR_CONTEXT, BOUNDARY
+        yield parcels(shards, asked)
+        yield parcels(homes[apart], at_home)
+
+
+def _answered(trie: Trie, layout: Layout, requests: np.ndarray) -> np.ndarray:
+    """A document and its ``_SUMS`` for each run of requests that come from it."""
+    (ids, variants, parts), grams = requests[:3], requests[3:]
+    counts, costs, corrections = trie.look_up(grams, parts & _FOR_WORD > 0)
+    base_costs = np.rint(np.log10((counts + 0.5) / layout.mass) * -_BASE_STEPS).astype(np.int64)
+    once = parts & _FOR_CONTEXT
+    terms = [once * each for each in (grams[0] == BOUNDARY, 1, counts > 0, base_costs, costs)]
+    terms[-1] += corrections
+    starts = run_bounds(ids, variants)[:-1]
+    return np.array([ids[starts], variants[starts], *[np.add.reduceat(t, starts) for t in terms]])
+
+
+def _answers(
+    uri: str, shared: Broadcast[Layout], collectors: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
+    """Parcels of partial sums, addressed by document, from requests that are sorted by shard."""
     layout = shared.value
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for shard, own in groupby(rows, key=lambda row: row[0]):
-        trie = Trie(_shard_uri(uri, shard), layout.order, layout.mass)
-        received = (unpacked(parcel, layout.order + 3) for _, parcel in own)
-        for requests in gathered(received, lambda part: part.shape[1], _GRAMS_AT_ONCE):
-            requests = np.hstack(requests)
-            ids, variants, parts = requests[layout.order :]
-            counts, costs, corrections = trie.look_up(requests[: layout.order], parts & _FOR_WORD > 0)
-            base = np.rint(np.log10((counts + 0.5) / layout.mass) * _BASE_STEPS).astype(np.int64)
-            once = parts & _FOR_CONTEXT
-            terms = [once * each for each in (requests[0] == BOUNDARY, 1, counts > 0, base, costs)]
-            terms[-1] += corrections
-            starts = run_bounds(ids, variants)[:-1]
-            yield [ids[starts], variants[starts], *[np.add.reduceat(term, starts) for term in terms]]
 
+    def answered() -> Iterator[np.ndarray]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for shard, own in groupby(rows, key=lambda row: row[0]):
+            trie = Trie(shard_uri(uri, shard), layout)
+            for requests in _in_bulk(unpacked(parcel, layout.order + 3) for _, parcel in own):
+                yield _answered(trie, layout, requests)
 
-def _shard_uri(uri: str, shard: int) -> str:
-    return f"{uri}/shard-{shard:08d}.arrow"
+    for sums in _in_bulk(answered()):
+        yield parcels(scattered(sums[: len(_DOCUMENT)], collectors), sums)
 
 
-def _plan_layout(vocabulary: ScratchTable, order: int, shard_tokens: int, ranked_words: int) -> Layout:
-    by_rank = vocabulary.rows.orderBy(F.col("word") != BOUNDARY, F.desc("count"), "word")
-    ranked = by_rank.limit(ranked_words + 1).toArrow()
-    hashes, counts = (each.to_numpy() if len(ranked) else np.array([0]) for each in ranked.columns)
-    tokens = vocabulary.totals["tokens"] or 0
-    shards = max(math.ceil(tokens / shard_tokens), 1)
-    return Layout(order, shards, shard_tokens // 2, tokens, vocabulary.totals["types"], hashes, counts)
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A document's sums from many shards shrink to a few rows before Spark adds up the rest."""
+    parts = (sums for batch in batches for sums in opened(batch, len(_DOCUMENT + _SUMS)))
+    return (summed(sums, len(_SUMS)) for sums in _in_bulk(parts))
 
 
 class NgramModel:
@@ -227,14 +149,9 @@ class NgramModel:
         folder.create()
         texts = docs.select(whole_text(text).alias("text"))
         with changed_settings(spark, _FREE_SHUFFLES_EARLY):
-            counts = map_batches(texts, "word bigint, count bigint", _word_counts)
-            vocabulary = ScratchTable(
-                counts.groupBy("word").agg(F.sum("count").alias("count")),
-                tokens=F.sum("count"),
-                types=F.count("*"),
-            )
-            layout = _plan_layout(vocabulary, order, shard_tokens, ranked_words)
-            _write_shards(texts, vocabulary.rows, layout, folder.uri(), discount)
+            vocabulary = count_words(texts)
+            layout = plan_layout(vocabulary, order, shard_tokens, ranked_words)
+            write_shards(texts, vocabulary.rows, layout, folder.uri(), discount)
         vocabulary.discard()
         # Written last, so that a stopped run leaves no model that could be opened.
         *sizes, hashes, counts = (getattr(layout, field.name) for field in fields(layout))
@@ -259,51 +176,18 @@ class NgramModel:
         rows = lookup(rows, repeated, ["id"]).select("id", variant, "text")
 
         layout = docs.sparkSession.sparkContext.broadcast(self.layout)
-        requests = map_batches(rows, _PARCELS, partial(_requests, layout))
-        terms = ["copies", "tokens", "known", "base", "cost"]
-        answers = map_batches(
-            requests.hint("rebalance", "shard").sortWithinPartitions("shard"),
-            ", ".join(f"{name} bigint" for name in ["id", "variant", *terms]),
-            partial(_answers, self._uri, layout),
-        )
-        sums = answers.groupBy("id", "variant").agg(*[F.sum(name).alias(name) for name in terms])
+        requests = map_batches(rows, PARCELS, partial(_requests, layout))
+        requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+        answer = partial(_answers, self._uri, layout, shuffle_partitions(docs.sparkSession))
+        answers = map_batches(requests, PARCELS, answer).hint("rebalance", "shard")
+        columns = ", ".join(f"{name} bigint" for name in _DOCUMENT + _SUMS)
+        sums = map_batches(answers, columns, _partial_sums).groupBy(_DOCUMENT)
+        sums = sums.agg(*[F.sum(name).alias(name) for name in _SUMS])
         return sums.select("*", F.explode(F.sequence(F.lit(1), "copies"))).select(
             F.nullif("id", F.lit(_NULL_KEY)).alias(key),
             F.expr("tokens DIV copies AS n_tokens"),
             F.expr("known DIV copies AS n_known"),
-            F.expr(f"(base DIV copies) / {_BASE_STEPS} AS base_score"),
+            F.expr(f"-(base_cost DIV copies) / {_BASE_STEPS} AS base_score"),
             F.expr(f"-(cost DIV copies) / {STEPS_PER_DECADE} AS score"),
             F.expr(f"pow(10, cost / {STEPS_PER_DECADE} / tokens) AS perplexity"),
         )
-
-
-def _write_shards(
-    texts: DataFrame, vocabulary: DataFrame, plan: Layout, uri: str, discount: float
-) -> None:
-    """Count the n-grams, complete the facts that shards share, and let each write its trie."""
-    spark, names = texts.sparkSession, _fact_columns(plan.order)
-    layout = spark.sparkContext.broadcast(plan)
-    # Every shard takes part, even one that no n-gram goes to.
-    nothing = parcels(np.zeros(1, np.int32), np.zeros((0, 1), np.int64))[1][0]
-    every_shard = spark.range(plan.shards).select(F.col("id").cast("int"), F.lit(nothing))
-    counted = map_batches(texts, _PARCELS, partial(_counted_parcels, layout)).union(every_shard)
-    by_shard = counted.repartition(plan.shards, "shard").groupBy("shard")
-
-    def open_facts(key: tuple, table: pa.Table) -> pa.Table:
-        return _open_facts(layout.value, key[0].as_py(), table)
-
-    def write(key: tuple, table: pa.Table, facts: pa.Table) -> pa.Table:
-        own_uri = _shard_uri(uri, key[0].as_py())
-        return pa.table({"bytes": [_write_shard(layout.value, own_uri, discount, table, facts)]})
-
-    opened = by_shard.applyInArrow(open_facts, ", ".join(f"{name} bigint" for name in names))
-    rare = vocabulary.where(F.col("count") <= int(plan.ranked_counts[1:].min(initial=plan.tokens)))
-    rare = rare.selectExpr("-1L", "0L", "count", "0L", "word", *["0L"] * (plan.order - 2))
-    subject = Window.partitionBy("length", *names[4:])
-    completed = opened.union(rare).withColumns(
-        {"shard": F.col("shard").cast("int")}
-        | {name: F.sum(name).over(subject) for name in ("total", "types")}
-    )
-    written = by_shard.cogroup(completed.where("shard >= 0").groupBy("shard"))
-    size = written.applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()[0][0]
-    log.info("wrote %d shards of %d bytes in all for %d tokens", plan.shards, size, plan.tokens)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +29,13 @@ BOUNDARY = 0
 
 BLOCK_BYTES = 4 * 2**20
 
-_HASHED = 1 << 62
+PARCELS = "shard int, parcel binary"
+
+# Ids from here on are hashes, and those below are ranks.
+FIRST_HASH = 1 << 62
+
+_BYTE_WEIGHTS = np.array([256**place for place in range(8)], np.uint64)
+_WORTH_OWN_CODE = 500
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +49,7 @@ def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     coded = words.cast(pa.binary()).dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return (hashes >> np.uint64(2)).astype(np.int64) | _HASHED, coded.indices.to_numpy(), bounds
+    return (hashes >> np.uint64(2)).astype(np.int64) | FIRST_HASH, coded.indices.to_numpy(), bounds
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,11 @@ class Layout:
 
     def is_ranked(self, words: np.ndarray) -> np.ndarray:
         """Whether each id is a rank."""
-        return words < _HASHED
+        return words < FIRST_HASH
+
+    def counts_of(self, words: np.ndarray) -> np.ndarray:
+        """The count of each ranked word, and 0 for the others."""
+        return self.ranked_counts.take(words, mode="clip") * self.is_ranked(words)
 
     def is_spread(self, words: np.ndarray) -> np.ndarray:
         """Whether what follows each word may lie in several shards."""
@@ -115,29 +125,64 @@ class Layout:
         return grams, row_numbers(bounds_of(lengths + 1))
 
 
-def summed(counted: np.ndarray) -> np.ndarray:
-    """Merge the columns that are equal but for their last row, which is added up."""
-    names = [str(row) for row in range(len(counted))]
-    groups = pa.table(list(counted), names).group_by(names[:-1], use_threads=False)
-    return np.array([each.to_numpy() for each in groups.aggregate([(names[-1], "sum")]).columns])
+def summed(matrix: np.ndarray, sums: int = 1) -> np.ndarray:
+    """Merge the columns that are equal but for their last ``sums`` rows, which are added up."""
+    names = [str(row) for row in range(len(matrix))]
+    groups = pa.table(list(matrix), names).group_by(names[:-sums], use_threads=False)
+    totals = groups.aggregate([(name, "sum") for name in names[-sums:]])
+    return np.array([each.to_numpy() for each in totals.columns])
+
+
+def _packed(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Row by row, the values' lengths in bytes and then their bytes of each weight, compressed.
 
+    The first row is kept as differences, so it should be the one that repeats or ascends.
+    """
+    steps = np.diff(matrix[0], prepend=0)
+    stream = compressor.compressobj()
+    parts = [stream.compress(len(steps).to_bytes(4, "little"))]
+    for row in (steps << 1 ^ steps >> 63, *matrix[1:]):
+        row = row.view(np.uint64)
+        plane = np.searchsorted(_BYTE_WEIGHTS, row, "right")
+        while plane.size:
+            parts.append(stream.compress(plane.astype(np.uint8)))
+            if plane.size > _WORTH_OWN_CODE:
+                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            plane = row[row > 0]
+            row = plane >> np.uint64(8)
+    return b"".join([*parts, stream.flush()])
 
-def parcels(shards: np.ndarray, matrix: np.ndarray) -> list:
+
+def unpacked(parcel: bytes, rows: int) -> np.ndarray:
+    """The matrix in a parcel; one of no bytes has no columns."""
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
+    matrix = np.zeros((rows, int.from_bytes(content[:4], "little")), "<u8")
+    rest = np.frombuffer(content, np.uint8)[4:]
+    for row in matrix:
+        lengths, rest = rest[: len(row)], rest[len(row) :]
+        for weight in range(lengths.max(initial=0)):
+            places = np.flatnonzero(lengths > weight)
+            row.view(np.uint8)[weight::8][places], rest = rest[: len(places)], rest[len(places) :]
+    matrix[0] = np.cumsum(matrix[0] >> np.uint64(1) ^ -(matrix[0] & np.uint64(1)))
+    return matrix.view("<i8")
+
+
+def parcels(shards: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
     """The columns ``shard`` and ``parcel`` that carry each column of the matrix to its shard."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     bounds, compressor = run_bounds(shards[order]), zstandard.ZstdCompressor(level=1)
-    packed = []
-    for start, end in pairwise(bounds):
-        # Bytes of equal weight are put together, as most of the higher ones are zero.
-        planes = matrix.take(order[start:end], axis=1).view(np.uint8).reshape(-1, 8).T
-        packed.append(compressor.compress(planes.tobytes()))
-    return [shards[order[bounds[:-1]]], packed]
+    parts = (matrix.take(order[start:end], axis=1) for start, end in pairwise(bounds))
+    return [
+        pa.array(shards[order[bounds[:-1]]], pa.int32()),
+        pa.array([_packed(part, compressor) for part in parts], pa.binary()),
+    ]
 
 
-def unpacked(parcel: bytes, rows: int) -> np.ndarray:
-    """The matrix in a parcel."""
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(8, -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for weight in np.flatnonzero(planes.any(axis=1)):
-        values[:, weight] = planes[weight]
-    return values.view("<i8").reshape(rows, -1)
+def opened(received: pa.Table | pa.RecordBatch, rows: int) -> Iterator[np.ndarray]:
+    """The matrices in a column ``parcel``."""
+    return (unpacked(parcel.as_py(), rows) for parcel in received["parcel"])
+
+
+def scattered(keys: np.ndarray, shards: int) -> np.ndarray:
+    """A shard for each column of a matrix, by its hash."""
+    return reduce(lambda mixed, row: scrambled(mixed ^ row.view(np.uint64)), keys, 0) % shards

@@ -8,7 +8,8 @@ kind and depth is a level of three sequences:
 * ``labels``: a child's word plus the last label of the parent before, so that they ascend;
 * ``costs``: a next word's smoothed probability, or a context's backoff weight, quantised.
 
-Finding a child is then a successor search for a target relative to the parent's range.
+Finding a child is then a successor search for a target relative to the parent's range. After a
+longer context, a word goes by its place among those seen after the shorter one, a smaller number.
 
 A batch of n-grams is a matrix with one column each: the context, latest word first, and then the
 next word. Smoothing is interpolated Kneser-Ney, down to add-half word frequencies.
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from rollbook.llm.arrays import bounds_of
+from rollbook.llm.ngram_shards import FIRST_HASH, Layout
 from rollbook.llm.succinct import EliasFano, PackedInts
 
 # A cost is -log10 of a probability in these steps, so ten bits reach down to 1e-16.
@@ -37,6 +39,11 @@ def costs_of(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * -STEPS_PER_DECADE).astype(np.int64)
 
 
+def shard_uri(model_uri: str, shard: int) -> str:
+    """Where a model keeps a shard."""
+    return f"{model_uri}/shard-{shard:08d}.arrow"
+
+
 def save_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Write an Arrow file that appears whole or not at all, so that a task can be run again."""
     system, path = fs.FileSystem.from_uri(uri)
@@ -89,6 +96,10 @@ class Level:
         nodes[asked] = np.where((places > starts) & (places <= ends), places - 1, -1)
         return nodes
 
+    def places(self, parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each node's place among the children of its parent."""
+        return nodes - self._pointers[parents]
+
 
 @dataclass
 class _Depth:
@@ -130,23 +141,31 @@ class CountedTrie:
 
     def encode(self, word_counts: np.ndarray, mass: float, discount: float) -> dict[str, np.ndarray]:
         """Smooth and compress. A word on its own has the probability ``(count + 0.5) / mass``."""
-        arrays = {"words": EliasFano.of(self.words).words, "counts": PackedInts.of(word_counts).words}
-        shorter = None
+        ranked = np.searchsorted(self.words, FIRST_HASH)
+        arrays = {
+            "ranks": EliasFano.of(self.words[:ranked]).words,
+            "hashes": EliasFano.of(self.words[ranked:] - FIRST_HASH).words,
+            "hashed_counts": PackedInts.of(word_counts[ranked:]).words,
+        }
+        # By n-gram: its word's probability and label after the context that is one word shorter.
+        labels = self.depths[0].next_keys[self.depths[0].next_of] % self.width
+        chances = (word_counts[labels] + 0.5) / mass
         for depth, level in enumerate(self.depths):
             totals = np.maximum(level.totals, 1)
             backoffs = np.where(level.types > 0, discount * level.types / totals, 1)
-            parents, words = np.divmod(level.next_keys, self.width)
             if depth:
-                lower = shorter[_examples(level.next_of, len(words))]
                 above = len(self.depths[depth - 1].context_keys)
                 links = np.divmod(level.context_keys, self.width)
                 arrays |= Level.encode(f"context{depth}", above, *links, costs_of(backoffs))
             else:
-                lower = (word_counts[words] + 0.5) / mass
                 arrays["backoffs"] = PackedInts.of(costs_of(backoffs)).words
-            chances = (level.counts - discount) / totals[parents] + backoffs[parents] * lower
-            arrays |= Level.encode(f"next{depth}", len(totals), parents, words, costs_of(chances))
-            shorter = chances[level.next_of]
+            parents, examples = level.next_keys // self.width, _examples(level.next_of, len(level.counts))
+            chances = (level.counts - discount) / totals[parents] + backoffs[parents] * chances[examples]
+            arrays |= Level.encode(
+                f"next{depth}", len(totals), parents, labels[examples], costs_of(chances)
+            )
+            places = np.arange(len(parents)) - bounds_of(np.bincount(parents))[parents]
+            chances, labels = chances[level.next_of], places[level.next_of]
         return arrays
 
 
@@ -175,12 +194,22 @@ class Trie:
     longest n-gram that was seen. They may be asked of different shards.
     """
 
-    def __init__(self, uri: str, order: int, mass: float):
-        arrays, self._mass = map_arrays(uri), mass
-        self._words = EliasFano(arrays["words"])
-        self._counts, self._backoffs = PackedInts(arrays["counts"]), PackedInts(arrays["backoffs"])
-        self._contexts = [Level(arrays, f"context{depth}") for depth in range(1, order - 1)]
-        self._next = [Level(arrays, f"next{depth}") for depth in range(order - 1)]
+    def __init__(self, uri: str, layout: Layout):
+        arrays, self._layout = map_arrays(uri), layout
+        self._ranks, self._hashes = EliasFano(arrays["ranks"]), EliasFano(arrays["hashes"])
+        self._hashed_counts = PackedInts(arrays["hashed_counts"])
+        self._backoffs = PackedInts(arrays["backoffs"])
+        self._contexts = [Level(arrays, f"context{depth}") for depth in range(1, layout.order - 1)]
+        self._next = [Level(arrays, f"next{depth}") for depth in range(layout.order - 1)]
+
+    def _roots(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's root, or -1, and its count."""
+        roots, counts = self._ranks.find(words), self._layout.counts_of(words)
+        hashed = np.flatnonzero(words >= FIRST_HASH)
+        places = self._hashes.find(words[hashed] - FIRST_HASH)
+        roots[hashed] = np.where(places >= 0, places + len(self._ranks), -1)
+        counts[hashed] = _at(self._hashed_counts, places)
+        return roots, counts
 
     def look_up(self, grams: np.ndarray, with_word: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each n-gram: the count of its context's latest word, and the two parts of its cost.
@@ -189,20 +218,20 @@ class Trie:
         to the same, as one symbol marks both its ends. The second is 0 unless ``with_word``.
         """
         numbers, distinct = pd.factorize(grams.ravel())
-        numbers, places = numbers.reshape(grams.shape), self._words.find(distinct)
-        counts = _at(self._counts, places)
-        alone = costs_of((counts + 0.5) / self._mass)
+        numbers, (roots, counts) = numbers.reshape(grams.shape), self._roots(distinct)
+        alone = costs_of((counts + 0.5) / self._layout.mass)
 
-        nodes, words = places[numbers[0]], np.where(with_word, places[numbers[-1]], -1)
-        backoffs, corrections = _at(self._backoffs, places)[numbers[0]], np.zeros(len(words), np.int64)
+        nodes, backoffs = roots[numbers[0]], _at(self._backoffs, roots)[numbers[0]]
+        corrections, seen = np.zeros(len(nodes), np.int64), np.flatnonzero(with_word)
+        labels = roots[numbers[-1][seen]]
         for depth, level in enumerate(self._next):
             if depth:
-                nodes = self._contexts[depth - 1].children(nodes, places[numbers[depth]])
+                nodes = self._contexts[depth - 1].children(nodes, roots[numbers[depth]])
                 backoffs += _at(self._contexts[depth - 1].costs, nodes)
-            children = level.children(nodes, words)
-            seen = np.flatnonzero(children >= 0)
-            corrections[seen] = level.costs[children[seen]] - backoffs[seen] - alone[numbers[-1][seen]]
-            words = np.where(children >= 0, words, -1)
+            children = level.children(nodes[seen], labels)
+            seen, children = seen[children >= 0], children[children >= 0]
+            corrections[seen] = level.costs[children] - backoffs[seen] - alone[numbers[-1][seen]]
+            labels = level.places(nodes[seen], children)
         return counts[numbers[0]], alone[numbers[0]] + backoffs, corrections
 
 
