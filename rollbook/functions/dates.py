@@ -15,6 +15,12 @@ MONTH_FIRST = "M/d/yyyy"
 DAY_FIRST = "d/M/yyyy"
 ISO = "yyyy-MM-dd"
 
+# In place of a pattern: read each value on its own, in whichever common form it has.
+ANY_FORM = "any"
+
+# A two-digit year is put in the hundred years up to this one.
+LATEST_YEAR = 2035
+
 # The patterns tried, in this order, when one is guessed for a whole column.
 GUESSED_PATTERNS = (MONTH_FIRST, DAY_FIRST, ISO)
 
@@ -41,6 +47,7 @@ _FIELD_SHAPES = {
     "M": "(?:0?[1-9]|1[0-2])",
     "MM": "(?:0[1-9]|1[0-2])",
     "MMM": "[A-Za-z]{3}",
+    "MMMM": "[A-Za-z]{3,9}",
     "d": "(?:0?[1-9]|[12][0-9]|3[01])",
     "dd": "(?:0[1-9]|[12][0-9]|3[01])",
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ NULL_TOKENS = (
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
-def null_if_token(text: Column) -> Column:
-    """Null for empty text and for the ``NULL_TOKENS``; any other text unchanged."""
-    return F.when(~text.isin("", *NULL_TOKENS), text)
+def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Null for empty text and for the ``tokens``; any other text unchanged."""
+    return F.when(~text.isin("", *tokens), text)
 
 
 def strip(text: Column) -> Column:

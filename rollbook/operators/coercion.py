@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,13 @@ from pyspark.sql.types import (
 from rollbook.functions import dates
 from rollbook.functions.cells import any_missing, as_number, as_value, column, quoted
 from rollbook.functions.numbers import decimal_or_null, integer_or_null, narrowest_type
-from rollbook.operators.columns import LINE_ID, find_field, require_fields
+from rollbook.operators.columns import LINE_ID, Schema, as_struct, find_field, require_fields
 from rollbook.operators.conditions import explode_raised
 from rollbook.operators.joins import lookup
 from rollbook.session import spread_over_cores
 
+log = logging.getLogger(__name__)
+
 
 def _text_columns(table: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that are text columns of the table, as the table spells them."""
@@ -48,6 +51,12 @@ def coerce(field: StructField, target: DataType, date_pattern: str = dates.ISO)
     return as_value(field).try_cast(target)
 
 
+def apply_schema(table: DataFrame, schema: Schema) -> DataFrame:
+    """``coerce`` the columns that the schema names. Others stay as they are, absent ones absent."""
+    found = ((find_field(table, wanted.name), wanted.dataType) for wanted in as_struct(schema))
+    return table.withColumns({field.name: coerce(field, kind) for field, kind in found if field})
+
+
 def guess_dates(
     table: DataFrame, names: Sequence[str], by: Sequence[str] = (), order: str = LINE_ID
 ) -> DataFrame:
@@ -76,6 +85,20 @@ def guess_dates(
     )
 
 
+def _with_freeform_date(
+    rows: DataFrame, text: Column, latest_year: int = dates.LATEST_YEAR
+) -> DataFrame:
+    """Add the steps from a text to its ``_date``: ``_tidy``, ``_full`` and ``_pattern``."""
+    full, patterns = F.col("_full"), dates.COMMON_PATTERNS
+    shapes = [F.when(dates.looks_like(full, each), each) for each in patterns]
+    return (
+        rows.withColumn("_tidy", dates.tidy_date_text(text))
+        .withColumn("_full", dates.with_full_year(F.col("_tidy"), latest_year))
+        .withColumn("_pattern", F.coalesce(*shapes))
+        .withColumn("_date", dates.parse_date_as(full, F.col("_pattern"), patterns))
+    )
+
+
 def coerce_columns(
     table: DataFrame,
     date_patterns: Mapping[str, str | None] | None = None,
@@ -83,18 +106,34 @@ def coerce_columns(
 ) -> DataFrame:
     """Turn the named columns into dates or doubles; unreadable values become null.
 
-    A date pattern of None is guessed, as in ``guess_dates``. Absent columns are ignored.
+    A date pattern of None is guessed, as in ``guess_dates``, and ``ANY_FORM`` reads values as
+    ``parse_dates_freeform`` does. Absent columns are ignored.
     """
     for name, pattern in (date_patterns or {}).items():
         if pattern is None and _text_columns(table, [name]):
             guessed = guess_dates(table, _text_columns(table, [name]))
             table = guessed.select(*map(quoted, table.columns))
+        elif pattern == dates.ANY_FORM and _text_columns(table, [name]):
+            parsed = _with_freeform_date(table, column(name))
+            table = parsed.withColumn(name, F.col("_date")).select(*map(quoted, table.columns))
         elif field := find_field(table, name):
             table = table.withColumn(field.name, coerce(field, DateType(), pattern))
     fields = filter(None, (find_field(table, name) for name in numbers))
     return table.withColumns({field.name: as_number(field) for field in fields})
 
 
+def warn_of_lost_dates(label: str, raw: DataFrame, typed: DataFrame) -> None:
+    """Warn about each date column that had values and has none left; most likely the form is wrong.
+
+    The search stops at the first date, so it is short wherever all is well.
+    """
+    for field in typed.schema:
+        if isinstance(field.dataType, DateType) and find_field(raw, field.name):
+            filled = column(field.name).isNotNull()
+            if typed.where(filled).isEmpty() and not raw.where(filled).isEmpty():
+                log.warning("no value of %s in %s could be read as a date", field.name, label)
+
+
 def infer_types(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Give text columns, by default all, the ``narrowest_type`` that holds every value."""
     names = _text_columns(table, table.columns if names is None else names)
@@ -135,7 +174,7 @@ def coercion_losses(
 
 
 def parse_dates_freeform(
-    table: DataFrame, names: Sequence[str], latest_year: int = 2035
+    table: DataFrame, names: Sequence[str], latest_year: int = dates.LATEST_YEAR
 ) -> DataFrame:
     """Read every non-null value of some text columns as a date, each in whatever form it has.
 
@@ -146,18 +185,10 @@ def parse_dates_freeform(
     """
     texts = spread_over_cores(table.select(LINE_ID, *names), LINE_ID)
     cells = texts.unpivot(LINE_ID, None, "column_name", "raw_text").dropna()
-    tidy, full, pattern = F.col("tidy"), F.col("full"), F.col("pattern")
-    shapes = [F.when(dates.looks_like(full, each), each) for each in dates.COMMON_PATTERNS]
-    parsed = (
-        cells.withColumn("tidy", dates.tidy_date_text(F.col("raw_text")))
-        .withColumn("full", dates.with_full_year(tidy, latest_year))
-        .withColumn("pattern", F.coalesce(*shapes))
-        .withColumn("parsed_date", dates.parse_date_as(full, pattern, dates.COMMON_PATTERNS))
-    )
-    status = F.when(F.isnull("parsed_date"), "unreadable").when(tidy != full, "century assumed")
-    return parsed.select(
+    status = F.when(F.isnull("_date"), "unreadable").when(F.expr("_tidy != _full"), "century assumed")
+    return _with_freeform_date(cells, F.col("raw_text"), latest_year).select(
         *cells.columns,
-        "parsed_date",
-        F.when(F.isnotnull("parsed_date"), pattern).alias("date_format"),
+        F.col("_date").alias("parsed_date"),
+        F.when(F.isnotnull("_date"), F.col("_pattern")).alias("date_format"),
         status.otherwise("parsed").alias("status"),
     )

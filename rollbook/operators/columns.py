@@ -19,11 +19,19 @@ LINE_ID = "line_id"
 # Columns that say where and when a row came, not what it holds. Rules do not look at them.
 DELIVERY_COLUMNS = (LINE_ID, "recorded_at")
 
+# A schema, or the same in Spark's DDL.
+Schema = StructType | str
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that the caller requires."""
 
 
+def as_struct(schema: Schema) -> StructType:
+    """The schema, parsed if it is DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def find_field(table: DataFrame, name: str) -> StructField | None:
     """The column called ``name``, or None."""
     return next((field for field in table.schema if field.name.lower() == name.lower()), None)
@@ -106,10 +114,8 @@ def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
-) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A table of a few given rows, held in the plan itself: no Python worker is started."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_struct(schema)
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -7,7 +7,8 @@ holds.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from rollbook.operators import checks
 from rollbook.operators.coercion import coerce_columns, guess_dates
 from rollbook.operators.columns import union_all
 from rollbook.plans.quarantine import measure_checks, pair_check
-from rollbook.plans.records import DATASETS, MEASURES, PAIR
+from rollbook.plans.records import DATASETS, MEASURES, OFFICE_HEADERS, PAIR
 from rollbook.session import run_together
 from rollbook.sources.catalog import Database
 from rollbook.sources.scratch import ScratchTable, store
@@ -60,11 +61,6 @@ LAYOUTS = {
     },
 }
 
-# Files sent without a header bring any number of "names". The commonest get a column in a raw
-# table, and the values under all others go to its map column.
-MAX_RAW_COLUMNS = 200
-OTHER_FIELDS = "other_fields"
-
 
 def files_of(uploads: DataFrame, dataset: str) -> DataFrame:
     """The uploads of exactly this dataset."""
@@ -123,55 +119,53 @@ def check_performance_files(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _raw_column_names(headers: DataFrame) -> list[str]:
-    """The commonest header names that can be told apart as column names."""
-    names = headers.select(F.explode(F.array_distinct("header")).alias("name"))
-    ranked = names.groupBy("name").count().orderBy(F.desc("count"), "name")
-    chosen = dict.fromkeys(("", *POSITION, OTHER_FIELDS))
-    for name, _ in ranked.take(MAX_RAW_COLUMNS):
-        chosen.setdefault(name.lower(), name)
-    return [name for name in chosen.values() if name]
+def _raw_columns(headers: DataFrame) -> dict[str, str]:
+    """A column name for every header name, in the order in which they first came.
+
+    Spark ignores case in column names. Of names that differ in nothing else, the offices' own
+    spelling or else the first keeps its name. The others get a suffix made from their spelling.
+    """
+    names = headers.select("file_id", F.posexplode("header").alias("position", "name"))
+    firsts = names.groupBy("name").agg(F.min(F.struct("file_id", "position")).alias("first"))
+    spellings = [name for _, name in sorted(firsts.select("first", "name").collect())]
+    owners = {name.lower(): name for name in (*reversed(spellings), *OFFICE_HEADERS)}
+    owners |= dict.fromkeys(("", *POSITION))
+    return {
+        name: name if owners[name.lower()] == name else f"{name}_{zlib.crc32(name.encode()):08x}"
+        for name in spellings
+    }
 
 
-def _raw_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """All values of all records: a column for each of ``names``, and ``OTHER_FIELDS``."""
+def _raw_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The position and all values of every record."""
 
     def place(name: Column) -> Column:
         return (F.array_position("header", name) - 1).cast("int")
 
-    own = F.lit(list(names)).cast("array<string>")
-    others = F.array_except("header", own)
-    placed = open_files(files).withColumns(
-        {
-            "places": F.transform(own, place),
-            "other_places": F.map_from_arrays(others, F.transform(others, place)),
-        }
-    )
-    return split_records(placed).select(
-        *POSITION,
-        *[field_value(F.col("places")[number]).alias(name) for number, name in enumerate(names)],
-        F.transform_values("other_places", lambda _, at: field_value(at)).alias(OTHER_FIELDS),
-    )
+    places = F.transform(F.lit(list(columns)).cast("array<string>"), place)
+    values = [field_value(F.col("places")[number]) for number in range(len(columns))]
+    records = split_records(open_files(files).withColumn("places", places))
+    return records.select(*POSITION, *values).toDF(*POSITION, *columns.values())
 
 
 def _stage_dataset(
     uploads: DataFrame, files: DataFrame, dataset: str, target: Database
 ) -> DataFrame:
     """Replace a dataset's raw table. Returns the records and non-null cells it holds per file."""
-    names = _raw_column_names(files_of(files, dataset))
-    stored = target.replace(dataset, _raw_records(files_of(uploads, dataset), names))
-    cells = F.concat(F.array(*map(column, names)), F.map_values(OTHER_FIELDS))
+    columns = _raw_columns(files_of(files, dataset))
+    stored = target.replace(dataset, _raw_records(files_of(uploads, dataset), columns))
+    cells = F.array_compact(F.array(*map(column, columns.values())))
     return stored.groupBy("file_id").agg(
-        F.count("*").alias("records"), F.sum(F.array_size(F.array_compact(cells))).alias("filled")
+        F.count("*").alias("records"), F.sum(F.array_size(cells)).alias("filled")
     )
 
 
 def stage_uploads(uploads: DataFrame, database: str) -> DataFrame:
-    """Replace one raw text table per dataset, and return a log with one row per upload.
+    """Replace one raw text table per dataset, which has a column for every header name seen.
 
-    Columns: ``file_id``, ``dataset``, ``status`` (``loaded``, ``missing`` or ``unknown
-    dataset``) and, for a loaded file, ``rows_stored``, ``header_fields`` and ``null_cells``,
-    which are counted in the stored tables.
+    Returns a log with one row per upload: ``file_id``, ``dataset``, ``status`` (``loaded``,
+    ``missing`` or ``unknown dataset``) and, for a loaded file, ``rows_stored``, ``header_fields``
+    and ``null_cells``, which are counted in the stored tables.
     """
     spark = uploads.sparkSession
     known = F.col("dataset").isin(*DATASETS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.coercion import infer_types
-from rollbook.operators.columns import has_columns, rename_columns
+from rollbook.operators.columns import Schema, has_columns, rename_columns
 from rollbook.sources.inputs import Source, open_inputs
 
 # Each dataset with the name under which the offices deliver it.
@@ -64,12 +64,20 @@ def with_semester_name(performance: DataFrame) -> DataFrame:
 
 
 def open_datasets(
-    spark: SparkSession, sources: Mapping[str, Source | None], *, skip_missing: bool = False
+    spark: SparkSession,
+    sources: Mapping[str, Source | None],
+    *,
+    schemas: Mapping[str, Schema] | None = None,
+    skip_missing: bool = False,
 ) -> dict[str, DataFrame]:
     """Open the ``DATASETS`` under their working names.
 
-    A measure that comes as text becomes a number only if all its values are numbers, so a
-    report can still show the text that was not. Identifiers always stay text.
+    A dataset that has a schema gets its types, and a value that does not fit becomes null. In any
+    other, a measure that comes as text becomes a number only if all its values are numbers, which
+    takes a scan but lets a report show the text that was not. Identifiers then stay text.
     """
-    tables = open_inputs(spark, sources, DATASETS, skip_missing=skip_missing)
-    return {name: infer_types(with_working_names(rows), MEASURES) for name, rows in tables.items()}
+    tables = open_inputs(spark, sources, DATASETS, schemas=schemas, skip_missing=skip_missing)
+    return {
+        name: infer_types(with_working_names(rows), () if name in (schemas or {}) else MEASURES)
+        for name, rows in tables.items()
+    }

@@ -1,4 +1,4 @@
-"""CSV files of any size, through Spark's own reader and writer.
+"""CSV files of any size, compressed or not.
 
 The dialect is that of spreadsheets: a header, quotes doubled inside quoted fields, backslashes
 ordinary, white space kept and nulls written as empty fields.
@@ -6,35 +6,21 @@ ordinary, white space kept and nulls written as empty fields.
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import accumulate
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.functions.cells import column, quoted
-from rollbook.functions.text import null_if_token
-from rollbook.operators.columns import LINE_ID, has_columns, literal_table, nans_to_nulls
+from rollbook.functions.text import NULL_TOKENS
+from rollbook.operators.columns import LINE_ID, nans_to_nulls
 from rollbook.operators.joins import lookup
-from rollbook.sources.folders import literal_pattern
-from rollbook.sources import uploads
+from rollbook.operators.ordering import with_row_index
+from rollbook.sources.csv_records import read_records
 from rollbook.sources.scratch import ScratchTable, store
+from rollbook.sources.uploads import field_value, header_names, split_fields
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_SPLIT = ("_file", "_split_start")
-
-# A sorted output of up to this many rows is a single file, which a spreadsheet can open.
-SINGLE_FILE_ROWS = 100_000
-
-# Where records span lines, Spark's reader needs the same line end throughout a file. Up to this
-# size such a file is read whole, as an upload is, so that hand-edited ones may mix LF and CRLF.
-WHOLE_FILE_BYTES = 32 * 2**20
-_COMPRESSED = r"\.(gz|bz2|zstd?|lz4|snappy|deflate)\z"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -47,19 +33,22 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def write_sorted_csv(
-    rows: DataFrame, folder: str, order: Sequence[str], present: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    present: Callable[[DataFrame], DataFrame],
+    *,
+    single_file: bool = False,
 ) -> tuple[DataFrame, int]:
     """Write the columns that ``present`` makes of the rows, sorted by ``order``.
 
+    With ``single_file`` one task writes them all, which suits only what a spreadsheet can open.
     The rows are stored first, because sorting reads them twice. Returns the stored rows and
     their number.
     """
     stored = ScratchTable(rows, count=F.count("*"))
-    if stored.totals["count"] <= SINGLE_FILE_ROWS:
-        ordered = stored.rows.coalesce(1).sortWithinPartitions(*order)
-    else:
-        ordered = stored.rows.orderBy(*order)
-    write_csv(present(ordered), folder)
+    unsorted = stored.rows.coalesce(1) if single_file else stored.rows
+    write_csv(present(unsorted.orderBy(*order)), folder)
     return stored.rows, stored.totals["count"]
 
 
@@ -69,111 +58,50 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return reader.csv(folder, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add the file and split that each row comes from, and its ``_serial`` within the task."""
-    return rows.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
-
-
-class _Layout(NamedTuple):
-    """What the files have in common that one scan can read together."""
+def _place_among(names: str, name: Column) -> Column:
+    """Where a name is first found in a column of name lists, from 0 and regardless of case."""
+    folded = F.transform(names, lambda each: F.lower(each))
+    return (F.array_position(folded, F.lower(name)) - 1).cast("int")
 
-    encoding: str
-    multi_line: bool
-    read_whole: bool
-    first_line: str
 
-    def options(self) -> dict:
-        return {**_DIALECT, "encoding": self.encoding, "multiLine": self.multi_line}
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's ``header_place`` and ``names``; an empty or repeated one has its place added."""
 
+    def distinct(name: Column, place: Column) -> Column:
+        usable = (name != "") & (_place_among("names", name) == place)
+        return F.when(usable, name).otherwise(F.concat_ws("_", name, place))
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """The non-empty files under ``path``, each as a pattern that matches only itself."""
-    small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    holdable = small & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    lines = _with_origin(spark.read.text(path).withColumn("holdable", holdable))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    utf8, multi_line = F.bool_and(F.is_valid_utf8("value")), F.bool_or(quotes % 2 == 1)
-    first_line = F.min_by("value", F.struct("_split_start", "_serial"))
-    files = lines.where("trim(value) != ''").groupBy("_file").agg(
-        F.when(utf8, "UTF-8").otherwise("ISO-8859-1"),
-        multi_line,
-        multi_line & F.bool_and("holdable"),
-        F.when(utf8, first_line).otherwise(F.decode(first_line.cast("binary"), "ISO-8859-1")),
-    )
-    layouts = defaultdict(list)
-    for uri, *layout in sorted(files.collect()):
-        layouts[_Layout(*layout)].append(literal_pattern(unquote(uri)))
-    return layouts
-
-
-def _header(spark: SparkSession, layout: _Layout, file: str) -> list[str]:
-    """The header's fields. An unnamed or repeated one gets a name made from its place."""
-    if layout.first_line.count('"') % 2:
-        fields = spark.read.options(**layout.options()).csv(file).first()
-    else:
-        (fields,) = csv.reader([layout.first_line])
-    header = {}
-    for place, field in enumerate(fields):
-        name = (field or "").strip()
-        if not name or name.lower() in header:
-            field = name = f"{name}_{place}"
-        header[name.lower()] = field
-    return list(header.values())
-
-
-def _read_whole(spark: SparkSession, header: list[str], files: list[str]) -> DataFrame:
-    from_header_on = F.ltrim(F.col("content").cast("string"), F.lit(" \r\n")).cast("binary")
-    contents = spark.read.format("binaryFile").load(files)
-    contents = contents.select("_metadata.file_path", from_header_on).toDF("file_id", "file_bytes")
-    records = uploads.split_records(uploads.open_files(contents))
-    return records.where("trim(array_join(fields, ',')) != ''").select(
-        *[uploads.field_value(F.lit(n)).alias(name.strip()) for n, name in enumerate(header)],
-        F.col("file_id").alias("_file"),
-        F.lit(0).alias("_split_start"),
-        F.col("record_no").alias("_serial"),
+    headers = records.groupBy("file_no").agg(
+        F.min("place").alias("header_place"), header_names(F.min_by("text", "place")).alias("names")
     )
+    return headers.withColumn("names", F.transform("names", distinct))
 
 
-def _read_layout(spark: SparkSession, layout: _Layout, files: list[str]) -> DataFrame:
-    header = _header(spark, layout, files[0])
-    if layout.read_whole:
-        return _read_whole(spark, header, files)
-    schema = ", ".join(f"{quoted(name)} string" for name in header)
-    rows = spark.read.options(**layout.options()).schema(schema).csv(files, header=True)
-    values = [null_if_token(column(name)).alias(name.strip()) for name in header]
-    return _with_origin(rows).select(*values, *_SPLIT, "_serial")
-
-
-def _number_lines(rows: DataFrame) -> DataFrame:
-    """Turn the origin columns into ``line_id``, by way of one row per file split."""
-    splits = rows.groupBy(*_SPLIT).agg(F.count("*"), F.min("_serial"))
-    listed = sorted(splits.collect())
-    starts = accumulate((count for _, _, count, _ in listed), initial=0)
-    shifts = [(*split, start - first) for (*split, _, first), start in zip(listed, starts)]
-    schema = "_file string, _split_start bigint, _shift bigint"
-    shifted = lookup(rows, literal_table(rows.sparkSession, shifts, schema), _SPLIT)
-    names = [quoted(name) for name in rows.columns if name not in (*_SPLIT, "_serial")]
-    return shifted.select(F.expr("_serial + _shift").alias(LINE_ID), *names)
+def _column_names(headers: DataFrame) -> list[str]:
+    """All names in the order and the spelling in which they first appear."""
+    names = headers.select("file_no", F.posexplode("names").alias("position", "name"))
+    firsts = names.groupBy(F.lower("name")).agg(F.min(F.struct(*names.columns)).alias("first"))
+    return [first.name for first in sorted(firsts.select("first.*").collect())]
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, *, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """A CSV file, or a folder of them, as text columns led by ``line_id``.
 
-    A first pass notes each file's encoding (UTF-8, else Latin-1) and header. It also finds the
-    files without line breaks inside quotes, which can be split among tasks. Header names are
-    stripped and matched across files, and null tokens become null. ``line_id`` counts records
-    in the order of file name and line, unless the files bring that column themselves. The text
-    is parsed once, into a scratch table.
+    Each file has its own encoding (UTF-8, else Latin-1) and header. Header names are stripped and
+    matched across files regardless of case. Empty fields and ``null_tokens`` become null.
+    ``line_id`` counts records from 0 in the order of file name and line, unless the files bring
+    that column themselves. The text is parsed once, into a scratch table.
     """
-    rows = literal_table(spark, [], "_file string, _split_start bigint, _serial bigint")
-    for layout, files in _files_by_layout(spark, path).items():
-        rows = rows.unionByName(_read_layout(spark, layout, files), allowMissingColumns=True)
-    if has_columns(rows, LINE_ID):
-        own_order = rows.withColumn(LINE_ID, F.col(LINE_ID).cast("bigint"))
-        return store(own_order.drop(*_SPLIT, "_serial"))
-    return _number_lines(store(rows))
+    records = read_records(spark, path)
+    headers = store(_headers(records))
+    names = _column_names(headers)
+    places = F.transform(F.lit(names).cast("array<string>"), lambda name: _place_among("names", name))
+    layouts = store(headers.select("file_no", "header_place", places.alias("places")))
+    data = lookup(records, layouts, ["file_no"]).where("place > header_place")
+    values = [field_value(F.col("places")[number], null_tokens) for number in range(len(names))]
+    if LINE_ID not in map(str.lower, names):
+        data = with_row_index(data.select("place", "text", "places"), LINE_ID, order="place")
+        names, values = [LINE_ID, *names], [LINE_ID, *values]
+    return store(data.withColumn("fields", split_fields(F.col("text"))).select(*values).toDF(*names))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.columns import LINE_ID, has_columns, trim_headers
+from rollbook.operators.coercion import apply_schema
+from rollbook.operators.columns import LINE_ID, Schema, available_columns, has_columns, trim_headers
 from rollbook.session import run_together
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.scratch import store
@@ -29,11 +30,24 @@ class MissingInputError(FileNotFoundError):
     """An input that a job needs was not given or does not exist."""
 
 
-def with_line_id(rows: DataFrame) -> DataFrame:
-    """The rows with a ``line_id``. If they bring none, their stored order is taken and fixed."""
-    if has_columns(rows, LINE_ID):
-        return rows
-    return store(rows.select(F.monotonically_increasing_id().alias(LINE_ID), "*"))
+class LineIdError(ValueError):
+    """An input brings a ``line_id`` that does not identify its rows."""
+
+
+def with_line_id(rows: DataFrame, further_ids: Sequence[str] = ()) -> DataFrame:
+    """The rows with a ``line_id``. If they bring none, their stored order is taken and fixed.
+
+    One that they bring must be an integer in every row, and unique together with those of the
+    ``further_ids`` that are there. Anything else would make "the first row" meaningless.
+    """
+    if not has_columns(rows, LINE_ID):
+        return store(rows.select(F.monotonically_increasing_id().alias(LINE_ID), "*"))
+    rows = apply_schema(rows, f"{LINE_ID} bigint")
+    counted = rows.groupBy(LINE_ID, *available_columns(rows, further_ids)).count()
+    if bad := counted.where(f"{LINE_ID} IS NULL OR count > 1").orderBy(LINE_ID).first():
+        value = "null or no integer" if bad[0] is None else bad[0]
+        raise LineIdError(f"{LINE_ID} is {value} in {bad['count']} rows")
+    return rows
 
 
 def is_csv(source: Source) -> bool:
@@ -51,10 +65,17 @@ def _read(spark: SparkSession, source: Source) -> DataFrame:
     return read_csv(spark, source) if is_csv(source) else spark.read.parquet(source)
 
 
-def open_input(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of a source, with stripped column names and a ``line_id``."""
+def open_input(
+    spark: SparkSession,
+    source: Source,
+    schema: Schema | None = None,
+    *,
+    further_ids: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of a source, with stripped column names, a ``line_id`` and the schema's types."""
     try:
-        return with_line_id(trim_headers(_read(spark, source)))
+        rows = with_line_id(trim_headers(_read(spark, source)), further_ids)
+        return rows if schema is None else apply_schema(rows, schema)
     except AnalysisException as error:
         if error.getCondition() in _NOT_FOUND:
             raise MissingInputError(f"{source} does not exist") from error
@@ -66,6 +87,7 @@ def open_inputs(
     sources: Mapping[str, Source | None],
     names: Iterable[str],
     *,
+    schemas: Mapping[str, Schema] | None = None,
     skip_missing: bool = False,
 ) -> dict[str, DataFrame]:
     """Open each named input. A missing one is an error or, with ``skip_missing``, a warning."""
@@ -74,7 +96,7 @@ def open_inputs(
         try:
             if sources.get(name) is None:
                 raise MissingInputError(f"no source was given for {name}")
-            return open_input(spark, sources[name])
+            return open_input(spark, sources[name], (schemas or {}).get(name))
         except MissingInputError as error:
             if not skip_missing:
                 raise

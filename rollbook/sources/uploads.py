@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import narrowest_type
-from rollbook.functions.text import null_if_token, strip
+from rollbook.functions.text import NULL_TOKENS, null_if_token, strip
 from rollbook.session import spread_over_cores
 from rollbook.sources.scratch import store
 
@@ -50,7 +50,8 @@ def has_bytes() -> Column:
     return F.expr("coalesce(length(file_bytes), 0) > 0")
 
 
-def _split_fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The fields of a record's text, still with their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
@@ -60,9 +61,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(position: Column) -> Column:
+def field_value(position: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The value at a position, counted from 0, of a row from ``split_records``."""
-    return null_if_token(_unquote(F.get("fields", position)))
+    return null_if_token(_unquote(F.get("fields", position)), null_tokens)
+
+
+def header_names(record: Column) -> Column:
+    """The stripped names in a header's text."""
+    return F.transform(split_fields(record), lambda name: strip(_unquote(name)))
 
 
 def open_files(uploads: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def open_files(uploads: DataFrame) -> DataFrame:
         }
     )
     first_record = F.nullif(F.regexp_extract("text", _RECORD, 0), F.lit(""))
-    names = F.transform(_split_fields(F.col("header")), lambda name: strip(_unquote(name)))
+    names = header_names(F.col("header"))
     return files.drop("file_bytes").withColumn("header", first_record).withColumn("header", names)
 
 
@@ -100,7 +106,7 @@ def split_records(files: DataFrame, *, keep_files: bool = False) -> DataFrame:
     return records.withColumns(
         {
             "record_no": F.when(is_data, F.col("_place").cast("bigint") - 1),
-            "fields": F.when(is_data, _split_fields(F.col("_record"))),
+            "fields": F.when(is_data, split_fields(F.col("_record"))),
         }
     ).drop("text", "_place", "_record")
 

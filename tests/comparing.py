@@ -5,10 +5,14 @@ from __future__ import annotations
 import csv
 import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic import dataframe as classic
 
 from rollbook.operators.columns import literal_table
 from rollbook.queries.tables import SCHEMAS
@@ -83,9 +87,27 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_distributed(result: DataFrame) -> None:
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of every frame that is written or collected while the block runs."""
+    plans, frame = [], classic.DataFrame
+
+    def recording(action):
+        def record(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        patch.setattr(frame, "collect", recording(frame.collect))
+        yield plans
+
+
+def assert_distributed(result: DataFrame | str) -> None:
     """The plan has no cross join, no row-at-a-time Python and no window over a whole table."""
-    plan = plan_of(result)
+    plan = result if isinstance(result, str) else plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindow)", plan), plan
 

@@ -5,21 +5,31 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+from itertools import permutations, product
 from math import inf, nan
+from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rollbook.functions.text import NULL_TOKENS
 from rollbook.operators.columns import literal_table
 from rollbook.plans import ingest
 from rollbook.queries.tables import DataFolder
-from rollbook.sources import csv_files, uploads
+from rollbook.sources import csv_files, csv_records, uploads
 from rollbook.sources.csv_files import read_csv, read_export, write_csv
-from rollbook.sources.inputs import MissingInputError, open_input
-from tests.comparing import assert_same_rows, csv_lines, numbered, rows_of, values_of
+from rollbook.sources.inputs import LineIdError, MissingInputError, open_input
+from tests.comparing import (
+    assert_same_rows,
+    csv_lines,
+    numbered,
+    recorded_plans,
+    rows_of,
+    values_of,
+)
 
 TEXTS = st.text(alphabet=',"\\\r\n\t a#é光\x00', max_size=6)
 
@@ -79,8 +89,7 @@ def test_a_folder_of_files_is_read_like_uploads(spark, tmp_path):
     assert [record[1:] for record in records] == [("S1", "50"), ("Zoë", "70")]
 
 
-def test_staging_keeps_every_value_and_replaces_old_tables(spark, database, monkeypatch, caplog):
-    monkeypatch.setattr(ingest, "MAX_RAW_COLUMNS", 3)
+def test_staging_keeps_every_value_and_replaces_old_tables(spark, database, caplog):
     files = uploads_of(spark, b"Marks,a.b\n1,x\n", b"Marks,a.b,marks,rare\n2,,3,4\n", None)
     ingest.stage_uploads(uploads_of(spark, b"Old\n1\n", dataset="students"), database.name)
     log = ingest.stage_uploads(files, database.name)
@@ -91,11 +100,23 @@ def test_staging_keeps_every_value_and_replaces_old_tables(spark, database, monk
     ]
     assert "skipping 1 files" in caplog.text
     raw = database.read("performance")
-    assert raw.columns == ["file_id", "record_no", "Marks", "a.b", "other_fields"]
-    assert rows_of(raw) == [(0, 0, "1", "x", {}), (1, 0, "2", None, {"marks": "3", "rare": "4"})]
+    assert raw.columns[:4] == ["file_id", "record_no", "Marks", "a.b"] and raw.columns[5] == "rare"
+    assert rows_of(raw) == [(0, 0, "1", "x", None, None), (1, 0, "2", None, "3", "4")]
     assert database.read("students").count() == 0
 
 
+def test_every_header_name_gets_the_same_column_whatever_else_arrives(spark, database):
+    def staged(*files: bytes):
+        ingest.stage_uploads(uploads_of(spark, *files), database.name)
+        return database.read("performance")
+
+    usual, many = b"marks,Student_ID,Marks,,file_id\n1,2,3,4,5\n", [f"c{n}" for n in range(250)]
+    names = staged(usual).columns[2:]
+    assert names[1:3] == ["Student_ID", "Marks"] and names[0].startswith("marks_")
+    raw = staged(f"{','.join(many)}\n".encode() * 2, usual)
+    assert rows_of(raw, *names)[1] == tuple("12345") and rows_of(raw, *many)[1] == tuple(many)
+
+
 def test_null_tokens_padded_headers_and_quotes_in_a_file(spark, tmp_path):
     lines = ["\ufeff Name ,Marks,name", *(f"{token},1,x" for token in NULL_TOKENS), "", ",2"]
     lines += ['"x ""y"", z\\", 3 ', '"two\nlines",4,x,surplus']
@@ -114,8 +135,7 @@ def test_one_bad_byte_makes_its_whole_file_latin_1(spark, tmp_path):
     assert values_of(read_csv(spark, str(tmp_path)), "name") == ["cafÃ©", "café", "café"]
 
 
-def test_both_readers_agree_on_realistic_files(spark, larger_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+def test_both_readers_agree_on_realistic_files(spark, larger_data, tmp_path):
     files = ingest.files_of(DataFolder(spark, larger_data)["csv_uploads"], "performance")
     for file in files.collect():
         (tmp_path / f"{file.file_id:020d}.csv").write_bytes(file.file_bytes or b"")
@@ -125,19 +145,56 @@ def test_both_readers_agree_on_realistic_files(spark, larger_data, tmp_path, mon
     assert [row[1:] for row in as_files] == [row[2:] for row in as_uploads]
 
 
-@pytest.mark.parametrize("value", ["x", '"two\nlines"'])
-@pytest.mark.parametrize("before_header", ["", "\n\n", "  \n"])
-def test_blank_lines_before_the_header_are_skipped(spark, tmp_path, before_header, value):
-    (tmp_path / "rows.csv").write_text(f"{before_header}a,b\n1,{value}\n")
-    assert rows_of(read_csv(spark, str(tmp_path)), "a", "b") == [("1", value.strip('"'))]
+def test_line_ends_may_be_mixed_and_empty_lines_may_precede_the_header(spark, tmp_path):
+    expected = []
+    layouts = product(["x", '"two\nlines"'], ["", "\n\r\n"], permutations(["\n", "\r\n"]))
+    for number, (value, before, (first, second)) in enumerate(layouts):
+        content = f"{before}a,b{first}1,{value}{second}2,y{second}3,z{first}"
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        expected += [value.strip('"'), "y", "z"]
+    assert values_of(read_csv(spark, str(tmp_path)), "b") == expected
+
+
+def test_the_same_records_are_read_at_any_size_and_compression(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "3m"})
+    awkward = f'1,"two\r\n\nlines"\n2,y\r\nx\ry,3\n  \n\n5" disk,4\r\n5,{"z" * 4000}\n'.encode()
+    records = [
+        ("1", "two\r\n\nlines"),
+        ("2", "y"),
+        ("x\ry", "3"),
+        ("  ", None),
+        ('5" disk', "4"),
+        ("5", "z" * 4000),
+    ]
+    copies = 33 * 2**20 // len(awkward)
+    (tmp_path / "1 plain.csv").write_bytes(b"a,b\r\n" + awkward)
+    (tmp_path / "2 packed.csv.gz").write_bytes(gzip.compress(b"a,b\r\n" + awkward))
+    (tmp_path / "3 large.csv").write_bytes(b"a,b\r\n" + awkward * copies)
+    counted = read_csv(spark, str(tmp_path)).groupBy(F.col("line_id") % 6, "a", "b").count()
+    assert rows_of(counted) == [(place, *record, copies + 2) for place, record in enumerate(records)]
+
+
+def test_both_readers_agree_on_random_quoting_across_splits(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(csv_records, "BLOCK_BITS", 2)
+    random = Random(0)
+    bodies = ["".join(random.choices('"",,\n\n\n\rx', k=size)) for size in [40] * 60 + [2500]]
+    files = [f"a,b\n{body}x".encode() for body in [*bodies, '1,"' + "long\n" * 500 + '"\n']]
+    for number, content in enumerate(files):
+        (tmp_path / f"{number:03d}.csv").write_bytes(content)
+    as_uploads = [row[2:] for row in read_a_and_b(uploads_of(spark, *files))]
+    assert [row[1:] for row in rows_of(read_csv(spark, str(tmp_path)))] == as_uploads
+
 
+def test_the_work_does_not_grow_with_the_number_of_headers(spark, tmp_path):
+    def scans_for(files: int) -> int:
+        for number in range(files):
+            (tmp_path / f"{number:02d}.csv").write_text(f"{' ' * number}a,own_{number}\n1,2\n")
+        with recorded_plans() as plans:
+            assert len(read_csv(spark, str(tmp_path)).columns) == files + 2
+        return sum(plan.count("FileScan") for plan in plans)
 
-@pytest.mark.parametrize("value", ["x", '"two\nlines"'])
-@pytest.mark.parametrize(("first", "second"), [("\n", "\r\n"), ("\r\n", "\n")])
-def test_line_ends_may_be_mixed(spark, tmp_path, first, second, value):
-    content = f"a,b{first}1,{value}{second}2,y{second}3,z{first}"
-    (tmp_path / "rows.csv").write_bytes(content.encode())
-    assert values_of(read_csv(spark, str(tmp_path)), "b") == [value.strip('"'), "y", "z"]
+    assert scans_for(2) == scans_for(30)
 
 
 def test_records_may_span_lines_in_latin_1_and_in_compressed_files(spark, tmp_path):
@@ -148,11 +205,12 @@ def test_records_may_span_lines_in_latin_1_and_in_compressed_files(spark, tmp_pa
 
 
 def test_lines_are_numbered_in_order_across_the_splits_of_a_file(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "0"})
     for name, numbers in {"a.csv": range(30_000), "b.csv": range(30_000, 31_000)}.items():
-        (tmp_path / name).write_text("n\n" + "".join(f"{number}\n" for number in numbers))
+        (tmp_path / name).write_text("n\n" + "".join(f'{number},5" disk\n' for number in numbers))
     table = read_csv(spark, str(tmp_path))
     assert table.rdd.getNumPartitions() > 5
+    assert len(csv_records.read_records(spark, str(tmp_path)).inputFiles()) > 5
     assert tuple(table.selectExpr("count(*)", "count_if(line_id = n)").first()) == (31_000, 31_000)
 
 
@@ -168,16 +226,15 @@ def test_an_export_comes_back_undamaged(spark, tmp_path):
     assert csv_lines(tmp_path) == [["line_id", "text", "number"]]
 
 
-@pytest.mark.parametrize("single_file_rows", [10, 10_000])
-def test_a_sorted_export_is_in_order_across_its_files(
-    spark, settings, tmp_path, monkeypatch, single_file_rows
-):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_sorted_export_is_in_order_across_its_files(spark, settings, tmp_path, single_file):
     settings({"spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(csv_files, "SINGLE_FILE_ROWS", single_file_rows)
     rows = spark.range(500).selectExpr("-id AS place", "id").repartition(5)
-    _, count = csv_files.write_sorted_csv(rows, str(tmp_path), ["place"], lambda r: r.select("id"))
+    _, count = csv_files.write_sorted_csv(
+        rows, str(tmp_path), ["place"], lambda r: r.select("id"), single_file=single_file
+    )
     assert count == 500 and csv_lines(tmp_path)[1:] == [[str(n)] for n in reversed(range(500))]
-    assert (len(list(tmp_path.glob("part-*"))) == 1) == (single_file_rows > 500)
+    assert (len(list(tmp_path.glob("part-*"))) == 1) == single_file
 
 
 def test_a_header_may_span_lines(spark, tmp_path):
@@ -202,6 +259,14 @@ def test_a_line_id_in_the_file_is_kept(spark, tmp_path):
     assert_same_rows(open_input(spark, f"{tmp_path}/rows.csv"), [(8, "b"), (70, "a")])
 
 
+def test_a_line_id_that_does_not_identify_the_rows_is_refused(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("line_id,name\n1,a\n,b\n")
+    tables = [literal_table(spark, [("1",), (other,)], "Line_ID string") for other in ("01", "x")]
+    for source in (f"{tmp_path}/rows.csv", *tables):
+        with pytest.raises(LineIdError):
+            open_input(spark, source)
+
+
 @pytest.mark.parametrize("source", ["{}/absent.csv", "{}/absent.parquet", "table:absent"])
 def test_a_missing_input_is_an_error(spark, tmp_path, source):
     with pytest.raises(MissingInputError):
