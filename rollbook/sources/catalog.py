@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial
 from urllib.parse import unquote, urlparse
@@ -11,8 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.cells import as_value, quoted
-from rollbook.operators.columns import fill_absent, literal_table, require_fields, trim_headers
-from rollbook.session import run_together
+from rollbook.operators.columns import (
+    LINE_ID,
+    fill_absent,
+    literal_table,
+    require_fields,
+    trim_headers,
+)
+from rollbook.session import is_one_process, run_together
 from rollbook.sources.folders import Folder
 
 
@@ -20,6 +28,14 @@ def _string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def require_shared_warehouse(spark: SparkSession, location: str | None = None) -> None:
+    """On a cluster, refuse a new database or one at ``location`` if it is in a local warehouse."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    is_local = urlparse(warehouse).scheme == "file" and (location or warehouse).startswith(warehouse)
+    if is_local and not is_one_process(spark):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
+
+
 class Database:
     """The database ``name``, created at ``location`` (by default in the warehouse) if absent.
 
@@ -30,6 +46,10 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
+        if spark.catalog.databaseExists(name):
+            require_shared_warehouse(spark, spark.catalog.getDatabase(name).locationUri)
+        elif not location:
+            require_shared_warehouse(spark)
         place = f" LOCATION {_string_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{place}")
         self.folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
@@ -83,10 +103,10 @@ class Database:
         folder = self._folder_of(table)
         folder.create()
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})"
+        layout = f"PARTITIONED BY ({partition})" if partition else ""
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet "
-            f"{layout if partition else ''} LOCATION {_string_literal(folder.path)}"
+            f"{layout} LOCATION {_string_literal(folder.path)}"
         )
         if partition:
             self.spark.catalog.recoverPartitions(self.qualified(table))
@@ -98,6 +118,13 @@ class Database:
         else:
             self.create_if_absent(table, schema)
 
+    def empty_if_present(self, table: str) -> None:
+        """Leave no rows in the table, or in files of it that the catalog has forgotten."""
+        if self.has(table):
+            self.create_empty(table, self.read(table).schema)
+        elif self._folder_of(table).exists():
+            self.create_empty(table, StructType().add(LINE_ID, "long"))
+
     def _conform(self, table: str, rows: DataFrame) -> DataFrame:
         """The table's columns, taken from ``rows`` by name: extra ones go, absent ones are null."""
         target = self.read(table).schema
@@ -107,15 +134,12 @@ class Database:
             *target.names
         )
 
-    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> int:
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self.qualified(table), overwrite)
-        return written.get["rows"]
-
     def append(self, table: str, rows: DataFrame) -> int:
         """Add ``rows`` to a declared table by column name. Returns how many were added."""
-        return self._insert(table, self._conform(table, rows), overwrite=False)
+        written = Observation()
+        counted = self._conform(table, rows).observe(written, F.count("*").alias("rows"))
+        counted.write.insertInto(self.qualified(table))
+        return written.get["rows"]
 
     def partitions(self, table: str) -> list[int]:
         """The values that a table holds in its one integer partition column."""
@@ -125,11 +149,28 @@ class Database:
     def append_new_partitions(self, table: str, rows: DataFrame, partition: str) -> int:
         """Like ``append``, but leave out the ``partitions`` that the table already holds.
 
-        A partition appears whole or not at all, so offering rows again, also after a stop,
-        adds only what is missing and never rewrites what is there.
+        The new ones are written aside in one scan and then renamed into place in ascending order.
+        Nothing is ever overwritten, and where a rename is atomic each appears whole or not at all.
+        Offering rows again, also after a stop, thus adds only what is missing.
         """
+        name = self.qualified(table)
+        about = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        home = Folder(self.spark, unquote(about["location"]))
+        home.create()
+        # A stop may have left a partition in place that the catalog was not told about.
+        self.spark.catalog.recoverPartitions(name)
         missing = self._conform(table, rows).where(~F.col(partition).isin(self.partitions(table)))
-        return self._insert(table, missing, overwrite=True)
+        staging, written = home / f"_staging_{uuid.uuid4().hex}", Observation()
+        try:
+            writer = missing.observe(written, F.count("*").alias("rows")).write
+            writer.save(staging.path, about["provider"], partitionBy=partition)
+            new = staging.children("*=*")
+            for part in sorted(new, key=lambda folder: int(folder.rpartition("=")[2])):
+                (staging / part).move_to(home / part)
+        finally:
+            staging.remove()
+        self.spark.catalog.recoverPartitions(name)
+        return written.get["rows"]
 
     def define_view(self, view: str, query: str) -> DataFrame:
         """Create or replace a view. Returns its rows."""

@@ -59,6 +59,17 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def children(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        file_system, path = (Folder(self.spark, literal_pattern(self.path)) / pattern)._resolve()
+        return [found.getPath().getName() for found in file_system.globStatus(path) or []]
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder in one step, to a path where there is nothing yet."""
+        file_system, path = self._resolve()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
+
     def finished_writes(self) -> list[str]:
         """The sorted names of the subfolders that hold a committed Spark write."""
         file_system, markers = (self / "*" / "_SUCCESS")._resolve()

@@ -19,12 +19,19 @@ from rollbook.operators.duplicates import keep_first
 from rollbook.operators.joins import anti_join, semi_join
 from rollbook.sources.folders import Folder
 
-# Every so many changes the table is written whole, if they have grown to a share of its size.
-# The cost of a change thus stays in proportion to the change and not to the table.
+# Every so many changes a keyed table is written whole, if they have grown to a share of its size.
+# The cost of a change thus stays in proportion to the change and not to the table. Without keys,
+# so many changes are merged into one folder, so many of those into one, and so on.
 CHANGES_PER_COMPACTION = 16
 COMPACTION_SHARE = 0.25
 
-_CHANGE, _WHOLE = "change", "whole"
+_CHANGE, _WHOLE, _SINCE = "change", "whole", "since"
+
+
+def _first_version(part: tuple[int, str]) -> int:
+    """The earliest version whose rows are accounted for in a part."""
+    last, kind = part
+    return last if kind == _CHANGE else 0 if kind == _WHOLE else int(kind.removeprefix(_SINCE))
 
 
 class VersionedTable:
@@ -55,10 +62,13 @@ class VersionedTable:
         return self.folder / "{:012d}-{}".format(*part)
 
     def _live_parts(self, version: int | None) -> list[tuple[int, str]]:
-        """The last whole copy up to ``version``, if any, and the changes after it."""
-        parts = [part for part in self._parts() if version is None or part[0] <= version]
-        wholes = [place for place, (_, kind) in enumerate(parts) if kind == _WHOLE]
-        return parts[max(wholes, default=0) :]
+        """The parts that make up ``version``: all that no later part up to it takes in."""
+        live = []
+        for part in reversed(self._parts()):
+            wanted = version is None or part[0] <= version
+            if wanted and (not live or part[0] < _first_version(live[-1])):
+                live.append(part)
+        return live[::-1]
 
     def _scan(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
@@ -106,21 +116,48 @@ class VersionedTable:
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows`` from ``version`` on."""
-        previous = self._live_parts(version - 1)
         self._write((version, _WHOLE), rows, None)
-        # The previous version stays for its readers and for a replay. What this object wrote
-        # before that is no longer needed.
-        for part in [part for part in self._own_parts if previous and part < previous[0]]:
+        self._remove_superseded(version - 1)
+
+    def _superseded(self, version: int) -> set[tuple[int, str]]:
+        return {part for part in self._parts() if part[0] <= version} - {*self._live_parts(version)}
+
+    def _remove_superseded(self, version: int) -> None:
+        """Remove what this object wrote and neither ``version`` nor a later one needs."""
+        for part in self._superseded(version) & self._own_parts:
             self._folder_of(part).remove()
             self._own_parts.remove(part)
 
+    def leftovers(self) -> list[str]:
+        """The folders that the last two versions do not need, and that may be deleted.
+
+        A run removes only what it wrote itself, so each restart leaves a few of them.
+        """
+        return [self._folder_of(part).path for part in sorted(self._superseded(self.version() - 1))]
+
     def commit(self, version: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Add or replace ``rows`` and remove the ``deleted`` ones; no key may come twice."""
-        # Only the previous version is final: this one may yet be written again.
-        if self.keys and self._needs_compaction(version - 1):
+        # Only the previous version is final: this one may yet be written again. The folders that
+        # a compaction supersedes stay a while longer, for their readers.
+        if not self.keys:
+            self._merge_appends(version)
+        elif self._needs_compaction(version - 1):
             self.replace(version - 1, self.read(version - 1))
         self._write((version, _CHANGE), rows, deleted)
 
+    def _merge_appends(self, version: int) -> None:
+        """Keep the number of folders logarithmic in the number of changes."""
+        span = 1
+        while version and version % (span * CHANGES_PER_COMPACTION) == 0:
+            span *= CHANGES_PER_COMPACTION
+        if span > 1:
+            parts = [part for part in self._live_parts(version - 1) if part[0] >= version - span]
+            if len(parts) > 1:
+                merged = version - 1, f"{_SINCE}{_first_version(parts[0])}"
+                self._write(merged, self._scan(parts).where("NOT _deleted"), None)
+        elif version % CHANGES_PER_COMPACTION == 1:
+            self._remove_superseded(version - 1)
+
     def _needs_compaction(self, version: int) -> bool:
         parts = self._live_parts(version)
         if len(parts) <= 1 or (len(parts) - 1) % CHANGES_PER_COMPACTION:

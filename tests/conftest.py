@@ -12,6 +12,7 @@ from rollbook.operators import joins
 from rollbook.session import build_session
 from rollbook.sources.catalog import Database
 from rollbook.sources.folders import Folder
+from rollbook.sources.jdbc import SqlDatabase
 from tests.awkward import awkward_tables, write_data_folder
 
 
@@ -64,6 +65,12 @@ def database(spark, tmp_path) -> Database:
     return Database(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def derby(spark) -> SqlDatabase:
+    """A new, empty SQL database inside this process."""
+    return SqlDatabase.embedded(spark)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     """A folder that does not exist yet."""

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.columns import literal_table
 from rollbook.session import run_together
-from rollbook.sources import scratch, versioned
+from rollbook.sources import catalog, scratch, versioned
+from rollbook.sources.folders import Folder
 from rollbook.sources.jdbc import SqlDatabase
 from rollbook.sources.versioned import VersionedTable
 from tests.comparing import numbered, rows_of
@@ -39,9 +40,43 @@ def test_files_that_the_catalog_has_forgotten_are_replaced(spark, database):
     assert database.read("t").count() == 0
 
 
-@pytest.fixture
-def derby(spark) -> SqlDatabase:
-    return SqlDatabase.embedded(spark)
+def test_appending_partitions_to_a_plainly_declared_table_never_deletes(
+    spark, database, tmp_path, monkeypatch
+):
+    def offer(*years: int) -> int:
+        rows = numbered(spark, [year for year in years for _ in range(3)], "year int")
+        return database.append_new_partitions("t", rows, "year")
+
+    def files() -> set[Path]:
+        return set((tmp_path / "else where").rglob("*.parquet"))
+
+    spark.sql(
+        f"CREATE TABLE {database.qualified('t')} (line_id bigint, year int) USING parquet "
+        f"PARTITIONED BY (year) LOCATION '{tmp_path}/else where'"
+    )
+    assert offer(9, 10) == 6
+    first_files = files()
+    assert offer(10) == 0 and files() == first_files
+
+    def move_then_stop(self, target, move=Folder.move_to):
+        move(self, target)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_then_stop)
+        offer(100, 11)
+    assert (tmp_path / "else where" / "year=11").exists()
+    assert offer(10, 11, 100) == 3 and files() > first_files
+    held = database.read("t").groupBy("year").count()
+    assert rows_of(held) == [(9, 3), (10, 3), (11, 3), (100, 3)]
+
+
+def test_a_cluster_must_not_keep_tables_in_a_local_warehouse(spark, database, monkeypatch):
+    monkeypatch.setattr(catalog, "is_one_process", lambda spark: False)
+    for name in ("default", "not_there_yet"):
+        with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+            catalog.Database(spark, name)
+    assert catalog.Database(spark, database.name).folder == database.folder
 
 
 def test_database_round_trip_append_and_replace(spark, derby):
@@ -107,6 +142,19 @@ def test_the_latest_change_can_be_rewritten_even_after_a_compaction(spark, folde
     assert rows_of(table.read()) == [("a", 0), ("b", 1), ("c", 2)]
 
 
+def test_a_table_without_keys_keeps_few_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "CHANGES_PER_COMPACTION", 3)
+    VersionedTable(folder, KEYED).commit(0, literal_table(spark, [("a", 0)], KEYED))
+    table = VersionedTable(folder, KEYED)
+    for version in [1, 2, 3, 3, *range(4, 14)]:
+        table.commit(version, literal_table(spark, [("a", version)], KEYED))
+    assert rows_of(table.read()) == [("a", version) for version in range(14)]
+    assert table.read(12).count() == 13
+    kept = [name.lstrip("0") for name in folder.finished_writes()]
+    assert kept == ["-change", "8-since0", "11-since9", "12-change", "13-change"]
+    assert table.leftovers() == [(folder / "000000000000-change").path]
+
+
 def test_the_lowest_row_wins_whenever_it_was_written(spark, folder):
     table = VersionedTable(folder, KEYED, ["key"], lowest="value")
     for version, rows in enumerate([[("a", 1), (None, 9)], [("a", 2), (None, 3)], [(None, 4)]]):
