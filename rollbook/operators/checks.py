@@ -112,24 +112,38 @@ def applicable(table: DataFrame, checks: Sequence[Check]) -> list[Check]:
     return [check for check in checks if check.condition.applies_to(table)]
 
 
+class CheckedRows:
+    """A table's ``flagged`` rows, to be cached if both the failing and the passing are wanted."""
+
+    def __init__(self, table: DataFrame, checks: Sequence[Check]):
+        self._columns, self._checks = list(map(quoted, table.columns)), applicable(table, checks)
+        self.flagged, self._flags = flag_rows(table, [check.condition for check in self._checks])
+
+    def failing(self) -> DataFrame:
+        """See ``failing_rows``."""
+        if not self._checks:
+            return self.flagged.limit(0).withColumns({CHECK_NO: F.lit(0), REASON: F.lit("")})
+        numbers = [F.lit(number) for number in range(len(self._checks))]
+        failed = explode_raised(self.flagged, self._flags, numbers, CHECK_NO)
+        reason = F.get(F.lit([check.reason for check in self._checks]), CHECK_NO).alias(REASON)
+        return nans_to_nulls(failed.select(*self._columns, CHECK_NO, reason))
+
+    def passing(self) -> DataFrame:
+        """See ``passing_rows``."""
+        return self.flagged.where(~any_of(self._flags)).select(*self._columns)
+
+
 def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per input row and failed check: its columns, ``CHECK_NO`` and ``REASON``.
 
     ``CHECK_NO`` is the check's place among those that apply. NaN is returned as null.
     """
-    checks = applicable(table, checks)
-    if not checks:
-        return table.limit(0).withColumns({CHECK_NO: F.lit(0), REASON: F.lit("")})
-    flagged, flags = flag_rows(table, [check.condition for check in checks])
-    failed = explode_raised(flagged, flags, [F.lit(n) for n in range(len(checks))], CHECK_NO)
-    reason = F.get(F.lit([check.reason for check in checks]), CHECK_NO).alias(REASON)
-    return nans_to_nulls(failed.select(*map(quoted, table.columns), CHECK_NO, reason))
+    return CheckedRows(table, checks).failing()
 
 
 def passing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The rows that fail none of the checks."""
-    flagged, flags = flag_rows(table, [check.condition for check in applicable(table, checks)])
-    return flagged.where(~any_of(flags)).select(*map(quoted, table.columns))
+    return CheckedRows(table, checks).passing()
 
 
 def exception_report(table: DataFrame, checks: Sequence[Check]) -> DataFrame:

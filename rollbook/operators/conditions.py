@@ -1,7 +1,9 @@
 """The three ways a row can be wrong: in itself, as a repeat, or for want of a parent.
 
 Row checks, cell audits and schema constraints all word these conditions differently, and all
-evaluate them here. Conditions on the row alone share one scan; each of the others adds a join.
+evaluate them here. Conditions on the row alone share one scan. Those on keys are decided on the
+keys alone, and the offending keys are then joined to the rows: once for a key and all the foreign
+keys that are part of it.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField
 
-from rollbook.functions.cells import as_value
+from rollbook.functions.cells import as_value, column, is_floating, quoted
+from rollbook.functions.text import collation_key
 from rollbook.operators.columns import has_columns, require_fields, source_fields
-from rollbook.operators.duplicates import repeated_keys
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import KEY_ROWS, fits_broadcast, lookup, store_unless_small
+from rollbook.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -58,29 +61,57 @@ class BadRow(Condition):
 class RepeatedKey(Condition):
     """Every row of a key that is in several rows. Without ``nulls_equal``, null keys pass.
 
-    ``key`` reads from each field the value that is compared.
+    If ``collated``, text is compared by its ``collation_key``.
     """
 
     nulls_equal: bool = True
-    key: Callable[[StructField], Column] = as_value
-
-    def _keys(self, table: DataFrame) -> dict[str, Column]:
-        return {f"_key_{place}": self.key(field) for place, field in enumerate(self.fields(table))}
+    collated: bool = False
+
+    def with_keys(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with a column for each compared value that they lack, and the key's columns."""
+        names = []
+        for place, field in enumerate(self.fields(table)):
+            folded = self.collated and isinstance(field.dataType, StringType)
+            names.append(f"_key_{place}" if folded or is_floating(field) else field.name)
+            if names[-1] != field.name:
+                value = as_value(field)
+                rows = rows.withColumn(names[-1], collation_key(value) if folded else value)
+        return rows, names
+
+    def _counted(self, table: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+        """Every key with its ``KEY_ROWS``, and the test for those that offend."""
+        keyed, keys = self.with_keys(table, table)
+        counts = keyed.groupBy(*within, *map(quoted, keys)).agg(F.count("*").alias(KEY_ROWS))
+        excused = F.lit(False) if self.nulls_equal else any_of(column(key).isNull() for key in keys)
+        return counts, (F.col(KEY_ROWS) > 1) & ~excused
 
     def offending_keys(self, table: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The keys repeated within one group of ``within``, with their ``occurrences``."""
-        keys = self._keys(table)
-        keyed = table.withColumns(keys)
-        if not self.nulls_equal:
-            keyed = keyed.dropna(subset=list(keys))
-        return repeated_keys(keyed, [*within, *keys])
-
-    def flag(self, rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
-        keys = self._keys(table)
-        repeats = self.offending_keys(table).withColumnRenamed("occurrences", name)
-        keyed, source = rows.withColumns(keys), table.withColumns(keys)
-        found = lookup(keyed, repeats, list(keys), null_safe=True, key_source=source)
-        return found.withColumn(name, F.isnotnull(name)).drop(*keys)
+        counts, repeated = self._counted(table, within)
+        return counts.where(repeated).withColumnRenamed(KEY_ROWS, "occurrences")
+
+    def includes(self, other: Condition, table: DataFrame) -> bool:
+        """Whether ``other`` is about a foreign key that is, as it stands, a part of this key."""
+        if not isinstance(other, MissingParent):
+            return False
+        return other.fields(table)[0].name in self.with_keys(table, table)[1]
+
+    def flag(
+        self, rows: DataFrame, table: DataFrame, name: str, **included: MissingParent
+    ) -> DataFrame:
+        """Also add a flag, named by its keyword, for each condition that this one ``includes``."""
+        counts, repeated = self._counted(table)
+        if included and not all(fits_broadcast(each.parent) for each in included.values()):
+            counts = store(counts)
+        judged = counts.withColumn(name, repeated)
+        for other_name, other in included.items():
+            judged = other.flag(judged, counts.drop(KEY_ROWS), other_name)
+        flags = [name, *included]
+        offending = store_unless_small(judged.where(any_of(map(F.col, flags))))
+        keyed, keys = self.with_keys(rows, table)
+        found = lookup(keyed, offending.drop(KEY_ROWS), keys, null_safe=True, key_source=offending)
+        raised = [F.coalesce(flag, F.lit(False)).alias(flag) for flag in flags]
+        return found.select(*map(quoted, rows.columns), *raised)
 
 
 @dataclass(frozen=True)
@@ -120,11 +151,15 @@ class MissingParent(Condition):
 
 def flag_rows(table: DataFrame, conditions: Iterable[Condition]) -> tuple[DataFrame, list[Column]]:
     """The table with one boolean column per condition, and those columns in the same order."""
-    rows, flags = table, []
-    for place, condition in enumerate(conditions):
-        rows = condition.flag(rows, table, f"_flag_{place}")
-        flags.append(F.col(f"_flag_{place}"))
-    return rows, flags
+    named = {f"_flag_{place}": condition for place, condition in enumerate(conditions)}
+    rows, waiting = table, {n: c for n, c in named.items() if not isinstance(c, RepeatedKey)}
+    for name, key in named.items():
+        if isinstance(key, RepeatedKey):
+            parts = [other for other, condition in waiting.items() if key.includes(condition, table)]
+            rows = key.flag(rows, table, name, **{other: waiting.pop(other) for other in parts})
+    for name, condition in waiting.items():
+        rows = condition.flag(rows, table, name)
+    return rows, [F.col(name) for name in named]
 
 
 def any_of(flags: Iterable[Column]) -> Column:

@@ -8,7 +8,8 @@ task that is run again after a failure deals its rows in the same way.
 
 ``keys`` are names that both sides have. ``key_source`` may name a table that is cheaper to
 scan than the left side and has the same frequent keys, such as the raw table it was cleaned
-from. It only steers the slicing and cannot change a result.
+from, or just keys with their number of rows in a column ``KEY_ROWS``. It only steers the slicing
+and cannot change a result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.cells import column, quoted
 from rollbook.operators.columns import LINE_ID, has_columns, literal_table, rename_columns
 from rollbook.session import estimated_bytes, shuffle_partitions
+from rollbook.sources.scratch import store
 
+KEY_ROWS = "_key_rows"
 KEY_BUCKETS = 8192
 SLICES_PER_PARTITION = 8
 MIN_SLICE_ROWS = 500
@@ -41,6 +44,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(table) <= limit
 
 
+def store_unless_small(table: DataFrame) -> DataFrame:
+    """A table that is cheap to use in a join and elsewhere too, and whose true size is known."""
+    return table if fits_broadcast(table) else store(table)
+
+
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
     """SQL for the hash of a row's key, taken in a type common to both sides so that they agree."""
     names = [quoted(key) for key in keys]
@@ -56,7 +64,8 @@ def _crowding(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """The number of slices for each of the ``KEY_BUCKETS`` that holds more than a fair share."""
     known = _known_crowding.setdefault(rows, {})
     if key_hash not in known:
-        sizes = dict(rows.groupBy(F.expr(_bucket(key_hash))).count().collect())
+        size = F.sum(KEY_ROWS) if has_columns(rows, KEY_ROWS) else F.count("*")
+        sizes = dict(rows.groupBy(F.expr(_bucket(key_hash))).agg(size).collect())
         shares = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), KEY_BUCKETS // 2)
         share = max(sum(sizes.values()) / shares, MIN_SLICE_ROWS)
         known[key_hash] = {b: math.ceil(size / share) for b, size in sizes.items() if size > share}

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import regression, statistics
@@ -34,9 +34,16 @@ SAMPLE_POINTS = 2000
 
 
 def preview(fact: DataFrame, count: int = 5) -> DataFrame:
-    """The first rows in input order, each with its ``row_index`` and the ``total_rows``."""
-    first = head(fact, count, available_columns(fact, FACT_LINES))
-    return first.withColumn("total_rows", fact.agg(F.count("*")).scalar())
+    """The first rows in input order, each with its ``row_index`` and the ``total_rows``.
+
+    The rows are counted as they pass, so ``fact`` is computed once.
+    """
+    passed = Observation()
+    counted = fact.observe(passed, F.count("*").alias("rows"))
+    first = head(counted, count, available_columns(fact, FACT_LINES))
+    rows = first.collect()
+    total = F.lit(passed.get["rows"] if rows else 0).cast("bigint")
+    return literal_table(fact.sparkSession, rows, first.schema).withColumn("total_rows", total)
 
 
 def describe_numbers(fact: DataFrame) -> DataFrame:
@@ -153,7 +160,8 @@ def run_analysis(
     The output folder gets ``statistics``, ``predictions`` and, if both measures are there,
     ``marks_by_effort``, the data of the scatter plot.
     """
-    fact = coerce_columns(with_working_names(open_input(spark, fact_source)), numbers=MEASURES)
+    fact = with_working_names(open_input(spark, fact_source, further_ids=FACT_LINES[1:]))
+    fact = coerce_columns(fact, numbers=MEASURES)
     if is_csv(fact_source):
         fact = infer_types(fact, [name for name in fact.columns if name not in PAIR])
 

@@ -59,7 +59,9 @@ def run_renumbering(
     """
     wanted = renumbering_requests(requests, parent)
     decisions = store(cascades.decide_renumbering(SCHEMA, tables, parent, wanted))
-    updated = cascades.apply_renumbering(SCHEMA, tables, parent, decisions)
+    joined = cascades.apply_renumbering(SCHEMA, tables, parent, decisions)
+    steps = {name: partial(store, rows) for name, rows in joined.items()}
+    updated = run_together(target.spark, steps)
     refused = {f"{parent}_refused_changes": decisions.where("refusal IS NOT NULL")}
     target.replace_all({name: rows.drop("old_id") for name, rows in updated.items()} | refused)
     return KeyChange(decisions, updated)

@@ -18,7 +18,7 @@ from rollbook.operators.duplicates import repeated_keys
 from rollbook.plans import quarantine
 from rollbook.plans.analysis import TARGET_HOURS
 from rollbook.plans.records import MARK_COLUMNS, PAIR
-from rollbook.session import run_together
+from rollbook.session import cached, run_together
 from rollbook.sources.folders import Folder
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.runner import start_stream
@@ -39,16 +39,16 @@ class RowQuarantine:
         row_checks = [*quarantine.measure_checks(), quarantine.student_check(students)]
 
         def route(batch: int, rows: DataFrame) -> None:
-            failing = checks.failing_rows(rows, row_checks)
-            failing = failing.withColumnRenamed(checks.REASON, "reason")
-            passing = checks.passing_rows(rows, row_checks)
-            run_together(
-                self.folder.spark,
-                {
-                    "rejected": lambda: self.rejected.commit(batch, failing),
-                    "accepted": lambda: self.accepted.commit(batch, passing),
-                },
-            )
+            checked = checks.CheckedRows(rows, row_checks)
+            with cached(checked.flagged):
+                failing = checked.failing().withColumnRenamed(checks.REASON, "reason")
+                run_together(
+                    self.folder.spark,
+                    {
+                        "rejected": lambda: self.rejected.commit(batch, failing),
+                        "accepted": lambda: self.accepted.commit(batch, checked.passing()),
+                    },
+                )
 
         return start_stream(marks, self.folder, route, every)
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rollbook.operators import checks, joins
 from rollbook.plans.analysis import predict_marks
 from rollbook.plans.quarantine import measure_checks
-from rollbook.queries import analysis, diagnostics, files
+from rollbook.queries import analysis, diagnostics, files, quarantine, registry
 from rollbook.queries.tables import DataFolder
-from tests.comparing import assert_distributed, numbered, plan_of
+from tests.awkward import write_data_folder
+from tests.comparing import assert_distributed, numbered, plan_of, recorded_plans
 
 
 @pytest.fixture(autouse=True)
@@ -63,6 +64,33 @@ def test_summaries_scan_the_marks_once_and_join_on_their_own_partitioning(
     assert len(re.findall(r"hashpartitioning\(student_id#\d+, \d", plan_of(result))) == 2
 
 
+def reads_of(query, spark, data_folder: str, table: str) -> list[str]:
+    """The plan of each step of a query that reads a table, once for every time that it does."""
+    with recorded_plans() as plans:
+        query(spark, data_folder).collect()
+    return [plan for plan in plans for _ in range(plan.count(f"/{table}.parquet"))]
+
+
+def test_the_exception_report_scans_twice_and_joins_whole_rows_once(spark, tmp_path, no_broadcasts):
+    marks = [(line, f"S{line % 3 and line}", "Spring", "P1", "Light", 50, 1) for line in range(90)]
+    folder = write_data_folder(tmp_path, {"student_performance": marks})
+    counting, reporting = reads_of(
+        quarantine.quarantine_performance, spark, folder, "student_performance"
+    )
+    assert "paper_name" not in counting
+    (join,) = re.findall("SortMergeJoin .*", reporting)
+    assert "_slice" in join
+
+
+def test_the_preview_builds_the_fact_table_once(spark, sample_data):
+    assert len(reads_of(analysis.fact_preview, spark, sample_data, "student_performance")) == 1
+
+
+def test_a_load_with_rejects_reads_whole_input_rows_once(spark, sample_data, no_broadcasts):
+    plans = reads_of(registry.load_with_rejects, spark, sample_data, "reg_marks")
+    assert sum("hours" in plan for plan in plans) == 1
+
+
 def test_nothing_that_grows_is_broadcast_beyond_the_limit(spark, sample_data, no_broadcasts):
     plan = plan_of(diagnostics.rule_set_disagreement(spark, sample_data))
     broadcast = re.findall(r"BroadcastExchange .*\n[ :+-]*(\w+ \[\w+)", plan)
