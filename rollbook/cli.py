@@ -4,26 +4,51 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.dates import ISO, MONTH_FIRST
+from rollbook.functions.dates import ANY_FORM, ISO, MONTH_FIRST
 from rollbook.operators.columns import MissingColumnError
-from rollbook.plans import analysis, audit, ingest, loading, normalise, quarantine
+from rollbook.plans import (
+    analysis,
+    audit,
+    ingest,
+    loading,
+    normalise,
+    quarantine,
+    sql_registry,
+    student_files,
+)
 from rollbook.plans.records import DATASETS, FILE_NAMES
 from rollbook.plans.registry import TABLE_NAMES
 from rollbook.session import build_session
 from rollbook.sources.catalog import Database
-from rollbook.sources.inputs import MissingInputError
+from rollbook.sources.inputs import LineIdError, MissingInputError
+from rollbook.sources.jdbc import SqlDatabase
 
 SOURCE_HELP = "a CSV file or folder, a path ending in .parquet, or table:NAME"
+CATALOG_HELP = "a database in Spark's catalog"
+DATABASE_HELP = f"{CATALOG_HELP}, or the JDBC URL of an SQL database"
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(20, truncate=False)
 
 
+def _credentials() -> dict[str, str]:
+    """The JDBC login, which is kept off the command line where others could read it."""
+    variables = {"user": "ROLLBOOK_JDBC_USER", "password": "ROLLBOOK_JDBC_PASSWORD"}
+    return {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> str | SqlDatabase:
+    is_url = args.database.startswith("jdbc:")
+    return SqlDatabase(spark, args.database, _credentials()) if is_url else args.database
+
+
 def _flat_sources(args: argparse.Namespace) -> dict[str, str | None]:
     usual = {name: args.input and f"{args.input}/{file}" for name, file in FILE_NAMES.items()}
     return {name: getattr(args, name) or usual[name] for name in DATASETS}
@@ -35,7 +60,10 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
         _flat_sources(args),
         args.output,
         args.database,
-        keep_order=args.keep_order,
+        schemas=dict(args.schema),
+        keep_order=not args.any_order,
+        single_file=args.single_file,
+        publish_to=args.publish_to and SqlDatabase(spark, args.publish_to, _credentials()),
         department_key=args.department_key,
         strict=args.strict,
         single_match=args.single_match,
@@ -48,7 +76,8 @@ def _normalise(spark: SparkSession, args: argparse.Namespace) -> None:
     run = normalise.run_normaliser(
         spark,
         _flat_sources(args),
-        args.database,
+        _database(spark, args),
+        schemas=dict(args.schema),
         audit_folder=args.audit_output,
         date_pattern=args.date_pattern,
         founding_years=args.founding_years,
@@ -58,20 +87,22 @@ def _normalise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    database = Database(spark, args.database)
-    if not any(map(database.has, audit.AUDITED)):
-        normalise.reopen(database)
-    _show(audit.run_audit(spark, args.database, args.output, keep_order=args.keep_order).summary)
+    database = _database(spark, args)
+    if isinstance(database, str) and not any(map(Database(spark, database).has, audit.AUDITED)):
+        normalise.reopen(Database(spark, database))
+    layout = {"keep_order": not args.any_order, "single_file": args.single_file}
+    _show(audit.run_audit(spark, database, args.output, **layout).summary)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    sources = {name: getattr(args, name) for name in TABLE_NAMES}
-    run = loading.run_load_with_rejects if args.keep_going else loading.run_strict_load
-    load = run(
-        spark, sources, args.database, date_pattern=args.date_pattern, collated=args.collated
-    )
+    sources, database = {name: getattr(args, name) for name in TABLE_NAMES}, _database(spark, args)
+    if isinstance(database, SqlDatabase):
+        run = partial(sql_registry.run_keyed_load, strict=not args.keep_going)
+    else:
+        run = loading.run_load_with_rejects if args.keep_going else loading.run_strict_load
+    load = run(spark, sources, database, date_pattern=args.date_pattern, collated=args.collated)
     _show(load.integrity)
-    if args.keep_going:
+    if isinstance(load, loading.LenientLoad):
         _show(load.rejects.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
         return
     _show(load.counts)
@@ -92,6 +123,10 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(log.groupBy("dataset", "status").sum("rows_stored").orderBy("status", "dataset"))
 
 
+def _load_students(spark: SparkSession, args: argparse.Namespace) -> None:
+    student_files.load_student_files(spark.read.parquet(args.uploads), args.database)
+
+
 def _add_sources(job: argparse.ArgumentParser, names: Iterable[str], required: bool) -> None:
     for name in names:
         option = f"--{name.replace('_', '-')}"
@@ -101,6 +136,14 @@ def _add_sources(job: argparse.ArgumentParser, names: Iterable[str], required: b
 def _add_flat_sources(job: argparse.ArgumentParser) -> None:
     job.add_argument("--input", help="a folder with the four CSV files under their usual names")
     _add_sources(job, DATASETS, required=False)
+    job.add_argument(
+        "--schema",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("DATASET", "COLUMNS"),
+        help="column types, such as: performance 'Marks double, Effort_Hours int'",
+    )
 
 
 def _add_date_pattern(job: argparse.ArgumentParser, default: str) -> None:
@@ -108,7 +151,8 @@ def _add_date_pattern(job: argparse.ArgumentParser, default: str) -> None:
         "--date-pattern",
         type=lambda pattern: None if pattern == "guess" else pattern,
         default=default,
-        help="a Spark date pattern (default %(default)s), or 'guess' to go by the first value",
+        help="a Spark date pattern (default %(default)s), 'guess' to go by a column's first value,"
+        f" or '{ANY_FORM}' to read each value in whichever common form it has",
     )
 
 
@@ -116,11 +160,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Jobs for university records.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add_job(name: str, run, purpose: str, *, database: bool = True, output: bool = False):
+    def add_job(name: str, run, purpose: str, database: str | None, *, output: bool = False):
         job = jobs.add_parser(name, help=purpose, description=purpose)
         job.set_defaults(run=run)
         if database:
-            job.add_argument("--database", required=True, help="a database in Spark's catalog")
+            job.add_argument("--database", required=True, help=database)
         if output:
             job.add_argument("--output", required=True, help="the folder for the CSV outputs")
         return job
@@ -128,37 +172,49 @@ def _parser() -> argparse.ArgumentParser:
     def add_switch(job: argparse.ArgumentParser, name: str, effect: str) -> None:
         job.add_argument(name, action="store_true", help=effect)
 
-    job = add_job("quarantine", _quarantine, "report bad rows, build the fact table", output=True)
+    def add_layout(job: argparse.ArgumentParser) -> None:
+        add_switch(job, "--any-order", "save the sort that puts the large CSV in input order")
+        add_switch(job, "--single-file", "write each report as one file, from one task")
+
+    purpose = "report bad rows and build the fact table"
+    job = add_job("quarantine", _quarantine, purpose, CATALOG_HELP, output=True)
     _add_flat_sources(job)
     job.add_argument("--department-key", default="Department_ID", help="the students' department")
     add_switch(job, "--single-match", "do not let repeated students or departments multiply rows")
     add_switch(job, "--strict", "stop at a mark or hours value that is no number")
-    add_switch(job, "--keep-order", "write the fact CSV in input order")
+    add_layout(job)
+    job.add_argument("--publish-to", metavar="URL", help="a JDBC database for the fact table too")
     add_switch(job, "--status", "also count and show the offending rows of each check")
 
-    job = add_job("normalise", _normalise, "split the flat files into entity tables and views")
+    purpose = "split the flat files into entity tables and views"
+    job = add_job("normalise", _normalise, purpose, DATABASE_HELP)
     _add_flat_sources(job)
     _add_date_pattern(job, MONTH_FIRST)
     add_switch(job, "--founding-years", "accept a bare year as a department's founding date")
     job.add_argument("--audit-output", help="also audit the views, writing to this folder")
 
-    job = add_job("audit", _audit, "list findings by row and store cleaned marks", output=True)
-    add_switch(job, "--keep-order", "write the cleaned CSV in input order")
+    purpose = "list findings by row and store cleaned marks"
+    add_layout(add_job("audit", _audit, purpose, DATABASE_HELP, output=True))
 
-    job = add_job("load", _load, "validate six normalised inputs and load the registry")
+    purpose = "validate six normalised inputs and load the registry"
+    job = add_job("load", _load, purpose, DATABASE_HELP)
     _add_sources(job, TABLE_NAMES, required=True)
     _add_date_pattern(job, ISO)
     add_switch(job, "--keep-going", "set bad rows aside instead of refusing the whole load")
     add_switch(job, "--collated", "let names that differ only in case or accents count as equal")
 
     purpose = "describe the fact table and predict marks"
-    job = add_job("analyse", _analyse, purpose, database=False, output=True)
+    job = add_job("analyse", _analyse, purpose, None, output=True)
     _add_sources(job, ["fact"], required=True)
     job.add_argument("--students", nargs="+", metavar="ID", help="whom to predict (default all)")
     job.add_argument("--hours", type=float, default=analysis.TARGET_HOURS, help="hours of effort")
 
-    job = add_job("stage", _stage, "stage uploaded CSV files into one raw table per dataset")
-    job.add_argument("--uploads", required=True, help="a Parquet table with one row per file")
+    for name, run, purpose in (
+        ("stage", _stage, "stage uploaded CSV files into one raw table per dataset"),
+        ("load-students", _load_students, "load uploaded student files, whatever their date form"),
+    ):
+        job = add_job(name, run, purpose, CATALOG_HELP)
+        job.add_argument("--uploads", required=True, help="a Parquet table with one row per file")
     return parser
 
 
@@ -169,5 +225,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (MissingInputError, MissingColumnError) as error:
+    except (LineIdError, MissingInputError, MissingColumnError) as error:
         raise SystemExit(f"error: {error}") from error

@@ -18,6 +18,7 @@ from rollbook.operators.checks import CHECK_NO, Check
 from rollbook.operators.coercion import coerce_columns
 from rollbook.operators.columns import (
     LINE_ID,
+    Schema,
     available_columns,
     complete_rows,
     has_columns,
@@ -40,12 +41,15 @@ from rollbook.plans.records import (
 from rollbook.session import run_together
 from rollbook.sources.catalog import Database
 from rollbook.sources.csv_files import write_csv, write_sorted_csv
+from rollbook.sources.folders import Folder
 from rollbook.sources.inputs import Source
+from rollbook.sources.jdbc import SqlDatabase
 
 log = logging.getLogger(__name__)
 
 CHECKED_DATASETS = ("departments", "students", "performance")
 FACT_TABLE = "fact_performance"
+FACT_CSV = "transformed"
 
 # The input rows that a fact row is made of; together they identify it and give its order.
 FACT_LINES = (LINE_ID, "student_line_id", "department_line_id")
@@ -202,14 +206,20 @@ def fact_rows(performance: DataFrame, students: DataFrame) -> DataFrame:
     return Quarantine(students=students, performance=performance).fact()
 
 
-def write_report(report: DataFrame, folder: str) -> DataFrame:
+def write_report(report: DataFrame, folder: str, *, single_file: bool = False) -> DataFrame:
     """Write an exception report as CSV, by check and row. Returns its rows, now stored."""
 
     def present(rows: DataFrame) -> DataFrame:
         return with_office_headers(rows.drop(CHECK_NO, LINE_ID))
 
-    stored, _ = write_sorted_csv(report, folder, [CHECK_NO, LINE_ID], present)
-    return stored
+    order = [CHECK_NO, LINE_ID]
+    return write_sorted_csv(report, folder, order, present, single_file=single_file)[0]
+
+
+def write_fact_csv(fact: DataFrame, output_folder: str, *, keep_order: bool = True) -> None:
+    """Write stored fact rows, without their line ids, as the CSV output ``transformed``."""
+    rows = fact.orderBy(*available_columns(fact, FACT_LINES)) if keep_order else fact
+    write_csv(with_office_headers(rows.drop(*FACT_LINES)), f"{output_folder}/{FACT_CSV}")
 
 
 @dataclass(frozen=True)
@@ -222,22 +232,41 @@ class QuarantineRun:
     skipped: list[str]
 
 
+def _empty_outputs_of(dataset: str, target: Database, output_folder: str) -> None:
+    """Take the rows out of whatever an earlier run made of a dataset that is now missing."""
+    tables, files = [dataset], {f"{dataset}_exceptions": checks.REASON}
+    if dataset == "performance":
+        tables, files = [*tables, FACT_TABLE], files | {FACT_CSV: "Student_ID"}
+    for table in tables:
+        target.empty_if_present(table)
+    for name, header in files.items():
+        if (folder := Folder(target.spark, output_folder) / name).exists():
+            write_csv(literal_table(target.spark, [], f"{header} string"), folder.path)
+
+
 def run_quarantine(
     spark: SparkSession,
     sources: Mapping[str, Source | None],
     output_folder: str,
     database: str,
     *,
-    keep_order: bool = False,
+    schemas: Mapping[str, Schema] | None = None,
+    keep_order: bool = True,
+    single_file: bool = False,
+    publish_to: SqlDatabase | None = None,
     **options,
 ) -> QuarantineRun:
-    """Run the whole job on ``sources``, keyed by dataset. ``options`` go to ``Quarantine``.
+    """Run the whole job on ``sources`` and their ``schemas``, both keyed by dataset.
+
+    The database gets a raw copy of each dataset and ``fact_performance``, which also goes to
+    ``publish_to``. The output folder gets ``<dataset>_exceptions``, with ``single_file`` as one
+    file each, and the fact rows as ``transformed``, in input order unless ``keep_order`` is off.
+    ``options`` go to ``Quarantine``.
 
-    The database gets a raw copy of each dataset and ``fact_performance``. The output folder
-    gets ``<dataset>_exceptions`` and the fact rows as ``transformed``, which ``keep_order``
-    sorts into input order. Every output is replaced, so a stopped run is simply run again.
+    Every output is replaced, and emptied if its input is missing, so a stopped run is simply run
+    again and nothing stale remains.
     """
-    tables = open_datasets(spark, sources, skip_missing=True)
+    tables = open_datasets(spark, sources, schemas=schemas, skip_missing=True)
     target = Database(spark, database)
     rules = Quarantine(*map(tables.get, CHECKED_DATASETS), **options)
     for skip in rules.skipped():
@@ -246,17 +275,22 @@ def run_quarantine(
     skipped = missing + rules.skipped()
 
     def report(dataset: str) -> None:
-        write_report(rules.report(dataset), f"{output_folder}/{dataset}_exceptions")
+        folder = f"{output_folder}/{dataset}_exceptions"
+        write_report(rules.report(dataset), folder, single_file=single_file)
 
     def write_fact() -> int:
         fact = target.replace(FACT_TABLE, rules.fact())
-        rows = fact.orderBy(*available_columns(fact, FACT_LINES)) if keep_order else fact
-        write_csv(with_office_headers(rows.drop(*FACT_LINES)), f"{output_folder}/transformed")
-        return fact.count()
+        write_fact_csv(fact, output_folder, keep_order=keep_order)
+        return publish_to.replace(FACT_TABLE, fact) if publish_to else fact.count()
 
     steps = {"fact": write_fact} if "performance" in tables else {}
-    for dataset, table in tables.items():
-        steps[f"raw {dataset}"] = partial(target.replace, dataset, table)
+    if publish_to and not steps:
+        publish_to.empty_if_present(FACT_TABLE)
+    for dataset in DATASETS:
+        if dataset not in tables:
+            steps[f"empty {dataset}"] = partial(_empty_outputs_of, dataset, target, output_folder)
+            continue
+        steps[f"raw {dataset}"] = partial(target.replace, dataset, tables[dataset])
         if dataset in CHECKED_DATASETS:
             steps[f"report {dataset}"] = partial(report, dataset)
     count = run_together(spark, steps).get("fact")

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MONTH_FIRST
 from rollbook.operators import coercion
-from rollbook.operators.columns import LINE_ID
-from rollbook.plans import ingest
+from rollbook.operators.columns import LINE_ID, fill_absent, union_labelled
+from rollbook.plans import audit, ingest, quarantine, student_files
 from rollbook.plans.merges import CurrentMarks, IncrementalFact, MarksArchive
-from rollbook.plans.records import PAIR
-from rollbook.queries.tables import DataFolder, Workspace, by_table
-from rollbook.sources.csv_files import read_export, write_csv
-from rollbook.sources.jdbc import SqlDatabase
+from rollbook.plans.records import MEASURES, PAIR, with_working_names
+from rollbook.queries.tables import DataFolder, Workspace, by_table, sql_database
+from rollbook.session import run_together
+from rollbook.sources.csv_files import read_csv, read_export, write_csv
+from rollbook.sources.scratch import store
 from rollbook.sources.uploads import infer_column_types
 
-# The session setting that names the database of database_round_trip.
-JDBC_URL_SETTING = "spark.rollbook.jdbc.url"
-
 
 def _uploads(spark: SparkSession, data_folder: str) -> DataFrame:
     return DataFolder(spark, data_folder)["csv_uploads"]
@@ -65,6 +63,12 @@ def ingest_datasets(spark: SparkSession, data_folder: str) -> DataFrame:
     return ingest.stage_uploads(_uploads(spark, data_folder), database)
 
 
+def load_student_files(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Load the uploaded student files, however they write their dates; return the students."""
+    database = Workspace(spark, "students").database.name
+    return student_files.load_student_files(_uploads(spark, data_folder), database)["students"]
+
+
 def parse_dates_freeform(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every birth and admission date of the students, read in whatever form it is written."""
     data = DataFolder(spark, data_folder)
@@ -80,14 +84,35 @@ def csv_export_round_trip(spark: SparkSession, data_folder: str) -> DataFrame:
     return read_export(spark, folder, marks.schema)
 
 
-def database_round_trip(spark: SparkSession, data_folder: str, url: str | None = None) -> DataFrame:
-    """Write the counseling rows to an SQL database and return what reading the table gives.
+def csv_outputs_in_order(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Write the fact rows and the audit's cleaned marks as the jobs do; return the files' records.
 
-    The database is at ``url``, or else where ``JDBC_URL_SETTING`` says. Failing both it is an
-    embedded Derby in memory, which only a one-process session can use.
+    ``row_index`` is a record's position through the files of its output, which hold no ids.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    database = SqlDatabase(spark, url) if url else SqlDatabase.embedded(spark)
+    performance, students = DataFolder(spark, data_folder).marks_and_students()
+    output = Workspace(spark, "outputs").output
+    details = dict.fromkeys(["doa", "dob", "department_choices", "department_admission"], "string")
+
+    def read_back(name: str) -> DataFrame:
+        rows = with_working_names(read_csv(spark, f"{output}/{name}", null_tokens=()))
+        rows = rows.withColumns({measure: F.col(measure).cast("double") for measure in MEASURES})
+        return fill_absent(rows, details).withColumnRenamed(LINE_ID, "row_index")
+
+    def fact() -> DataFrame:
+        quarantine.write_fact_csv(store(quarantine.fact_rows(performance, students)), output)
+        return read_back(quarantine.FACT_CSV)
+
+    def cleaned() -> DataFrame:
+        audit.write_cleaned_csv(store(audit.cleaned_performance(performance)), output)
+        return read_back(audit.CLEAN_CSV)
+
+    outputs = run_together(spark, {quarantine.FACT_CSV: fact, audit.CLEAN_CSV: cleaned})
+    return union_labelled(outputs, "output_name")
+
+
+def database_round_trip(spark: SparkSession, data_folder: str, url: str | None = None) -> DataFrame:
+    """Write the counseling rows to the ``sql_database`` and return what reading them gives."""
+    database = sql_database(spark, url)
     counseling = DataFolder(spark, data_folder)["student_counseling"]
     rows = counseling.select(LINE_ID, "student_id", "doa", "department_admission")
     database.replace("counseling", coercion.coerce_columns(rows, {"doa": MONTH_FIRST}))

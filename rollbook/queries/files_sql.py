@@ -1,6 +1,7 @@
 """What the queries on files and deliveries return, in DuckDB SQL."""
 
 from rollbook.queries.shared_sql import (
+    MARK_SOURCE,
     MARKS,
     UPLOADED_MARKS,
     UPLOADS,
@@ -149,3 +150,22 @@ INCREMENTAL_FACT_REFRESH = f"""
     later AS (SELECT line_id, student_line_id, student_id, paper_id, marks FROM fact)
     SELECT *, 'inserted' AS effect FROM (FROM later EXCEPT FROM earlier)
     UNION ALL SELECT *, 'deleted' FROM (FROM earlier EXCEPT FROM later)"""
+
+_WRITTEN_TEXT = ", ".join(
+    f"nullif({name}, '') AS {name}"
+    for name in "student_id semster_name paper_id paper_name".split()
+    + "doa dob department_choices department_admission".split()
+)
+
+CSV_OUTPUTS_IN_ORDER = f"""
+    WITH {MARKS}
+    SELECT * REPLACE ({_WRITTEN_TEXT}) FROM (
+        SELECT 'transformed' AS output_name,
+               row_number() OVER (ORDER BY line_id, student_line_id) - 1 AS row_index,
+               * EXCLUDE (line_id, student_line_id)
+        FROM fact
+        UNION ALL BY NAME
+        SELECT 'Student_Performance_Data_cleaned' AS output_name,
+               row_number() OVER (ORDER BY line_id) - 1 AS row_index, {MARK_SOURCE}
+        FROM valid
+        WHERE NOT incomplete AND isfinite(effort_hours) AND effort_hours = floor(effort_hours))"""

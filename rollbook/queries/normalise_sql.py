@@ -58,3 +58,8 @@ NORMALISE_AND_AUDIT = f"""
     UNION ALL SELECT 'Employee_Information', 0
     UNION ALL SELECT 'Student_Counceling_Information', count(*) FROM ({AUDIT_COUNSELING})
     UNION ALL SELECT 'Student_Performance_Data', count(*) FROM ({performance_ledger(_FLAT_VIEW)})"""
+
+DATABASE_NORMALISE_AND_AUDIT = f"""
+    SELECT row_number() OVER (ORDER BY line_id) - 1 AS row_index, * FROM ({VIEW_PERFORMANCE})
+    WHERE COLUMNS(*) IS NOT NULL AND marks BETWEEN 0 AND 100
+      AND effort_hours >= 0 AND isfinite(effort_hours) AND effort_hours = floor(effort_hours)"""

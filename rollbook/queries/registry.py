@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import constraints
-from rollbook.operators.columns import LINE_ID, union_all
-from rollbook.plans import key_changes, loading, registry
+from rollbook.operators.columns import LINE_ID, fill_absent, union_all
+from rollbook.plans import key_changes, loading, registry, sql_registry
 from rollbook.plans.key_changes import KeyChange
-from rollbook.queries.tables import DataFolder, Workspace, by_table, with_input_names
+from rollbook.queries.tables import DataFolder, Workspace, by_table, sql_database, with_input_names
 from rollbook.session import run_together
 
 # The parents that are listed in the university's catalogue, by the name of one of their rows.
@@ -49,6 +49,18 @@ def load_with_rejects(spark: SparkSession, data_folder: str) -> DataFrame:
     return with_input_names(load.rejects)
 
 
+def database_keyed_load(spark: SparkSession, data_folder: str, url: str | None = None) -> DataFrame:
+    """Load the acceptable rows into the ``sql_database``, under its own keys; return all it holds."""
+    database = sql_database(spark, url)
+    sql_registry.run_keyed_load(spark, DataFolder(spark, data_folder).registry(), database)
+    types = {spec.name: spec.type for table in registry.SCHEMA for spec in table.columns}
+    held = {name: fill_absent(database.read(name), types) for name in registry.TABLE_NAMES}
+    ids = "department_id", "employee_id", "student_id", "paper_id"
+    names = "department_name", "paper_name", "semester_name", "choice"
+    columns = "table_name", LINE_ID, *ids, *names, "doe", "dob", "doj", "doa", "mark", "hours"
+    return with_input_names(by_table(held).select(*columns))
+
+
 def _changed(
     spark: SparkSession, data_folder: str, job: Callable[..., KeyChange], *parents: str
 ) -> dict[str, KeyChange]:

@@ -247,3 +247,21 @@ ASSIGN_INTEGER_KEYS = f"""
     SELECT line_id, student_key, paper_key, marks AS mark, effort_hours AS hours
     FROM performance
     LEFT JOIN student_keys USING (student_id) LEFT JOIN paper_keys USING (paper_id)"""
+
+_ACCEPTED = " UNION ALL BY NAME ".join(
+    f"SELECT '{table}' AS table_name, * FROM {table}_judged WHERE reason IS NULL" for table in _RULES
+)
+
+
+def _two_decimals(name: str) -> str:
+    exact = f"TRY_CAST({name} AS DECIMAL(38, 30))"
+    return f"if({number(name)} IS NULL, NULL, round({exact}, 2))::DECIMAL(5, 2) AS {name}"
+
+
+DATABASE_KEYED_LOAD = f"""
+    WITH {", ".join(map(_judged, _RULES))}
+    SELECT table_name, line_id, department_id, employee_id, student_id, paper_id, department_name,
+           paper_name, semester_name, choice,
+           {", ".join(f"{date(name, 'yyyy-MM-dd')} AS {name}" for name in ("doe", "dob", "doj", "doa"))},
+           {_two_decimals("mark")}, {_two_decimals("hours")}
+    FROM ({_ACCEPTED})"""

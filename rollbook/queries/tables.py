@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.columns import union_labelled
 from rollbook.plans.records import COUNSELING_SCHEMA, PERFORMANCE_SCHEMA
 from rollbook.sources.catalog import Database
+from rollbook.sources.jdbc import SqlDatabase
 from rollbook.sources.scratch import fresh_folder
 from rollbook.sources.uploads import UPLOADS_SCHEMA
 from rollbook.streaming.runner import read_stream
 
 log = logging.getLogger(__name__)
 
+# The session setting that names the database of the queries that use one.
+JDBC_URL_SETTING = "spark.rollbook.jdbc.url"
+
 # Each table is the file or folder "<name>.parquet". Its first column is unique and never null;
 # any other may be null, repeated or malformed.
 SCHEMAS = {
@@ -99,6 +103,15 @@ class Workspace:
         log.info("writing to %s and database %s", self.folder.path, name)
 
 
+def sql_database(spark: SparkSession, url: str | None = None) -> SqlDatabase:
+    """The SQL database at ``url``, or else where ``JDBC_URL_SETTING`` says.
+
+    Failing both it is a new embedded Derby in memory, which only a one-process session can use.
+    """
+    url = url or spark.conf.get(JDBC_URL_SETTING, None)
+    return SqlDatabase(spark, url) if url else SqlDatabase.embedded(spark)
+
+
 def by_table(results: dict[str, DataFrame]) -> DataFrame:
     """Results for several tables as one, led by ``table_name``."""
     return union_labelled(results, "table_name")

@@ -64,7 +64,7 @@ def sources(tmp_path) -> dict[str, str]:
 
 
 def test_quarantine_writes_reports_and_the_fact_table(spark, sources, database, tmp_path):
-    run = run_quarantine(spark, sources, str(tmp_path), database.name, keep_order=True)
+    run = run_quarantine(spark, sources, str(tmp_path), database.name)
 
     assert csv_lines(tmp_path / "departments_exceptions") == [
         ["Department_ID", "Department_Name", "DOE", "__reason"],
@@ -101,6 +101,71 @@ def test_quarantine_writes_reports_and_the_fact_table(spark, sources, database,
     ]
 
 
+def test_a_rerun_with_fewer_inputs_leaves_nothing_stale(spark, sample_data, database, derby, tmp_path):
+    def sizes(sources: dict) -> list[int]:
+        run_quarantine(spark, sources, str(tmp_path), database.name, publish_to=derby)
+        tables = ["fact_performance", "performance", "students", "employees"]
+        files = ["transformed", "performance_exceptions", "students_exceptions"]
+        return [
+            derby.count("fact_performance"),
+            *[database.read(name).count() for name in tables],
+            *[len(csv_lines(tmp_path / name)) - 1 for name in files],
+        ]
+
+    flat = DataFolder(spark, sample_data).flat()
+    assert all(sizes(flat))
+    assert not any(sizes({"departments": flat["departments"]}))
+
+
+def test_a_csv_input_takes_its_types_from_a_schema(spark, sources, database, tmp_path):
+    schemas = {"performance": "Marks decimal(4, 1), Effort_Hours int, Not_There date"}
+    inputs = {"performance": sources["performance"]}
+    run_quarantine(spark, inputs, str(tmp_path), database.name, schemas=schemas)
+    raw = database.read("performance")
+    assert raw.dtypes[-2:] == [("marks", "decimal(4,1)"), ("effort_hours", "int")]
+    assert values_of(raw, "effort_hours") == [1, 2, 3, 4, 5, -1, None]
+
+
+def test_the_first_fact_rows_are_the_same_in_the_csv_and_the_table(
+    spark, settings, sample_data, database, tmp_path
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    run = run_quarantine(spark, DataFolder(spark, sample_data).flat(), str(tmp_path), database.name)
+    assert len(list((tmp_path / "transformed").glob("part-*"))) > 1
+    shown = "row_index", "student_id", "paper_id", "marks", "doa"
+    from_table, from_csv = (
+        rows_of(run_analysis(spark, fact, str(tmp_path)).first_rows, *shown)
+        for fact in (run.fact, f"{tmp_path}/transformed")
+    )
+    assert from_csv == from_table and len(from_table) == 5
+
+
+def test_an_sql_database_gives_the_same_audit_as_the_catalog(
+    spark, sample_data, database, derby, tmp_path
+):
+    flat = DataFolder(spark, sample_data).flat()
+    normalise.run_normaliser(spark, {name: rows.limit(3) for name, rows in flat.items()}, derby)
+    normalise.run_normaliser(spark, flat, derby)
+    cli.main(["audit", "--database", derby.url, "--output", f"{tmp_path}/sql"])
+    run = normalise.run_normaliser(spark, flat, database.name, audit_folder=f"{tmp_path}/catalog")
+    for output in (tmp_path / "catalog").iterdir():
+        assert csv_lines(tmp_path / "sql" / output.name) == csv_lines(output)
+    assert rows_of(derby.read(audit.CLEAN_PERFORMANCE)) == rows_of(run.cleaned)
+
+
+def test_the_audit_runs_on_plain_tables_of_an_sql_database(spark, derby, tmp_path):
+    derby.execute(
+        *[f"CREATE TABLE {name} (Department_ID VARCHAR(9))" for name in audit.AUDITED[:3]],
+        f"CREATE TABLE {audit.PERFORMANCE} (Student_ID VARCHAR(9), Marks INT)",
+        f"INSERT INTO {audit.PERFORMANCE} VALUES ('S1', 101), ('S2', 50)",
+    )
+    audit.run_audit(spark, derby, str(tmp_path))
+    assert csv_lines(tmp_path / f"{audit.PERFORMANCE}_exceptions")[1:] == [
+        ["0", "Marks", "Out-of-Range", "Marks=101 not in [0,100]"]
+    ]
+    assert rows_of(derby.read(audit.CLEAN_PERFORMANCE), "row_index", "student_id") == [(0, "S2")]
+
+
 def test_a_rerun_replaces_reports_even_with_empty_ones(spark, sources, database, tmp_path, caplog):
     run_quarantine(spark, {"performance": sources["performance"]}, str(tmp_path), database.name)
     sound = numbered(spark, [("S9", 50)], "Student_ID string, Marks int")
@@ -228,7 +293,7 @@ def test_the_audit_runs_alone_after_the_catalog_is_lost(spark, sources, database
         spark.sql(f"DROP VIEW {database.qualified(view)}")
     for table in normalise.ENTITY_TABLES:
         database.drop(table)
-    cli.main(f"audit --output {tmp_path} --database {database.name} --keep-order".split())
+    cli.main(f"audit --output {tmp_path} --database {database.name}".split())
     assert [count for _, count in csv_lines(tmp_path / "ETL_Exception_Summary")[1:]] == FINDINGS
     cleaned = csv_lines(tmp_path / "Student_Performance_Data_cleaned")
     assert [line[4] for line in cleaned] == ["Marks", "40.0", "80.0", "55.0"]
