@@ -45,14 +45,16 @@ class BoostedTrees:
             np.zeros((trees, 2**depth)),
         )
         random, margins = np.random.default_rng(0), np.zeros(len(labels))
+        offered_count = max(int(len(values) * FEATURE_SHARE), depth)
         for tree in range(trees):
             chances = sigmoid(margins)
             errors, curvatures = labels - chances, chances * (1 - chances)
             rates = np.clip(2 * np.abs(errors) ** 0.5, EASY_SHARE, 1)
             rows = np.flatnonzero(random.random(len(labels)) < rates)
-            offered = random.permutation(len(values))[: max(int(len(values) * FEATURE_SHARE), depth)]
+            offered = random.permutation(len(values))[:offered_count]
             weights = [each[rows] / rates[rows] for each in (errors, curvatures)]
-            for level, (place, cut) in enumerate(_best_splits(bins[offered][:, rows], *weights, depth)):
+            splits = _best_splits(bins[offered][:, rows], *weights, depth)
+            for level, (place, cut) in enumerate(splits):
                 model.features[tree, level] = offered[place]
                 model.thresholds[tree, level] = cuts[offered[place], cut]
             reached = model._leaves_reached(tree, values)
@@ -70,7 +72,7 @@ class BoostedTrees:
     def log_odds(self, values: np.ndarray) -> np.ndarray:
         """The log odds of "yes" for each column."""
         return sum(
-            leaves.take(self._leaves_reached(tree, values)) for tree, leaves in enumerate(self.leaves)
+            leaves[self._leaves_reached(tree, values)] for tree, leaves in enumerate(self.leaves)
         )
 
 

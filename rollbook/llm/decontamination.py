@@ -99,7 +99,8 @@ class _ItemIndex:
             first = self.piece_bounds[found[hits]]
             owners = self.piece_bounds[found[hits] + 1] - first
             pieces, hits = ranges(first, owners), np.repeat(hits, owners)
-            items, texts = self.piece_items[pieces], np.searchsorted(words.bounds, hits, "right") - 1
+            items = self.piece_items[pieces]
+            texts = np.searchsorted(words.bounds, hits, "right") - 1
             aligned, slack = hits - self.piece_offsets[pieces], self.budgets[items]
             starts = np.maximum(aligned - slack, words.bounds[texts])
             ends = np.minimum(aligned + self.lengths[items] + slack, words.bounds[texts + 1])
@@ -129,7 +130,8 @@ class _ItemIndex:
 def _indexed_blocks(
     items: DataFrame, error_rate: float, block_chars: int
 ) -> Iterator[Broadcast[_ItemIndex]]:
-    items = items.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text")).distinct()
+    items = items.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
+    items = items.distinct()
     total = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     blocks = math.ceil(total / block_chars)
     for number in range(blocks):

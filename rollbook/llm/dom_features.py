@@ -10,30 +10,38 @@ import numpy as np
 from rollbook.llm.arrays import bounds_of, row_numbers, run_bounds
 from rollbook.llm.dom import CUE_BITS, KINDS, Page
 
-_MAIN_CUES = CUE_BITS["landmark"] | CUE_BITS["content"]
+_LANDMARK, _CONTENT = CUE_BITS["landmark"], CUE_BITS["content"]
+
+# A header is no sign of clutter by itself, as an article may have its title in one.
+_CLUTTER = ~(_LANDMARK | _CONTENT | CUE_BITS["header"])
 _SENTENCE_ENDS = tuple(".!?。")
 
 
 class Forest:
-    """The nodes of several pages, one page after another."""
+    """The nodes of several pages, one page after another. A root is its own parent."""
 
     def __init__(self, pages: Sequence[Page]):
         def joined(name: str) -> np.ndarray:
             return np.fromiter(chain.from_iterable(getattr(page, name) for page in pages), np.int64)
 
         self.bounds = bounds_of([len(page.parents) for page in pages])
+        self.places = np.arange(self.bounds[-1])
         self.roots = self.bounds[row_numbers(self.bounds)]
-        self.parents = np.maximum(joined("parents"), 0) + self.roots  # a root is its own parent
-        self.kinds, self.cues, self.link_chars = joined("kinds"), joined("cues"), joined("link_chars")
+        self.parents = np.maximum(joined("parents"), 0) + self.roots
+        self.kinds, self.cues, self.link_chars = map(joined, ("kinds", "cues", "link_chars"))
         self.texts = [text for page in pages for text in page.texts]
         self.chars = np.fromiter(map(len, self.texts), np.int64)
 
-        self.depths, above = (self.roots != np.arange(len(self.roots))).astype(np.int64), self.parents
+        self.depths, above = (self.roots != self.places).astype(np.int64), self.parents
         while (above != self.roots).any():
             self.depths, above = self.depths + self.depths[above], above[above]
         order = np.argsort(self.depths, kind="stable")
         self._levels = np.split(order, run_bounds(self.depths[order])[1:-1])[1:]
 
+    def is_kind(self, *kinds: str) -> np.ndarray:
+        """Whether each node is of one of these ``KINDS``."""
+        return np.isin(self.kinds, list(map(KINDS.index, kinds)))
+
     def over_subtree(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         """Each node's value combined with those of all its descendants."""
         values = values.astype(np.int64)
@@ -48,79 +56,20 @@ class Forest:
             values[level] = combine(values[level], values[self.parents[level]])
         return values
 
-    def _nearest(self, marked: np.ndarray) -> np.ndarray:
+    def nearest(self, marked: np.ndarray) -> np.ndarray:
         """The node itself or its closest ancestor that is marked, or else its root."""
-        return self.over_ancestors(np.where(marked, np.arange(len(marked)), self.roots), np.maximum)
-
-    def _over_children(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.parents, values * (self.depths > 0), len(values))
+        return self.over_ancestors(np.where(marked, self.places, self.roots), np.maximum)
 
     def marked_up_content(self) -> np.ndarray:
-        """The leaves that their page puts in an article or main element and in nothing else."""
+        """The leaves that their page puts in an article or main element and in no clutter."""
         inherited = self.over_ancestors(self.cues, np.bitwise_or)
-        others = inherited & ~(_MAIN_CUES | CUE_BITS["header"])
-        return (inherited & CUE_BITS["landmark"] > 0) & (others == 0) & (self.chars > 0)
+        return (inherited & _LANDMARK > 0) & (inherited & _CLUTTER == 0) & self.is_kind("text")
 
     def features(self) -> np.ndarray:
         """A row for each feature and a column for each node."""
-        places, parents, roots = np.arange(len(self.chars)), self.parents, self.roots
-        leaves, is_title = self.chars > 0, self.kinds == KINDS.index("title")
-        chars, links, blocks = map(self.over_subtree, (self.chars, self.link_chars, leaves))
-        prose = chars - links
-        sentences = self.over_subtree(np.array([text.endswith(_SENTENCE_ENDS) for text in self.texts]))
-        titles = self.over_subtree(is_title)
-        link_share, page_share = links / np.maximum(chars, 1), prose / np.maximum(prose[roots], 1)
-        density = [
-            chars,
-            blocks,
-            chars / self.over_subtree(np.ones(len(places))),
-            chars / np.maximum(blocks, 1),
-            sentences / np.maximum(blocks, 1),
-            link_share,
-            page_share,
-            titles,
-        ]
-
-        # Cues on an element that wraps the main text, as in <body class="has-sidebar">, mean little.
-        inherited = self.over_ancestors(self.cues, np.bitwise_or)
-        below = self.over_subtree(self.cues, np.bitwise_or)
-        furniture = self._nearest(self.cues & ~(_MAIN_CUES | CUE_BITS["header"]) > 0)
-        content = self._nearest(self.cues & _MAIN_CUES > 0)
-        tokens = [
-            *[(self.cues & bit > 0) * 1 + (inherited & bit > 0) for bit in CUE_BITS.values()],
-            below & CUE_BITS["landmark"] > 0,
-            below & CUE_BITS["content"] > 0,
-            (below[roots] & ~(below | inherited)) & CUE_BITS["landmark"] > 0,
-            (below[roots] & ~(below | inherited)) & CUE_BITS["content"] > 0,
-            np.sign(content - furniture),
-            (furniture != roots) & (titles[furniture] == 0),
-            np.where(furniture != roots, page_share[furniture], 2),
-        ]
-
-        in_paragraph = leaves & (self.kinds[parents] == KINDS.index("paragraph"))
-        siblings = self._over_children(np.ones(len(places)))[parents]
-        before = bounds_of(self.chars - self.link_chars)[:-1]
-        box = self._nearest(np.isin(self.kinds, [KINDS.index("box"), KINDS.index("cell")]))
-        paragraphs = np.bincount(box, in_paragraph * self.chars, len(places))
-        densest = (paragraphs == self.over_subtree(paragraphs, np.maximum)[roots]) & (paragraphs > 0)
-        titled = np.bincount(box, is_title, len(places)) > 0
-        titles_before = bounds_of(is_title)
-        surroundings = [
-            self.depths,
-            siblings,
-            prose * siblings / np.maximum(prose[parents], 1),
-            (before - before[parents]) / np.maximum(prose[parents], 1),
-            (before - before[roots]) / np.maximum(prose[roots], 1),
-            titles_before[places + 1] - titles_before[roots],
-            titles[roots],
-            self.over_ancestors(densest, np.logical_or) * 1 + densest[box],
-            self.over_subtree(densest) > 0,
-            self.over_ancestors(titled, np.logical_or) * 1 + titled[box],
-            *[values[up] for up in (box, box[parents[box]]) for values in (link_share, page_share, blocks, titles)],
-        ]
-        element = np.where(leaves, self.kinds[parents], self.kinds)
-        kinds = [leaves, *[element == kind for kind in range(1, len(KINDS))]]
-        return np.array([*density, *tokens, *surroundings, *kinds], np.float32)
+        nodes = _Measures(self)
+        groups = nodes.density(), nodes.attributes(), nodes.position(), nodes.containers()
+        return np.array(list(chain.from_iterable(groups)), np.float32)
 
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
         """The likeliest choice of nodes in which none is kept without its parent.
@@ -132,3 +81,87 @@ class Forest:
         for level in reversed(self._levels):
             np.add.at(worth, self.parents[level], np.maximum(worth[level], 0))
         return self.over_ancestors(worth > 0, np.logical_and)
+
+
+def _ratio(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    return parts / np.maximum(wholes, 1)
+
+
+class _Measures:
+    """Totals over each node's subtree, and the four groups of features that are made from them."""
+
+    def __init__(self, forest: Forest):
+        self.forest = forest
+        self.chars = forest.over_subtree(forest.chars)
+        self.prose = self.chars - forest.over_subtree(forest.link_chars)
+        self.blocks = forest.over_subtree(forest.is_kind("text"))
+        self.titles = forest.over_subtree(forest.is_kind("title"))
+        self.link_share = _ratio(self.chars - self.prose, self.chars)
+        self.page_share = _ratio(self.prose, self.prose[forest.roots])
+
+    def density(self) -> list[np.ndarray]:
+        """How much text a subtree has, and how much of it reads like prose."""
+        forest = self.forest
+        is_sentence = np.array([text.endswith(_SENTENCE_ENDS) for text in forest.texts])
+        return [
+            self.chars,
+            self.blocks,
+            self.titles,
+            self.link_share,
+            self.page_share,
+            _ratio(self.chars, forest.over_subtree(np.ones_like(forest.places))),
+            _ratio(self.chars, self.blocks),
+            _ratio(forest.over_subtree(is_sentence), self.blocks),
+        ]
+
+    def attributes(self) -> list[np.ndarray]:
+        """The element's kind, and the cues on it, above it, below it and elsewhere on the page."""
+        forest, cues = self.forest, self.forest.cues
+        above = forest.over_ancestors(cues, np.bitwise_or)
+        below = forest.over_subtree(cues, np.bitwise_or)
+        elsewhere = below[forest.roots] & ~(below | above)
+        element = np.where(forest.is_kind("text"), forest.kinds[forest.parents], forest.kinds)
+        clutter = forest.nearest(cues & _CLUTTER > 0)
+        in_clutter = clutter != forest.roots
+        return [
+            forest.is_kind("text"),
+            *[element == kind for kind in range(1, len(KINDS))],
+            *[np.sign(cues & bit) + np.sign(above & bit) for bit in CUE_BITS.values()],
+            *[found & bit > 0 for found in (below, elsewhere) for bit in (_LANDMARK, _CONTENT)],
+            # A cue on what wraps the main text, as in <body class="has-sidebar">, means little.
+            np.sign(forest.nearest(cues & (_LANDMARK | _CONTENT) > 0) - clutter),
+            in_clutter & (self.titles[clutter] == 0),
+            np.where(in_clutter, self.page_share[clutter], 2),
+        ]
+
+    def position(self) -> list[np.ndarray]:
+        """A node's depth, and where it stands among its siblings and in its page."""
+        forest, parents, roots = self.forest, self.forest.parents, self.forest.roots
+        siblings = np.bincount(parents, forest.depths > 0)[parents]
+        prose_before = bounds_of(forest.chars - forest.link_chars)[:-1]
+        titles_before = bounds_of(forest.is_kind("title"))
+        return [
+            forest.depths,
+            siblings,
+            _ratio(self.prose * siblings, self.prose[parents]),
+            _ratio(prose_before - prose_before[parents], self.prose[parents]),
+            _ratio(prose_before - prose_before[roots], self.prose[roots]),
+            titles_before[1:] - titles_before[roots],
+            self.titles[roots],
+        ]
+
+    def containers(self) -> list[np.ndarray]:
+        """What the two boxes around a node hold, and whether one has the title or most prose."""
+        forest = self.forest
+        box = forest.nearest(forest.is_kind("box", "cell"))
+        in_paragraphs = forest.chars * forest.is_kind("paragraph")[forest.parents]
+        own_prose = np.bincount(box, in_paragraphs, len(box))
+        most_prose = forest.over_subtree(own_prose, np.maximum)[forest.roots]
+        densest = (own_prose == most_prose) & (own_prose > 0)
+        titled = np.bincount(box, forest.is_kind("title"), len(box)) > 0
+        totals = self.link_share, self.page_share, self.blocks, self.titles
+        return [
+            forest.over_subtree(densest) > 0,
+            *[forest.over_ancestors(has * 1, np.maximum) + has[box] for has in (densest, titled)],
+            *[values[around] for around in (box, box[forest.parents[box]]) for values in totals],
+        ]

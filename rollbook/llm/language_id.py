@@ -129,7 +129,8 @@ class LanguageModel:
         """
         labelled = docs.where(column(label).isNotNull())
         label_text = column(label).cast("string")
-        names = sorted(row[0] for row in labelled.select(label_text).distinct().take(MAX_LANGUAGES + 1))
+        labels = labelled.select(label_text).distinct().take(MAX_LANGUAGES + 1)
+        names = sorted(name for name, in labels)
         if len(names) > MAX_LANGUAGES:
             raise ValueError(f"{label} has more than {MAX_LANGUAGES} different values")
         number = F.array_position(F.lit(names).cast("array<string>"), label_text) - 1
@@ -171,7 +172,8 @@ class LanguageModel:
         candidates, scores = self._word_scores(features)
         lettered = features.scripts[features.numbers] != _NO_LETTER
         words = words.where(lettered)
-        runs, states = best_runs(scores.take(features.numbers[lettered], axis=1), words.bounds, penalty)
+        scores = scores.take(features.numbers[lettered], axis=1)
+        runs, states = best_runs(scores, words.bounds, penalty)
 
         unknown = len(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])

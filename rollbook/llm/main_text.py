@@ -37,7 +37,7 @@ _EXAMPLES = "lot bigint, holds_main boolean, features array<float>"
 def _examples(forest: Forest, main: np.ndarray, lots: np.ndarray) -> pa.RecordBatch:
     """A row for each node, with a number drawn from its page's to sample and order it by."""
     features, pages = forest.features(), row_numbers(forest.bounds)
-    own_lots = scrambled(scrambled(lots).view(np.int64)[pages] + np.arange(len(pages)) - forest.roots)
+    own_lots = scrambled(scrambled(lots).view(np.int64)[pages] + forest.places - forest.roots)
     lists = as_lists(np.arange(len(pages) + 1) * len(features), features.T.ravel())
     columns = [own_lots.view(np.int64), forest.over_subtree(main) > 0, lists]
     return pa.record_batch(columns, ["lot", "holds_main", "features"])

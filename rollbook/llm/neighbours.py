@@ -94,7 +94,8 @@ class _Search:
                 visits = self.tables.visits(self.space.asked(queries["vector"]))
                 cells = self._cells(visits)
                 order = np.argsort(cells, axis=2, kind="stable")
-                cells, buckets = (np.take_along_axis(each, order, 2).ravel() for each in (cells, visits))
+                cells = np.take_along_axis(cells, order, 2).ravel()
+                buckets = np.take_along_axis(visits, order, 2).ravel()
                 askers = np.broadcast_to(np.arange(len(queries))[:, None], visits.shape).ravel()
                 bounds = run_bounds(askers, cells)
                 rows = queries.take(askers[bounds[:-1]])
@@ -114,7 +115,8 @@ class _Search:
             if len(candidates) > self.count:
                 rough = vectors.take(candidates, axis=0) @ query
                 rounding = 1e-11 * self.space.longest * np.linalg.norm(query)
-                candidates = candidates[rough >= np.partition(rough, -self.count)[-self.count] - rounding]
+                last_wanted = np.partition(rough, -self.count)[-self.count]
+                candidates = candidates[rough >= last_wanted - rounding]
             # Summing from left to right gives a pair the same score in every table.
             scores = np.cumsum(vectors[candidates] * query, axis=1)[:, -1]
             best = np.lexsort([ids[candidates], -scores])[: self.count]
@@ -126,7 +128,8 @@ class _Search:
         entry = "entries array<struct<cell: bigint, bucket: int>>"
         entries = store(annotate(vectors, entry, self._entries, F.col("vector")))
         entries = entries.select("id", "vector", F.inline("entries"))
-        probe = f"id bigint, vector {dict(queries.dtypes)['vector']}, cell bigint, buckets array<int>"
+        vector_type = dict(queries.dtypes)["vector"]
+        probe = f"id bigint, vector {vector_type}, cell bigint, buckets array<int>"
         probes = store(map_batches(queries, probe, self._probes))
 
         def slices(rows: DataFrame, values: Column, name: str) -> DataFrame:
@@ -137,15 +140,17 @@ class _Search:
         sizes = store(sizes.join(slices(probes, F.size("buckets"), "probe_slice"), "cell"))
 
         def dealt(rows: DataFrame, own: str, other: str):
-            sized = lookup(rows, sizes, ["cell"]).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-            copied = sized.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            sized = lookup(rows, sizes, ["cell"])
+            sliced = sized.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
+            copied = sliced.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             return copied.groupBy("cell", "entry_slice", "probe_slice")
 
         cells = dealt(probes, "probe_slice", "entry_slice").cogroup(
             dealt(entries, "entry_slice", "probe_slice")
         )
         found = cells.applyInArrow(lambda left, right: self._best_in_cell(left, right), _FOUND)
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.dense_rank().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.count).distinct()
 
@@ -188,7 +193,8 @@ class VectorIndex:
 
     def _exact(self, queries: DataFrame, count: int) -> DataFrame:
         one_bucket = HashTables.draw(self._space.dimensions + 1, 1, 0, 1.0)
-        return _Search(self._space, one_bucket, 1, count).run(queries, self._vectors, self._slice_values)
+        search = _Search(self._space, one_bucket, 1, count)
+        return search.run(queries, self._vectors, self._slice_values)
 
     def exact_search(self, queries: Column, count: int = NEIGHBOURS) -> DataFrame:
         """The true neighbours, from blocks of the queries against blocks of all vectors."""
@@ -231,7 +237,8 @@ class VectorIndex:
         search = _Search(self._space, hashing, parts, count)
         found = store(search.run(asking, self._vectors, self._slice_values))
 
-        served = found.where(F.col("rank") == min(count, self.size - 1)).selectExpr("query_id AS id")
+        served = found.where(F.col("rank") == min(count, self.size - 1))
+        served = served.selectExpr("query_id AS id")
         short = ScratchTable(asking.join(served, "id", "left_anti"), rows=F.count("*"))
         if not short.totals["rows"]:
             return found

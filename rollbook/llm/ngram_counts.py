@@ -72,7 +72,9 @@ def plan_layout(words: ScratchTable, order: int, shard_tokens: int, ranked_words
     return Layout(order, shards, shard_tokens // 2, tokens, words.totals["types"], hashes, counts)
 
 
-def _counted_parcels(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _counted_parcels(
+    shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     for block in text_blocks(batches):
         grams, _ = shared.value.grams(block["text"])
         counted = summed(np.pad(grams, [(0, 1), (0, 0)], constant_values=1))
@@ -104,7 +106,9 @@ def _by_subject(layout: Layout, facts: np.ndarray) -> list[pa.Array]:
     return parcels(scattered(facts[_LENGTH:], layout.shards), facts)
 
 
-def _rare_word_facts(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _rare_word_facts(
+    shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     for batch in batches:
         words, counts = (each.to_numpy() for each in batch.columns)
         yield _by_subject(shared.value, _facts(shared.value, _NOBODY, words[None], 0, counts))
@@ -184,7 +188,8 @@ def write_shards(
 
     # Every shard takes part, even one that no n-gram goes to.
     every_shard = spark.range(layout.shards).select(F.col("id").cast("int"), F.lit(b""))
-    counted = by_shard(map_batches(texts, PARCELS, partial(_counted_parcels, shared)).union(every_shard))
+    sent = map_batches(texts, PARCELS, partial(_counted_parcels, shared))
+    counted = by_shard(sent.union(every_shard))
     rare = words.where(F.col("count") <= int(layout.ranked_counts[1:].min(initial=layout.tokens)))
     parts = map_batches(rare, PARCELS, partial(_rare_word_facts, shared))
     parts = parts.union(counted.applyInArrow(open_facts, PARCELS))

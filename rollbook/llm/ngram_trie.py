@@ -120,8 +120,9 @@ class CountedTrie:
     def __init__(self, grams: np.ndarray, counts: np.ndarray, contexts: np.ndarray):
         columns = np.hstack([grams, np.pad(contexts, [(0, 1), (0, 0)])])
         numbers, self.words = pd.factorize(columns.ravel(), sort=True)
-        numbers, self.width = numbers.astype(np.int32).reshape(columns.shape), max(len(self.words), 1)
+        numbers = numbers.astype(np.int32).reshape(columns.shape)
         del columns
+        self.width = max(len(self.words), 1)
         self.depths: list[_Depth] = []
         keys, nodes = np.arange(len(self.words)), numbers[0].astype(np.int64)
         for depth, earlier in enumerate(numbers[:-1]):
@@ -139,7 +140,9 @@ class CountedTrie:
             level.types = np.bincount(parents, minlength=len(level.context_keys))
             examples, counts = _examples(level.next_of, len(level.next_keys)), None
 
-    def encode(self, word_counts: np.ndarray, mass: float, discount: float) -> dict[str, np.ndarray]:
+    def encode(
+        self, word_counts: np.ndarray, mass: float, discount: float
+    ) -> dict[str, np.ndarray]:
         """Smooth and compress. A word on its own has the probability ``(count + 0.5) / mass``."""
         ranked = np.searchsorted(self.words, FIRST_HASH)
         arrays = {
@@ -159,8 +162,10 @@ class CountedTrie:
                 arrays |= Level.encode(f"context{depth}", above, *links, costs_of(backoffs))
             else:
                 arrays["backoffs"] = PackedInts.of(costs_of(backoffs)).words
-            parents, examples = level.next_keys // self.width, _examples(level.next_of, len(level.counts))
-            chances = (level.counts - discount) / totals[parents] + backoffs[parents] * chances[examples]
+            parents = level.next_keys // self.width
+            examples = _examples(level.next_of, len(parents))
+            own_shares = (level.counts - discount) / totals[parents]
+            chances = own_shares + backoffs[parents] * chances[examples]
             arrays |= Level.encode(
                 f"next{depth}", len(totals), parents, labels[examples], costs_of(chances)
             )

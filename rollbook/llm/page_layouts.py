@@ -7,6 +7,7 @@ article, comments longer than the article, and misleading names on wrappers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
 from rollbook.llm.dom import CUES
@@ -14,22 +15,39 @@ from rollbook.llm.dom import CUES
 # The filler of the main text is made of this letter, and all other filler of the next.
 MAIN_LETTER, OTHER_LETTER = "m", "o"
 
-_ELEMENT_FOR = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_ELEMENTS = {
+    "content": ("article", "main"),
+    "menu": ("nav",),
+    "header": ("header",),
+    "footer": ("footer",),
+    "sidebar": ("aside",),
+    "form": ("form",),
+}
+_INSIDE_ARTICLES = ("advert", "advert", "form", "notice", "sidebar", "menu", "footer")
+_MISLEADING_NAMES = ("has-sidebar", "comments-open", "nav-fixed", "form", "no-ads")
 
 
 class _Typesetter:
+    """Sets one page, whose parts are marked by elements, by class names, or not at all."""
+
     def __init__(self, seed: int):
         self.random = Random(seed)
-        self.style = self.random.choice(["elements", "elements", "classes", "classes", "bare"])
+        self.style = self.one_of("elements", "elements", "classes", "classes", "bare")
+
+    def one_of(self, *options):
+        return self.random.choice(options)
 
     def maybe(self, chance: float, markup: str) -> str:
         return markup if self.random.random() < chance else ""
 
-    def several(self, least: int, most: int, make) -> str:
+    def several(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 
+    def wrapped(self, chance: float, inner: str) -> str:
+        return self.maybe(chance, f"<div>{inner}</div>") or inner
+
     def phrase(self, most: int, letter: str = OTHER_LETTER) -> str:
-        words = self.random.randint(1, self.random.choice([most, most, max(most // 8, 1)]))
+        words = self.random.randint(1, self.one_of(most, most, max(most // 8, 1)))
         return " ".join([letter * self.random.randint(3, 7)] * words)
 
     def paragraph(self, most: int, letter: str = OTHER_LETTER) -> str:
@@ -40,37 +58,41 @@ class _Typesetter:
         return f"<h2>{self.phrase(7, letter)}</h2>"
 
     def links(self, words: int) -> str:
-        form = self.random.choice(["<li><a>{}</a></li>", "<li><a>{}</a></li>", "<a>{}</a> | "])
+        form = self.one_of("<li><a>{}</a></li>", "<li><a>{}</a></li>", "<a>{}</a> | ")
         links = self.several(1, 7, lambda: form.format(self.phrase(words)))
         return f"<ul>{links}</ul>" if form.startswith("<li>") else links
 
     def box(self, purpose: str, inner: str) -> str:
-        if self.style == "elements" and purpose in _ELEMENT_FOR:
-            return f"<{_ELEMENT_FOR[purpose]}>{inner}</{_ELEMENT_FOR[purpose]}>"
-        if self.style == "elements" and purpose == "content":
-            return "<{0}>{1}</{0}>".format(self.random.choice(["article", "main"]), inner)
-        names = "" if self.style == "bare" else self.random.choice(CUES[purpose].split())
-        return f"<div class='{names}{self.maybe(0.15 * bool(names), '-content')}'>{inner}</div>"
-
-    def wrapped(self, chance: float, inner: str) -> str:
-        return f"<div>{inner}</div>" if self.random.random() < chance else inner
+        if self.style == "elements" and purpose in _ELEMENTS:
+            tag = self.one_of(*_ELEMENTS[purpose])
+            return f"<{tag}>{inner}</{tag}>"
+        name = self.one_of(*CUES[purpose].split()) + self.maybe(0.15, "-content")
+        return f"<div class='{'' if self.style == 'bare' else name}'>{inner}</div>"
 
     def blurb(self, purpose: str) -> str:
-        text = self.random.choice([self.phrase(50) + self.maybe(0.8, "."), self.paragraph(50)])
-        return self.box(purpose, self.maybe(0.2, self.heading()) + text + self.maybe(0.3, self.links(2)))
+        text = self.one_of(self.phrase(50) + self.maybe(0.8, "."), self.paragraph(50))
+        heading, links = self.maybe(0.2, self.heading()), self.maybe(0.3, self.links(2))
+        return self.box(purpose, heading + text + links)
+
+    def masthead(self) -> str:
+        menu = self.box("menu", self.links(2))
+        form = self.one_of("<div>{}</div>", "<p>{}</p>", "<h1><a>{}</a></h1>", "<h1>{}</h1>")
+        site_name = form.format(self.phrase(4))
+        return self.one_of(menu, self.box("header", site_name + self.maybe(0.7, menu)))
 
     def sidebar(self) -> str:
         def panel() -> str:
-            return self.wrapped(0.5, self.heading() + self.links(9) + self.maybe(0.4, self.paragraph(50)))
+            teaser = self.maybe(0.4, self.paragraph(50))
+            return self.wrapped(0.5, self.heading() + self.links(9) + teaser)
 
-        return self.random.choice([self.box("sidebar", self.several(1, 2, panel)), self.blurb("sidebar")])
+        return self.one_of(self.box("sidebar", self.several(1, 2, panel)), self.blurb("sidebar"))
 
     def comments(self) -> str:
-        tag = self.random.choice(["div", "li", "article" if self.style == "elements" else "div"])
+        tag = self.one_of("div", "li", "article" if self.style == "elements" else "div")
         signed = self.random.random() < 0.7
 
         def comment() -> str:
-            author = f"<div><a>{self.phrase(2)}</a> {self.phrase(3)}</div>" * signed
+            author = f"<div><a>{self.phrase(2)}</a> {self.phrase(3)}</div>" if signed else ""
             return f"<{tag}>{author}{self.several(1, 2, lambda: self.paragraph(90))}</{tag}>"
 
         return self.box("comments", self.maybe(0.7, self.heading()) + self.several(1, 5, comment))
@@ -79,57 +101,56 @@ class _Typesetter:
         """What is put inside an article. Without a name it could not be told from the text."""
         if self.style == "bare" or self.random.random() >= chance:
             return ""
-        purpose = self.random.choice(["advert", "advert", "form", "notice", "sidebar", "menu", "footer"])
+        purpose = self.one_of(*_INSIDE_ARTICLES)
         inline = f"<p><span class='{CUES[purpose].split()[0]}'>{self.phrase(20)}</span></p>"
-        return self.random.choice([self.blurb(purpose)] * 3 + [self.box(purpose, self.links(8)), inline])
+        links = self.box(purpose, self.links(8))
+        return self.maybe(0.6, self.blurb(purpose)) or self.one_of(links, inline)
 
     def main_block(self) -> str:
         def cells(tag: str, words: int) -> str:
             return self.several(2, 4, lambda: f"<{tag}>{self.phrase(words, MAIN_LETTER)}</{tag}>")
 
-        if self.random.random() < 0.75:
-            return self.paragraph(140, MAIN_LETTER)
-        return self.random.choice(
-            [
-                self.heading(MAIN_LETTER),
-                f"<ul>{cells('li', 20)}</ul>",
-                f"<table><tr>{cells('td', 4)}</tr><tr>{cells('td', 4)}</tr></table>",
-                f"<blockquote>{self.paragraph(50, MAIN_LETTER)}</blockquote>",
-                f"<div>{self.phrase(90, MAIN_LETTER)}.</div>",
-                f"<section>{self.heading(MAIN_LETTER)}{cells('p', 90)}</section>",
-                f"{self.phrase(60, MAIN_LETTER)}.",
-            ]
+        return self.maybe(0.75, self.paragraph(140, MAIN_LETTER)) or self.one_of(
+            self.heading(MAIN_LETTER),
+            f"<ul>{cells('li', 20)}</ul>",
+            f"<table><tr>{cells('td', 4)}</tr><tr>{cells('td', 4)}</tr></table>",
+            f"<blockquote>{self.paragraph(50, MAIN_LETTER)}</blockquote>",
+            f"<div>{self.phrase(90, MAIN_LETTER)}.</div>",
+            f"<section>{self.heading(MAIN_LETTER)}{cells('p', 90)}</section>",
+            f"{self.phrase(60, MAIN_LETTER)}.",
         )
 
     def article(self) -> str:
-        untidiness, most = self.random.choice([0, 0, 0.25]), self.random.choice([3, 8, 14])
-        least = 3 if self.style == "bare" else 1
+        named = self.style != "bare"
+        untidiness, least, most = self.one_of(0, 0, 0.25), 1 if named else 3, self.one_of(3, 8, 14)
         body = self.several(least, most, lambda: self.main_block() + self.clutter(untidiness))
-        title = self.maybe(0.9, f"<h1>{self.phrase(12, MAIN_LETTER)}{self.maybe(0.3, '.')}</h1>")
-        if title and self.random.random() < 0.25:
-            title = self.box("header", title)
-        inner = title + self.wrapped(0.3, body) + self.maybe(0.15 * (self.style != "bare"), self.comments())
-        return self.box("content", inner) if self.random.random() < 0.85 else f"<div>{inner}</div>"
+        title = f"<h1>{self.phrase(12, MAIN_LETTER)}{self.maybe(0.3, '.')}</h1>"
+        title = self.maybe(0.9, self.maybe(0.25, self.box("header", title)) or title)
+        inner = title + self.wrapped(0.3, body) + self.maybe(0.15 * named, self.comments())
+        return self.maybe(0.85, self.box("content", inner)) or f"<div>{inner}</div>"
 
-    def page(self) -> str:
-        menu = self.box("menu", self.links(2))
-        name = self.random.choice(["<div>{}</div>", "<p>{}</p>", "<h1><a>{}</a></h1>", "<h1>{}</h1>"])
-        top = self.random.choice([menu, self.box("header", name.format(self.phrase(4)) + self.maybe(0.7, menu))])
+    def body(self) -> str:
         column = self.article() + self.maybe(0.4, self.comments()) + self.maybe(0.2, self.sidebar())
-        column = self.random.choice([column, column, self.wrapped(1, column), self.box("content", column)])
+        column = self.one_of(column, column, f"<div>{column}</div>", self.box("content", column))
         middle = self.maybe(0.2, self.sidebar()) + column + self.maybe(0.3, self.sidebar())
-        body = "".join(
-            [
-                self.maybe(0.3, self.blurb("notice")) + top + self.maybe(0.5, self.blurb("advert")),
-                self.maybe(0.95, self.wrapped(0.4, middle)) + self.maybe(0.2, self.blurb("form")),
-                self.maybe(0.9, self.blurb("footer")),
-            ]
-        )
+        parts = [
+            self.maybe(0.3, self.blurb("notice")),
+            self.masthead(),
+            self.maybe(0.5, self.blurb("advert")),
+            self.maybe(0.95, self.wrapped(0.4, middle)),
+            self.maybe(0.2, self.blurb("form")),
+            self.maybe(0.9, self.blurb("footer")),
+        ]
+        return "".join(parts)
+
+    def page(self) -> str:
         if self.random.random() < 0.08:
-            body = self.random.choice([self.article(), self.several(1, 4, self.main_block)])
-        misleading = self.random.choice(["has-sidebar", "comments-open", "nav-fixed", "form", "no-ads"])
-        page = f"<html><body class='{self.maybe(0.12, misleading)}'>{self.wrapped(0.3, body)}</body></html>"
-        return self.random.choice([page] * 5 + [body])
+            body = self.one_of(self.article(), self.several(1, 4, self.main_block))
+        else:
+            body = self.body()
+        name = self.maybe(0.12, self.one_of(*_MISLEADING_NAMES))
+        whole = f"<html><body class='{name}'>{self.wrapped(0.3, body)}</body></html>"
+        return self.maybe(0.85, whole) or body
 
 
 def example_page(seed: int) -> str:

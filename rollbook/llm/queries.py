@@ -33,9 +33,9 @@ def toxicity_severity(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts and a digest of the base kinds.
+    """The secrets in each document as ``kind:start:end``; an assignment's span is its value.
 
-    The span of an assignment is its value.
+    The kinds of the ``BASE_RULES`` are also counted, and their spans digested.
     """
 
     def of_kinds(*kinds: str) -> Column:

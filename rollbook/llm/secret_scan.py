@@ -63,7 +63,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -139,7 +140,7 @@ class BlobLedger:
         return F.lit([rule.version for rule in self.rules]).cast("array<string>")
 
     def _unseen(self, index: DataFrame) -> ScratchTable:
-        """The blobs that are due for a scan, one ticket for each, and the ``rules`` it is due for."""
+        """Each blob that is due for a scan, with one ticket and the ``rules`` it is due for."""
         current = self._rule_versions()
         seen = F.flatten(F.collect_set(F.array_intersect("rules", current))).alias("seen")
         blobs = index.groupBy("blob").agg(F.min("ticket").alias("ticket"))
@@ -147,8 +148,10 @@ class BlobLedger:
         due = compared.withColumn("rules", F.array_except(current, F.coalesce("seen", F.array())))
         return ScratchTable(due.drop("seen").where("size(rules) > 0"), pairs=F.sum(F.size("rules")))
 
-    def _update(self, versions: DataFrame, text: str, keys: Sequence[str], index: DataFrame) -> None:
-        """Scan and record what is due. Tickets spread the copies of a blob, and pick one of them."""
+    def _update(
+        self, versions: DataFrame, text: str, keys: Sequence[str], index: DataFrame
+    ) -> None:
+        """Scan and record what is due. Tickets spread a blob's copies, and pick one of them."""
         unseen = self._unseen(index)
         if unseen.totals["pairs"]:
             texts = versions.select(*_address(text, keys), whole_text(text).alias("text"))

@@ -151,7 +151,7 @@ def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _shared_groups(hashed: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """``(simhash, component, first, copies)`` for the groups that hold several ``(id, simhash)``."""
+    """``(simhash, component, first, copies)`` for the groups of several ``(id, simhash)``."""
     totals = [F.min("id").alias("first"), F.count("*").alias("copies")]
     distinct = store(hashed.groupBy("simhash").agg(*totals))
     buckets = union_all(_buckets(distinct, max_distance, bucket_size))
@@ -162,7 +162,8 @@ def _shared_groups(hashed: DataFrame, max_distance: int, bucket_size: int) -> Da
     groups = placed.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("copies").alias("copies")
     )
-    grouped = lookup(placed.select("simhash", "component"), groups.where("copies > 1"), ["component"])
+    members = placed.select("simhash", "component")
+    grouped = lookup(members, groups.where("copies > 1"), ["component"])
     return store(grouped.where("copies IS NOT NULL"))
 
 
@@ -217,7 +218,8 @@ def drop_near_duplicates(
         return kept.select("row.*")
 
     # A key that several rows share cannot tell them apart, so those are fingerprinted again.
-    shared = semi_join(rows, excepted.rows.where("leads"), ["id"], null_safe=True, key_source=hashed)
+    undecided = excepted.rows.where("leads")
+    shared = semi_join(rows, undecided, ["id"], null_safe=True, key_source=hashed)
     shared = with_simhash(shared, shingle_words=shingle_words)
     leaders = lookup(shared, groups, ["simhash"], key_source=hashed).where(leads)
     chosen = leaders.groupBy(F.coalesce("component", "simhash"))

@@ -70,7 +70,8 @@ class HashTables:
         gaps = np.minimum(inside, 1 - inside)
         ranked = np.argsort(gaps, axis=2)
         gaps = np.take_along_axis(gaps, ranked, 2)
-        crossings = np.take_along_axis(np.where(inside < 0.5, -1.0, 1.0) * self.multipliers, ranked, 2)
+        to_nearer_wall = np.where(inside < 0.5, -1.0, 1.0)
+        crossings = np.take_along_axis(to_nearer_wall * self.multipliers, ranked, 2)
         steps = _perturbations(places.shape[2]).T
         costs = gaps**2 @ (steps == 1).astype(float) + (1 - gaps) ** 2 @ (steps == -1).astype(float)
         order = np.argsort(costs, axis=2)[:, :, : self.probes]

@@ -106,7 +106,9 @@ def map_batches(
     return rows.mapInArrow(as_batches, fields)
 
 
-def gathered(parts: Iterable[Part], size: Callable[[Part], int], limit: int) -> Iterator[list[Part]]:
+def gathered(
+    parts: Iterable[Part], size: Callable[[Part], int], limit: int
+) -> Iterator[list[Part]]:
     """Consecutive parts in lists that end as soon as their sizes reach ``limit``."""
     held, total = [], 0
     for part in parts:

@@ -118,8 +118,9 @@ class SeverityModel:
         graded = graded.groupBy("id").agg(F.max("grade").alias("grade"))
         picked = graded.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
         texts = docs.select(column(key).alias("id"), whole_text(text).alias("text"))
+        texts = texts.join(F.broadcast(picked), "id")
         sample = ScratchTable(
-            texts.join(F.broadcast(picked), "id").groupBy("id", "grade").agg(F.max("text").alias("text")),
+            texts.groupBy("id", "grade").agg(F.max("text").alias("text")),
             rows=F.count("*"),
             mean=F.avg("grade"),
             spread=F.round(F.stddev_pop("grade"), 9),

@@ -37,7 +37,9 @@ def _path_scores(scores: np.ndarray, first: np.ndarray, penalty: int) -> np.ndar
     return paths.transpose(1, 2, 0).reshape(len(scores), -1)[:, : scores.shape[1]]
 
 
-def best_runs(scores: np.ndarray, bounds: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
+def best_runs(
+    scores: np.ndarray, bounds: np.ndarray, penalty: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The bounds and states of the runs on each sequence's best path.
 
     ``scores`` are integers by state and position, and ``bounds`` delimit the sequences. In a tie

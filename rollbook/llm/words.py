@@ -24,7 +24,7 @@ _STANDS_ALONE = np.uint32(1 << 31)
 
 
 def split_on_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All runs between ASCII white space, with A-Z in lower case, and each text's bounds in them."""
+    """All runs between ASCII white space, with A-Z in lower case, and the texts' bounds."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words, bounds = parts.values, parts.offsets.to_numpy()
     empty = pc.binary_length(words).to_numpy() == 0
@@ -46,7 +46,7 @@ def code_point_ranges(character_class: str) -> Iterator[slice]:
 
 @cache
 def _folding() -> np.ndarray:
-    """Each letter, mark or digit in lower case, flagged if it stands alone; a space for the rest."""
+    """Each letter, mark or digit in lower case, flagged if it stands alone; else a space."""
     table = np.full(CODE_POINTS, SPACE, np.uint32)
     for span in code_point_ranges(r"[\p{L}\p{M}\p{N}]"):
         table[span] = np.arange(span.start, span.stop)

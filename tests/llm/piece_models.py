@@ -17,11 +17,15 @@ def _field(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, len(content)]) + content
 
 
-def write_unigram_model(path: Path, scores: dict[str, float]) -> sentencepiece.SentencePieceProcessor:
+def write_unigram_model(
+    path: Path, scores: dict[str, float]
+) -> sentencepiece.SentencePieceProcessor:
     """Write a model with these pieces and no normalisation, and open it."""
     pieces = [_field(1, b"<unk>") + _UNKNOWN_TYPE]
     pieces += [_field(1, p.encode()) + b"\x15" + struct.pack("<f", s) for p, s in scores.items()]
-    path.write_bytes(b"".join(_field(1, piece) for piece in pieces) + _field(3, _KEEP_REPEATED_SPACES))
+    path.write_bytes(
+        b"".join(_field(1, piece) for piece in pieces) + _field(3, _KEEP_REPEATED_SPACES)
+    )
     return sentencepiece.SentencePieceProcessor(model_file=str(path))
 
 

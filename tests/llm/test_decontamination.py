@@ -44,7 +44,9 @@ def test_every_match_within_the_budget_is_found(spark, rate, block_chars):
     assert any(found)
     for text, leaks in zip(texts, found):
         closest = [(number, min(distances_by_end(item, text))) for number, item in enumerate(items)]
-        assert [leak[:2] for leak in leaks] == [(n, d) for n, d in closest if d <= rate * len(items[n])]
+        assert [leak[:2] for leak in leaks] == [
+            (n, d) for n, d in closest if d <= rate * len(items[n])
+        ]
         for number, distance, start, end in leaks:
             span = " ".join(text)[start:end].split()
             assert distances_by_end(items[number], span, free_start=False)[-1] == distance
@@ -66,7 +68,9 @@ def test_the_query_finds_quoted_items_and_nothing_else(spark, larger_data, docum
 def test_odd_rows_and_no_rows(spark, odd):
     rows = [(1, PLAIN), (1, PLAIN), (None, LONG[-300:]), (2, None), (3, ""), (4, "?!")]
     items = literal_table(spark, rows, "item_id bigint, text string")
-    found = {text: leaks for text, leaks in by_text(mark_leaks(odd, items), "leaks").items() if leaks}
+    found = {
+        text: leaks for text, leaks in by_text(mark_leaks(odd, items), "leaks").items() if leaks
+    }
     assert found.pop(PLAIN) == [(1, 0, 0, len(PLAIN))]
     assert [leak.item_id for leak in found.pop(LONG)] == [None] and not found
 

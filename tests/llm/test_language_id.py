@@ -46,7 +46,9 @@ def test_lanes_find_the_best_path(spread, penalty):
 
 def test_held_out_documents_are_identified(spark, larger_data, documents):
     found = queries.document_languages(spark, larger_data).join(documents, "doc_id")
-    tested = found.where("held_out").selectExpr("count(*)", "avg(int(lang_pred = lang))", "min(score)")
+    tested = found.where("held_out").selectExpr(
+        "count(*)", "avg(int(lang_pred = lang))", "min(score)"
+    )
     count, accuracy, lowest = tested.first()
     assert 280 < count < 390 and accuracy > 0.98 and 0 < lowest <= 1
 
@@ -75,9 +77,13 @@ def test_odd_rows_and_no_rows(odd):
     assert model.keep_identified(odd).columns == odd.columns
     assert model.identify(odd.limit(0)).collect() == []
     assert model.identify(odd.where("text IS NULL")).select("lang_spans").collect() == [([],)] * 2
-    assert set(by_text(LanguageModel.fit(odd.limit(0)).identify(odd), "lang_pred").values()) == {"und"}
+    assert set(
+        by_text(LanguageModel.fit(odd.limit(0)).identify(odd), "lang_pred").values()
+    ) == {"und"}
 
 
 def test_a_column_of_endless_labels_is_refused(spark):
     with pytest.raises(ValueError, match="different values"):
-        LanguageModel.fit(spark.range(300).select(F.col("id").alias("lang"), F.lit("a").alias("text")))
+        LanguageModel.fit(
+            spark.range(300).select(F.col("id").alias("lang"), F.lit("a").alias("text"))
+        )

@@ -103,7 +103,9 @@ def test_one_story_is_found_in_many_layouts(extract):
 
 def test_held_out_layouts_are_mostly_exact(extract):
     sources = [example_page(seed) for seed in range(10**6, 10**6 + 300)]
-    wanted = ["\n".join(b for b in blocks_of(page) if b.startswith(MAIN_LETTER)) for page in sources]
+    wanted = [
+        "\n".join(b for b in blocks_of(page) if b.startswith(MAIN_LETTER)) for page in sources
+    ]
     assert np.mean(np.equal(extract(sources), wanted)) > 0.93
 
 

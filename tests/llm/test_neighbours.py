@@ -34,7 +34,9 @@ def true_neighbours(vectors: dict[int, list[float]], count: int) -> list[tuple]:
 def recall(found: list[tuple], truth: list[tuple]) -> float:
     """A pair counts only if its score is exactly right."""
     assert [row[:2] for row in found] == [row[:2] for row in truth]
-    return len({(q, *rest) for q, _, *rest in found} & {(q, *rest) for q, _, *rest in truth}) / len(truth)
+    return len(
+        {(q, *rest) for q, _, *rest in found} & {(q, *rest) for q, _, *rest in truth}
+    ) / len(truth)
 
 
 def test_buckets_are_visited_by_their_distance_from_the_query():
@@ -78,7 +80,9 @@ def test_unequal_lengths_and_a_crowd_of_copies_in_small_slices(spark):
     vectors = dict(enumerate(matrix.tolist()))
     index = VectorIndex(literal_table(spark, vectors.items(), VECTORS), slice_values=2000)
     truth = true_neighbours(vectors, 10)
-    exact, found = index.exact_search(F.expr(EVERY_TWENTIETH), 10), index.search(F.expr(EVERY_TWENTIETH), 10)
+    exact, found = index.exact_search(
+        F.expr(EVERY_TWENTIETH), 10
+    ), index.search(F.expr(EVERY_TWENTIETH), 10)
     assert rows_of(exact) == truth
     assert recall(rows_of(found), truth) == pytest.approx(recall_of(found, exact))
     assert recall(rows_of(found), truth) >= 0.9

@@ -118,7 +118,9 @@ def test_shards_and_spread_words_change_no_score(spark, tmp_path, order, ranked_
 def test_odd_rows(odd):
     plain = PlainModel([text for _, text, _ in ODD_ROWS])
     expected = sorted(
-        [(key, *plain.scores(text)) for key, text, _ in ODD_ROWS], key=lambda row: (row[0] or 0, row[1])
+        [
+            (key, *plain.scores(text)) for key, text, _ in ODD_ROWS
+        ], key=lambda row: (row[0] or 0, row[1])
     )
     model = NgramModel.fit(odd)
     assert rows_of(model.score(odd).drop("perplexity")) == expected

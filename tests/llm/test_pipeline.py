@@ -32,7 +32,9 @@ def data_folder(spark, path, docs, item: str) -> str:
 
 def test_each_stage_makes_its_own_decision(spark, tmp_path):
     rows = [(key, text, "en", "web", len(text)) for key, text in enumerate(TEXTS)]
-    docs = literal_table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = literal_table(
+        spark, rows, "doc_id long, text string, lang string, source string, n_chars long"
+    )
     folder, types, kept = data_folder(spark, tmp_path, docs, QUESTION), docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == types
@@ -41,7 +43,9 @@ def test_each_stage_makes_its_own_decision(spark, tmp_path):
     assert kept == [[0, 1, 3, 4, 5], [0, 3, 4, 5], [0, 4, 5], [0, 4, 5], [0, 4, 5]]
 
     redacted = "log in with password=[SECRET] and look around"
-    decoded = byte_bpe.decode(docs, tokenizer_file(BPE_RANKS)).where(F.size("token_ids") == F.col("n_tokens"))
+    decoded = byte_bpe.decode(docs, tokenizer_file(BPE_RANKS)).where(
+        F.size("token_ids") == F.col("n_tokens")
+    )
     assert [row[1:] for row in rows_of(decoded, "doc_id", "decoded", "n_chars")] == [
         (text.encode(), len(text)) for text in (ESSAY, redacted, TEXTS[5])
     ]
@@ -49,7 +53,9 @@ def test_each_stage_makes_its_own_decision(spark, tmp_path):
 
 def test_odd_rows(spark, odd, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, odd, PLAIN))
-    assert rows_of(result, "doc_id", "text") == [ODD_ROWS[place][:2] for place in (4, 2, 10, 11, 12)]
+    assert rows_of(result, "doc_id", "text") == [
+        ODD_ROWS[place][:2] for place in (4, 2, 10, 11, 12)
+    ]
     assert set(odd.columns) <= set(result.columns)
 
 

@@ -48,7 +48,9 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, distance, bucket_
         values.append(random.choice(values[:25]) ^ sum(1 << bit for bit in flips))
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     hashed = literal_table(spark, enumerate(signed), "id bigint, simhash bigint")
-    firsts = dict(rows_of(simhash._shared_groups(hashed, distance, bucket_size), "simhash", "first"))
+    firsts = dict(
+        rows_of(simhash._shared_groups(hashed, distance, bucket_size), "simhash", "first")
+    )
     found = [firsts.get(value, place) for place, value in enumerate(signed)]
     assert found == least_reachable(values, distance)
 

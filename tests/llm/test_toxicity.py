@@ -32,7 +32,9 @@ def test_known_weights_and_thresholds_are_recovered():
     features, weights, thresholds = random.normal(size=(20_000, 3)), [1.5, -1, 0], [-1, 0.5, 2]
     grades = np.searchsorted(thresholds, features @ weights + random.logistic(size=len(features)))
     sparse = SparseRows(*np.nonzero(features), features.ravel(), features.shape)
-    assert np.concatenate(fit_ordinal(sparse, grades, 0.01)) == pytest.approx(weights + thresholds, abs=0.06)
+    assert np.concatenate(
+        fit_ordinal(sparse, grades, 0.01)
+    ) == pytest.approx(weights + thresholds, abs=0.06)
 
 
 def test_severity_follows_the_grades_and_reaches_unseen_word_forms(spark, graded):
@@ -56,7 +58,9 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(graded):
 
 
 def test_held_out_labels_are_predicted(spark, larger_data, documents):
-    labels = read_table(spark, larger_data, "labels").selectExpr("doc_id", "toxic", "toxic AS grade")
+    labels = read_table(spark, larger_data, "labels").selectExpr(
+        "doc_id", "toxic", "toxic AS grade"
+    )
     model = SeverityModel.fit(documents, labels.where("doc_id % 3 != 0"))
     tested = model.score(documents.join(labels.where("doc_id % 3 = 0"), "doc_id"))
     flagged = dict(tested.groupBy("toxic").avg("grade").collect())
@@ -71,7 +75,9 @@ def test_the_query_scores_every_document(spark, sample_data):
     assert np.mean([flags[label.doc_id] == label.toxic for label in labels]) > 0.97
 
 
-@pytest.mark.parametrize(("rows", "only_grade"), [([], 0), ([(1, 1), (1, 3), (2, None), (None, 0)], 3)])
+@pytest.mark.parametrize(
+    ("rows", "only_grade"), [([], 0), ([(1, 1), (1, 3), (2, None), (None, 0)], 3)]
+)
 def test_odd_rows_with_no_grade_or_one(spark, odd, rows, only_grade):
     model = SeverityModel.fit(odd, literal_table(spark, rows, GRADES))
     assert set(by_text(model.score(odd), "severity").values()) == {only_grade}
