@@ -185,7 +185,8 @@ def parse_dates_freeform(
     """
     texts = spread_over_cores(table.select(LINE_ID, *names), LINE_ID)
     cells = texts.unpivot(LINE_ID, None, "column_name", "raw_text").dropna()
-    status = F.when(F.isnull("_date"), "unreadable").when(F.expr("_tidy != _full"), "century assumed")
+    status = F.when(F.isnull("_date"), "unreadable")
+    status = status.when(F.expr("_tidy != _full"), "century assumed")
     return _with_freeform_date(cells, F.col("raw_text"), latest_year).select(
         *cells.columns,
         F.col("_date").alias("parsed_date"),

@@ -155,7 +155,7 @@ def flag_rows(table: DataFrame, conditions: Iterable[Condition]) -> tuple[DataFr
     rows, waiting = table, {n: c for n, c in named.items() if not isinstance(c, RepeatedKey)}
     for name, key in named.items():
         if isinstance(key, RepeatedKey):
-            parts = [other for other, condition in waiting.items() if key.includes(condition, table)]
+            parts = [other for other in waiting if key.includes(waiting[other], table)]
             rows = key.flag(rows, table, name, **{other: waiting.pop(other) for other in parts})
     for name, condition in waiting.items():
         rows = condition.flag(rows, table, name)

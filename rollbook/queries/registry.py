@@ -50,7 +50,7 @@ def load_with_rejects(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def database_keyed_load(spark: SparkSession, data_folder: str, url: str | None = None) -> DataFrame:
-    """Load the acceptable rows into the ``sql_database``, under its own keys; return all it holds."""
+    """Load the acceptable rows into the ``sql_database`` and return all that it holds."""
     database = sql_database(spark, url)
     sql_registry.run_keyed_load(spark, DataFolder(spark, data_folder).registry(), database)
     types = {spec.name: spec.type for table in registry.SCHEMA for spec in table.columns}

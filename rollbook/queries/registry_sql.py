@@ -248,8 +248,10 @@ ASSIGN_INTEGER_KEYS = f"""
     FROM performance
     LEFT JOIN student_keys USING (student_id) LEFT JOIN paper_keys USING (paper_id)"""
 
+_DATES = ", ".join(f"{date(name, 'yyyy-MM-dd')} AS {name}" for name in ("doe", "dob", "doj", "doa"))
 _ACCEPTED = " UNION ALL BY NAME ".join(
-    f"SELECT '{table}' AS table_name, * FROM {table}_judged WHERE reason IS NULL" for table in _RULES
+    f"SELECT '{table}' AS table_name, * FROM {table}_judged WHERE reason IS NULL"
+    for table in _RULES
 )
 
 
@@ -262,6 +264,5 @@ DATABASE_KEYED_LOAD = f"""
     WITH {", ".join(map(_judged, _RULES))}
     SELECT table_name, line_id, department_id, employee_id, student_id, paper_id, department_name,
            paper_name, semester_name, choice,
-           {", ".join(f"{date(name, 'yyyy-MM-dd')} AS {name}" for name in ("doe", "dob", "doj", "doa"))},
-           {_two_decimals("mark")}, {_two_decimals("hours")}
+           {_DATES}, {_two_decimals("mark")}, {_two_decimals("hours")}
     FROM ({_ACCEPTED})"""

@@ -31,8 +31,8 @@ def _string_literal(text: str) -> str:
 def require_shared_warehouse(spark: SparkSession, location: str | None = None) -> None:
     """On a cluster, refuse a new database or one at ``location`` if it is in a local warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    is_local = urlparse(warehouse).scheme == "file" and (location or warehouse).startswith(warehouse)
-    if is_local and not is_one_process(spark):
+    in_warehouse = (location or warehouse).startswith(warehouse)
+    if in_warehouse and urlparse(warehouse).scheme == "file" and not is_one_process(spark):
         raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
 
 

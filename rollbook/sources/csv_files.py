@@ -97,11 +97,13 @@ def read_csv(
     records = read_records(spark, path)
     headers = store(_headers(records))
     names = _column_names(headers)
-    places = F.transform(F.lit(names).cast("array<string>"), lambda name: _place_among("names", name))
+    wanted = F.lit(names).cast("array<string>")
+    places = F.transform(wanted, lambda name: _place_among("names", name))
     layouts = store(headers.select("file_no", "header_place", places.alias("places")))
     data = lookup(records, layouts, ["file_no"]).where("place > header_place")
     values = [field_value(F.col("places")[number], null_tokens) for number in range(len(names))]
     if LINE_ID not in map(str.lower, names):
         data = with_row_index(data.select("place", "text", "places"), LINE_ID, order="place")
         names, values = [LINE_ID, *names], [LINE_ID, *values]
-    return store(data.withColumn("fields", split_fields(F.col("text"))).select(*values).toDF(*names))
+    data = data.withColumn("fields", split_fields(F.col("text")))
+    return store(data.select(*values).toDF(*names))

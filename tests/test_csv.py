@@ -171,7 +171,9 @@ def test_the_same_records_are_read_at_any_size_and_compression(spark, settings,
     (tmp_path / "2 packed.csv.gz").write_bytes(gzip.compress(b"a,b\r\n" + awkward))
     (tmp_path / "3 large.csv").write_bytes(b"a,b\r\n" + awkward * copies)
     counted = read_csv(spark, str(tmp_path)).groupBy(F.col("line_id") % 6, "a", "b").count()
-    assert rows_of(counted) == [(place, *record, copies + 2) for place, record in enumerate(records)]
+    assert rows_of(counted) == [
+        (place, *record, copies + 2) for place, record in enumerate(records)
+    ]
 
 
 def test_both_readers_agree_on_random_quoting_across_splits(spark, settings, tmp_path, monkeypatch):

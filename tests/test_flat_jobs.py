@@ -101,7 +101,9 @@ def test_quarantine_writes_reports_and_the_fact_table(spark, sources, database,
     ]
 
 
-def test_a_rerun_with_fewer_inputs_leaves_nothing_stale(spark, sample_data, database, derby, tmp_path):
+def test_a_rerun_with_fewer_inputs_leaves_nothing_stale(
+    spark, sample_data, database, derby, tmp_path
+):
     def sizes(sources: dict) -> list[int]:
         run_quarantine(spark, sources, str(tmp_path), database.name, publish_to=derby)
         tables = ["fact_performance", "performance", "students", "employees"]

@@ -42,7 +42,9 @@ UNTIDY = {
         ("Z", "S1", "P4", "Fern", None, 1.0),
     ),
     "csv_uploads": lines(
-        upload("performance", "Student_ID,Paper_ID,Marks,Effort_Hours\nA,P,101,1\nA,P,x,2.5\nB,P,5,0"),
+        upload(
+            "performance", "Student_ID,Paper_ID,Marks,Effort_Hours\nA,P,101,1\nA,P,x,2.5\nB,P,5,0"
+        ),
         upload("performance", " Marks ,Effort_Hours\n7,NA\n8,3"),
         upload("performance", None),
     ),
@@ -132,7 +134,9 @@ def histories(folder, **points: list[tuple]) -> str:
         for paper, (hours, mark) in enumerate(own)
     ]
     students = lines(*[student(name, "D1") for name in points])
-    return write_data_folder(folder, {"student_performance": lines(*marks), "student_counseling": students})
+    return write_data_folder(
+        folder, {"student_performance": lines(*marks), "student_counseling": students}
+    )
 
 
 @pytest.mark.parametrize("query", ON_UNTIDY)
