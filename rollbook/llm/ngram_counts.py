@@ -21,19 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import row_numbers, run_bounds
-from rollbook.llm.ngram_shards import (
-    BOUNDARY,
-    PARCELS,
-    Layout,
-    opened,
-    parcels,
-    scattered,
-    summed,
-    text_blocks,
-    tokenise,
-)
+from rollbook.llm.ngram_shards import BOUNDARY, Layout, summed, text_blocks, tokenise
 from rollbook.llm.ngram_trie import CountedTrie, context_statistics, save_arrays, shard_uri
-from rollbook.llm.tasks import gathered, map_batches
+from rollbook.llm.parcels import PARCELS, in_bulk, opened
+from rollbook.llm.tasks import map_batches
 from rollbook.sources.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
@@ -43,16 +34,12 @@ _SHARD, _TOTAL, _TYPES, _LENGTH, _WORDS = range(5)
 _NOBODY = -1
 
 
-def _in_steps(matrices: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    return gathered(matrices, lambda matrix: matrix.shape[1], _COLUMNS_AT_ONCE)
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     def counted(block: pa.RecordBatch) -> np.ndarray:
         hashes, numbers, _ = tokenise(block["text"])
         return np.column_stack([[hashes, np.bincount(numbers)], [BOUNDARY, len(block)]])
 
-    return (summed(np.hstack(parts)) for parts in _in_steps(map(counted, text_blocks(batches))))
+    return map(summed, in_bulk(map(counted, text_blocks(batches)), _COLUMNS_AT_ONCE))
 
 
 def count_words(texts: DataFrame) -> ScratchTable:
@@ -62,14 +49,16 @@ def count_words(texts: DataFrame) -> ScratchTable:
     return ScratchTable(counts, tokens=F.sum("count"), types=F.count("*"))
 
 
-def plan_layout(words: ScratchTable, order: int, shard_tokens: int, ranked_words: int) -> Layout:
+def plan_layout(
+    words: ScratchTable, order: int, shard_tokens: int, ranked_words: int, fan_out: int
+) -> Layout:
     """Rank the commonest words, and allow a shard for every ``shard_tokens``."""
     by_rank = words.rows.orderBy(F.col("word") != BOUNDARY, F.desc("count"), "word")
     ranked = by_rank.limit(ranked_words + 1).toArrow()
     hashes, counts = (each.to_numpy() if len(ranked) else np.array([0]) for each in ranked.columns)
-    tokens = words.totals["tokens"] or 0
+    tokens, types = words.totals["tokens"] or 0, words.totals["types"]
     shards = max(math.ceil(tokens / shard_tokens), 1)
-    return Layout(order, shards, shard_tokens // 2, tokens, words.totals["types"], hashes, counts)
+    return Layout(order, shards, fan_out, shard_tokens // 2, tokens, types, hashes, counts)
 
 
 def _counted_parcels(
@@ -79,14 +68,14 @@ def _counted_parcels(
         grams, _ = shared.value.grams(block["text"])
         counted = summed(np.pad(grams, [(0, 1), (0, 0)], constant_values=1))
         counted = counted.take(np.argsort(counted[0]), axis=1)
-        yield parcels(shared.value.shard_of(counted[0], counted[-2]), counted)
+        yield shared.value.route.send(shared.value.shard_of(counted[0], counted[-2]), counted)
 
 
 def _merged(layout: Layout, parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams and their counts, summed in steps so that repeats take no memory."""
     counted = np.zeros((layout.order + 1, 0), np.int64)
-    for more in _in_steps(parts):
-        counted = summed(np.hstack([counted, *more]))
+    for more in in_bulk(parts, _COLUMNS_AT_ONCE):
+        counted = summed(np.hstack([counted, more]) if counted.size else more)
     return counted[:-1], counted[-1]
 
 
@@ -99,11 +88,11 @@ def _facts(layout: Layout, shard: int, words: np.ndarray, length: int, total=0,
 
 def _received_facts(layout: Layout, received: pa.Table) -> np.ndarray:
     rows = _WORDS + layout.order - 1
-    return np.hstack([np.zeros((rows, 0), np.int64), *opened(received, rows)])
+    return np.hstack([np.zeros((rows, 0), np.int64), *opened(received)])
 
 
 def _by_subject(layout: Layout, facts: np.ndarray) -> list[pa.Array]:
-    return parcels(scattered(facts[_LENGTH:], layout.shards), facts)
+    return layout.route.scatter(facts[_LENGTH:], facts)
 
 
 def _rare_word_facts(
@@ -119,7 +108,7 @@ def _open_facts(layout: Layout, shard: int, received: pa.Table) -> list[pa.Array
     rare = [np.zeros(0, np.int64)]
 
     def of_spread_words() -> Iterator[np.ndarray]:
-        for part in opened(received, layout.order + 1):
+        for part in opened(received):
             needed = part[[0, -2]]
             rare.append(pd.unique(needed[~layout.is_ranked(needed)]))
             yield part[:, layout.is_spread(part[0])]
@@ -144,13 +133,13 @@ def _completed_facts(layout: Layout, received: pa.Table) -> list[pa.Array]:
     at_home = at_home[:, at_home[_LENGTH] > 0]
     at_home[_SHARD] = layout.home_of(at_home[_WORDS:])
     facts = np.hstack([facts[:, facts[_SHARD] != _NOBODY], at_home])
-    return parcels(facts[_SHARD], facts)
+    return layout.route.send(facts[_SHARD], facts)
 
 
 def _encoded(layout: Layout, discount: float, counted: pa.Table, told: pa.Table) -> dict:
     """A shard's arrays, from the parcels of its n-grams and of its completed facts."""
     facts = _received_facts(layout, told)
-    trie = CountedTrie(*_merged(layout, opened(counted, layout.order + 1)), facts[_WORDS:])
+    trie = CountedTrie(*_merged(layout, opened(counted)), facts[_WORDS:])
 
     def nodes_and_facts(length: int) -> tuple[np.ndarray, np.ndarray]:
         level, wanted = trie.depths[max(length - 1, 0)], facts[_LENGTH] == length
@@ -169,7 +158,7 @@ def write_shards(
     texts: DataFrame, words: DataFrame, layout: Layout, uri: str, discount: float
 ) -> None:
     """Count the n-grams, complete the facts, and let each shard write its trie below ``uri``."""
-    spark = texts.sparkSession
+    spark, delivered = texts.sparkSession, layout.route.delivered
     shared = spark.sparkContext.broadcast(layout)
 
     def open_facts(key: tuple, counted: pa.Table) -> pa.Table:
@@ -187,12 +176,12 @@ def write_shards(
         return rows.repartition(layout.shards, "shard").groupBy("shard")
 
     # Every shard takes part, even one that no n-gram goes to.
-    every_shard = spark.range(layout.shards).select(F.col("id").cast("int"), F.lit(b""))
+    every_shard = spark.range(layout.shards).select(F.col("id").cast("int"), F.lit(None))
     sent = map_batches(texts, PARCELS, partial(_counted_parcels, shared))
-    counted = by_shard(sent.union(every_shard))
+    counted = by_shard(delivered(sent).union(every_shard))
     rare = words.where(F.col("count") <= int(layout.ranked_counts[1:].min(initial=layout.tokens)))
     parts = map_batches(rare, PARCELS, partial(_rare_word_facts, shared))
-    parts = parts.union(counted.applyInArrow(open_facts, PARCELS))
-    facts = by_shard(parts.groupBy("shard").applyInArrow(complete, PARCELS))
+    parts = delivered(parts.union(counted.applyInArrow(open_facts, PARCELS)))
+    facts = by_shard(delivered(parts.groupBy("shard").applyInArrow(complete, PARCELS)))
     sizes = counted.cogroup(facts).applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()
     log.info("wrote %d bytes in %d shards for %d tokens", sizes[0][0], layout.shards, layout.tokens)

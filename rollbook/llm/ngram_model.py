@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import fields
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +20,18 @@ from pyspark.sql import functions as F
 from rollbook.functions.cells import column
 from rollbook.llm.arrays import run_bounds
 from rollbook.llm.ngram_counts import count_words, plan_layout, write_shards
-from rollbook.llm.ngram_shards import (
-    BOUNDARY,
+from rollbook.llm.ngram_shards import BOUNDARY, Layout, summed, text_blocks
+from rollbook.llm.ngram_trie import STEPS_PER_DECADE, Trie, map_arrays, save_arrays, shard_uri
+from rollbook.llm.parcels import (
+    FAN_OUT,
     PARCELS,
-    Layout,
+    Route,
+    in_bulk,
     opened,
-    parcels,
-    scattered,
-    summed,
-    text_blocks,
-    unpacked,
+    opened_by_shard,
+    sorted_by_shard,
 )
-from rollbook.llm.ngram_trie import STEPS_PER_DECADE, Trie, map_arrays, save_arrays, shard_uri
-from rollbook.llm.tasks import gathered, map_batches, whole_text
+from rollbook.llm.tasks import map_batches, whole_text
 from rollbook.operators.joins import lookup
 from rollbook.session import changed_settings, shuffle_partitions
 from rollbook.sources.folders import Folder
@@ -44,7 +42,6 @@ DISCOUNT = 0.9
 SHARD_TOKENS = 2**20
 RANKED_WORDS = 2**20
 
-_COLUMNS_AT_ONCE = 2**18
 _NULL_KEY = -(2**63)
 _FOR_CONTEXT, _FOR_WORD = 1, 2
 _DOCUMENT, _SUMS = ["id", "variant"], ["copies", "tokens", "known", "base_cost", "cost"]
@@ -55,10 +52,6 @@ _BASE_STEPS = 2**32
 _FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _in_bulk(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    return map(np.hstack, gathered(matrices, lambda matrix: matrix.shape[1], _COLUMNS_AT_ONCE))
-
-
 def _requests(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Parcels of n-grams, each led by its document and the parts of its cost that are wanted."""
     layout = shared.value
@@ -70,8 +63,8 @@ def _requests(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> I
         asked = np.vstack([*[block[name].to_numpy()[texts] for name in _DOCUMENT], parts, grams])
         at_home = asked[:, apart]
         at_home[len(_DOCUMENT)], at_home[-1] = _FOR_CONTEXT, BOUNDARY
-        yield parcels(shards, asked)
-        yield parcels(homes[apart], at_home)
+        yield layout.route.send(shards, asked)
+        yield layout.route.send(homes[apart], at_home)
 
 
 def _answered(trie: Trie, layout: Layout, requests: np.ndarray) -> np.ndarray:
@@ -87,26 +80,22 @@ def _answered(trie: Trie, layout: Layout, requests: np.ndarray) -> np.ndarray:
 
 
 def _answers(
-    uri: str, shared: Broadcast[Layout], collectors: int, batches: Iterator[pa.RecordBatch]
+    uri: str, shared: Broadcast[Layout], way_back: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
     """Parcels of partial sums, addressed by document, from requests that are sorted by shard."""
-    layout = shared.value
 
     def answered() -> Iterator[np.ndarray]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for shard, own in groupby(rows, key=lambda row: row[0]):
-            trie = Trie(shard_uri(uri, shard), layout)
-            for requests in _in_bulk(unpacked(parcel, layout.order + 3) for _, parcel in own):
-                yield _answered(trie, layout, requests)
+        for shard, requests in opened_by_shard(batches):
+            trie = Trie(shard_uri(uri, shard), shared.value)
+            yield from (_answered(trie, shared.value, some) for some in requests)
 
-    for sums in _in_bulk(answered()):
-        yield parcels(scattered(sums[: len(_DOCUMENT)], collectors), sums)
+    return (way_back.scatter(sums[: len(_DOCUMENT)], sums) for sums in in_bulk(answered()))
 
 
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """A document's sums from many shards shrink to a few rows before Spark adds up the rest."""
-    parts = (sums for batch in batches for sums in opened(batch, len(_DOCUMENT + _SUMS)))
-    return (summed(sums, len(_SUMS)) for sums in _in_bulk(parts))
+    parts = (sums for batch in batches for sums in opened(batch))
+    return (summed(sums, len(_SUMS)) for sums in in_bulk(parts))
 
 
 class NgramModel:
@@ -131,12 +120,13 @@ class NgramModel:
         discount: float = DISCOUNT,
         shard_tokens: int = SHARD_TOKENS,
         ranked_words: int = RANKED_WORDS,
+        fan_out: int = FAN_OUT,
     ) -> NgramModel:
         """Learn from all rows; repeated ones count again, and a null text is just an end.
 
-        ``path`` must be new. Without one, the model lasts as long as the application. Neither
-        ``shard_tokens``, which bounds a task's memory, nor ``ranked_words``, which bounds what is
-        broadcast, changes any score. A model of no texts gives every token the probability 1.
+        ``path`` must be new. Without one, the model lasts as long as the application. A model of
+        no texts gives every token the probability 1. The last three arguments change no score:
+        they bound a task's memory, what is broadcast, and how many places a task sends to.
         """
         if order < 2 or not 0 < discount < 1:
             raise ValueError("order must be at least 2, and discount between 0 and 1")
@@ -150,7 +140,7 @@ class NgramModel:
         texts = docs.select(whole_text(text).alias("text"))
         with changed_settings(spark, _FREE_SHUFFLES_EARLY):
             vocabulary = count_words(texts)
-            layout = plan_layout(vocabulary, order, shard_tokens, ranked_words)
+            layout = plan_layout(vocabulary, order, shard_tokens, ranked_words, fan_out)
             write_shards(texts, vocabulary.rows, layout, folder.uri(), discount)
         vocabulary.discard()
         # Written last, so that a stopped run leaves no model that could be opened.
@@ -177,9 +167,10 @@ class NgramModel:
 
         layout = docs.sparkSession.sparkContext.broadcast(self.layout)
         requests = map_batches(rows, PARCELS, partial(_requests, layout))
-        requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answer = partial(_answers, self._uri, layout, shuffle_partitions(docs.sparkSession))
-        answers = map_batches(requests, PARCELS, answer).hint("rebalance", "shard")
+        requests = sorted_by_shard(self.layout.route.delivered(requests))
+        way_back = Route(shuffle_partitions(docs.sparkSession), self.layout.fan_out)
+        answers = map_batches(requests, PARCELS, partial(_answers, self._uri, layout, way_back))
+        answers = sorted_by_shard(way_back.delivered(answers))
         columns = ", ".join(f"{name} bigint" for name in _DOCUMENT + _SUMS)
         sums = map_batches(answers, columns, _partial_sums).groupBy(_DOCUMENT)
         sums = sums.agg(*[F.sum(name).alias(name) for name in _SUMS])

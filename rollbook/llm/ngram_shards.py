@@ -1,9 +1,8 @@
-"""Which shard of a language model holds an n-gram, and how n-grams travel there.
+"""Which shard of a language model holds an n-gram, and the numbers that stand for words.
 
 N-grams go to the shard of their context's latest word, so that all orders needed for one token are
 together. A word that would overfill its shard is *spread* over several, by a hash of the next word.
 
-They travel in parcels, one per block of text and shard, at a few bytes each instead of a row each.
 The commonest words go by their rank, which compresses well, and all others by a 62-bit hash.
 """
 
@@ -11,16 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-import zstandard
 
-from rollbook.llm.arrays import bounds_of, ranges, row_numbers, run_bounds, scrambled
+from rollbook.llm.arrays import bounds_of, ranges, row_numbers, scrambled
+from rollbook.llm.parcels import Route
 from rollbook.llm.tasks import gathered
 from rollbook.llm.words import split_on_white_space
 
@@ -29,14 +27,9 @@ BOUNDARY = 0
 
 BLOCK_BYTES = 4 * 2**20
 
-PARCELS = "shard int, parcel binary"
-
 # Ids from here on are hashes, and those below are ranks.
 FIRST_HASH = 1 << 62
 
-_BYTE_WEIGHTS = np.array([256**place for place in range(8)], np.uint64)
-_WORTH_OWN_CODE = 500
-
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's rows in blocks that are large enough to fill parcels."""
@@ -58,6 +51,7 @@ class Layout:
 
     order: int
     shards: int
+    fan_out: int
     spread_from: int  # the count from which a ranked word is spread
     tokens: int  # in the training texts, their ends included
     types: int  # the distinct ones among those
@@ -69,6 +63,11 @@ class Layout:
         """The sum of ``count + 0.5`` over all types and one more for unknown words."""
         return self.tokens + 0.5 * (self.types + 1)
 
+    @property
+    def route(self) -> Route:
+        """The way to the shards."""
+        return Route(self.shards, self.fan_out)
+
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.ranked_hashes)
@@ -131,58 +130,3 @@ def summed(matrix: np.ndarray, sums: int = 1) -> np.ndarray:
     groups = pa.table(list(matrix), names).group_by(names[:-sums], use_threads=False)
     totals = groups.aggregate([(name, "sum") for name in names[-sums:]])
     return np.array([each.to_numpy() for each in totals.columns])
-
-
-def _packed(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Row by row, the values' lengths in bytes and then their bytes of each weight, compressed.
-
-    The first row is kept as differences, so it should be the one that repeats or ascends.
-    """
-    steps = np.diff(matrix[0], prepend=0)
-    stream = compressor.compressobj()
-    parts = [stream.compress(len(steps).to_bytes(4, "little"))]
-    for row in (steps << 1 ^ steps >> 63, *matrix[1:]):
-        row = row.view(np.uint64)
-        plane = np.searchsorted(_BYTE_WEIGHTS, row, "right")
-        while plane.size:
-            parts.append(stream.compress(plane.astype(np.uint8)))
-            if plane.size > _WORTH_OWN_CODE:
-                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            plane = row[row > 0]
-            row = plane >> np.uint64(8)
-    return b"".join([*parts, stream.flush()])
-
-
-def unpacked(parcel: bytes, rows: int) -> np.ndarray:
-    """The matrix in a parcel; one of no bytes has no columns."""
-    content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
-    matrix = np.zeros((rows, int.from_bytes(content[:4], "little")), "<u8")
-    rest = np.frombuffer(content, np.uint8)[4:]
-    for row in matrix:
-        lengths, rest = rest[: len(row)], rest[len(row) :]
-        for weight in range(lengths.max(initial=0)):
-            places = np.flatnonzero(lengths > weight)
-            row.view(np.uint8)[weight::8][places], rest = rest[: len(places)], rest[len(places) :]
-    matrix[0] = np.cumsum(matrix[0] >> np.uint64(1) ^ -(matrix[0] & np.uint64(1)))
-    return matrix.view("<i8")
-
-
-def parcels(shards: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
-    """The columns ``shard`` and ``parcel`` that carry each column of the matrix to its shard."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    bounds, compressor = run_bounds(shards[order]), zstandard.ZstdCompressor(level=1)
-    parts = (matrix.take(order[start:end], axis=1) for start, end in pairwise(bounds))
-    return [
-        pa.array(shards[order[bounds[:-1]]], pa.int32()),
-        pa.array([_packed(part, compressor) for part in parts], pa.binary()),
-    ]
-
-
-def opened(received: pa.Table | pa.RecordBatch, rows: int) -> Iterator[np.ndarray]:
-    """The matrices in a column ``parcel``."""
-    return (unpacked(parcel.as_py(), rows) for parcel in received["parcel"])
-
-
-def scattered(keys: np.ndarray, shards: int) -> np.ndarray:
-    """A shard for each column of a matrix, by its hash."""
-    return reduce(lambda mixed, row: scrambled(mixed ^ row.view(np.uint64)), keys, 0) % shards
