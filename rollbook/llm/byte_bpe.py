@@ -107,7 +107,8 @@ def encode(
 ) -> DataFrame:
     """Add ``token_ids``. A null or empty text has none, and special tokens are ordinary text.
 
-    A long text is encoded in chunks of about ``chunk_chars``, which never changes its ids.
+    A long text is encoded in chunks of about ``chunk_chars``, which never changes its ids. Every
+    row is kept, repeats included, and a column ``token_ids`` is replaced.
     """
     ranks = _shared(docs, rank_path)
     return annotate(

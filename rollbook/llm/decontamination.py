@@ -159,7 +159,8 @@ def mark_leaks(
     ``items`` has ``item_id`` and ``text``. An item of ``n`` words is in a text if inserting,
     deleting or replacing at most ``error_rate * n`` words makes it a part of it. Of several
     matches the closest is given, and of those the one that ends first. Repeated item rows count
-    once, a null id is reported as null, and texts or items without words match nothing.
+    once, a null id is reported as null, and texts or items without words match nothing. Every
+    document is kept, repeats included, and a column ``leaks`` is replaced.
 
     Items of more than about ``block_chars`` characters in all take several passes.
     """

@@ -201,7 +201,8 @@ class LanguageModel:
         The spans are ``(lang, start, end)``; those in a script that no language uses are ``und``.
         ``lang_pred`` is the learned language with the largest share of the words' characters, in
         a tie the best attested. It is ``und``, with share 0, only if the text is null or has no
-        letter, or if nothing was learned.
+        letter, or if nothing was learned. Every row is kept, repeats included, and columns that
+        have the name of a result are replaced.
         """
         if not 0 <= switch_penalty <= 400:
             raise ValueError("switch_penalty must be between 0 and 400")
@@ -218,7 +219,11 @@ class LanguageModel:
     def keep_identified(
         self, docs: DataFrame, *, text: str = "text", min_share: float = 0.5
     ) -> DataFrame:
-        """The rows, unchanged, in which one learned language has at least ``min_share``."""
+        """The rows, unchanged, in which one learned language has at least ``min_share``.
+
+        A text without a letter always goes. A model that has learned nothing rejects no other.
+        """
         rows = docs.select(F.struct("*").alias("row"), column(text).alias("text"))
-        clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_share") >= min_share)
+        needed = min_share if self.languages else 0
+        clear = (F.size("lang_spans") > 0) & (F.col("lang_share") >= needed)
         return self.identify(rows).where(clear).select("row.*")

@@ -110,5 +110,6 @@ class MainTextExtractor:
 
         Character references are decoded, and white space within a block, ``<br>`` included,
         becomes one space. A null or empty page, or one without main text, gives the empty text.
+        Every row is kept, repeats included, and a column ``text`` is replaced.
         """
         return annotate(pages, "text string", self._main_texts, whole_text(html))

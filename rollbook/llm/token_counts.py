@@ -99,7 +99,8 @@ def count_tokens(docs: DataFrame, model_path: str, *, text: str = "text") -> Dat
     """Add ``n_tokens``, without begin and end marks; 0 for a null or empty text.
 
     ``model_path`` is a SentencePiece model, which is broadcast. Its pieces and scores are used as
-    a unigram vocabulary, whichever algorithm they were made for. No row is shuffled.
+    a unigram vocabulary, whichever algorithm they were made for. Texts of any length are counted
+    whole. Every row is kept, repeats included, and a column ``n_tokens`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
     return annotate(

@@ -157,7 +157,8 @@ class SeverityModel:
         """Add ``severity``, the expected grade, the median ``grade`` and ``toxic_probability``.
 
         The last is the chance of a grade above 0. A text exactly on a threshold gets the lower
-        grade. A null or empty text scores like any other that has none of the features.
+        grade. A null or empty text scores like any other that has none of the features. Every row
+        is kept, repeats included, and columns that have the name of a result are replaced.
         """
         fields = "severity double, grade int, toxic_probability double"
         return annotate(docs, fields, self._predict, whole_text(text))

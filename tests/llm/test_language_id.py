@@ -82,6 +82,11 @@ def test_odd_rows_and_no_rows(odd):
     ) == {"und"}
 
 
+def test_a_model_of_nothing_rejects_only_texts_without_letters(spark, odd):
+    kept = LanguageModel.fit(odd.limit(0)).keep_identified(texts_table(spark, ["a", "1", None]))
+    assert in_order(kept, "text") == ["a"]
+
+
 def test_a_column_of_endless_labels_is_refused(spark):
     with pytest.raises(ValueError, match="different values"):
         LanguageModel.fit(

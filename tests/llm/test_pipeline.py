@@ -59,6 +59,12 @@ def test_odd_rows(spark, odd, tmp_path):
     assert set(odd.columns) <= set(result.columns)
 
 
+def test_every_stage_takes_odd_rows_itself(spark, odd, tmp_path):
+    folder = data_folder(spark, tmp_path, odd, PLAIN)
+    sizes = [store(stage(spark, odd, folder)).count() for _, stage in corpus_pipeline.STAGES]
+    assert sizes == [8, 8, len(ODD_ROWS) - 3, len(ODD_ROWS), len(ODD_ROWS)]
+
+
 def test_no_rows(spark, odd, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, odd.limit(0), PLAIN))
     assert result.select("token_ids").collect() == []
