@@ -1,7 +1,9 @@
 """From raw documents to token ids for training.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Every stage reads whole texts, passes on extra columns
+whatever their names, accepts nulls anywhere, and gives no rows for no rows. Repeated rows share
+their fate, except in the second stage, which keeps one of them.
 """
 
 from __future__ import annotations
@@ -21,14 +23,17 @@ from rollbook.sources.scratch import ScratchTable
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in one language, as learned from ``lang``.
 
-    Null texts and texts without a letter go. A null ``lang`` is no reason to, but if no document
-    has one, no language is known and all go.
+    Null texts and texts without a letter go. A null ``lang`` is no reason to; if no document has
+    one, no language is known and no other text goes.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents linked by fingerprints within two bits, keep one: that of least id."""
+    """Of the documents linked by fingerprints within two bits, keep that of least id.
+
+    Null ids come last, and equal ids go by text. Texts without words are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -38,12 +43,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a marker and count ``n_chars`` again. No document goes."""
+    """Replace credentials with a marker and count ``n_chars`` again. Null texts stay null."""
     return BlobLedger(spark).redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``; a null or empty text has no tokens."""
+    """Add or replace ``token_ids`` and ``n_tokens``; a null or empty text has no tokens."""
     encoded = byte_bpe.encode(docs, tokenizer_file(BPE_RANKS))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
