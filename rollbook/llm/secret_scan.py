@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column, quoted
+from rollbook.llm.screening import split_by_key
 from rollbook.llm.tasks import annotate, map_batches, whole_text
 from rollbook.operators.joins import lookup
 from rollbook.sources.folders import Folder
@@ -105,9 +106,7 @@ def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield [batch["blob"], batch["rules"], findings]
 
 
-def _blanked(text: str | None, secrets: list[dict] | None, marker: str) -> str | None:
-    if not secrets:
-        return text
+def _blanked(text: str, secrets: list[dict], marker: str) -> str:
     parts, reached = [], 0
     for secret in secrets:
         if secret["start"] > reached or not parts:
@@ -209,13 +208,15 @@ class BlobLedger:
         index = store(versions.select(*_address(text, keys)))
         self._update(versions, text, keys, index)
         rows = versions.select(*_address(text, keys), F.struct("*").alias("row"))
-        found = lookup(rows, self._secrets_by_blob(), ["blob"], key_source=index)
-
-        def blank(texts: pa.Array, secrets: pa.Array) -> list:
-            pairs = zip(texts.to_pylist(), secrets.to_pylist())
-            return [[_blanked(*pair, marker) for pair in pairs]]
-
-        original = F.make_valid_utf8(F.col("row")[text])
-        blanked = annotate(found, "text string", blank, original, F.col("secrets"))
-        row = F.col("row").withField(quoted(text), F.col("text"))
-        return blanked.select(row.alias("row")).select("row.*")
+        secrets = self._secrets_by_blob()
+        suspect, clean = split_by_key(rows, secrets, "blob")
+        found = lookup(suspect, secrets, ["blob"], key_source=index)
+
+        def blank(texts: pa.Array, spans: pa.Array) -> list:
+            pairs = zip(texts.to_pylist(), spans.to_pylist())
+            return [[_blanked(*pair, marker) if pair[1] else None for pair in pairs]]
+
+        given = F.col("row")[text]
+        blanked = annotate(found, "text string", blank, F.make_valid_utf8(given), F.col("secrets"))
+        row = F.col("row").withField(quoted(text), F.coalesce("text", given))
+        return blanked.select(row.alias("row")).select("row.*").union(clean.select("row.*"))

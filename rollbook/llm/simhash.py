@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column
 from rollbook.llm.arrays import as_lists, bounds_of, ranges, row_numbers
+from rollbook.llm.screening import split_by_key
 from rollbook.llm.tasks import annotate, map_batches, whole_text
 from rollbook.llm.words import split_on_white_space
 from rollbook.operators.columns import union_all
@@ -213,7 +214,9 @@ def drop_near_duplicates(
     by_key = lookup(hashed, groups, ["simhash"]).groupBy("id")
     by_key = by_key.agg(F.bool_or(leads).alias("leads"), F.count("*").alias("rows"))
     excepted = ScratchTable(by_key.where("NOT leads OR rows > 1"), undecided=F.count_if("leads"))
-    kept = anti_join(rows.drop("text"), excepted.rows, ["id"], null_safe=True, key_source=hashed)
+    doubtful, sure = split_by_key(rows.drop("text"), excepted.rows, "id")
+    cleared = anti_join(doubtful, excepted.rows, ["id"], null_safe=True, key_source=hashed)
+    kept = sure.union(cleared)
     if not excepted.totals["undecided"]:
         return kept.select("row.*")
 
