@@ -31,12 +31,15 @@ def least_reachable(fingerprints: list[int], distance: int) -> list[int]:
     return least.tolist()
 
 
-def test_the_query_agrees_with_brute_force(spark, larger_data, documents):
-    ids, texts = zip(*rows_of(documents, "doc_id", "text"))
+def test_the_query_agrees_with_brute_force(spark, documents, tmp_path):
+    near_copies = documents.where("doc_id < 200").selectExpr("-1 - doc_id", "text || ' more'")
+    docs = documents.select("doc_id", "text").union(near_copies)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    ids, texts = zip(*rows_of(docs))
     fingerprints = list(map(fingerprint, texts))
     firsts = [ids[place] for place in least_reachable(fingerprints, 2)]
     expected = list(zip(ids, map("{:016x}".format, fingerprints), firsts))
-    assert rows_of(queries.simhash_components(spark, larger_data)) == expected
+    assert rows_of(queries.simhash_components(spark, str(tmp_path))) == expected
     assert len(set(firsts)) < len(set(fingerprints)) < len(ids)
 
 
