@@ -54,11 +54,14 @@ def database_keyed_load(spark: SparkSession, data_folder: str, url: str | None =
     database = sql_database(spark, url)
     sql_registry.run_keyed_load(spark, DataFolder(spark, data_folder).registry(), database)
     types = {spec.name: spec.type for table in registry.SCHEMA for spec in table.columns}
-    held = {name: fill_absent(database.read(name), types) for name in registry.TABLE_NAMES}
     ids = "department_id", "employee_id", "student_id", "paper_id"
     names = "department_name", "paper_name", "semester_name", "choice"
-    columns = "table_name", LINE_ID, *ids, *names, "doe", "dob", "doj", "doa", "mark", "hours"
-    return with_input_names(by_table(held).select(*columns))
+    columns = LINE_ID, *ids, *names, "doe", "dob", "doj", "doa", "mark", "hours"
+    held = {
+        name: fill_absent(database.read(name), types).select(*columns)
+        for name in registry.TABLE_NAMES
+    }
+    return with_input_names(by_table(held))
 
 
 def _changed(

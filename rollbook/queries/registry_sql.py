@@ -256,7 +256,8 @@ _ACCEPTED = " UNION ALL BY NAME ".join(
 
 
 def _two_decimals(name: str) -> str:
-    exact = f"TRY_CAST({name} AS DECIMAL(38, 30))"
+    """Text with too many digits to be read as a decimal goes by way of a double."""
+    exact = f"coalesce(TRY_CAST({name} AS DECIMAL(38, 30)), {number(name)}::DECIMAL(38, 30))"
     return f"if({number(name)} IS NULL, NULL, round({exact}, 2))::DECIMAL(5, 2) AS {name}"
 
 
