@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 
@@ -49,6 +51,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def column_hashes(matrix: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each column of 64-bit integers."""
+    return reduce(lambda mixed, row: scrambled(mixed ^ row.view(np.uint64)), matrix, 0)
+
+
 class RangeHasher:
     """Hashes any range of a sequence in constant time. Equal ranges hash alike, anywhere."""
 

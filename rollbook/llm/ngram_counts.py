@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import row_numbers, run_bounds
+from rollbook.llm.arrays import column_hashes, row_numbers, run_bounds
 from rollbook.llm.ngram_shards import BOUNDARY, Layout, summed, text_blocks, tokenise
 from rollbook.llm.ngram_trie import CountedTrie, context_statistics, save_arrays, shard_uri
 from rollbook.llm.parcels import PARCELS, in_bulk, opened
@@ -66,16 +66,20 @@ def _counted_parcels(
 ) -> Iterator[list]:
     for block in text_blocks(batches):
         grams, _ = shared.value.grams(block["text"])
-        counted = summed(np.pad(grams, [(0, 1), (0, 0)], constant_values=1))
-        counted = counted.take(np.argsort(counted[0]), axis=1)
+        # One sort orders the n-grams by latest word, which packs well, and puts copies together.
+        latest = np.minimum(grams[0], 2**23).view(np.uint64) << np.uint64(40)
+        grams = grams.take(np.argsort(latest | column_hashes(grams) >> np.uint64(24)), axis=1)
+        bounds = run_bounds(*grams)
+        counted = np.vstack([grams.take(bounds[:-1], axis=1), np.diff(bounds)])
         yield shared.value.route.send(shared.value.shard_of(counted[0], counted[-2]), counted)
 
 
 def _merged(layout: Layout, parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams and their counts, summed in steps so that repeats take no memory."""
-    counted = np.zeros((layout.order + 1, 0), np.int64)
-    for more in in_bulk(parts, _COLUMNS_AT_ONCE):
-        counted = summed(np.hstack([counted, more]) if counted.size else more)
+    """The n-grams and their counts. Repeats are summed before they can take much memory."""
+    steps = in_bulk(parts, _COLUMNS_AT_ONCE)
+    counted = next(steps, np.zeros((layout.order + 1, 0), np.int64))
+    for more in steps:
+        counted = summed(np.hstack([counted, more]))
     return counted[:-1], counted[-1]
 
 

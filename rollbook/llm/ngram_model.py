@@ -42,6 +42,7 @@ DISCOUNT = 0.9
 SHARD_TOKENS = 2**20
 RANKED_WORDS = 2**20
 
+_REQUESTS_AT_ONCE = 2**16
 _NULL_KEY = -(2**63)
 _FOR_CONTEXT, _FOR_WORD = 1, 2
 _DOCUMENT, _SUMS = ["id", "variant"], ["copies", "tokens", "known", "base_cost", "cost"]
@@ -85,7 +86,7 @@ def _answers(
     """Parcels of partial sums, addressed by document, from requests that are sorted by shard."""
 
     def answered() -> Iterator[np.ndarray]:
-        for shard, requests in opened_by_shard(batches):
+        for shard, requests in opened_by_shard(batches, _REQUESTS_AT_ONCE):
             trie = Trie(shard_uri(uri, shard), shared.value)
             yield from (_answered(trie, shared.value, some) for some in requests)
 

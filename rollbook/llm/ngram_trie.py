@@ -115,7 +115,7 @@ class _Depth:
 
 
 class CountedTrie:
-    """Distinct n-grams with their counts, and further contexts that have no next word here."""
+    """N-grams, maybe repeated, with counts, and further contexts that have no next word here."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, contexts: np.ndarray):
         columns = np.hstack([grams, np.pad(contexts, [(0, 1), (0, 0)])])

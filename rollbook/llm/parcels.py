@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -17,11 +17,12 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from rollbook.llm.arrays import run_bounds, scrambled
+from rollbook.llm.arrays import column_hashes, run_bounds
 from rollbook.llm.tasks import gathered, map_batches
 
 PARCELS = "shard int, parcel binary"
 FAN_OUT = 1024
+BULK_COLUMNS = 2**18
 
 _BYTE_WEIGHTS = np.array([256**place for place in range(8)], np.uint64)
 _WORTH_OWN_CODE = 500
@@ -75,7 +76,7 @@ def opened(received: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     return (_unpacked(parcel.as_py()) for parcel in received["parcel"].drop_null())
 
 
-def in_bulk(matrices: Iterable[np.ndarray], columns: int = 2**18) -> Iterator[np.ndarray]:
+def in_bulk(matrices: Iterable[np.ndarray], columns: int = BULK_COLUMNS) -> Iterator[np.ndarray]:
     """The matrices side by side, in parts of about so many columns."""
     return map(np.hstack, gathered(matrices, lambda matrix: matrix.shape[1], columns))
 
@@ -85,11 +86,13 @@ def sorted_by_shard(parcels: DataFrame) -> DataFrame:
     return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
 
 
-def opened_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
+def opened_by_shard(
+    batches: Iterable[pa.RecordBatch], columns: int = BULK_COLUMNS
+) -> Iterator[tuple[int, Iterator]]:
     """Each shard among a task's sorted parcels, with its matrices ``in_bulk``."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for shard, own in groupby(rows, key=lambda row: row[0]):
-        yield shard, in_bulk(_unpacked(parcel) for _, parcel in own)
+        yield shard, in_bulk((_unpacked(parcel) for _, parcel in own), columns)
 
 
 @dataclass(frozen=True)
@@ -116,8 +119,7 @@ class Route:
 
     def scatter(self, keys: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
         """Like ``send``, with the shards chosen by a hash of the columns of ``keys``."""
-        hashes = reduce(lambda mixed, row: scrambled(mixed ^ row.view(np.uint64)), keys, 0)
-        return self.send((hashes % self.shards).astype(np.int64), matrix)
+        return self.send((column_hashes(keys) % self.shards).astype(np.int64), matrix)
 
     def _relayed(self, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         for group, matrices in opened_by_shard(batches):

@@ -6,9 +6,6 @@ from functools import cached_property
 
 import numpy as np
 
-# Any value of up to this many bits lies within eight consecutive bytes.
-MAX_WIDTH = 56
-
 
 class PackedInts:
     """Non-negative integers of one bit width, in 64-bit words after their count and that width."""
@@ -16,26 +13,25 @@ class PackedInts:
     def __init__(self, words: np.ndarray):
         self.length, self.width = int(words[0]), int(words[1])
         self.words = words[: self.length * self.width // 64 + 4]
-        payload = self.words[2:]
-        self._from_byte = np.ndarray(payload.nbytes - 7, "<i8", payload, strides=(1,))
 
     @classmethod
     def of(cls, values: np.ndarray, width: int | None = None) -> PackedInts:
         """Pack the values, by default in as many bits as the largest needs."""
         width = int(values.max(initial=0)).bit_length() if width is None else width
-        if width > MAX_WIDTH:
-            raise ValueError(f"cannot pack values of more than {MAX_WIDTH} bits")
         words = np.zeros(len(values) * width // 64 + 4, "<u8")
         words[:2] = len(values), width
         bits, values = np.arange(len(values)) * width, values.astype(np.uint64)
         places, shifts = bits >> 6, (bits & 63).astype(np.uint64)
         np.add.at(words[2:], places, values << shifts)
-        np.add.at(words[3:], places, values >> np.uint64(1) >> (np.uint64(63) - shifts))
+        np.add.at(words[3:], places, values >> (np.uint64(64) - shifts))
         return cls(words)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bits = places.astype(np.int64, copy=False) * self.width
-        return self._from_byte[bits >> 3] >> (bits & 7) & ((1 << self.width) - 1)
+        firsts, shifts = bits >> 6, (bits & 63).view(np.uint64)
+        values = self.words[2:].take(firsts) >> shifts
+        values |= self.words[3:].take(firsts) << (np.uint64(64) - shifts)
+        return values.view(np.int64) & ((1 << self.width) - 1)
 
 
 class EliasFano:
@@ -55,7 +51,7 @@ class EliasFano:
     def of(cls, values: np.ndarray) -> EliasFano:
         """Encode non-negative 64-bit integers in ascending order; they may repeat."""
         largest = int(values.max(initial=0))
-        width = min((largest // max(len(values), 1) // 2).bit_length(), MAX_WIDTH)
+        width = (largest // max(len(values), 1) // 2).bit_length()
         unary = np.zeros((len(values) + (largest >> width) + 65) // 64 * 64, bool)
         unary[(values >> width) + np.arange(len(values))] = True
         lows = PackedInts.of(values & ((1 << width) - 1), width)
@@ -85,15 +81,16 @@ class EliasFano:
         buckets = np.minimum(targets >> self._lows.width, len(self._bucket_bounds) - 2)
         places, ends = self._bucket_bounds[buckets], self._bucket_bounds[buckets + 1]
         lows = targets & ((1 << self._lows.width) - 1)
-        undecided = np.flatnonzero(places < ends)
-        starts, ends, lows = places[undecided], ends[undecided], lows[undecided]
-        while undecided.size:
-            middles = (starts + ends) >> 1
-            below = self._lows[middles] < lows
-            starts, ends = np.where(below, middles + 1, starts), np.where(below, ends, middles)
-            places[undecided] = starts
-            wide = np.flatnonzero(starts < ends)
-            undecided, starts, ends, lows = undecided[wide], starts[wide], ends[wide], lows[wide]
+        # Each bucket is bisected only as often as its own size needs, so the largest go first.
+        rounds = np.frexp(ends - places)[1].astype(np.int8)
+        order = np.argsort(-rounds, kind="stable")
+        starts, ends, lows = places[order], ends[order], lows[order]
+        needing = np.cumsum(np.bincount(rounds)[::-1])[:-1]
+        for power, count in zip(reversed(range(len(needing))), needing):
+            ahead = np.minimum(starts[:count] + (1 << power), ends[:count])
+            below = self._lows[ahead - 1] < lows[:count]
+            starts[:count] += (ahead - starts[:count]) * below
+        places[order] = starts
         return places
 
     def find(self, targets: np.ndarray) -> np.ndarray:
