@@ -99,7 +99,7 @@ def read_csv(
     names = _column_names(headers)
     wanted = F.lit(names).cast("array<string>")
     places = F.transform(wanted, lambda name: _place_among("names", name))
-    layouts = store(headers.select("file_no", "header_place", places.alias("places")))
+    layouts = headers.select("file_no", "header_place", places.alias("places"))
     data = lookup(records, layouts, ["file_no"]).where("place > header_place")
     values = [field_value(F.col("places")[number], null_tokens) for number in range(len(names))]
     if LINE_ID not in map(str.lower, names):

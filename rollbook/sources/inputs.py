@@ -43,10 +43,13 @@ def with_line_id(rows: DataFrame, further_ids: Sequence[str] = ()) -> DataFrame:
     if not has_columns(rows, LINE_ID):
         return store(rows.select(F.monotonically_increasing_id().alias(LINE_ID), "*"))
     rows = apply_schema(rows, f"{LINE_ID} bigint")
-    counted = rows.groupBy(LINE_ID, *available_columns(rows, further_ids)).count()
-    if bad := counted.where(f"{LINE_ID} IS NULL OR count > 1").orderBy(LINE_ID).first():
-        value = "null or no integer" if bad[0] is None else bad[0]
-        raise LineIdError(f"{LINE_ID} is {value} in {bad['count']} rows")
+    # Ids are counted 64 at a time, as the bits of one word, which leaves far less to shuffle.
+    near = F.expr(f"{LINE_ID} & ~63L").alias("near")
+    surplus = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({LINE_ID} & 63))))")
+    words = rows.groupBy(near, *available_columns(rows, further_ids)).agg(surplus.alias("surplus"))
+    if bad := words.where("near IS NULL OR surplus > 0").orderBy("near").first():
+        fault = "null or no integer" if bad.near is None else f"repeated near {bad.near}"
+        raise LineIdError(f"a {LINE_ID} is {fault}")
     return rows
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators import checks, joins
 from rollbook.plans.analysis import predict_marks
 from rollbook.plans.quarantine import measure_checks
-from rollbook.queries import analysis, diagnostics, files, quarantine, registry
+from rollbook.queries import analysis, diagnostics, files, quarantine, registry, streams
 from rollbook.queries.tables import DataFolder
 from tests.awkward import write_data_folder
 from tests.comparing import assert_distributed, numbered, plan_of, recorded_plans
@@ -91,6 +91,12 @@ def test_a_load_with_rejects_reads_whole_input_rows_once(spark, sample_data, no_
     assert sum("hours" in plan for plan in plans) == 1
 
 
+def test_a_streamed_batch_is_checked_once_for_both_its_tables(spark, sample_data):
+    with recorded_plans() as plans:
+        streams.stream_quarantine_rows(spark, sample_data)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_nothing_that_grows_is_broadcast_beyond_the_limit(spark, sample_data, no_broadcasts):
     plan = plan_of(diagnostics.rule_set_disagreement(spark, sample_data))
     broadcast = re.findall(r"BroadcastExchange .*\n[ :+-]*(\w+ \[\w+)", plan)
