@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.dates import ANY_FORM, ISO, MONTH_FIRST
 from rollbook.operators.columns import MissingColumnError
+from rollbook.operators.ordering import LineIdError
 from rollbook.plans import (
     analysis,
     audit,
@@ -26,7 +27,7 @@ from rollbook.plans.records import DATASETS, FILE_NAMES
 from rollbook.plans.registry import TABLE_NAMES
 from rollbook.session import build_session
 from rollbook.sources.catalog import Database
-from rollbook.sources.inputs import LineIdError, MissingInputError
+from rollbook.sources.inputs import MissingInputError
 from rollbook.sources.jdbc import SqlDatabase
 
 SOURCE_HELP = "a CSV file or folder, a path ending in .parquet, or table:NAME"

@@ -14,13 +14,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column
-from rollbook.operators.columns import LINE_ID, literal_table
+from rollbook.operators.coercion import apply_schema
+from rollbook.operators.columns import LINE_ID, available_columns, literal_table
 from rollbook.sources.scratch import store
 
 BLOCK_BITS = 18
 MAX_LISTED_BLOCKS = 20_000
 
 
+class LineIdError(ValueError):
+    """An input brings a ``line_id`` that does not identify its rows."""
+
+
+def with_checked_line_id(rows: DataFrame, further_ids: Sequence[str] = ()) -> DataFrame:
+    """The rows with their own ``line_id`` as a bigint, or a ``LineIdError``.
+
+    It must be an integer in every row, and unique together with those of the ``further_ids`` that
+    are there. Anything else would make "the first row" meaningless.
+    """
+    rows = apply_schema(rows, f"{LINE_ID} bigint")
+    # Ids are counted 64 at a time, as the bits of one word, which leaves far less to shuffle.
+    near = F.expr(f"{LINE_ID} & ~63L").alias("near")
+    surplus = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({LINE_ID} & 63))))")
+    words = rows.groupBy(near, *available_columns(rows, further_ids)).agg(surplus.alias("surplus"))
+    if bad := words.where("near IS NULL OR surplus > 0").orderBy("near").first():
+        fault = "null or no integer" if bad.near is None else f"repeated near {bad.near}"
+        raise LineIdError(f"a {LINE_ID} is {fault}")
+    return rows
+
+
 def _block_starts(blocks: DataFrame, sections: Sequence[str], bits: int) -> DataFrame:
     """``(*sections, _block, _start)`` from ``(*sections, _block, _size)``.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from rollbook.functions.text import NULL_TOKENS
 from rollbook.operators.columns import LINE_ID, nans_to_nulls
 from rollbook.operators.joins import lookup
-from rollbook.operators.ordering import with_row_index
+from rollbook.operators.ordering import with_checked_line_id, with_row_index
 from rollbook.sources.csv_records import read_records
 from rollbook.sources.scratch import ScratchTable, store
 from rollbook.sources.uploads import field_value, header_names, split_fields
@@ -85,14 +85,18 @@ def _column_names(headers: DataFrame) -> list[str]:
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, null_tokens: Sequence[str] = NULL_TOKENS
+    spark: SparkSession,
+    path: str,
+    *,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    further_ids: Sequence[str] = (),
 ) -> DataFrame:
     """A CSV file, or a folder of them, as text columns led by ``line_id``.
 
     Each file has its own encoding (UTF-8, else Latin-1) and header. Header names are stripped and
     matched across files regardless of case. Empty fields and ``null_tokens`` become null.
     ``line_id`` counts records from 0 in the order of file name and line, unless the files bring
-    that column themselves. The text is parsed once, into a scratch table.
+    that column themselves; see ``with_checked_line_id``. The text is parsed once and stored.
     """
     records = read_records(spark, path)
     headers = store(_headers(records))
@@ -102,8 +106,10 @@ def read_csv(
     layouts = headers.select("file_no", "header_place", places.alias("places"))
     data = lookup(records, layouts, ["file_no"]).where("place > header_place")
     values = [field_value(F.col("places")[number], null_tokens) for number in range(len(names))]
-    if LINE_ID not in map(str.lower, names):
+    brings_own = LINE_ID in map(str.lower, names)
+    if not brings_own:
         data = with_row_index(data.select("place", "text", "places"), LINE_ID, order="place")
         names, values = [LINE_ID, *names], [LINE_ID, *values]
     data = data.withColumn("fields", split_fields(F.col("text")))
-    return store(data.select(*values).toDF(*names))
+    rows = store(data.select(*values).toDF(*names))
+    return with_checked_line_id(rows, further_ids) if brings_own else rows

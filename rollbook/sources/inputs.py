@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.coercion import apply_schema
-from rollbook.operators.columns import LINE_ID, Schema, available_columns, has_columns, trim_headers
+from rollbook.operators.columns import LINE_ID, Schema, has_columns, trim_headers
+from rollbook.operators.ordering import with_checked_line_id
 from rollbook.session import run_together
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.scratch import store
@@ -30,27 +31,11 @@ class MissingInputError(FileNotFoundError):
     """An input that a job needs was not given or does not exist."""
 
 
-class LineIdError(ValueError):
-    """An input brings a ``line_id`` that does not identify its rows."""
-
-
 def with_line_id(rows: DataFrame, further_ids: Sequence[str] = ()) -> DataFrame:
-    """The rows with a ``line_id``. If they bring none, their stored order is taken and fixed.
-
-    One that they bring must be an integer in every row, and unique together with those of the
-    ``further_ids`` that are there. Anything else would make "the first row" meaningless.
-    """
-    if not has_columns(rows, LINE_ID):
-        return store(rows.select(F.monotonically_increasing_id().alias(LINE_ID), "*"))
-    rows = apply_schema(rows, f"{LINE_ID} bigint")
-    # Ids are counted 64 at a time, as the bits of one word, which leaves far less to shuffle.
-    near = F.expr(f"{LINE_ID} & ~63L").alias("near")
-    surplus = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({LINE_ID} & 63))))")
-    words = rows.groupBy(near, *available_columns(rows, further_ids)).agg(surplus.alias("surplus"))
-    if bad := words.where("near IS NULL OR surplus > 0").orderBy("near").first():
-        fault = "null or no integer" if bad.near is None else f"repeated near {bad.near}"
-        raise LineIdError(f"a {LINE_ID} is {fault}")
-    return rows
+    """The rows with a sound ``line_id``. If they bring none, their stored order is fixed as one."""
+    if has_columns(rows, LINE_ID):
+        return with_checked_line_id(rows, further_ids)
+    return store(rows.select(F.monotonically_increasing_id().alias(LINE_ID), "*"))
 
 
 def is_csv(source: Source) -> bool:
@@ -60,12 +45,16 @@ def is_csv(source: Source) -> bool:
     return not (source.startswith(_TABLE_PREFIX) or source.rstrip("/").endswith(".parquet"))
 
 
-def _read(spark: SparkSession, source: Source) -> DataFrame:
+def _read(spark: SparkSession, source: Source, further_ids: Sequence[str]) -> DataFrame:
+    if is_csv(source):
+        return read_csv(spark, source, further_ids=further_ids)
     if isinstance(source, DataFrame):
-        return source
-    if source.startswith(_TABLE_PREFIX):
-        return spark.table(source.removeprefix(_TABLE_PREFIX))
-    return read_csv(spark, source) if is_csv(source) else spark.read.parquet(source)
+        rows = source
+    elif source.startswith(_TABLE_PREFIX):
+        rows = spark.table(source.removeprefix(_TABLE_PREFIX))
+    else:
+        rows = spark.read.parquet(source)
+    return with_line_id(trim_headers(rows), further_ids)
 
 
 def open_input(
@@ -77,7 +66,7 @@ def open_input(
 ) -> DataFrame:
     """The rows of a source, with stripped column names, a ``line_id`` and the schema's types."""
     try:
-        rows = with_line_id(trim_headers(_read(spark, source)), further_ids)
+        rows = _read(spark, source, further_ids)
         return rows if schema is None else apply_schema(rows, schema)
     except AnalysisException as error:
         if error.getCondition() in _NOT_FOUND:

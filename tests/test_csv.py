@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import NULL_TOKENS
 from rollbook.operators.columns import literal_table
+from rollbook.operators.ordering import LineIdError
 from rollbook.plans import ingest
 from rollbook.queries.tables import DataFolder
 from rollbook.sources import csv_files, csv_records, uploads
 from rollbook.sources.csv_files import read_csv, read_export, write_csv
-from rollbook.sources.inputs import LineIdError, MissingInputError, open_input
+from rollbook.sources.inputs import MissingInputError, open_input
 from tests.comparing import (
     assert_same_rows,
     csv_lines,
