@@ -10,6 +10,7 @@ from rollbook.plans import analysis, models
 from rollbook.plans.quarantine import FACT_TABLE, clean_performance, fact_rows
 from rollbook.plans.records import MEASURES, PAIR
 from rollbook.queries.tables import DataFolder, Workspace
+from rollbook.sources.inputs import vouch_for
 from rollbook.sources.scratch import fresh_folder, store
 
 
@@ -25,7 +26,7 @@ def _clean(spark: SparkSession, data_folder: str) -> DataFrame:
 def analysis_predict_marks(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the fact table, analyse it, and return each student's mark for ten hours of effort."""
     work = Workspace(spark, "analysis")
-    fact = work.database.replace(FACT_TABLE, _fact(spark, data_folder))
+    fact = vouch_for(work.database.replace(FACT_TABLE, _fact(spark, data_folder)))
     students = DataFolder(spark, data_folder)["student_counseling"]
     return analysis.run_analysis(spark, fact, work.output, candidates=students).predictions
 

@@ -28,7 +28,8 @@ def audit_etl(spark: SparkSession, data_folder: str) -> DataFrame:
     work, data = Workspace(spark, "audit"), DataFolder(spark, data_folder)
     for name, table in AUDITED_INPUTS.items():
         work.database.attach(name, data.path_of(table), data[table].schema)
-    return with_working_names(audit.run_audit(spark, work.database.name, work.output).cleaned)
+    run = audit.run_audit(spark, work.database.name, work.output, sound_line_ids=True)
+    return with_working_names(run.cleaned)
 
 
 def exception_summary(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.columns import union_labelled
 from rollbook.plans.records import COUNSELING_SCHEMA, PERFORMANCE_SCHEMA
 from rollbook.sources.catalog import Database
+from rollbook.sources.inputs import vouch_for
 from rollbook.sources.jdbc import SqlDatabase
 from rollbook.sources.scratch import fresh_folder
 from rollbook.sources.uploads import UPLOADS_SCHEMA
@@ -81,11 +82,11 @@ class DataFolder:
 
     def flat(self) -> dict[str, DataFrame]:
         """The four flat datasets."""
-        return {dataset: self[table] for dataset, table in FLAT_INPUTS.items()}
+        return {dataset: vouch_for(self[table]) for dataset, table in FLAT_INPUTS.items()}
 
     def registry(self) -> dict[str, DataFrame]:
         """The inputs of the six registry tables, under the names of those."""
-        return {name: self[table] for name, table in REGISTRY_INPUTS.items()}
+        return {name: vouch_for(self[table]) for name, table in REGISTRY_INPUTS.items()}
 
     def marks_and_students(self) -> tuple[DataFrame, DataFrame]:
         """The raw performance and counseling rows."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from weakref import WeakSet
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,19 @@ Source = DataFrame | str
 _TABLE_PREFIX = "table:"
 _NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 
+_vouched_for: WeakSet[DataFrame] = WeakSet()
+
 
 class MissingInputError(FileNotFoundError):
     """An input that a job needs was not given or does not exist."""
 
 
+def vouch_for(rows: DataFrame) -> DataFrame:
+    """Declare that this very frame has a sound ``line_id``, which saves a job the check."""
+    _vouched_for.add(rows)
+    return rows
+
+
 def with_line_id(rows: DataFrame, further_ids: Sequence[str] = ()) -> DataFrame:
     """The rows with a sound ``line_id``. If they bring none, their stored order is fixed as one."""
     if has_columns(rows, LINE_ID):
@@ -49,6 +58,8 @@ def _read(spark: SparkSession, source: Source, further_ids: Sequence[str]) -> Da
     if is_csv(source):
         return read_csv(spark, source, further_ids=further_ids)
     if isinstance(source, DataFrame):
+        if source in _vouched_for:
+            return trim_headers(source)
         rows = source
     elif source.startswith(_TABLE_PREFIX):
         rows = spark.table(source.removeprefix(_TABLE_PREFIX))
