@@ -6,8 +6,9 @@ a few hash tables. The buckets are dealt into cells, and a query travels to the
 probes a bucket. There its candidates are scored exactly, on the original vectors, and the best
 from all tables are merged and ranked. Candidate pairs are never shuffled.
 
-A cell with too many vectors or queries is cut into slices on that side, each of which meets every
-slice of the other. A task's memory is thus bounded however many vectors coincide.
+Copies of a vector are asked for once and share the answer, so a large group of them never meets
+itself. A cell with too many vectors or queries is cut into slices on that side, each of which
+meets every slice of the other, which bounds a task's memory.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from rollbook.functions.cells import column
 from rollbook.llm.arrays import as_lists, ranges, run_bounds
 from rollbook.llm.stable_hashing import HashTables, calibrate
 from rollbook.llm.tasks import annotate, map_batches
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import anti_join, lookup, semi_join
 from rollbook.sources.scratch import ScratchTable, store
 
 log = logging.getLogger(__name__)
@@ -111,7 +112,6 @@ class _Search:
             visits = np.unique(visits.values.to_numpy())
             starts = np.searchsorted(buckets, visits)
             candidates = ranges(starts, np.searchsorted(buckets, visits, "right") - starts)
-            candidates = candidates[ids[candidates] != own_id]
             if len(candidates) > self.count:
                 rough = vectors.take(candidates, axis=0) @ query
                 rounding = 1e-11 * self.space.longest * np.linalg.norm(query)
@@ -124,7 +124,7 @@ class _Search:
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     def run(self, queries: DataFrame, vectors: DataFrame, slice_values: int) -> DataFrame:
-        """``(query_id, rank, vec_id, score)`` from two tables of ``(id, vector)``."""
+        """Each query's ``id`` and ``nearest``, itself included, from tables of ``(id, vector)``."""
         entry = "entries array<struct<cell: bigint, bucket: int>>"
         entries = store(annotate(vectors, entry, self._entries, F.col("vector")))
         entries = entries.select("id", "vector", F.inline("entries"))
@@ -150,9 +150,27 @@ class _Search:
         )
         found = cells.applyInArrow(lambda left, right: self._best_in_cell(left, right), _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.dense_rank().over(nearest_first)
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= self.count).distinct()
+        ranked = found.withColumn("rank", F.dense_rank().over(nearest_first))
+        nearest = F.array_sort(F.collect_set(F.struct("rank", "vec_id", "score")))
+        best = ranked.where(F.col("rank") <= self.count).groupBy("query_id")
+        return best.agg(nearest).toDF("id", "nearest")
+
+
+def _one_of_each(queries: DataFrame) -> DataFrame:
+    """The different vectors, each under its least id."""
+    return store(queries.groupBy("vector").agg(F.min("id").alias("id")))
+
+
+def _ranked(answers: DataFrame, count: int) -> DataFrame:
+    """``(query_id, rank, vec_id, score)`` from ``(id, nearest)``, without the query itself."""
+    others = F.filter("nearest", lambda near: near["vec_id"] != F.col("id"))
+    pairs = answers.select("id", F.posexplode(F.slice(others, 1, count)).alias("place", "near"))
+    return pairs.selectExpr("id AS query_id", "place + 1 AS rank", "near.vec_id", "near.score")
+
+
+def _for_all_copies(queries: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Every query with the ``nearest`` that were found for the one ``asked`` in its place."""
+    return lookup(queries, store(asked.join(answers, "id").drop("id")), ["vector"])
 
 
 class VectorIndex:
@@ -191,27 +209,47 @@ class VectorIndex:
     def _queries(self, condition: Column) -> DataFrame:
         return self._vectors.toDF(self._key, "vector").where(condition).toDF("id", "vector")
 
-    def _exact(self, queries: DataFrame, count: int) -> DataFrame:
+    def _findable(self, count: int) -> DataFrame:
+        """The vectors, each under as many of its ids as a search for ``count`` can return.
+
+        Copies tie, and ties go to the smaller id. So of one vector's ids only the least ``count``
+        are ever found, and one more in place of the query's own.
+        """
+        hashed = self._vectors.withColumn("hash", F.xxhash64("vector"))
+        crowded = hashed.groupBy("hash").count().where(F.col("count") > count + 1)
+        crowded = ScratchTable(crowded, rows=F.count("*"))
+        if not crowded.totals.get("rows"):
+            return self._vectors
+        # Spark applies a limit on the row number in every task, before the shuffle.
+        number = F.row_number().over(Window.partitionBy("hash", "vector").orderBy("id"))
+        copies = semi_join(hashed, crowded.rows, ["hash"]).withColumn("number", number)
+        least = copies.where(F.col("number") <= count + 1).drop("number")
+        return store(anti_join(hashed, crowded.rows, ["hash"]).union(least).drop("hash"))
+
+    def _exact(self, queries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
         one_bucket = HashTables.draw(self._space.dimensions + 1, 1, 0, 1.0)
-        search = _Search(self._space, one_bucket, 1, count)
-        return search.run(queries, self._vectors, self._slice_values)
+        search = _Search(self._space, one_bucket, 1, count + 1)
+        return search.run(queries, vectors, self._slice_values)
 
     def exact_search(self, queries: Column, count: int = NEIGHBOURS) -> DataFrame:
         """The true neighbours, from blocks of the queries against blocks of all vectors."""
-        return self._exact(self._queries(queries), count)
+        asking = self._queries(queries)
+        asked = _one_of_each(asking)
+        answers = self._exact(asked, self._findable(count), count)
+        return _ranked(_for_all_copies(asking, asked, answers), count)
 
     def _calibrated(
-        self, queries: DataFrame, count: int, tables: int, recall: float, sample_size: int
+        self, sample: DataFrame, vectors: DataFrame, count: int, tables: int, recall: float
     ) -> HashTables:
-        sample = store(queries.orderBy(F.xxhash64("id")).limit(sample_size))
-        truth = self._exact(sample, count).withColumnRenamed("vec_id", "id")
-        truth = self._vectors.join(F.broadcast(truth), "id").toArrow()
+        truth = _ranked(self._exact(sample, vectors, count), count)
+        truth = truth.withColumnRenamed("vec_id", "id")
+        truth = vectors.join(F.broadcast(truth), "id").toArrow()
         if not len(truth):
             return HashTables.draw(self._space.dimensions + 1, 1, 0, 1.0)
         truth = truth.sort_by([("query_id", "ascending"), ("rank", "ascending")])
         asked = self._space.asked(sample.toArrow().sort_by("id")["vector"])
         neighbours = self._space.stored(truth["vector"]).reshape(len(asked), -1, asked.shape[1])
-        others = self._vectors.orderBy(F.hash("id"), "id").limit(len(truth)).toArrow()
+        others = vectors.orderBy(F.hash("id"), "id").limit(len(truth)).toArrow()
         strangers = np.resize(self._space.stored(others["vector"]), neighbours.shape)
         return calibrate(asked, neighbours, strangers, self.size, tables, recall)
 
@@ -230,20 +268,20 @@ class VectorIndex:
         queries finds the share ``recall`` of its true neighbours. A query whose probes meet too
         few candidates is searched exactly.
         """
-        asking = self._queries(queries)
-        hashing = self._calibrated(asking, count, tables, recall, sample_size)
+        asking, vectors = self._queries(queries), self._findable(count)
+        asked = _one_of_each(asking)
+        sample = store(asked.orderBy(F.xxhash64("id")).limit(sample_size))
+        hashing = self._calibrated(sample, vectors, count, tables, recall)
         log.info("probing %d buckets in each table of %s", hashing.probes, hashing.directions.shape)
         parts = max(math.ceil(2 * self.size * self._space.dimensions / self._slice_values), 1)
-        search = _Search(self._space, hashing, parts, count)
-        found = store(search.run(asking, self._vectors, self._slice_values))
-
-        served = found.where(F.col("rank") == min(count, self.size - 1))
-        served = served.selectExpr("query_id AS id")
-        short = ScratchTable(asking.join(served, "id", "left_anti"), rows=F.count("*"))
-        if not short.totals["rows"]:
-            return found
-        complete = found.join(short.rows.selectExpr("id AS query_id"), "query_id", "left_anti")
-        return complete.union(self._exact(short.rows, count))
+        search = _Search(self._space, hashing, parts, count + 1)
+        answers = search.run(asked, vectors, self._slice_values)
+        answers = store(answers.where(F.size("nearest") == min(count + 1, self.size)))
+
+        short = ScratchTable(asked.join(answers, "id", "left_anti"), rows=F.count("*"))
+        if short.totals.get("rows"):
+            answers = answers.union(self._exact(short.rows, vectors, count))
+        return _ranked(_for_all_copies(asking, asked, answers), count)
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:

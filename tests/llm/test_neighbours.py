@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import queries
+from rollbook.llm import neighbours, queries
 from rollbook.llm.corpus import read_table
 from rollbook.llm.neighbours import VectorIndex, recall_of
 from rollbook.llm.stable_hashing import HashTables, calibrate
@@ -80,14 +80,27 @@ def test_unequal_lengths_and_a_crowd_of_copies_in_small_slices(spark):
     vectors = dict(enumerate(matrix.tolist()))
     index = VectorIndex(literal_table(spark, vectors.items(), VECTORS), slice_values=2000)
     truth = true_neighbours(vectors, 10)
-    exact, found = index.exact_search(
-        F.expr(EVERY_TWENTIETH), 10
-    ), index.search(F.expr(EVERY_TWENTIETH), 10)
+    exact = index.exact_search(F.expr(EVERY_TWENTIETH), 10)
+    found = index.search(F.expr(EVERY_TWENTIETH), 10)
     assert rows_of(exact) == truth
     assert recall(rows_of(found), truth) == pytest.approx(recall_of(found, exact))
     assert recall(rows_of(found), truth) >= 0.9
 
 
+def test_a_crowd_of_copies_is_searched_as_one_vector(spark, no_broadcasts, monkeypatch):
+    vectors = {key: [3.0, 4.0] for key in range(2000)} | {2000: [0.0, 1.0], 2001: [9.0, 0.0]}
+    sizes, run = [], neighbours._Search.run
+
+    def counted(search, asked, entered, slice_values):
+        sizes.append((asked.count(), entered.count()))
+        return run(search, asked, entered, slice_values)
+
+    monkeypatch.setattr(neighbours._Search, "run", counted)
+    index = VectorIndex(literal_table(spark, vectors.items(), VECTORS))
+    assert rows_of(index.exact_search(F.expr(EVERY_TWENTIETH), 25)) == true_neighbours(vectors, 25)
+    assert sizes == [(2, 26 + 2)]
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     sound = [(0, [1.0, 0.0]), (1, [2.0]), (2, [2.0, 5.0]), (3, [-9.0, 1.0]), (20, [0.0, 1.0])]
     repeated = [(2, [2.0, 5.0]), (2, [1.0, 7.0])]
