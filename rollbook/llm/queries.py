@@ -33,16 +33,18 @@ def toxicity_severity(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``; an assignment's span is its value.
+    """The secrets in each document as ``kind:start:end``.
 
-    The kinds of the ``BASE_RULES`` are also counted, and their spans digested.
+    ``spans`` has the whole matches, such as a name with what is assigned to it, and
+    ``value_spans`` the secret values alone. The kinds of the ``BASE_RULES`` are also counted, and
+    their ``spans`` digested.
     """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(secrets: Column, start: str = "start", end: str = "end") -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s[start], s[end]))
         return F.array_join(spans, ",")
 
     base = [rule.kind for rule in BASE_RULES]
@@ -52,6 +54,7 @@ def secret_findings(spark: SparkSession, data_folder: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "value_start", "value_end").alias("value_spans"),
     )
 
 

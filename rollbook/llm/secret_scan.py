@@ -29,17 +29,21 @@ from rollbook.sources.versioned import VersionedTable
 
 REDACTED = "[SECRET]"
 
-_LEDGER_SCHEMA = (
-    "blob binary, rules array<string>, findings array<struct<rule string, start long, end long>>"
-)
+_PLACES = ("start", "end", "value_start", "value_end")
+_LEDGER_SCHEMA = """
+    blob binary,
+    rules array<string>,
+    findings array<struct<rule string, start long, end long, value_start long, value_end long>>
+"""
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``group`` of each leftmost, non-overlapping match, if it is long enough.
+    """A kind of secret: each leftmost, non-overlapping match whose value is long enough.
 
-    The pattern must mean the same to RE2, which picks the texts worth searching, and to ``re``
-    in ASCII mode, which finds the places.
+    The value is the match's ``group``, the part that must not be seen. The pattern must mean the
+    same to RE2, which picks the texts worth searching, and to ``re`` in ASCII mode, which finds
+    the places.
     """
 
     kind: str
@@ -52,12 +56,12 @@ class Rule:
         """A name that changes whenever the rule does."""
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Where the secrets of this kind are."""
+    def spans(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """The start and end of each match, and then those of its value."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield start, end
+                yield *match.span(), start, end
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -108,10 +112,10 @@ def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _blanked(text: str, secrets: list[dict], marker: str) -> str:
     parts, reached = [], 0
-    for secret in secrets:
-        if secret["start"] > reached or not parts:
-            parts += [text[reached : secret["start"]], marker]
-        reached = max(reached, secret["end"])
+    for start, end in sorted((secret["value_start"], secret["value_end"]) for secret in secrets):
+        if start > reached or not parts:
+            parts += [text[reached:start], marker]
+        reached = max(reached, end)
     return "".join([*parts, text[reached:]])
 
 
@@ -167,11 +171,10 @@ class BlobLedger:
         findings = findings.withColumn("place", place).where("place > 0")
         kinds = F.lit([rule.kind for rule in self.rules]).cast("array<string>")
         secrets = F.transform(
-            F.array_sort(F.collect_set(F.struct("start", "place", "end"))),
+            F.array_sort(F.collect_set(F.struct("start", "place", *_PLACES[1:]))),
             lambda found: F.struct(
                 F.element_at(kinds, found["place"]).alias("kind"),
-                found["start"].alias("start"),
-                found["end"].alias("end"),
+                *[found[name].alias(name) for name in _PLACES],
             ),
         )
         return store(findings.groupBy("blob").agg(secrets.alias("secrets")))
@@ -181,8 +184,9 @@ class BlobLedger:
     ) -> DataFrame:
         """For every row its ``keys``, ``blob`` and ``secrets``, and no other column.
 
-        ``secrets`` lists ``(kind, start, end)`` by start and then in the order of the rules. It
-        is empty for a clean text. Findings of different kinds may overlap.
+        ``secrets`` lists ``(kind, start, end, value_start, value_end)``, the places of each match
+        and of its value, by start and then in the order of the rules. It is empty for a clean
+        text. Findings of different kinds may overlap.
         """
         path = F.struct(*map(column, keys)).alias("path")
         index = store(versions.select(*_address(text, keys), path))
@@ -201,7 +205,7 @@ class BlobLedger:
         text: str = "text",
         marker: str = REDACTED,
     ) -> DataFrame:
-        """The same rows and columns, with one ``marker`` for each stretch of secrets.
+        """The same rows and columns, with one ``marker`` for each stretch of secret values.
 
         Clean texts and null texts are unchanged.
         """

@@ -16,22 +16,23 @@ ACCESS = "AKIA" + "MADEUP" * 3
 HISTORY = "path string, version int, text string"
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
+def base_matches(text: str) -> list[tuple[str, re.Match]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(0, *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
-    found += [(1, *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
-    found += [(2, *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
-    found.sort(key=lambda span: (span[1], span[0]))
-    return [(("assign", "access", "hex")[kind], start, end) for kind, start, end in found]
+    found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
+    found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+    return sorted(found, key=lambda each: each[1].start())
 
 
 def test_the_query_agrees_with_a_plain_search(spark, larger_data, documents):
     found = {row.doc_id: row for row in queries.secret_findings(spark, larger_data).collect()}
     for doc in documents.collect():
-        spans = base_spans(doc.text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        counts = [sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES]
-        assert found[doc.doc_id][1:] == (*counts, sha256(listed.encode()).hexdigest(), listed)
+        matches = base_matches(doc.text)
+        listed = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, m in matches)
+        values = ",".join(f"{kind}:{m.start(m.re.groups)}:{m.end()}" for kind, m in matches)
+        counts = [sum(kind == rule.kind for kind, _ in matches) for rule in BASE_RULES]
+        digest = sha256(listed.encode()).hexdigest()
+        assert found[doc.doc_id][1:] == (*counts, digest, listed, values)
     assert any(row.n_assign for row in found.values())
 
 
@@ -43,8 +44,13 @@ def test_lengths_overlaps_and_code_points(spark):
         f"{LONG} {HEX}",
     ]
     found = in_order(BlobLedger(spark).scan(texts_table(spark, texts)), "secrets")
-    assert found[0] == [("assign", 15, 31), ("hex", 15, 31), ("access", 33, 55)]
-    assert found[1:] == [[], [], [("hex", len(LONG) + 1, len(LONG) + 17)]]
+    assert found[0] == [
+        ("assign", 3, 31, 15, 31),
+        ("hex", 15, 31, 15, 31),
+        ("access", 33, 55, 33, 55),
+    ]
+    at_the_end = len(LONG) + 1, len(LONG) + 17
+    assert found[1:] == [[], [], [("hex", *at_the_end, *at_the_end)]]
 
 
 def test_credentials_with_a_published_shape(spark):
@@ -80,7 +86,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 def test_findings_reach_every_copy_of_a_crowded_blob(spark, no_broadcasts):
     ledger = BlobLedger(spark)
     found = ledger.scan(texts_table(spark, [HEX] * 300 + ["clean"]))
-    assert in_order(found, "secrets") == [[("hex", 0, 16)]] * 300 + [[]]
+    assert in_order(found, "secrets") == [[("hex", 0, 16, 0, 16)]] * 300 + [[]]
     assert ledger.scanned_pairs == 2 * len(DEFAULT_RULES)
 
 
