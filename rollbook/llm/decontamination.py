@@ -3,7 +3,9 @@
 Items and documents are compared as words, so case, punctuation and spacing do not matter. An item
 with a budget of ``k`` edits is cut into ``k + 1`` pieces. No edit touches two pieces, so any match
 holds one of them unchanged. Pieces are looked up by hash, and only the surroundings of a hit are
-verified, with Myers' bit-parallel edit distance (1999). No match within the budget is lost.
+verified, with Myers' bit-parallel edit distance (1999). A stock phrase can be a piece of thousands
+of items, so surroundings with too few of an item's words are ruled out first. No match within the
+budget is lost.
 
 The items are broadcast in blocks of bounded size. Documents are read once per block and never
 shuffled, so a passage that many documents share burdens no task more than another.
@@ -15,6 +17,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,7 +26,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import RangeHasher, bounds_of, ranges, row_numbers, run_bounds
+from rollbook.llm.arrays import (
+    RangeHasher,
+    bounds_of,
+    column_hashes,
+    ranges,
+    row_numbers,
+    run_bounds,
+)
 from rollbook.llm.tasks import annotate, whole_text
 from rollbook.llm.words import Words
 from rollbook.sources.scratch import store
@@ -31,6 +41,9 @@ from rollbook.sources.scratch import store
 ERROR_RATE = 0.2
 BLOCK_CHARS = 2**23
 
+# Hits are verified in lots that concern about this many words of items, which bounds the memory.
+_WORDS_AT_ONCE = 2**19
+
 _LEAKS = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
 
 
@@ -60,14 +73,14 @@ def closest_ending(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
-def _merged(windows: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    (start, end), *others = sorted(windows)
-    for next_start, next_end in others:
-        if next_start > end:
-            yield start, end
-            start = next_start
-        end = max(end, next_end)
-    yield start, end
+def _merged(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Stretches of words as rows ``(item, start, end)``, an item's overlapping ones joined."""
+    order = np.lexsort([starts, items])
+    items, starts, ends = items[order], starts[order], ends[order]
+    lanes = items * ends.max()
+    reached = np.maximum.accumulate(lanes + ends)
+    firsts = np.flatnonzero(lanes + starts >= np.append(0, reached[:-1]))
+    return np.column_stack([items[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)])
 
 
 class _ItemIndex:
@@ -89,41 +102,63 @@ class _ItemIndex:
         self.piece_items, self.piece_offsets = items[order], starts[order]
         self.piece_bounds = run_bounds(hashes[order])
         self.pieces = pd.Index(hashes[order][self.piece_bounds[:-1]])
+        self.piece_costs = np.diff(bounds_of(self.lengths[self.piece_items])[self.piece_bounds])
+        self.item_words = pd.Index(pd.unique(column_hashes([words.text_numbers, self.words])))
+
+    def _pattern(self, item: int) -> list[int]:
+        return self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
 
-    def _windows(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], list]:
-        """By text and item, the stretches of words in which a piece's hit leaves room for it."""
-        hasher, windows = RangeHasher(hashes), defaultdict(list)
+    def _hits(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """In lots, the places at which the words spell one of the ``pieces``, and which one."""
+        hasher, by_length = RangeHasher(hashes), [np.zeros((2, 0), np.int64)]
         for length in self.piece_lengths:
             found = self.pieces.get_indexer(hasher.windows(length))
-            hits = np.flatnonzero(found >= 0)
-            first = self.piece_bounds[found[hits]]
-            owners = self.piece_bounds[found[hits] + 1] - first
-            pieces, hits = ranges(first, owners), np.repeat(hits, owners)
-            items = self.piece_items[pieces]
-            texts = np.searchsorted(words.bounds, hits, "right") - 1
-            aligned, slack = hits - self.piece_offsets[pieces], self.budgets[items]
-            starts = np.maximum(aligned - slack, words.bounds[texts])
-            ends = np.minimum(aligned + self.lengths[items] + slack, words.bounds[texts + 1])
-            for text, item, start, end in np.column_stack([texts, items, starts, ends]).tolist():
-                windows[text, item].append((start, end))
-        return windows
+            by_length.append([np.flatnonzero(found >= 0), found[found >= 0]])
+        hits = np.hstack(by_length)
+        hits = hits[:, np.argsort(hits[0])]
+        lots = np.cumsum(self.piece_costs[hits[1]]) // _WORDS_AT_ONCE
+        return (hits[:, start:end] for start, end in pairwise(run_bounds(lots)))
+
+    def _windows(self, words: Words, places: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """``(item, start, end)`` for the stretches in which some hits leave room for an item."""
+        first = self.piece_bounds[found]
+        owners = self.piece_bounds[found + 1] - first
+        pieces, places = ranges(first, owners), np.repeat(places, owners)
+        items, texts = self.piece_items[pieces], words.text_numbers[places]
+        aligned, slack = places - self.piece_offsets[pieces], self.budgets[items]
+        starts = np.maximum(aligned - slack, words.bounds[texts])
+        ends = np.minimum(aligned + self.lengths[items] + slack, words.bounds[texts + 1])
+        return _merged(items, starts, ends)
+
+    def _with_enough_words(self, windows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The windows that have as many of their item's words as its budget leaves unedited."""
+        items, starts, ends = windows.T
+        sizes = ends - starts
+        pairs = column_hashes([np.repeat(items, sizes), hashes[ranges(starts, sizes)]])
+        shared = np.diff(bounds_of(self.item_words.get_indexer(pairs) >= 0)[bounds_of(sizes)])
+        return windows[shared >= self.lengths[items] - self.budgets[items]]
+
+    def _closest(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """By text and item, the least distance within the budget and where that first ends."""
+        closest = {}
+        for hits in self._hits(hashes):
+            windows = self._with_enough_words(self._windows(words, *hits), hashes)
+            for item, start, end in windows.tolist():
+                distance, reach = closest_ending(self._pattern(item), hashes[start:end].tolist())
+                if distance <= self.budgets[item]:
+                    pair, match = (words.text_numbers[start], item), (distance, start + reach)
+                    closest[pair] = min(match, closest.get(pair, match))
+        return closest
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the closest match of every item that is within its budget."""
         words = Words.of(texts)
         hashes, leaks = words.hashes(), [[] for _ in texts]
-        for (text, item), windows in self._windows(words, hashes).items():
-            pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
-            endings = (
-                (*closest_ending(pattern, hashes[start:end].tolist()), start)
-                for start, end in _merged(windows)
-            )
-            distance, reach, start = min(endings, key=lambda ending: ending[0])
-            if distance <= self.budgets[item]:
-                end = start + reach
-                _, length = closest_ending(pattern[::-1], hashes[start:end].tolist()[::-1])
-                span = (words.starts[end - length], words.ends[end - 1]) - words.origins[text]
-                leaks[text].append((self.ids[item], distance, *span))
+        for (text, item), (distance, end) in self._closest(words, hashes).items():
+            start = max(end - self.lengths[item] - distance, words.bounds[text])
+            _, length = closest_ending(self._pattern(item)[::-1], hashes[start:end].tolist()[::-1])
+            span = (words.starts[end - length], words.ends[end - 1]) - words.origins[text]
+            leaks[text].append((self.ids[item], distance, *span))
         return leaks
 
 

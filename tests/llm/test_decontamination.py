@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm import queries
+from rollbook.llm import decontamination, queries
 from rollbook.llm.corpus import read_table
 from rollbook.llm.decontamination import closest_ending, drop_contaminated, mark_leaks
 from rollbook.operators.columns import literal_table
@@ -52,6 +52,33 @@ def test_every_match_within_the_budget_is_found(spark, rate, block_chars):
             assert distances_by_end(items[number], span, free_start=False)[-1] == distance
 
 
+def test_the_size_of_the_lots_changes_no_match(monkeypatch):
+    random = Random(2)
+    items = [" ".join(random.choices("abc", k=random.randint(3, 20))) for _ in range(30)]
+    texts = [" ".join(random.choices("abcd", k=random.randint(0, 80))) for _ in range(40)]
+    index = decontamination._ItemIndex(list(range(len(items))), items, 0.25)
+    at_once = list(map(sorted, index.leaks(texts)))
+    monkeypatch.setattr(decontamination, "_WORDS_AT_ONCE", 1)
+    assert any(at_once) and list(map(sorted, index.leaks(texts))) == at_once
+
+
+def test_a_phrase_that_opens_every_item_is_not_verified_for_each(monkeypatch):
+    def question(number: int) -> str:
+        return "which of the following is " + " ".join(f"w{number}x{place}" for place in range(20))
+
+    verified = []
+
+    def counted(pattern, text):
+        verified.append(pattern)
+        return closest_ending(pattern, text)
+
+    monkeypatch.setattr(decontamination, "closest_ending", counted)
+    index = decontamination._ItemIndex(list(range(500)), list(map(question, range(500))), 0.2)
+    found = index.leaks([question(7), *map(question, range(500, 600))])
+    assert found == [[(7, 0, 0, len(question(7)))]] + [[]] * 100
+    assert len(verified) == 2
+
+
 def test_case_punctuation_and_unspaced_scripts(spark):
     items = texts_table(spark, ["What is the capital of Éire?", "日本の首都はどこですか"], "item_id")
     docs = texts_table(spark, ["🙂 WHAT is\nthe *capitol* of ÉIRE!", "問:日本の首府はどこですか。", "of Éire"])
