@@ -12,7 +12,7 @@ from rollbook.functions.cells import as_number, column
 from rollbook.functions.numbers import is_finite
 from rollbook.operators.columns import literal_table, require_fields
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import ScratchTable, store
+from rollbook.sources.scratch import ScratchTable, store, store_if_shuffled
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -144,7 +144,8 @@ def grid_counts(rows: DataFrame, x: str, y: str, x_step: float, y_step: float) -
 def uniform_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """``size`` rows, each as likely as any other: those whose unique ``key`` hashes lowest.
 
-    The same rows and seed give the same sample, however the rows are stored.
+    The same rows and seed give the same sample, however the rows are stored. The result of a join
+    or an aggregate is stored first, so that it does not have to run in the few sampling tasks.
     """
     lot = F.xxhash64(F.lit(seed), *key)
-    return rows.coalesce(MAX_SAMPLING_TASKS).orderBy(lot, *key).limit(size)
+    return store_if_shuffled(rows).coalesce(MAX_SAMPLING_TASKS).orderBy(lot, *key).limit(size)
