@@ -4,6 +4,9 @@ A shard can work out its probabilities alone, but for two kinds of *facts* that
 supplies: the totals of contexts that are spread over several shards, and the counts of rare words.
 A fact is a column of the rows ``shard`` (who wants it), ``total``, ``types``, ``length`` and the
 words of a context of that length. With length 0 it is about a single word.
+
+All n-grams that end in the same two words belong to one shard. If both words are spread, that pair
+can be any share of the corpus, so its n-grams are summed all over the cluster before they go there.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import column_hashes, row_numbers, run_bounds
 from rollbook.llm.ngram_shards import BOUNDARY, Layout, summed, text_blocks, tokenise
 from rollbook.llm.ngram_trie import CountedTrie, context_statistics, save_arrays, shard_uri
-from rollbook.llm.parcels import PARCELS, in_bulk, opened
+from rollbook.llm.parcels import PARCELS, in_bulk, opened, opened_by_shard, sorted_by_shard
 from rollbook.llm.tasks import map_batches
 from rollbook.sources.scratch import ScratchTable
 
@@ -61,17 +64,19 @@ def plan_layout(
     return Layout(order, shards, fan_out, shard_tokens // 2, tokens, types, hashes, counts)
 
 
-def _counted_parcels(
-    shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
-) -> Iterator[list]:
+def _block_counts(
+    layout: Layout, batches: Iterator[pa.RecordBatch], *, common_pairs: bool
+) -> Iterator[np.ndarray]:
+    """By block, the n-grams that end in two spread words, or all others, above their counts."""
     for block in text_blocks(batches):
-        grams, _ = shared.value.grams(block["text"])
+        grams, _ = layout.grams(block["text"])
+        is_common = layout.is_spread(grams[0]) & layout.is_spread(grams[-1])
+        grams = grams.compress(is_common == common_pairs, axis=1)
         # One sort orders the n-grams by latest word, which packs well, and puts copies together.
         latest = np.minimum(grams[0], 2**23).view(np.uint64) << np.uint64(40)
         grams = grams.take(np.argsort(latest | column_hashes(grams) >> np.uint64(24)), axis=1)
         bounds = run_bounds(*grams)
-        counted = np.vstack([grams.take(bounds[:-1], axis=1), np.diff(bounds)])
-        yield shared.value.route.send(shared.value.shard_of(counted[0], counted[-2]), counted)
+        yield np.vstack([grams.take(bounds[:-1], axis=1), np.diff(bounds)])
 
 
 def _merged(layout: Layout, parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +88,30 @@ def _merged(layout: Layout, parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np
     return counted[:-1], counted[-1]
 
 
+def _sent_to_shards(texts: DataFrame, shared: Broadcast[Layout]) -> DataFrame:
+    """Parcels of all the texts' n-grams and their counts, each addressed to its shard."""
+
+    def addressed(counted: np.ndarray) -> list[pa.Array]:
+        return shared.value.route.send(shared.value.shard_of(counted[0], counted[-2]), counted)
+
+    def send_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return map(addressed, _block_counts(shared.value, batches, common_pairs=False))
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for counted in _block_counts(shared.value, batches, common_pairs=True):
+            yield shared.value.route.scatter(counted[:-1], counted)
+
+    def send_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        merged = (_merged(shared.value, parts) for _, parts in opened_by_shard(batches))
+        return map(addressed, in_bulk(summed(np.vstack(counted)) for counted in merged))
+
+    route, sent = shared.value.route, map_batches(texts, PARCELS, send_directly)
+    if shared.value.spreads_words:
+        scattered = sorted_by_shard(route.delivered(map_batches(texts, PARCELS, scatter)))
+        sent = sent.union(map_batches(scattered, PARCELS, send_sums))
+    return route.delivered(sent)
+
+
 def _facts(layout: Layout, shard: int, words: np.ndarray, length: int, total=0, types=0):
     facts = np.zeros((_WORDS + layout.order - 1, words.shape[1]), np.int64)
     facts[_SHARD], facts[_TOTAL], facts[_TYPES], facts[_LENGTH] = shard, total, types, length
@@ -181,8 +210,7 @@ def write_shards(
 
     # Every shard takes part, even one that no n-gram goes to.
     every_shard = spark.range(layout.shards).select(F.col("id").cast("int"), F.lit(None))
-    sent = map_batches(texts, PARCELS, partial(_counted_parcels, shared))
-    counted = by_shard(delivered(sent).union(every_shard))
+    counted = by_shard(_sent_to_shards(texts, shared).union(every_shard))
     rare = words.where(F.col("count") <= int(layout.ranked_counts[1:].min(initial=layout.tokens)))
     parts = map_batches(rare, PARCELS, partial(_rare_word_facts, shared))
     parts = delivered(parts.union(counted.applyInArrow(open_facts, PARCELS)))

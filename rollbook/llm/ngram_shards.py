@@ -68,6 +68,11 @@ class Layout:
         """The way to the shards."""
         return Route(self.shards, self.fan_out)
 
+    @property
+    def spreads_words(self) -> bool:
+        """Whether any word is common enough to be spread."""
+        return bool((self.ranked_counts >= self.spread_from).any())
+
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.ranked_hashes)
