@@ -19,6 +19,20 @@ def _comparable_text(field: StructField) -> Column:
     return (value + 0.0 if is_floating(field) else value).cast("string")
 
 
+def count_values(table: DataFrame) -> DataFrame:
+    """The first four columns of ``profile_columns``, without turning any value into text."""
+    counts = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(as_value(field).isNull()).alias("null_count"),
+            F.count_distinct(as_value(field)).alias("distinct_count"),
+        )
+        for field in source_fields(table)
+    ]
+    return table.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per source column, from one scan of the table.
 
