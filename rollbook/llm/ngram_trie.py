@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
-from rollbook.llm.arrays import bounds_of
+from rollbook.llm.arrays import bounds_of, run_bounds
 from rollbook.llm.ngram_shards import FIRST_HASH, Layout
 from rollbook.llm.succinct import EliasFano, PackedInts
 
@@ -90,12 +90,20 @@ class Level:
         """The node for each word under its parent, or -1. Either may itself be -1."""
         nodes = np.full(len(parents), -1)
         asked = np.flatnonzero((parents >= 0) & (words >= 0))
-        starts, ends = self._pointers[parents[asked]], self._pointers[parents[asked] + 1]
-        # The labels are led by a zero, so the one at ``start`` is the last of the range before.
-        places = self._labels.find(self._labels[starts] + words[asked] + 1)
-        nodes[asked] = np.where((places > starts) & (places <= ends), places - 1, -1)
+        # Common n-grams are searched for once, and in order, which keeps the reads close together.
+        pairs, numbers = np.unique(parents[asked] << 32 | words[asked], return_inverse=True)
+        nodes[asked] = self._search(pairs >> 32, pairs & 0xFFFFFFFF)[numbers]
         return nodes
 
+    def _search(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """``children`` for ascending parents, whose ranges are each read once."""
+        runs = run_bounds(parents)
+        starts, ends = self._pointers[parents[runs[:-1]]], self._pointers[parents[runs[:-1]] + 1]
+        # The labels are led by a zero, so the one at ``start`` is the last of the range before.
+        starts, ends, before = np.repeat([starts, ends, self._labels[starts]], np.diff(runs), 1)
+        places = self._labels.find(before + words + 1)
+        return np.where((places > starts) & (places <= ends), places - 1, -1)
+
     def places(self, parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Each node's place among the children of its parent."""
         return nodes - self._pointers[parents]

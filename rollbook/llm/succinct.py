@@ -61,8 +61,9 @@ class EliasFano:
         return self._lows.length
 
     def _others_before(self, bit: int) -> np.ndarray:
-        places = np.flatnonzero(np.unpackbits(self._unary) == bit)
-        return places - np.arange(len(places))
+        places = np.flatnonzero(np.unpackbits(self._unary if bit else ~self._unary).view(bool))
+        places -= np.arange(len(places))
+        return places
 
     @cached_property
     def _bucket_of(self) -> np.ndarray:
