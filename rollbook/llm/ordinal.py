@@ -8,7 +8,7 @@ construction, so the chances of the single grades are never negative.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ MAX_STEPS = 300
 REMEMBERED_STEPS = 10
 TOLERANCE = 1e-9
 
+_CELLS_AT_ONCE = 2**15
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -27,13 +29,30 @@ class SparseRows:
     values: np.ndarray
     shape: tuple[int, int]
 
+    def _slices(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The cells a few at a time, so that a product needs no copy of the whole matrix."""
+        for start in range(0, len(self.values), _CELLS_AT_ONCE):
+            cells = slice(start, start + _CELLS_AT_ONCE)
+            yield self.rows[cells], self.columns[cells].astype(np.intp), self.values[cells]
+
+    def scale_columns(self, scales: np.ndarray) -> None:
+        """Multiply each column by its scale, in place."""
+        for _, columns, values in self._slices():
+            values *= scales[columns]
+
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product with a vector."""
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        sums = np.zeros(self.shape[0])
+        for rows, columns, values in self._slices():
+            np.add.at(sums, rows, values * vector[columns])
+        return sums
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         """The transpose's product with a vector."""
-        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+        sums = np.zeros(self.shape[1])
+        for rows, columns, values in self._slices():
+            np.add.at(sums, columns, values * vector.take(rows))
+        return sums
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -41,26 +60,32 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Unlike ``@``, this leaves no threads spinning and does not depend on their number."""
+    return np.einsum("i,i", one, other)
+
+
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray):
     """Limited-memory BFGS with step halving; ``objective`` gives the value and the gradient."""
     (value, gradient), history = objective(point), deque(maxlen=REMEMBERED_STEPS)
     for _ in range(MAX_STEPS):
         step, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ step / (moved @ turned))
-            step = step - shares[-1] * turned
+        for moved, turned, curvature in reversed(history):
+            shares.append(_dot(moved, step) / curvature)
+            step -= shares[-1] * turned
         if history:
-            moved, turned = history[-1]
-            step = step * (moved @ turned) / (turned @ turned)
+            _, turned, curvature = history[-1]
+            step *= curvature / _dot(turned, turned)
         else:
-            step = step / max(1, np.linalg.norm(step))
-        for (moved, turned), share in zip(history, reversed(shares)):
-            step = step + moved * (share - turned @ step / (moved @ turned))
+            step /= max(1, np.sqrt(_dot(step, step)))
+        for (moved, turned, curvature), share in zip(history, reversed(shares)):
+            step += moved * (share - _dot(turned, step) / curvature)
 
-        while not (reached := objective(point + step))[0] <= value + 1e-4 * gradient @ step:
+        while not (reached := objective(point + step))[0] <= value + 1e-4 * _dot(gradient, step):
             step = step / 2
-        if step @ (reached[1] - gradient) > 0:
-            history.append((step, reached[1] - gradient))
+        turned = reached[1] - gradient
+        if (curvature := _dot(step, turned)) > 0:
+            history.append((step, turned, curvature))
         gain, point, (value, gradient) = value - reached[0], point + step, reached
         if gain <= TOLERANCE * max(1, value):
             break
@@ -68,15 +93,17 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
 
 
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, ridge: float
+    features: SparseRows, grades: np.ndarray, ridge: float, shares: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less ``ridge / 2`` per squared weight.
 
-    Every grade from 0 to the highest must occur.
+    Every grade from 0 to the highest must occur. A row counts by its share, or else in full.
     """
     width, cuts = features.shape[1], int(grades.max(initial=0))
     if not cuts:
         return np.zeros(width), np.zeros(0)
+    if shares is None:
+        shares = np.ones(len(grades))
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The point holds the weights, the first threshold and the logarithms of the gaps."""
@@ -88,13 +115,14 @@ def fit_ordinal(
         low, high = edges[grades] - margins, edges[grades + 1] - margins
         losses = np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(-np.expm1(low - high))
         squeeze = 1 / np.expm1(high - low)
-        by_low, by_high = sigmoid(low) + squeeze, -sigmoid(-high) - squeeze
+        by_low, by_high = shares * (sigmoid(low) + squeeze), shares * (-sigmoid(-high) - squeeze)
         by_threshold = np.bincount(grades, by_high)[:-1] + np.bincount(grades, by_low)[1:]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
         by_weight = ridge * weights - features.transposed_times(by_low + by_high)
-        return losses.sum() + ridge / 2 * weights @ weights, np.concatenate([by_weight, by_gap])
+        value = _dot(shares, losses) + ridge / 2 * _dot(weights, weights)
+        return value, np.concatenate([by_weight, by_gap])
 
-    below = np.cumsum(np.bincount(grades))[:-1] / len(grades)
+    below = np.cumsum(np.bincount(grades, shares))[:-1] / shares.sum()
     logits = np.log(below / (1 - below))
     start = np.concatenate([np.zeros(width), logits[:1], np.log(np.diff(logits))])
     with np.errstate(over="ignore", invalid="ignore", divide="ignore"):

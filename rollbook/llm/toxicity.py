@@ -2,14 +2,14 @@
 
 A feature's value is the square root of its share of the text's words, so a text is judged by how
 much of it offends and not by its length. The model is fitted to a bounded sample of the graded
-documents. It is a few thousand numbers, and scoring is one pass without a shuffle.
+documents, and has a weight for every feature in it. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,20 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column
-from rollbook.llm.arrays import RangeHasher, as_lists, bounds_of, row_numbers
+from rollbook.llm.arrays import RangeHasher, run_bounds
 from rollbook.llm.ordinal import SparseRows, fit_ordinal, sigmoid
-from rollbook.llm.tasks import annotate, map_batches, whole_text
+from rollbook.llm.simhash import MAX_DISTANCE, with_simhash
+from rollbook.llm.tasks import annotate, whole_text
 from rollbook.llm.words import Words
-from rollbook.sources.scratch import ScratchTable
 
 SAMPLE_ROWS = 20_000
-MAX_FEATURES = 2048
-MIN_DOCUMENTS = 3
 PREFIX_LENGTHS = (4, 5, 6, 7)
 RIDGE = 0.1
 
 # Added to every text's length, so that one word cannot be all of a very short text.
 _LENGTH_PRIOR = 20
+# As evidence, a feature's trend counts half if it rests on this many texts.
+_TEXTS_PRIOR = 3
+# The trend, in standard deviations, that is as likely to be chance as not.
+_DOUBTFUL_TREND = 2
+_BYTES_AT_ONCE = 2**19
 
 
 def _vectorised(texts: pa.Array, features: pd.Index | None = None) -> tuple[SparseRows, pd.Index]:
@@ -58,32 +61,76 @@ def _vectorised(texts: pa.Array, features: pd.Index | None = None) -> tuple[Spar
     return SparseRows(rows, cells % width, values, (len(texts), len(features))), features
 
 
-def _feature_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        matrix, features = _vectorised(batch["text"])
-        grades = batch["grade"].to_numpy()[matrix.rows]
-        yield [
-            features.to_numpy().view(np.int64),
-            np.bincount(matrix.columns, minlength=len(features)),
-            np.bincount(matrix.columns, grades, len(features)),
-        ]
-
-
-def _telling_features(sample: ScratchTable, count: int) -> tuple[pd.Index, np.ndarray]:
-    """The features whose presence follows the grade most, by the Cochran-Armitage trend test."""
-    rows, mean, spread = (sample.totals.get(name) for name in ("rows", "mean", "spread"))
-    parts = map_batches(sample.rows, "feature bigint, texts bigint, grades double", _feature_totals)
-    texts, grades = F.sum("texts"), F.sum("grades")
-    trend = F.try_divide(F.abs(grades - texts * mean), F.sqrt(texts * (1 - texts / rows)) * spread)
-    ranked = parts.groupBy("feature").agg(F.when(texts >= MIN_DOCUMENTS, trend).alias("trend"))
-    best = ranked.where("trend > 0").orderBy(F.desc("trend"), "feature").limit(count).toArrow()
-    return pd.Index(best["feature"].to_numpy().view(np.uint64)), best["trend"].to_numpy()
-
-
-def _as_columns(features: pd.Index, texts: pa.Array) -> list:
-    matrix, _ = _vectorised(texts, features)
-    bounds = bounds_of(np.bincount(matrix.rows, minlength=len(texts)))
-    return [as_lists(bounds, matrix.columns), as_lists(bounds, matrix.values)]
+def _sampled(docs: DataFrame, graded: DataFrame, size: int) -> pa.Table:
+    """Up to ``size`` different pairs of text and grade, with the text's digest and SimHash."""
+    docs = docs.withColumn("digest", F.xxhash64("text"))
+    pairs = docs.drop("text").join(graded, "id").groupBy("digest", "grade")
+    firsts = pairs.agg(F.min("id").alias("id"))
+    picked = firsts.orderBy(F.xxhash64("id"), "id", "digest").limit(size)
+    texts = docs.join(F.broadcast(picked), ["id", "digest"])
+    return with_simhash(texts.select("digest", "grade", "text").distinct()).toArrow()
+
+
+def _shares(fingerprints: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """How much each text counts, so that linked near copies of the same grade add up to 1."""
+    fingerprints, shares = fingerprints.view(np.uint64), np.ones(len(grades))
+    unseen = np.ones(len(grades), bool)
+    for first in range(len(grades)):
+        if unseen[first]:
+            unseen[first], group = False, [first]
+            for member in group:
+                distances = np.bitwise_count(fingerprints ^ fingerprints[member])
+                near = unseen & (distances <= MAX_DISTANCE) & (grades == grades[first])
+                unseen[near] = False
+                group.extend(np.flatnonzero(near))
+            shares[group] = 1 / len(group)
+    return shares
+
+
+def _blocks(texts: pa.ChunkedArray, order: np.ndarray) -> Iterator[pa.Array]:
+    """The texts in that order, a few at a time."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy()[order])
+    for start, end in pairwise(run_bounds(ends // _BYTES_AT_ONCE)):
+        yield pa.array([texts[row].as_py() for row in order[start:end].tolist()])
+
+
+def _vectorised_together(blocks: Iterable[pa.Array]) -> tuple[SparseRows, pd.Index]:
+    """One matrix for all features of all blocks. It grows in place and is never held twice."""
+    hashes, lengths, bounds = [], [], [0]
+    columns, values = bytearray(), bytearray()
+    for texts in blocks:
+        block, own = _vectorised(texts)
+        hashes.append(own.to_numpy())
+        lengths.extend(np.bincount(block.rows, minlength=len(texts)))
+        bounds.append(bounds[-1] + len(block.values))
+        columns += block.columns.astype(np.int32).tobytes()
+        values += block.values.astype(np.float32).tobytes()
+    features = pd.Index(pd.unique(np.concatenate([np.zeros(0, np.uint64), *hashes])))
+    columns, values = np.frombuffer(columns, np.int32), np.frombuffer(values, np.float32)
+    for own, (start, end) in zip(hashes, pairwise(bounds)):
+        columns[start:end] = features.get_indexer(own)[columns[start:end]]
+    rows = np.repeat(np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))), lengths)
+    return SparseRows(rows, columns, values, (len(lengths), len(features))), features
+
+
+def _scales(matrix: SparseRows, grades: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How closely each feature's presence follows the grade, by the Cochran-Armitage trend test.
+
+    Trends that may be chance are shrunk, as they are enough to learn a small sample by heart. No
+    scale is 0: a feature that all grades have alike may still tell them apart by its frequency.
+    """
+    if len(np.unique(grades)) < 2:
+        return np.ones(matrix.shape[1])
+    present = replace(matrix, values=np.broadcast_to(1.0, matrix.values.shape))
+    deviations = grades - np.average(grades, weights=shares)
+    texts = present.transposed_times(shares)
+    variances = texts * (1 - texts / shares.sum()) * np.average(deviations**2, weights=shares)
+    sums = present.transposed_times(shares * deviations)
+    trends = np.maximum(np.abs(sums) / np.sqrt(np.maximum(variances, 1e-9)), 1)
+    evidence = trends * texts / (texts + _TEXTS_PRIOR)
+    # In a sample too small for any feature to stand out, the weak ones are all there is to go by.
+    doubtful = min(_DOUBTFUL_TREND, evidence.max(initial=0) / 3)
+    return trends * sigmoid(evidence**2 - doubtful**2)
 
 
 @dataclass(frozen=True)
@@ -104,44 +151,32 @@ class SeverityModel:
         key: str = "doc_id",
         text: str = "text",
         sample_rows: int = SAMPLE_ROWS,
-        max_features: int = MAX_FEATURES,
         ridge: float = RIDGE,
     ) -> SeverityModel:
         """Learn from ``grades``, which has the ``key`` and an integer ``grade``; 0 is harmless.
 
-        At most ``sample_rows`` documents are used, picked by a hash of their key, each with at
-        most ``max_features`` values. Rows with a null key or grade are left out. A key in several
-        rows counts once, with its highest grade and greatest text. If all grades are equal the
-        model gives that grade to any text, and if there are none it gives 0.
+        At most ``sample_rows`` documents are used, picked by a hash of their key. Copies of a text
+        that have the same grade count as one: exact copies take one place in the sample, and near
+        copies share the weight of one. Rows with a null key or grade are left out, and a key with
+        several grades has the highest. If all grades are equal the model gives that grade to any
+        text, and if there are none it gives 0.
         """
         graded = grades.select(column(key).alias("id"), F.col("grade").cast("int")).dropna()
         graded = graded.groupBy("id").agg(F.max("grade").alias("grade"))
-        picked = graded.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
         texts = docs.select(column(key).alias("id"), whole_text(text).alias("text"))
-        texts = texts.join(F.broadcast(picked), "id")
-        sample = ScratchTable(
-            texts.groupBy("id", "grade").agg(F.max("text").alias("text")),
-            rows=F.count("*"),
-            mean=F.avg("grade"),
-            spread=F.round(F.stddev_pop("grade"), 9),
-        )
-        features, trends = _telling_features(sample, max_features)
-        fields = "columns array<int>, values array<float>"
-        vectors = annotate(sample.rows, fields, partial(_as_columns, features), F.col("text"))
-        vectors = vectors.drop("text").toArrow().sort_by("id")
-        sample.discard()
+        sample = _sampled(texts, graded, sample_rows)
+        order = np.lexsort([sample[name].to_numpy() for name in ("grade", "digest")])
+        given = sample["grade"].to_numpy()[order]
+        shares = _shares(sample["simhash"].to_numpy()[order], given)
+        matrix, features = _vectorised_together(_blocks(sample["text"], order))
+        del sample
 
         # Scaling by the trend lets the ridge hold back weak features more than strong ones.
-        columns = pc.list_flatten(vectors["columns"]).to_numpy()
-        matrix = SparseRows(
-            row_numbers(bounds_of(pc.list_value_length(vectors["columns"]).to_numpy())),
-            columns,
-            pc.list_flatten(vectors["values"]).to_numpy() * trends[columns],
-            (len(vectors), len(features)),
-        )
-        levels, ranks = np.unique(vectors["grade"].to_numpy(), return_inverse=True)
-        weights, thresholds = fit_ordinal(matrix, ranks, ridge)
-        return cls(features, weights * trends, thresholds, levels if len(levels) else np.array([0]))
+        scales = _scales(matrix, given, shares).astype(np.float32)
+        matrix.scale_columns(scales)
+        levels, ranks = np.unique(given, return_inverse=True)
+        weights, thresholds = fit_ordinal(matrix, ranks, ridge, shares)
+        return cls(features, weights * scales, thresholds, levels if len(levels) else np.array([0]))
 
     def _predict(self, texts: pa.Array) -> list:
         margins = _vectorised(texts, self.features)[0].times(self.weights)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -51,10 +53,43 @@ def test_severity_follows_the_grades_and_reaches_unseen_word_forms(spark, graded
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(graded):
     docs, grades = graded
     one, other = (
-        SeverityModel.fit(rows, grades, sample_rows=60, max_features=7)
-        for rows in (docs, docs.repartition(3))
+        SeverityModel.fit(rows, grades, sample_rows=60) for rows in (docs, docs.repartition(3))
     )
-    assert len(one.weights) == 7 and one.weights.tolist() == other.weights.tolist()
+    assert one.features.equals(other.features) and one.weights.tolist() == other.weights.tolist()
+    one_feature_each = docs.selectExpr("doc_id", "string(doc_id) AS text")
+    assert len(SeverityModel.fit(one_feature_each, grades, sample_rows=60).weights) == 60
+
+
+def test_every_feature_of_the_sample_has_a_weight(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmno", repeat=3)]
+    texts = [" ".join(["you", *words[start::30]]) for start in range(30)]
+    grades = literal_table(spark, [(key, key % 2) for key in range(30)], GRADES)
+    model = SeverityModel.fit(texts_table(spark, texts), grades)
+    assert len(model.weights) == len(words) + 1 and np.count_nonzero(model.weights) >= len(words)
+
+
+def test_exact_copies_take_one_place_in_the_sample(spark):
+    docs = texts_table(spark, ["oaf"] * 200 + ["pal", "hi"])
+    grades = literal_table(spark, enumerate([1] * 200 + [0, 0]), GRADES)
+    assert len(SeverityModel.fit(docs, grades, sample_rows=3).features) == 3
+
+
+@pytest.mark.parametrize("ending", ["", " post{}"], ids=["exact", "near"])
+def test_copies_of_one_long_toxic_text_do_not_hide_other_insults(spark, ending):
+    # All words and texts are made up for the test.
+    random = Random(0)
+    words = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(3010)]
+    insults, ordinary = words[:10], words[10:]
+    grades = [int(key % 4 == 0) for key in range(600)]
+    texts = [" ".join(random.sample(ordinary, 30) + random.sample(insults, 2 * g)) for g in grades]
+    copies = [" ".join([*ordinary[:1500], "vilebeast"]) + ending.format(n) for n in range(200)]
+    model = SeverityModel.fit(
+        texts_table(spark, texts[:400] + copies),
+        literal_table(spark, enumerate(grades[:400] + [1] * len(copies)), GRADES),
+    )
+    flagged = np.array(in_order(model.score(texts_table(spark, texts[400:])), "grade"))
+    toxic = np.array(grades[400:], bool)
+    assert flagged[toxic].mean() > 0.95 and flagged[~toxic].mean() < 0.03
 
 
 def test_held_out_labels_are_predicted(spark, larger_data, documents):
