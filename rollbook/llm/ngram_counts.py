@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import column_hashes, row_numbers, run_bounds
 from rollbook.llm.ngram_shards import BOUNDARY, Layout, summed, text_blocks, tokenise
 from rollbook.llm.ngram_trie import CountedTrie, context_statistics, save_arrays, shard_uri
-from rollbook.llm.parcels import PARCELS, in_bulk, opened, opened_by_shard, sorted_by_shard
+from rollbook.llm.parcels import (
+    PARCELS,
+    in_bulk,
+    opened,
+    opened_by_shard,
+    send,
+    send_by_hash,
+    sorted_by_shard,
+)
 from rollbook.llm.tasks import map_batches
 from rollbook.sources.scratch import ScratchTable
 
@@ -52,16 +60,14 @@ def count_words(texts: DataFrame) -> ScratchTable:
     return ScratchTable(counts, tokens=F.sum("count"), types=F.count("*"))
 
 
-def plan_layout(
-    words: ScratchTable, order: int, shard_tokens: int, ranked_words: int, fan_out: int
-) -> Layout:
+def plan_layout(words: ScratchTable, order: int, shard_tokens: int, ranked_words: int) -> Layout:
     """Rank the commonest words, and allow a shard for every ``shard_tokens``."""
     by_rank = words.rows.orderBy(F.col("word") != BOUNDARY, F.desc("count"), "word")
     ranked = by_rank.limit(ranked_words + 1).toArrow()
     hashes, counts = (each.to_numpy() if len(ranked) else np.array([0]) for each in ranked.columns)
     tokens, types = words.totals["tokens"] or 0, words.totals["types"]
     shards = max(math.ceil(tokens / shard_tokens), 1)
-    return Layout(order, shards, fan_out, shard_tokens // 2, tokens, types, hashes, counts)
+    return Layout(order, shards, shard_tokens // 2, tokens, types, hashes, counts)
 
 
 def _block_counts(
@@ -72,7 +78,7 @@ def _block_counts(
         grams, _ = layout.grams(block["text"])
         is_common = layout.is_spread(grams[0]) & layout.is_spread(grams[-1])
         grams = grams.compress(is_common == common_pairs, axis=1)
-        # One sort orders the n-grams by latest word, which packs well, and puts copies together.
+        # One sort orders the n-grams by latest word, which compresses well, and joins copies.
         latest = np.minimum(grams[0], 2**23).view(np.uint64) << np.uint64(40)
         grams = grams.take(np.argsort(latest | column_hashes(grams) >> np.uint64(24)), axis=1)
         bounds = run_bounds(*grams)
@@ -92,24 +98,24 @@ def _sent_to_shards(texts: DataFrame, shared: Broadcast[Layout]) -> DataFrame:
     """Parcels of all the texts' n-grams and their counts, each addressed to its shard."""
 
     def addressed(counted: np.ndarray) -> list[pa.Array]:
-        return shared.value.route.send(shared.value.shard_of(counted[0], counted[-2]), counted)
+        return send(shared.value.shard_of(counted[0], counted[-2]), counted)
 
     def send_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return map(addressed, _block_counts(shared.value, batches, common_pairs=False))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for counted in _block_counts(shared.value, batches, common_pairs=True):
-            yield shared.value.route.scatter(counted[:-1], counted)
+            yield send_by_hash(counted[:-1], shared.value.shards, counted)
 
     def send_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         merged = (_merged(shared.value, parts) for _, parts in opened_by_shard(batches))
         return map(addressed, in_bulk(summed(np.vstack(counted)) for counted in merged))
 
-    route, sent = shared.value.route, map_batches(texts, PARCELS, send_directly)
+    sent = map_batches(texts, PARCELS, send_directly)
     if shared.value.spreads_words:
-        scattered = sorted_by_shard(route.delivered(map_batches(texts, PARCELS, scatter)))
+        scattered = sorted_by_shard(map_batches(texts, PARCELS, scatter))
         sent = sent.union(map_batches(scattered, PARCELS, send_sums))
-    return route.delivered(sent)
+    return sent
 
 
 def _facts(layout: Layout, shard: int, words: np.ndarray, length: int, total=0, types=0):
@@ -125,7 +131,7 @@ def _received_facts(layout: Layout, received: pa.Table) -> np.ndarray:
 
 
 def _by_subject(layout: Layout, facts: np.ndarray) -> list[pa.Array]:
-    return layout.route.scatter(facts[_LENGTH:], facts)
+    return send_by_hash(facts[_LENGTH:], layout.shards, facts)
 
 
 def _rare_word_facts(
@@ -166,7 +172,7 @@ def _completed_facts(layout: Layout, received: pa.Table) -> list[pa.Array]:
     at_home = at_home[:, at_home[_LENGTH] > 0]
     at_home[_SHARD] = layout.home_of(at_home[_WORDS:])
     facts = np.hstack([facts[:, facts[_SHARD] != _NOBODY], at_home])
-    return layout.route.send(facts[_SHARD], facts)
+    return send(facts[_SHARD], facts)
 
 
 def _encoded(layout: Layout, discount: float, counted: pa.Table, told: pa.Table) -> dict:
@@ -191,7 +197,7 @@ def write_shards(
     texts: DataFrame, words: DataFrame, layout: Layout, uri: str, discount: float
 ) -> None:
     """Count the n-grams, complete the facts, and let each shard write its trie below ``uri``."""
-    spark, delivered = texts.sparkSession, layout.route.delivered
+    spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(layout)
 
     def open_facts(key: tuple, counted: pa.Table) -> pa.Table:
@@ -213,7 +219,7 @@ def write_shards(
     counted = by_shard(_sent_to_shards(texts, shared).union(every_shard))
     rare = words.where(F.col("count") <= int(layout.ranked_counts[1:].min(initial=layout.tokens)))
     parts = map_batches(rare, PARCELS, partial(_rare_word_facts, shared))
-    parts = delivered(parts.union(counted.applyInArrow(open_facts, PARCELS)))
-    facts = by_shard(delivered(parts.groupBy("shard").applyInArrow(complete, PARCELS)))
+    parts = parts.union(counted.applyInArrow(open_facts, PARCELS))
+    facts = by_shard(parts.groupBy("shard").applyInArrow(complete, PARCELS))
     sizes = counted.cogroup(facts).applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()
     log.info("wrote %d bytes in %d shards for %d tokens", sizes[0][0], layout.shards, layout.tokens)

@@ -23,12 +23,12 @@ from rollbook.llm.ngram_counts import count_words, plan_layout, write_shards
 from rollbook.llm.ngram_shards import BOUNDARY, Layout, summed, text_blocks
 from rollbook.llm.ngram_trie import STEPS_PER_DECADE, Trie, map_arrays, save_arrays, shard_uri
 from rollbook.llm.parcels import (
-    FAN_OUT,
     PARCELS,
-    Route,
     in_bulk,
     opened,
     opened_by_shard,
+    send,
+    send_by_hash,
     sorted_by_shard,
 )
 from rollbook.llm.tasks import map_batches, whole_text
@@ -64,8 +64,8 @@ def _requests(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> I
         asked = np.vstack([*[block[name].to_numpy()[texts] for name in _DOCUMENT], parts, grams])
         at_home = asked[:, apart]
         at_home[len(_DOCUMENT)], at_home[-1] = _FOR_CONTEXT, BOUNDARY
-        yield layout.route.send(shards, asked)
-        yield layout.route.send(homes[apart], at_home)
+        yield send(shards, asked)
+        yield send(homes[apart], at_home)
 
 
 def _answered(trie: Trie, layout: Layout, requests: np.ndarray) -> np.ndarray:
@@ -81,7 +81,7 @@ def _answered(trie: Trie, layout: Layout, requests: np.ndarray) -> np.ndarray:
 
 
 def _answers(
-    uri: str, shared: Broadcast[Layout], way_back: Route, batches: Iterator[pa.RecordBatch]
+    uri: str, shared: Broadcast[Layout], partitions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
     """Parcels of partial sums, addressed by document, from requests that are sorted by shard."""
 
@@ -90,7 +90,7 @@ def _answers(
             trie = Trie(shard_uri(uri, shard), shared.value)
             yield from (_answered(trie, shared.value, some) for some in requests)
 
-    return (way_back.scatter(sums[: len(_DOCUMENT)], sums) for sums in in_bulk(answered()))
+    return (send_by_hash(sums[: len(_DOCUMENT)], partitions, sums) for sums in in_bulk(answered()))
 
 
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -121,13 +121,12 @@ class NgramModel:
         discount: float = DISCOUNT,
         shard_tokens: int = SHARD_TOKENS,
         ranked_words: int = RANKED_WORDS,
-        fan_out: int = FAN_OUT,
     ) -> NgramModel:
         """Learn from all rows; repeated ones count again, and a null text is just an end.
 
         ``path`` must be new. Without one, the model lasts as long as the application. A model of
-        no texts gives every token the probability 1. The last three arguments change no score:
-        they bound a task's memory, what is broadcast, and how many places a task sends to.
+        no texts gives every token the probability 1. The last two arguments change no score:
+        they bound a task's memory and what is broadcast.
         """
         if order < 2 or not 0 < discount < 1:
             raise ValueError("order must be at least 2, and discount between 0 and 1")
@@ -141,7 +140,7 @@ class NgramModel:
         texts = docs.select(whole_text(text).alias("text"))
         with changed_settings(spark, _FREE_SHUFFLES_EARLY):
             vocabulary = count_words(texts)
-            layout = plan_layout(vocabulary, order, shard_tokens, ranked_words, fan_out)
+            layout = plan_layout(vocabulary, order, shard_tokens, ranked_words)
             write_shards(texts, vocabulary.rows, layout, folder.uri(), discount)
         vocabulary.discard()
         # Written last, so that a stopped run leaves no model that could be opened.
@@ -167,11 +166,9 @@ class NgramModel:
         rows = lookup(rows, repeated, ["id"]).select("id", variant, "text")
 
         layout = docs.sparkSession.sparkContext.broadcast(self.layout)
-        requests = map_batches(rows, PARCELS, partial(_requests, layout))
-        requests = sorted_by_shard(self.layout.route.delivered(requests))
-        way_back = Route(shuffle_partitions(docs.sparkSession), self.layout.fan_out)
-        answers = map_batches(requests, PARCELS, partial(_answers, self._uri, layout, way_back))
-        answers = sorted_by_shard(way_back.delivered(answers))
+        requests = sorted_by_shard(map_batches(rows, PARCELS, partial(_requests, layout)))
+        answer = partial(_answers, self._uri, layout, shuffle_partitions(docs.sparkSession))
+        answers = sorted_by_shard(map_batches(requests, PARCELS, answer))
         columns = ", ".join(f"{name} bigint" for name in _DOCUMENT + _SUMS)
         sums = map_batches(answers, columns, _partial_sums).groupBy(_DOCUMENT)
         sums = sums.agg(*[F.sum(name).alias(name) for name in _SUMS])

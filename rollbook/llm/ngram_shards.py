@@ -18,7 +18,6 @@ import pyarrow as pa
 import xxhash
 
 from rollbook.llm.arrays import bounds_of, ranges, row_numbers, scrambled
-from rollbook.llm.parcels import Route
 from rollbook.llm.tasks import gathered
 from rollbook.llm.words import split_on_white_space
 
@@ -51,7 +50,6 @@ class Layout:
 
     order: int
     shards: int
-    fan_out: int
     spread_from: int  # the count from which a ranked word is spread
     tokens: int  # in the training texts, their ends included
     types: int  # the distinct ones among those
@@ -63,11 +61,6 @@ class Layout:
         """The sum of ``count + 0.5`` over all types and one more for unknown words."""
         return self.tokens + 0.5 * (self.types + 1)
 
-    @property
-    def route(self) -> Route:
-        """The way to the shards."""
-        return Route(self.shards, self.fan_out)
-
     @property
     def spreads_words(self) -> bool:
         """Whether any word is common enough to be spread."""

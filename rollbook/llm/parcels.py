@@ -1,79 +1,53 @@
-"""Shuffling the columns of integer matrices at a few bytes each, instead of a Spark row each.
+"""Handing the columns of integer matrices to Spark, for it to bring each to its shard.
 
-A *parcel* is a compressed matrix, and a row ``(shard, parcel)`` carries it. Parcels are only cheap
-while they are full, so a sender never addresses more than a fixed number of places. Where there are
-more shards than that, it addresses groups of them, and further shuffles sort the groups out.
+A *parcel* is some columns of a matrix that go to the same shard, as an array for each of the
+matrix's rows. A row ``(shard, parcel)`` carries it through an ordinary shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from rollbook.llm.arrays import column_hashes, run_bounds
-from rollbook.llm.tasks import gathered, map_batches
+from rollbook.llm.arrays import as_lists, bounds_of, column_hashes, run_bounds
+from rollbook.llm.tasks import gathered
 
-PARCELS = "shard int, parcel binary"
-FAN_OUT = 1024
+PARCELS = "shard int, parcel array<array<bigint>>"
 BULK_COLUMNS = 2**18
 
-_BYTE_WEIGHTS = np.array([256**place for place in range(8)], np.uint64)
-_WORTH_OWN_CODE = 500
-
-
-def _packed(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The shape and then, row by row, the values' lengths in bytes and their bytes of each weight.
-
-    The first row is kept as differences, so it should be the one that repeats or ascends.
-    """
-    steps = np.diff(matrix[0], prepend=0)
-    stream = compressor.compressobj()
-    parts = [stream.compress(np.array(matrix.shape, "<u4").tobytes())]
-    for row in (steps << 1 ^ steps >> 63, *matrix[1:]):
-        row = row.view(np.uint64)
-        plane = np.searchsorted(_BYTE_WEIGHTS, row, "right")
-        while plane.size:
-            parts.append(stream.compress(plane.astype(np.uint8)))
-            if plane.size > _WORTH_OWN_CODE:
-                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            plane = row[row > 0]
-            row = plane >> np.uint64(8)
-    return b"".join([*parts, stream.flush()])
-
-
-def _unpacked(parcel: bytes) -> np.ndarray:
-    content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
-    matrix = np.zeros(np.frombuffer(content, "<u4", 2), "<u8")
-    rest = np.frombuffer(content, np.uint8)[8:]
-    for row in matrix:
-        lengths, rest = rest[: len(row)], rest[len(row) :]
-        for weight in range(lengths.max()):
-            places = np.flatnonzero(lengths > weight)
-            row.view(np.uint8)[weight::8][places], rest = rest[: len(places)], rest[len(places) :]
-    matrix[0] = np.cumsum(matrix[0] >> np.uint64(1) ^ -(matrix[0] & np.uint64(1)))
-    return matrix.view("<i8")
-
-
-def _split(places: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
-    order = np.argsort(places.astype(np.min_scalar_type(places.max(initial=0))), kind="stable")
-    bounds, compressor = run_bounds(places[order]), zstandard.ZstdCompressor(level=1)
-    parts = (matrix.take(order[start:end], axis=1) for start, end in pairwise(bounds))
+# Keeps Spark's rows small where most of a matrix goes to one shard.
+_PARCEL_COLUMNS = 2**13
+
+
+def send(shards: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
+    """In a task, the ``PARCELS`` that address each column of the matrix to its shard."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    bounds = run_bounds(shards[order], np.arange(len(order)) // _PARCEL_COLUMNS)
+    parts = [matrix.take(order[start:end], axis=1).ravel() for start, end in pairwise(bounds)]
+    values = np.concatenate([np.zeros(0, np.int64), *parts])
+    rows = as_lists(bounds_of(np.repeat(np.diff(bounds), len(matrix))), values)
     return [
-        pa.array(places[order[bounds[:-1]]], pa.int32()),
-        pa.array([_packed(part, compressor) for part in parts], pa.binary()),
+        pa.array(shards[order[bounds[:-1]]], pa.int32()),
+        as_lists(np.arange(len(bounds)) * len(matrix), rows),
     ]
 
 
+def send_by_hash(keys: np.ndarray, shards: int, matrix: np.ndarray) -> list[pa.Array]:
+    """Like ``send``, with one of so many ``shards`` chosen by a hash of each column of ``keys``."""
+    return send((column_hashes(keys) % shards).astype(np.int64), matrix)
+
+
+def _as_matrix(parcel: pa.ListScalar) -> np.ndarray:
+    return parcel.values.flatten().to_numpy().reshape(len(parcel), -1)
+
+
 def opened(received: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     """The matrices in a column ``parcel``; a null holds none."""
-    return (_unpacked(parcel.as_py()) for parcel in received["parcel"].drop_null())
+    return map(_as_matrix, received["parcel"].drop_null())
 
 
 def in_bulk(matrices: Iterable[np.ndarray], columns: int = BULK_COLUMNS) -> Iterator[np.ndarray]:
@@ -90,44 +64,6 @@ def opened_by_shard(
     batches: Iterable[pa.RecordBatch], columns: int = BULK_COLUMNS
 ) -> Iterator[tuple[int, Iterator]]:
     """Each shard among a task's sorted parcels, with its matrices ``in_bulk``."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
     for shard, own in groupby(rows, key=lambda row: row[0]):
-        yield shard, in_bulk((_unpacked(parcel) for _, parcel in own), columns)
-
-
-@dataclass(frozen=True)
-class Route:
-    """The way to a number of ``shards``."""
-
-    shards: int
-    fan_out: int = FAN_OUT
-
-    def _group_sizes(self) -> list[int]:
-        """How many shards share an address at each step; the last is 1."""
-        sizes = [1]
-        while sizes[0] * self.fan_out < self.shards:
-            sizes.insert(0, sizes[0] * self.fan_out)
-        return sizes
-
-    @staticmethod
-    def _to_groups(size: int, shards: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
-        return _split(shards // size, np.vstack([matrix, shards % size]) if size > 1 else matrix)
-
-    def send(self, shards: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
-        """In a task, the ``PARCELS`` that set each column of the matrix on its way to its shard."""
-        return self._to_groups(self._group_sizes()[0], shards, matrix)
-
-    def scatter(self, keys: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
-        """Like ``send``, with the shards chosen by a hash of the columns of ``keys``."""
-        return self.send((column_hashes(keys) % self.shards).astype(np.int64), matrix)
-
-    def _relayed(self, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-        for group, matrices in opened_by_shard(batches):
-            for matrix in matrices:
-                yield self._to_groups(size // self.fan_out, group * size + matrix[-1], matrix[:-1])
-
-    def delivered(self, sent: DataFrame) -> DataFrame:
-        """What was sent, in parcels that are each addressed to a single shard."""
-        for size in self._group_sizes()[:-1]:
-            sent = map_batches(sorted_by_shard(sent), PARCELS, partial(self._relayed, size))
-        return sent
+        yield shard, in_bulk((_as_matrix(parcel) for _, parcel in own), columns)

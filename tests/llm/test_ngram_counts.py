@@ -13,7 +13,7 @@ def test_the_ngrams_of_a_common_word_pair_reach_their_shard_once(spark):
     lines = [f"word{number % 50} of the" for number in range(2000)]
     texts = texts_table(spark, lines).repartition(8, "doc_id").select("text")
     layout = ngram_counts.plan_layout(
-        ngram_counts.count_words(texts), order=3, shard_tokens=1000, ranked_words=100, fan_out=3
+        ngram_counts.count_words(texts), order=3, shard_tokens=1000, ranked_words=100
     )
     sent = ngram_counts._sent_to_shards(texts, spark.sparkContext.broadcast(layout))
     counted = np.hstack(list(opened(sent.toArrow())))
@@ -21,3 +21,15 @@ def test_the_ngrams_of_a_common_word_pair_reach_their_shard_once(spark):
 
     of_common_pairs = counted[:, layout.is_spread(counted[0]) & layout.is_spread(counted[-2])]
     assert sorted(of_common_pairs[-1]) == [40] * 50 + [2000]
+
+
+def test_counts_are_numbers_to_spark_and_need_no_relay_to_many_shards(spark):
+    texts = texts_table(spark, [" ".join(f"word{number}" for number in range(4999))])
+    layout = ngram_counts.plan_layout(
+        ngram_counts.count_words(texts), order=3, shard_tokens=4, ranked_words=100
+    )
+    sent = ngram_counts._sent_to_shards(texts, spark.sparkContext.broadcast(layout))
+    assert layout.shards == 1250
+    assert sent._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    counts = sent.selectExpr("explode(element_at(parcel, -1)) AS times")
+    assert tuple(counts.selectExpr("count(*)", "sum(times)").first()) == (5000, 5000)

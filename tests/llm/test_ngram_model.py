@@ -100,14 +100,14 @@ def test_the_query_agrees_with_the_plain_model(spark, sample_data):
     assert rows_of(found, *names) == [(k, held_out[k], total, *model.scores(t)) for k, t in docs]
 
 
-@pytest.mark.parametrize(("order", "ranked", "fan_out"), [(2, 0, 99), (3, 12, 4), (4, 1000, 99)])
-def test_shards_spread_words_and_relays_change_no_score(spark, tmp_path, order, ranked, fan_out):
+@pytest.mark.parametrize(("order", "ranked"), [(2, 0), (3, 12), (4, 1000)])
+def test_shards_and_spread_words_change_no_score(spark, tmp_path, order, ranked):
     random = Random(order)
     words, weights = [f"w{n}" for n in range(150)], [(n + 1) ** -1.5 for n in range(150)]
     texts = [" ".join(random.choices(words, weights, k=random.randint(0, 12))) for _ in range(500)]
     texts += ["hot pair " * 200, "w0 hot w9 unseen hot pair"]
     training = texts[100:-1]
-    sizes = {"order": order, "shard_tokens": 150, "ranked_words": ranked, "fan_out": fan_out}
+    sizes = {"order": order, "shard_tokens": 150, "ranked_words": ranked}
     NgramModel.fit(texts_table(spark, training), str(tmp_path / "model"), **sizes)
     model, plain = NgramModel(spark, str(tmp_path / "model")), PlainModel(training, order)
     assert model.layout.shards > 20
