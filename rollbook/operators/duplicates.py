@@ -1,7 +1,8 @@
 """Finding and removing repeats. Nulls equal each other, and "first" means lowest ``line_id``.
 
 Everything here is a grouped aggregate and not a window, so each task reduces its share of a
-much-repeated key to one row before the shuffle.
+much-repeated key to one row before the shuffle. That gains nothing where most keys come once, so
+there a ``Sieve`` first sets those aside.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from rollbook.functions.cells import column, quoted
 from rollbook.functions.text import collation_key
 from rollbook.operators.columns import LINE_ID, nans_to_nulls, require_fields, source_columns
 from rollbook.operators.joins import lookup
+from rollbook.operators.sieves import Sieve, worth_sieving
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str | Column = LINE_ID) -> DataFrame:
@@ -33,6 +35,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str | Column = LINE_
     return firsts.select(*map(quoted, rows.columns))
 
 
+def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keep_first`` for a key that is meant to be unique: only its repeats are shuffled."""
+    if not worth_sieving(rows):
+        return keep_first(rows, keys)
+    suspects, single = Sieve.of_repeats(rows, keys).split(rows)
+    return single.union(keep_first(suspects, keys))
+
+
 def distinct_rows(rows: DataFrame, count_as: str = "copies") -> DataFrame:
     """Each distinct combination of the source columns, with its first ``line_id`` and its count."""
     names = [quoted(name) for name in source_columns(rows)]

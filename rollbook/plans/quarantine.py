@@ -27,7 +27,7 @@ from rollbook.operators.columns import (
     union_labelled,
 )
 from rollbook.operators.conditions import without_bad_rows
-from rollbook.operators.duplicates import keep_first
+from rollbook.operators.duplicates import drop_repeats, keep_first
 from rollbook.operators.joins import join_many, left_join_suffixed, semi_join, suffix_clashes
 from rollbook.plans.records import (
     DATASETS,
@@ -94,7 +94,7 @@ def valid_marks(performance: DataFrame) -> DataFrame:
 def first_valid_marks(performance: DataFrame) -> DataFrame:
     """The first valid row of each student and paper: of 150, 70 and 80, that is 70."""
     valid = valid_marks(performance)
-    return keep_first(valid, PAIR) if has_columns(valid, *PAIR) else valid
+    return drop_repeats(valid, PAIR) if has_columns(valid, *PAIR) else valid
 
 
 def _share_students(performance: DataFrame, students: DataFrame | None) -> bool:

@@ -46,11 +46,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, which runs no job. After a join it is far too high."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_repeatable(rows: DataFrame) -> bool:
+    """Whether the rows are computed without chance or generated ids."""
+    return rows._jdf.queryExecution().optimizedPlan().deterministic()
+
+
 def spread_over_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out by a unique ``key`` an input that is too small to give every core a file split.
 

@@ -66,5 +66,4 @@ def store(rows: DataFrame) -> DataFrame:
 
 def store_if_shuffled(rows: DataFrame) -> DataFrame:
     """Rows fit to be read several times: stored if computing them takes a shuffle."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return store(rows) if "Exchange hashpartitioning" in plan else rows
+    return store(rows) if takes_shuffle(rows) else rows

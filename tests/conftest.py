@@ -8,12 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.operators import joins
+from rollbook.operators import joins, sieves
 from rollbook.session import build_session
 from rollbook.sources.catalog import Database
 from rollbook.sources.folders import Folder
 from rollbook.sources.jdbc import SqlDatabase
 from tests.awkward import awkward_tables, write_data_folder
+from tests.volumes import tidy_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +54,12 @@ def awkward_data(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def tidy_data(tmp_path_factory) -> str:
+    """A data folder in which few marks have a fault."""
+    return write_data_folder(tmp_path_factory.mktemp("tidy"), tidy_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""
@@ -96,3 +103,10 @@ def no_broadcasts(settings, monkeypatch):
     """Treat every table as too large to broadcast, and even a few rows as worth slicing."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 2)
+
+
+@pytest.fixture
+def all_large(settings, monkeypatch):
+    """Treat every table with rows as too large to broadcast, and as worth sparing a shuffle."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(sieves, "WORTH_SIEVING_BYTES", 1)
