@@ -16,6 +16,36 @@ from tests.comparing import csv_lines, recorded_plans, rows_of
 from tests.volumes import MARKS, counted_shuffles, marks_of
 
 
+def test_a_few_line_breaks_do_not_shuffle_the_other_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_SHUFFLED_RECORDS", 0)
+    values = ["two\n\nparts" if number % 4000 == 9 else str(number) for number in range(12_000)]
+    (tmp_path / "rows.csv").write_text("a\n\n" + "".join(f'"{value}"\n' for value in values))
+    with counted_shuffles("text") as counts:
+        table = csv_files.read_csv(spark, str(tmp_path))
+    assert rows_of(table) == list(enumerate(values)) and 0 < sum(counts) < 100
+
+
+@pytest.mark.parametrize("listed", [0, 40, 512])
+def test_listing_the_pieces_changes_no_record(spark, settings, tmp_path, monkeypatch, listed):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(csv_records, "MAX_LISTED_PIECES", listed)
+    forms = ["x", '5" disk', '"a\nb"', '"a\n","\nb"', '"' + "long\n" * 150 + '"']
+    records = Random(0).choices(forms, [60, 10, 10, 5, 1], k=600)
+    for start in range(0, 600, 150):
+        (tmp_path / f"{start:03d}.csv").write_text("\n".join(records[start : start + 150]))
+    found = rows_of(csv_records.read_records(spark, str(tmp_path)), "place", "text")
+    assert [text for _, text in found] == records
+
+
+@pytest.mark.parametrize("rows_per_gap", [0, 1000])
+def test_closing_the_gaps_gives_the_rank(spark, monkeypatch, rows_per_gap):
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_GAP", rows_per_gap)
+    places = sorted({*Random(0).sample(range(-700, 700), 900), *range(900, 1100), 1500, 2**62})
+    table = literal_table(spark, zip(places[::-1]), "place bigint")
+    closed = ordering.with_gaps_closed(table, "rank", order="place", block_bits=9)
+    assert rows_of(closed) == [(place, rank) for rank, place in enumerate(places)]
+
+
 def test_finding_the_headers_sorts_no_records(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("\na\n1\n2\n")
     with recorded_plans() as plans:
