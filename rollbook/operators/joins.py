@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import column, quoted
 from rollbook.operators.columns import LINE_ID, has_columns, literal_table, rename_columns
-from rollbook.session import estimated_bytes, shuffle_partitions
+from rollbook.operators.sieves import Sieve, worth_sieving
+from rollbook.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from rollbook.sources.scratch import store
 
 KEY_ROWS = "_key_rows"
@@ -40,7 +41,7 @@ _known_crowding: WeakKeyDictionary[DataFrame, dict[str, dict[int, int]]] = WeakK
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(table.sparkSession)
     return limit >= 0 and estimated_bytes(table) <= limit
 
 
@@ -180,6 +181,18 @@ def anti_join(
     return _join_to_unique(rows, parent_keys, keys, "left_anti", null_safe, key_source)
 
 
+def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sieve:
+    """A sieve for the rows of either side that may find a partner, where few of them do.
+
+    It catches all rows if their join is cheap as it is. The keys must have the same types.
+    """
+    if fits_broadcast(right) or not (worth_sieving(left) or worth_sieving(right)):
+        return Sieve()
+    if fits_broadcast(left):
+        return Sieve.of(left.select(*map(quoted, keys)), keys)
+    return Sieve.of_shared(left, right, keys)
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the part of ``table`` that shares a key with ``rows``, for a join between them.
 

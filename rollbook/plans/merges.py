@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from rollbook.operators import checks
 from rollbook.operators.columns import LINE_ID
 from rollbook.operators.duplicates import keep_first
-from rollbook.operators.joins import lookup, narrowed_to, semi_join
+from rollbook.operators.joins import fits_broadcast, lookup, narrowed_to, semi_join, shared_keys
 from rollbook.operators.ordering import with_running_total
+from rollbook.operators.sieves import Sieve
 from rollbook.plans import quarantine
 from rollbook.plans.ingest import POSITION, records_of
 from rollbook.plans.records import MARK_COLUMNS, MEASURES, PAIR, STUDENT_COLUMNS, STUDENT_DETAILS
@@ -130,6 +131,13 @@ class CurrentMarks:
         )
 
 
+def _pair_with_some(marks: DataFrame, students: DataFrame) -> DataFrame:
+    """``pair_with_students`` for a part of the students, without shuffling the others' marks."""
+    if not fits_broadcast(students):
+        marks = Sieve.of(students.select("student_id"), ["student_id"]).caught(marks)
+    return quarantine.pair_with_students(marks, students)
+
+
 class IncrementalFact:
     """The quarantine job's fact table, kept current delivery by delivery.
 
@@ -156,9 +164,12 @@ class IncrementalFact:
         def admit_marks() -> None:
             held = old_marks.select(*PAIR, F.col(LINE_ID).alias("held"))
             held = narrowed_to(held, performance, PAIR)
-            offered = quarantine.first_valid_marks(performance)
+            sieve = shared_keys(performance, held, PAIR)
+            offered, unopposed = sieve.split(quarantine.first_valid_marks(performance))
+            held = sieve.caught(held)
             compared = lookup(offered, held, PAIR, null_safe=True, key_source=performance)
-            self.marks.commit(after, compared.where(f"held IS NULL OR {LINE_ID} < held"))
+            winners = compared.where(f"held IS NULL OR {LINE_ID} < held").drop("held")
+            self.marks.commit(after, unopposed.union(winners))
 
         def admit_students() -> None:
             complete = quarantine.clean_students(students)
@@ -169,10 +180,12 @@ class IncrementalFact:
         new_marks = self.marks.change(after).drop("deleted")
         new_students = self.students.change(after).drop("deleted")
 
-        of_new_students = quarantine.pair_with_students(self.marks.read(after), new_students)
+        of_new_students = _pair_with_some(self.marks.read(after), new_students)
         their_students = narrowed_to(old_students, new_marks, ["student_id"])
-        of_old_students = quarantine.pair_with_students(new_marks, their_students)
-        displaced = semi_join(self.fact.read(before), new_marks, PAIR, null_safe=True)
+        of_old_students = _pair_with_some(new_marks, their_students)
+        old_fact, new_pairs = self.fact.read(before), new_marks.select(*PAIR)
+        contested = shared_keys(old_fact, new_pairs, PAIR).caught
+        displaced = semi_join(contested(old_fact), contested(new_pairs), PAIR, null_safe=True)
         self.fact.commit(after, of_new_students.unionByName(of_old_students), deleted=displaced)
         effect = F.when(F.col("deleted"), "deleted").otherwise("inserted")
         return self.fact.change(after).withColumn("effect", effect).drop("deleted")

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.columns import literal_table
 from rollbook.operators.duplicates import keep_first
-from rollbook.operators.joins import anti_join, semi_join
+from rollbook.operators.joins import anti_join, fits_broadcast, semi_join
+from rollbook.operators.sieves import Sieve, worth_sieving
 from rollbook.sources.folders import Folder
 
 # Every so many changes a keyed table is written whole, if they have grown to a share of its size.
@@ -78,6 +79,15 @@ class VersionedTable:
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """One row per key. After large changes, only the keys written twice are shuffled."""
+        both = base.union(changes)
+        if fits_broadcast(changes.select(*self.keys)) or not worth_sieving(both):
+            return self._winners(base, changes)
+        sieve = Sieve.of_repeats(both, self.keys)
+        _, settled = sieve.split(both)
+        return settled.union(self._winners(sieve.caught(base), sieve.caught(changes)))
+
+    def _winners(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """One row per key. Only the keys that occur in the changes are grouped."""
         if self.lowest:
             contested = semi_join(base, changes, self.keys, null_safe=True)

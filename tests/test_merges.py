@@ -7,9 +7,10 @@ from datetime import datetime
 import pytest
 
 from rollbook.plans.merges import CurrentMarks, IncrementalFact, MarksArchive
-from rollbook.queries import files_sql, quarantine_sql
+from rollbook.queries import files, files_sql, quarantine_sql
 from rollbook.queries.tables import DataFolder
 from tests.comparing import assert_matches_sql, numbered, rows_of
+from tests.volumes import MARKS, counted_shuffles
 
 
 def test_only_missing_deliveries_are_appended(spark, database):
@@ -63,3 +64,18 @@ def test_the_refreshed_fact_table_equals_a_rebuilt_one(spark, folder, awkward_da
     store.merge(*second)
     assert effects == {"inserted", "deleted"} and store.merge(*inputs).count() == 0
     assert_matches_sql(store.fact.read(), quarantine_sql.QUARANTINE_ETL, awkward_data)
+
+
+def test_a_large_delivery_shuffles_each_mark_about_once(spark, tidy_data, all_large):
+    with counted_shuffles("paper_id") as counts:
+        changes = files.incremental_fact_refresh(spark, tidy_data)
+    assert_matches_sql(changes, files_sql.INCREMENTAL_FACT_REFRESH, tidy_data)
+    assert {row.effect for row in changes.collect()} == {"inserted", "deleted"}
+    assert sum(counts) < 1.2 * MARKS
+
+
+def test_large_awkward_deliveries_give_the_rebuilt_table(spark, folder, awkward_data, all_large):
+    inputs, store = DataFolder(spark, awkward_data).marks_and_students(), IncrementalFact(folder)
+    for part in (1, 0):
+        store.merge(*[rows.where(f"pmod(line_id, 2) = {part}") for rows in inputs])
+    assert_matches_sql(store.fact.read(), quarantine_sql.QUARANTINE_ETL, awkward_data)
