@@ -181,6 +181,21 @@ def anti_join(
     return _join_to_unique(rows, parent_keys, keys, "left_anti", null_safe, key_source)
 
 
+def split_by_parent(
+    rows: DataFrame, parent: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``semi_join`` and the ``anti_join`` of rows of which most have their parent.
+
+    Between large tables the missing keys are found first, and only their rows are joined.
+    """
+    sieve, known = Sieve(), parent.select(*map(quoted, keys))
+    if not fits_broadcast(known) and worth_sieving(rows):
+        wanted = rows.select(*map(quoted, keys)).distinct()
+        sieve = Sieve.of(_equi_join(wanted, known.distinct(), keys, "left_anti", False), keys)
+    doubtful, sure = sieve.split(rows)
+    return sure.union(semi_join(doubtful, parent, keys)), anti_join(doubtful, parent, keys)
+
+
 def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sieve:
     """A sieve for the rows of either side that may find a partner, where few of them do.
 

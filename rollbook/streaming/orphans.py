@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.columns import LINE_ID, complete_rows
-from rollbook.operators.joins import anti_join, lookup, narrowed_to, semi_join
+from rollbook.operators.joins import lookup, narrowed_to, semi_join, split_by_parent
 from rollbook.plans.records import PERFORMANCE_SCHEMA
 from rollbook.session import run_together
 from rollbook.sources.folders import Folder
@@ -56,8 +56,8 @@ class WaitingRoom:
         marks = rows.where("is_mark").drop("is_mark")
         registered = narrowed_to(self.registered.read(batch), marks, STUDENT)
         released = semi_join(self.waiting.read(batch - 1), self.registered.change(batch), STUDENT)
-        admitted = semi_join(marks, registered, STUDENT).unionByName(released)
-        held = anti_join(marks, registered, STUDENT)
+        on_time, held = split_by_parent(marks, registered, STUDENT)
+        admitted = on_time.unionByName(released)
         run_together(
             self.folder.spark,
             {

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from rollbook.queries import streams_sql
+from rollbook.queries.streams import stream_orphan_marks
 from rollbook.queries.tables import SCHEMAS, DataFolder
 from rollbook.streaming import marks
 from rollbook.streaming.orphans import WaitingRoom
@@ -15,6 +16,7 @@ from rollbook.streaming.runner import STATE_SETTINGS, read_stream
 from rollbook.streaming.uploads import UploadIngest
 from tests.awkward import awkward_tables, write_table
 from tests.comparing import assert_matches_sql, values_of
+from tests.volumes import MARKS, counted_shuffles
 
 TABLES = awkward_tables()
 LONG_AGO = 10**9
@@ -106,3 +108,15 @@ def test_a_running_stream_keeps_its_state_on_disk_and_its_table_current(spark, f
     finally:
         query.stop()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_the_marks_of_registered_students_are_accepted_unshuffled(spark, tidy_data, all_large):
+    with counted_shuffles("paper_name") as counts:
+        report = stream_orphan_marks(spark, tidy_data)
+    assert_matches_sql(report, streams_sql.STREAM_ORPHAN_MARKS, tidy_data)
+    assert 0 < sum(counts) < MARKS / 10
+
+
+def test_a_large_awkward_batch_keeps_all_its_orphans(spark, awkward_data, all_large):
+    report = stream_orphan_marks(spark, awkward_data)
+    assert_matches_sql(report, streams_sql.STREAM_ORPHAN_MARKS, awkward_data)
