@@ -25,13 +25,18 @@ MAX_SHUFFLED_RECORDS = 2**19
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+RECORDS_PER_FILE = 500_000
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+
+def write_csv(rows: DataFrame, folder: str, *, cut_files: bool = True) -> None:
     """Replace ``folder`` with UTF-8 CSV files, each with a header, even if there are no rows.
 
     If ``rows`` is sorted, reading the files in the order of their names gives that order.
+    Most readers cannot split a file whose fields may hold line breaks, so none gets more than
+    ``RECORDS_PER_FILE`` unless ``cut_files`` is off.
     """
     writer = nans_to_nulls(rows).write.mode("overwrite").options(**_DIALECT)
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE if cut_files else 0)
     writer.csv(folder, header=True, emptyValue="", lineSep="\n")
 
 
@@ -51,7 +56,7 @@ def write_sorted_csv(
     """
     stored = ScratchTable(rows, count=F.count("*"))
     unsorted = stored.rows.coalesce(1) if single_file else stored.rows
-    write_csv(present(unsorted.orderBy(*order)), folder)
+    write_csv(present(unsorted.orderBy(*order)), folder, cut_files=not single_file)
     return stored.rows, stored.totals["count"]
 
 

@@ -274,3 +274,13 @@ def test_a_line_id_that_does_not_identify_the_rows_is_refused(spark, tmp_path):
 def test_a_missing_input_is_an_error(spark, tmp_path, source):
     with pytest.raises(MissingInputError):
         open_input(spark, source.format(tmp_path))
+
+
+def test_a_long_export_is_cut_into_files_unless_one_is_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 10)
+    rows, cut, whole = spark.range(0, 115, 1, 1), tmp_path / "cut", tmp_path / "whole"
+    write_csv(rows, str(cut))
+    csv_files.write_sorted_csv(rows, str(whole), ["id"], lambda r: r, single_file=True)
+    assert [len(list(folder.glob("part-*"))) for folder in (cut, whole)] == [12, 1]
+    assert csv_lines(cut) == csv_lines(whole) == [["id"], *([str(n)] for n in range(115))]
+    assert read_export(spark, str(cut), rows.schema).rdd.getNumPartitions() > 1
