@@ -51,3 +51,24 @@ def test_finding_the_headers_sorts_no_records(spark, tmp_path):
     with recorded_plans() as plans:
         assert rows_of(csv_files.read_csv(spark, str(tmp_path)), "a") == [("1",), ("2",)]
     assert not any("SortAggregate" in plan and "text#" in plan for plan in plans)
+
+
+def test_numbered_marks_are_not_sorted_again(spark, settings, tidy_data, tmp_path, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"})
+    monkeypatch.setattr(ordering, "WORTH_CHAINING_BYTES", 0)
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 5)
+    marks = marks_of(spark, tidy_data)
+    database = Database(spark, "numbered_marks", str(tmp_path / "my tablés"))
+    cleaned = database.replace("cleaned", audit.cleaned_performance(marks.repartition(3)))
+    with counted_shuffles("paper_name") as counts:
+        audit.write_cleaned_csv(cleaned, str(tmp_path))
+    written = [(line[0], line[2]) for line in csv_lines(tmp_path / audit.CLEAN_CSV)[1:]]
+    assert counts == [0] and len(cleaned.inputFiles()) == 12 and len(written) == MARKS
+    assert written == [row[1:] for row in rows_of(marks, "line_id", "student_id", "paper_id")]
+
+
+def test_rows_that_are_not_stored_in_order_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "WORTH_CHAINING_BYTES", 0)
+    mixed = spark.range(0, 100, 1, 3).selectExpr("id * 7 % 100 AS row_index")
+    for rows in (mixed, store(mixed)):
+        assert [index for (index,) in ordering.sorted_by_index(rows).collect()] == list(range(100))
