@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.operators import joins, sieves
+from rollbook.operators import joins, ordering, sieves
 from rollbook.session import build_session
 from rollbook.sources.catalog import Database
 from rollbook.sources.folders import Folder
@@ -110,3 +110,4 @@ def all_large(settings, monkeypatch):
     """Treat every table with rows as too large to broadcast, and as worth sparing a shuffle."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
     monkeypatch.setattr(sieves, "WORTH_SIEVING_BYTES", 1)
+    monkeypatch.setattr(ordering, "WORTH_CHAINING_BYTES", 1)
