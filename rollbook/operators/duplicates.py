@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.cells import column, quoted
+from rollbook.functions.cells import column, is_floating, quoted
 from rollbook.functions.text import collation_key
 from rollbook.operators.columns import LINE_ID, nans_to_nulls, require_fields, source_columns
 from rollbook.operators.joins import lookup
@@ -46,9 +46,19 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def distinct_rows(rows: DataFrame, count_as: str = "copies") -> DataFrame:
     """Each distinct combination of the source columns, with its first ``line_id`` and its count."""
     names = [quoted(name) for name in source_columns(rows)]
-    groups = nans_to_nulls(rows).groupBy(*names)
-    counted = groups.agg(F.min(LINE_ID).alias(LINE_ID), F.count("*").alias(count_as))
-    return counted.select(LINE_ID, *names, count_as)
+    rows = nans_to_nulls(rows)
+
+    def counted(some: DataFrame) -> DataFrame:
+        totals = F.min(LINE_ID).alias(LINE_ID), F.count("*").alias(count_as)
+        return some.groupBy(*names).agg(*totals).select(LINE_ID, *names, count_as)
+
+    if not worth_sieving(rows):
+        return counted(rows)
+    suspects, single = Sieve.of_repeats(rows, source_columns(rows)).split(rows)
+    # Grouping turns -0.0 into 0.0, and so does adding zero.
+    floating = filter(is_floating, rows.schema)
+    unsigned = {f.name: column(f.name) + F.lit(0).cast(f.dataType) for f in floating}
+    return counted(suspects).union(single.withColumns(unsigned).select(LINE_ID, *names, F.lit(1)))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from rollbook.operators import duplicates, ordering
 from rollbook.operators.columns import literal_table
 from tests.comparing import numbered, rows_of, values_of
+from tests.volumes import shuffled_rows
 
 BIGINTS = st.integers(-(2**63), 2**63 - 1) | st.integers(-5, 5)
 
@@ -68,3 +69,13 @@ def test_head_and_integer_keys_follow_input_order(spark):
     assert rows_of(ordering.head(table, 2)) == [(0, 0, "z"), (1, 1, None)]
     assert ordering.head(table, 9).count() == 5
     assert rows_of(ordering.integer_keys(table, "name", "key")) == [("a", 2), ("m", 3), ("z", 1)]
+
+
+def test_only_rows_with_copies_are_grouped_in_a_large_table(spark, all_large):
+    rows = [("a", nan), ("a", None), (None, 0.0), (None, -0.0), ("b", -0.0)]
+    rows += [("c", float(number)) for number in range(2000)]
+    distinct = duplicates.distinct_rows(numbered(spark, rows, "name string, marks double"))
+    expected = [(0, "a", None, 2), (2, None, 0.0, 2), (4, "b", 0.0, 1)]
+    expected += [(line, *row, 1) for line, row in enumerate(rows[5:], 5)]
+    assert repr(rows_of(distinct)) == repr(expected) and distinct.dtypes[-1] == ("copies", "bigint")
+    assert 0 < shuffled_rows(distinct, "name") < 100
