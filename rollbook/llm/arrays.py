@@ -31,6 +31,20 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def distinct_and_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among non-negative 64-bit keys, ascending, and each key's place there."""
+    width = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + width > 63:
+        return np.unique(keys, return_inverse=True)
+    # Sorting values that carry their position is several times faster than ``argsort``.
+    tagged = keys << width | np.arange(len(keys))
+    tagged.sort()
+    ascending, places = tagged >> width, np.empty(len(keys), np.int64)
+    is_new = np.diff(ascending, prepend=-1) > 0
+    places[tagged & ((1 << width) - 1)] = np.cumsum(is_new) - 1
+    return ascending.compress(is_new), places
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start, start + 1, ...`` of several ranges, one range after another."""
     bounds = bounds_of(lengths)

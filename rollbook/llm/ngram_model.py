@@ -32,8 +32,9 @@ from rollbook.llm.parcels import (
     sorted_by_shard,
 )
 from rollbook.llm.tasks import map_batches, whole_text
+from rollbook.operators.columns import union_all
 from rollbook.operators.joins import lookup
-from rollbook.session import changed_settings, shuffle_partitions
+from rollbook.session import changed_settings, estimated_bytes, shuffle_partitions
 from rollbook.sources.folders import Folder
 from rollbook.sources.scratch import fresh_folder, store
 
@@ -42,6 +43,11 @@ DISCOUNT = 0.9
 SHARD_TOKENS = 2**20
 RANKED_WORDS = 2**20
 
+# The n-grams of a text take several times its size on their way to the shards. A larger corpus is
+# therefore scored in lots, each of which frees its shuffle files before the next one starts.
+ONE_LOT_BYTES = 32 * 2**20
+LOTS = 2
+
 _REQUESTS_AT_ONCE = 2**16
 _NULL_KEY = -(2**63)
 _FOR_CONTEXT, _FOR_WORD = 1, 2
@@ -58,11 +64,13 @@ def _requests(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> I
     layout = shared.value
     for block in text_blocks(batches):
         grams, texts = layout.grams(block["text"])
-        shards, homes = layout.shard_of(grams[0], grams[-1]), layout.home_of(grams[:-1])
+        shards = layout.shard_of(grams[0], grams[-1])
+        homes, spread = shards.copy(), np.flatnonzero(layout.is_spread(grams[0]))
+        homes[spread] = layout.home_of(grams[:-1].take(spread, axis=1))
         apart = shards != homes
         parts = np.where(apart, _FOR_WORD, _FOR_WORD | _FOR_CONTEXT)
         asked = np.vstack([*[block[name].to_numpy()[texts] for name in _DOCUMENT], parts, grams])
-        at_home = asked[:, apart]
+        at_home = asked.compress(apart, axis=1)
         at_home[len(_DOCUMENT)], at_home[-1] = _FOR_CONTEXT, BOUNDARY
         yield send(shards, asked)
         yield send(homes[apart], at_home)
@@ -149,6 +157,15 @@ class NgramModel:
         save_arrays(f"{folder.uri()}/layout.arrow", arrays)
         return cls(spark, folder.path)
 
+    def _sums(self, rows: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
+        """Each ``_DOCUMENT`` among the rows, with its ``_SUMS``."""
+        requests = sorted_by_shard(map_batches(rows, PARCELS, partial(_requests, layout)))
+        answer = partial(_answers, self._uri, layout, shuffle_partitions(rows.sparkSession))
+        answers = sorted_by_shard(map_batches(requests, PARCELS, answer))
+        columns = ", ".join(f"{name} bigint" for name in _DOCUMENT + _SUMS)
+        sums = map_batches(answers, columns, _partial_sums).groupBy(_DOCUMENT)
+        return sums.agg(*[F.sum(name).alias(name) for name in _SUMS])
+
     def score(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
         """For every row its integer ``key``, which may be null or repeated, and no more than:
 
@@ -166,12 +183,11 @@ class NgramModel:
         rows = lookup(rows, repeated, ["id"]).select("id", variant, "text")
 
         layout = docs.sparkSession.sparkContext.broadcast(self.layout)
-        requests = sorted_by_shard(map_batches(rows, PARCELS, partial(_requests, layout)))
-        answer = partial(_answers, self._uri, layout, shuffle_partitions(docs.sparkSession))
-        answers = sorted_by_shard(map_batches(requests, PARCELS, answer))
-        columns = ", ".join(f"{name} bigint" for name in _DOCUMENT + _SUMS)
-        sums = map_batches(answers, columns, _partial_sums).groupBy(_DOCUMENT)
-        sums = sums.agg(*[F.sum(name).alias(name) for name in _SUMS])
+        count = LOTS if estimated_bytes(docs) > ONE_LOT_BYTES else 1
+        lots = [rows.where(F.pmod(F.xxhash64(*_DOCUMENT), count) == lot) for lot in range(count)]
+        with changed_settings(docs.sparkSession, _FREE_SHUFFLES_EARLY):
+            earlier = [store(self._sums(lot, layout)) for lot in lots[:-1]]
+        sums = union_all([*earlier, self._sums(lots[-1], layout)])
         return sums.select("*", F.explode(F.sequence(F.lit(1), "copies"))).select(
             F.nullif("id", F.lit(_NULL_KEY)).alias(key),
             F.expr("tokens DIV copies AS n_tokens"),

@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
-from rollbook.llm.arrays import bounds_of, run_bounds
+from rollbook.llm.arrays import bounds_of, distinct_and_places, run_bounds
 from rollbook.llm.ngram_shards import FIRST_HASH, Layout
 from rollbook.llm.succinct import EliasFano, PackedInts
 
@@ -91,8 +91,9 @@ class Level:
         nodes = np.full(len(parents), -1)
         asked = np.flatnonzero((parents >= 0) & (words >= 0))
         # Common n-grams are searched for once, and in order, which keeps the reads close together.
-        pairs, numbers = np.unique(parents[asked] << 32 | words[asked], return_inverse=True)
-        nodes[asked] = self._search(pairs >> 32, pairs & 0xFFFFFFFF)[numbers]
+        width = int(words.max(initial=0)).bit_length()
+        pairs, numbers = distinct_and_places(parents[asked] << width | words[asked])
+        nodes[asked] = self._search(pairs >> width, pairs & ((1 << width) - 1))[numbers]
         return nodes
 
     def _search(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -135,9 +136,9 @@ class CountedTrie:
         keys, nodes = np.arange(len(self.words)), numbers[0].astype(np.int64)
         for depth, earlier in enumerate(numbers[:-1]):
             if depth:
-                keys, nodes = np.unique(nodes * self.width + earlier, return_inverse=True)
+                keys, nodes = distinct_and_places(nodes * self.width + earlier)
             pairs = (nodes * self.width + numbers[-1])[: len(counts)]
-            self.depths.append(_Depth(keys, nodes, *np.unique(pairs, return_inverse=True)))
+            self.depths.append(_Depth(keys, nodes, *distinct_and_places(pairs)))
 
         # Below the highest order, a word counts once for each longer context it followed.
         examples = np.arange(len(counts))

@@ -25,6 +25,8 @@ _PARCEL_COLUMNS = 2**13
 
 def send(shards: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
     """In a task, the ``PARCELS`` that address each column of the matrix to its shard."""
+    # Given any other layout, ``take`` would copy the whole matrix for each parcel.
+    matrix = np.ascontiguousarray(matrix)
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     bounds = run_bounds(shards[order], np.arange(len(order)) // _PARCEL_COLUMNS)
     parts = [matrix.take(order[start:end], axis=1).ravel() for start, end in pairwise(bounds)]

@@ -13,13 +13,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm import queries
+from rollbook.llm import ngram_model, queries
+from rollbook.llm.arrays import distinct_and_places
 from rollbook.llm.corpus import read_table
 from rollbook.llm.ngram_model import DISCOUNT, NgramModel
 from rollbook.llm.ngram_trie import STEPS_PER_DECADE
 from rollbook.llm.succinct import EliasFano
 from tests.comparing import rows_of
 from tests.llm.odd_rows import ODD_ROWS, in_order, texts_table
+from tests.volumes import shuffled_rows
 
 
 class PlainModel:
@@ -79,6 +81,14 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(values, targets):
     assert (sequence.find(targets) >= 0).tolist() == np.isin(targets, values).tolist()
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(0, 40), max_size=80), st.sampled_from([0, 50, 51, 57]))
+def test_distinct_keys_are_numbered_whatever_their_size(values, shift):
+    keys = np.array(values, np.int64) << shift
+    distinct, places = distinct_and_places(keys)
+    assert distinct.tolist() == sorted(set(keys)) and distinct[places].tolist() == keys.tolist()
+
+
 def test_elias_fano_is_compact():
     values = np.sort(np.random.default_rng(0).integers(0, 2**20, 2**14))
     assert EliasFano.of(values).words.nbytes * 8 / len(values) < 8.1
@@ -132,3 +142,13 @@ def test_a_model_of_nothing_and_a_folder_in_use(spark, odd, tmp_path):
     assert in_order(scored, "perplexity") == [1, 1]
     with pytest.raises(FileExistsError):
         NgramModel.fit(odd, str(tmp_path))
+
+
+def test_a_large_corpus_is_scored_in_lots_with_the_same_scores(spark, odd, monkeypatch):
+    model = NgramModel.fit(odd)
+    docs = odd.select("doc_id", "text").union(spark.range(100, 300).selectExpr("id", "string(id)"))
+    at_once = model.score(docs)
+    monkeypatch.setattr(ngram_model, "ONE_LOT_BYTES", 0)
+    in_lots = model.score(docs)
+    assert rows_of(in_lots) == rows_of(at_once)
+    assert 0 < shuffled_rows(in_lots, "variant") < 0.7 * shuffled_rows(at_once, "variant")
