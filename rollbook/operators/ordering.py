@@ -7,6 +7,7 @@ are numbered within their block, and each block starts where the earlier ones en
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
@@ -18,11 +19,13 @@ from rollbook.functions.cells import column
 from rollbook.operators.coercion import apply_schema
 from rollbook.operators.columns import LINE_ID, available_columns, literal_table, union_all
 from rollbook.operators.joins import fits_broadcast
-from rollbook.session import estimated_bytes
+from rollbook.session import estimated_bytes, shuffle_partitions
 from rollbook.sources.scratch import ScratchTable, store, takes_shuffle
 
 BLOCK_BITS = 18
 MAX_LISTED_BLOCKS = 20_000
+MAX_BROADCAST_BLOCKS = 2**20
+SORTED_ROWS_PER_TASK = 2**20
 MIN_ROWS_PER_GAP = 1000
 
 MAX_CHAINED_FILES = 1000
@@ -50,23 +53,39 @@ def with_checked_line_id(rows: DataFrame, further_ids: Sequence[str] = ()) -> Da
     return rows
 
 
-def _block_starts(blocks: DataFrame, sections: Sequence[str], bits: int) -> DataFrame:
-    """``(*sections, _block, _start)`` from ``(*sections, _block, _size)``.
+def _block_starts(blocks: DataFrame, sections: Sequence[str], bits: int) -> tuple[DataFrame, int]:
+    """``(*sections, _block, _start)`` and a row count, from ``(*sections, _block, _size, _rows)``.
 
-    A short list is summed on the spot and broadcast. A longer one is again a table ordered by
-    a unique integer, of ``bits`` bits, and is summed as one.
+    A short list is summed on the spot. A longer one is again a table ordered by a unique integer,
+    of ``bits`` bits, and is summed as one. Up to ``MAX_BROADCAST_BLOCKS`` starts are broadcast.
     """
     listed = sorted(blocks.take(MAX_LISTED_BLOCKS + 1))
     if len(listed) <= MAX_LISTED_BLOCKS:
         starts = accumulate((block["_size"] for block in listed), initial=0)
-        rows = [(*block[:-1], start) for block, start in zip(listed, starts)]
-        table = literal_table(blocks.sparkSession, rows, blocks.schema)
-        return F.broadcast(table.withColumnRenamed("_size", "_start"))
+        rows = [(*block[:-2], start) for block, start in zip(listed, starts)]
+        table = literal_table(blocks.sparkSession, rows, blocks.drop("_rows").schema)
+        row_count = sum(block["_rows"] for block in listed)
+        return F.broadcast(table.withColumnRenamed("_size", "_start")), row_count
     if bits <= 0:
         raise ValueError(f"too many different values of {list(sections)} to number by")
-    stored = store(blocks).toDF(*sections, "_inner_block", "_rows")
-    summed = _total_before(stored, stored, sections, "_inner_block", F.col("_rows"), bits)
-    return summed.select(*sections, "_inner_block", "_before").toDF(*sections, "_block", "_start")
+    stored = ScratchTable(blocks, blocks=F.count("*"), row_count=F.sum("_rows"))
+    inner = stored.rows.drop("_rows").toDF(*sections, "_inner_block", "_weight")
+    summed = _total_before(inner, inner, sections, "_inner_block", F.col("_weight"), bits)
+    table = summed.select(*sections, "_inner_block", "_before").toDF(*sections, "_block", "_start")
+    if stored.totals["blocks"] <= MAX_BROADCAST_BLOCKS:
+        table = F.broadcast(store(table))
+    return table, stored.totals["row_count"]
+
+
+def _dealt(rows: DataFrame, row_count: int, key: Sequence[str], in_order: bool) -> DataFrame:
+    """Shuffle by ``key``, for a large table into as many tasks as can each sort in memory."""
+    spark = rows.sparkSession
+    deal = rows.repartitionByRange if in_order else rows.repartition
+    tasks = math.ceil(row_count / SORTED_ROWS_PER_TASK)
+    # Left to itself, Spark merges partitions by their compressed size, down to one for each core.
+    if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return deal(tasks, *key)
+    return deal(*key)
 
 
 def _total_before(
@@ -80,20 +99,24 @@ def _total_before(
 ) -> DataFrame:
     """Add ``_before``, the sum of ``weight`` over all earlier rows."""
     block = F.shiftright(column(order).cast("bigint"), BLOCK_BITS).alias("_block")
-    blocks = counted.groupBy(*sections, block).agg(F.sum(weight).alias("_size"))
-    starts = _block_starts(blocks, sections, bits - BLOCK_BITS)
+    sizes = F.sum(weight).alias("_size"), F.count("*").alias("_rows")
+    blocks = counted.groupBy(*sections, block).agg(*sizes)
+    starts, row_count = _block_starts(blocks, sections, bits - BLOCK_BITS)
+    key = [*sections, "_block"]
     so_far = (
-        Window.partitionBy(*sections, "_block")
+        Window.partitionBy(*key)
         .orderBy(column(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+
+    def summed(blocked: DataFrame) -> DataFrame:
+        dealt = _dealt(blocked, row_count, key, in_order)
+        return dealt.withColumn("_within", F.sum(weight).over(so_far) - weight)
+
     blocked = rows.select("*", block)
-    if in_order:
-        blocked = blocked.repartitionByRange(*sections, "_block")
-    within = blocked.withColumn("_within", F.sum(weight).over(so_far) - weight)
-    return within.join(starts, [*sections, "_block"]).select(
-        *map(column, rows.columns), F.expr("_start + _within").alias("_before")
-    )
+    # A join that is no broadcast can share a shuffle by hash, but would undo one by range.
+    placed = summed(blocked.join(starts, key)) if in_order else summed(blocked).join(starts, key)
+    return placed.select(*map(column, rows.columns), F.expr("_start + _within").alias("_before"))
 
 
 def with_row_index(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from rollbook.operators import ordering
 from rollbook.queries import audit, audit_sql
 from tests.comparing import assert_matches_sql
 from tests.volumes import MARKS, counted_shuffles
@@ -20,3 +24,27 @@ def test_the_ledgers_of_large_awkward_tables_are_exact(spark, awkward_data, all_
         (audit.audit_counseling, audit_sql.AUDIT_COUNSELING),
     ]:
         assert_matches_sql(query(spark, awkward_data), sql, awkward_data)
+
+
+@pytest.mark.parametrize(("broadcast_blocks", "shuffles"), [(MARKS, 1), (0, 2)])
+def test_too_many_blocks_to_list_do_not_undo_the_order(
+    spark, tidy_data, all_large, monkeypatch, broadcast_blocks, shuffles
+):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 5)
+    monkeypatch.setattr(ordering, "MAX_LISTED_BLOCKS", 20)
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    monkeypatch.setattr(ordering, "SORTED_ROWS_PER_TASK", MARKS // 10)
+    with counted_shuffles("paper_id") as counts:
+        cleaned = audit.audit_etl(spark, tidy_data)
+    assert_matches_sql(cleaned, audit_sql.AUDIT_ETL, tidy_data)
+    assert sum(counts) < (shuffles + 0.2) * MARKS
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_the_rows_that_one_task_sorts_are_bounded(spark, monkeypatch, in_order):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 2)
+    monkeypatch.setattr(ordering, "SORTED_ROWS_PER_TASK", 200)
+    indexed = ordering.with_row_index(spark.range(6000).toDF("line_id"), in_order=in_order)
+    right = indexed.where("row_index = line_id").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in right.collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 400
