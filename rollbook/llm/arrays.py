@@ -37,12 +37,27 @@ def distinct_and_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if int(keys.max(initial=0)).bit_length() + width > 63:
         return np.unique(keys, return_inverse=True)
     # Sorting values that carry their position is several times faster than ``argsort``.
-    tagged = keys << width | np.arange(len(keys))
+    tagged = keys << width
+    tagged |= np.arange(len(keys))
     tagged.sort()
-    ascending, places = tagged >> width, np.empty(len(keys), np.int64)
-    is_new = np.diff(ascending, prepend=-1) > 0
-    places[tagged & ((1 << width) - 1)] = np.cumsum(is_new) - 1
-    return ascending.compress(is_new), places
+    ascending, is_new = tagged >> width, np.ones(len(keys), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
+    distinct, places = ascending.compress(is_new), ascending
+    numbers = is_new.astype(np.int64)
+    numbers[:1] = 0
+    tagged &= (1 << width) - 1
+    places[tagged] = np.cumsum(numbers, out=numbers)
+    return distinct, places
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit keys, ignoring as many low bits as it takes to number them."""
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    return tagged.view(np.int64)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -70,6 +85,22 @@ def column_hashes(matrix: np.ndarray) -> np.ndarray:
     return reduce(lambda mixed, row: scrambled(mixed ^ row.view(np.uint64)), matrix, 0)
 
 
+def byte_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each range, read eight bytes at a time; seven must follow it."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def pieces(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[places] << (np.maximum(8 - left, 0) << 3).view(np.uint64)
+
+    hashes = scrambled(pieces(starts, lengths)) + lengths.view(np.uint64) * np.uint64(_GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    counts = (lengths[longer] - 1) >> 3
+    owners, offsets = np.repeat(longer, counts), ranges(np.ones_like(counts), counts) << 3
+    further = pieces(starts[owners] + offsets, lengths[owners] - offsets)
+    np.add.at(hashes, owners, scrambled(further ^ scrambled(offsets)))
+    return hashes
+
+
 class RangeHasher:
     """Hashes any range of a sequence in constant time. Equal ranges hash alike, anywhere."""
 

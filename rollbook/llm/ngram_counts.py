@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import column_hashes, row_numbers, run_bounds
+from rollbook.llm.arrays import column_hashes, rough_order, row_numbers, run_bounds
 from rollbook.llm.ngram_shards import BOUNDARY, Layout, summed, text_blocks, tokenise
 from rollbook.llm.ngram_trie import CountedTrie, context_statistics, save_arrays, shard_uri
 from rollbook.llm.parcels import (
@@ -47,8 +47,8 @@ _NOBODY = -1
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     def counted(block: pa.RecordBatch) -> np.ndarray:
-        hashes, numbers, _ = tokenise(block["text"])
-        return np.column_stack([[hashes, np.bincount(numbers)], [BOUNDARY, len(block)]])
+        words = np.unique(tokenise(block["text"])[0], return_counts=True)
+        return np.column_stack([words, [BOUNDARY, len(block)]])
 
     return map(summed, in_bulk(map(counted, text_blocks(batches)), _COLUMNS_AT_ONCE))
 
@@ -79,8 +79,8 @@ def _block_counts(
         is_common = layout.is_spread(grams[0]) & layout.is_spread(grams[-1])
         grams = grams.compress(is_common == common_pairs, axis=1)
         # One sort orders the n-grams by latest word, which compresses well, and joins copies.
-        latest = np.minimum(grams[0], 2**23).view(np.uint64) << np.uint64(40)
-        grams = grams.take(np.argsort(latest | column_hashes(grams) >> np.uint64(24)), axis=1)
+        latest = np.minimum(grams[0], 2**20 - 1).view(np.uint64) << np.uint64(44)
+        grams = grams.take(rough_order(latest | column_hashes(grams) >> np.uint64(20)), axis=1)
         bounds = run_bounds(*grams)
         yield np.vstack([grams.take(bounds[:-1], axis=1), np.diff(bounds)])
 
@@ -150,7 +150,7 @@ def _open_facts(layout: Layout, shard: int, received: pa.Table) -> list[pa.Array
         for part in opened(received):
             needed = part[[0, -2]]
             rare.append(pd.unique(needed[~layout.is_ranked(needed)]))
-            yield part[:, layout.is_spread(part[0])]
+            yield part.compress(layout.is_spread(part[0]), axis=1)
 
     facts = [
         _facts(layout, shard, contexts, len(contexts), totals, types)

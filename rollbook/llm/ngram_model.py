@@ -36,7 +36,7 @@ from rollbook.operators.columns import union_all
 from rollbook.operators.joins import lookup
 from rollbook.session import changed_settings, estimated_bytes, shuffle_partitions
 from rollbook.sources.folders import Folder
-from rollbook.sources.scratch import fresh_folder, store
+from rollbook.sources.scratch import ScratchTable, fresh_folder, store
 
 ORDER = 3
 DISCOUNT = 0.9
@@ -48,10 +48,8 @@ RANKED_WORDS = 2**20
 ONE_LOT_BYTES = 32 * 2**20
 LOTS = 2
 
-_REQUESTS_AT_ONCE = 2**16
 _NULL_KEY = -(2**63)
-_FOR_CONTEXT, _FOR_WORD = 1, 2
-_DOCUMENT, _SUMS = ["id", "variant"], ["copies", "tokens", "known", "base_cost", "cost"]
+_SUMS = ["copies", "tokens", "known", "base_cost", "cost"]
 
 # Logarithms are added up as integers, so that the order of the terms cannot change a sum.
 _BASE_STEPS = 2**32
@@ -60,32 +58,36 @@ _FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled
 
 
 def _requests(shared: Broadcast[Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Parcels of n-grams, each led by its document and the parts of its cost that are wanted."""
+    """Parcels of n-grams, each led by the values that its row has beside the text.
+
+    Where two shards give one part of the cost each, the word of the part that is not wanted goes
+    as its negative complement: the context's latest word, or the next word.
+    """
     layout = shared.value
     for block in text_blocks(batches):
-        grams, texts = layout.grams(block["text"])
+        grams, counts = layout.grams(block["text"])
         shards = layout.shard_of(grams[0], grams[-1])
-        homes, spread = shards.copy(), np.flatnonzero(layout.is_spread(grams[0]))
-        homes[spread] = layout.home_of(grams[:-1].take(spread, axis=1))
-        apart = shards != homes
-        parts = np.where(apart, _FOR_WORD, _FOR_WORD | _FOR_CONTEXT)
-        asked = np.vstack([*[block[name].to_numpy()[texts] for name in _DOCUMENT], parts, grams])
-        at_home = asked.compress(apart, axis=1)
-        at_home[len(_DOCUMENT)], at_home[-1] = _FOR_CONTEXT, BOUNDARY
+        spread = np.flatnonzero(layout.is_spread(grams[0]))
+        homes = layout.home_of(grams[:-1].take(spread, axis=1))
+        differs = homes != shards[spread]
+        documents = [each.to_numpy().repeat(counts) for each in block.drop_columns("text").columns]
+        asked, apart = np.vstack([*documents, grams]), spread[differs]
+        at_home = asked.take(apart, axis=1)
+        at_home[-1], asked[len(documents), apart] = ~BOUNDARY, ~grams[0, apart]
         yield send(shards, asked)
-        yield send(homes[apart], at_home)
+        yield send(homes[differs], at_home)
 
 
 def _answered(trie: Trie, layout: Layout, requests: np.ndarray) -> np.ndarray:
     """A document and its ``_SUMS`` for each run of requests that come from it."""
-    (ids, variants, parts), grams = requests[:3], requests[3:]
-    counts, costs, corrections = trie.look_up(grams, parts & _FOR_WORD > 0)
+    documents, marked = requests[: -layout.order], requests[-layout.order :]
+    grams, once = np.maximum(marked, ~marked), marked[0] >= 0
+    counts, costs, corrections = trie.look_up(grams, marked[-1] >= 0)
     base_costs = np.rint(np.log10((counts + 0.5) / layout.mass) * -_BASE_STEPS).astype(np.int64)
-    once = parts & _FOR_CONTEXT
     terms = [once * each for each in (grams[0] == BOUNDARY, 1, counts > 0, base_costs, costs)]
     terms[-1] += corrections
-    starts = run_bounds(ids, variants)[:-1]
-    return np.array([ids[starts], variants[starts], *[np.add.reduceat(t, starts) for t in terms]])
+    starts = run_bounds(*documents)[:-1]
+    return np.array([*documents.take(starts, axis=1), *[np.add.reduceat(t, starts) for t in terms]])
 
 
 def _answers(
@@ -94,11 +96,11 @@ def _answers(
     """Parcels of partial sums, addressed by document, from requests that are sorted by shard."""
 
     def answered() -> Iterator[np.ndarray]:
-        for shard, requests in opened_by_shard(batches, _REQUESTS_AT_ONCE):
+        for shard, requests in opened_by_shard(batches):
             trie = Trie(shard_uri(uri, shard), shared.value)
             yield from (_answered(trie, shared.value, some) for some in requests)
 
-    return (send_by_hash(sums[: len(_DOCUMENT)], partitions, sums) for sums in in_bulk(answered()))
+    return (send_by_hash(sums[: -len(_SUMS)], partitions, sums) for sums in in_bulk(answered()))
 
 
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -116,6 +118,8 @@ class NgramModel:
     def __init__(self, spark: SparkSession, path: str):
         self._uri = Folder(spark, path).uri()
         stored = map_arrays(f"{self._uri}/layout.arrow")
+        if "word_hashes" not in stored:
+            raise ValueError(f"the model in {path} hashes words another way; fit it again")
         self.layout = Layout(*stored.pop("sizes").tolist(), **stored)
 
     @classmethod
@@ -153,17 +157,18 @@ class NgramModel:
         vocabulary.discard()
         # Written last, so that a stopped run leaves no model that could be opened.
         *sizes, hashes, counts = (getattr(layout, field.name) for field in fields(layout))
-        arrays = {"sizes": np.array(sizes), "ranked_hashes": hashes, "ranked_counts": counts}
+        arrays = {"sizes": np.array(sizes), "word_hashes": hashes, "ranked_counts": counts}
         save_arrays(f"{folder.uri()}/layout.arrow", arrays)
         return cls(spark, folder.path)
 
     def _sums(self, rows: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
-        """Each ``_DOCUMENT`` among the rows, with its ``_SUMS``."""
+        """Each document, named by the columns beside ``text``, with its ``_SUMS``."""
+        document = rows.drop("text").columns
         requests = sorted_by_shard(map_batches(rows, PARCELS, partial(_requests, layout)))
         answer = partial(_answers, self._uri, layout, shuffle_partitions(rows.sparkSession))
         answers = sorted_by_shard(map_batches(requests, PARCELS, answer))
-        columns = ", ".join(f"{name} bigint" for name in _DOCUMENT + _SUMS)
-        sums = map_batches(answers, columns, _partial_sums).groupBy(_DOCUMENT)
+        columns = ", ".join(f"{name} bigint" for name in document + _SUMS)
+        sums = map_batches(answers, columns, _partial_sums).groupBy(document)
         return sums.agg(*[F.sum(name).alias(name) for name in _SUMS])
 
     def score(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,13 +183,15 @@ class NgramModel:
             whole_text(text).alias("text"),
         )
         # Rows that share a key are told apart by their text. Equal ones share their sums evenly.
-        repeated = store(rows.groupBy("id").count().where("count > 1"))
-        variant = F.when(F.col("count").isNull(), 0).otherwise(F.xxhash64("text")).alias("variant")
-        rows = lookup(rows, repeated, ["id"]).select("id", variant, "text")
+        repeated = ScratchTable(rows.groupBy("id").count().where("count > 1"), keys=F.count("*"))
+        if repeated.totals["keys"]:
+            variant = F.when(F.isnull("count"), 0).otherwise(F.xxhash64("text")).alias("variant")
+            rows = lookup(rows, repeated.rows, ["id"]).select("id", variant, "text")
+        document = rows.drop("text").columns
 
         layout = docs.sparkSession.sparkContext.broadcast(self.layout)
         count = LOTS if estimated_bytes(docs) > ONE_LOT_BYTES else 1
-        lots = [rows.where(F.pmod(F.xxhash64(*_DOCUMENT), count) == lot) for lot in range(count)]
+        lots = [rows.where(F.pmod(F.xxhash64(*document), count) == lot) for lot in range(count)]
         with changed_settings(docs.sparkSession, _FREE_SHUFFLES_EARLY):
             earlier = [store(self._sums(lot, layout)) for lot in lots[:-1]]
         sums = union_all([*earlier, self._sums(lots[-1], layout)])

@@ -15,17 +15,18 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 
-from rollbook.llm.arrays import bounds_of, ranges, row_numbers, scrambled
+from rollbook.llm.arrays import bounds_of, byte_hashes, scrambled
 from rollbook.llm.tasks import gathered
-from rollbook.llm.words import split_on_white_space
 
 # The id of the symbol that stands before the first word of a text and after the last.
 BOUNDARY = 0
 
 BLOCK_BYTES = 4 * 2**20
 
+# So much text is cut into words at a time, which keeps the arrays in the processor's cache.
+_SLICE_BYTES = 2**17
+
 # Ids from here on are hashes, and those below are ranks.
 FIRST_HASH = 1 << 62
 
@@ -35,13 +36,21 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return map(pa.concat_batches, gathered(batches, lambda batch: batch.nbytes, BLOCK_BYTES))
 
 
-def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, every word's place among them, and the texts' bounds."""
-    words, bounds = split_on_white_space(texts)
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return (hashes >> np.uint64(2)).astype(np.int64) | FIRST_HASH, coded.indices.to_numpy(), bounds
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    joined = b" ".join([b"", *texts, b" " * 7]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    hashes = (byte_hashes(joined, starts, lengths) >> np.uint64(2)).view(np.int64) | FIRST_HASH
+    return hashes, np.diff(np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts])))
+
+
+def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word between ASCII white space, A-Z in lower case, and the texts' bounds."""
+    slices = list(gathered(texts.cast(pa.binary()).to_pylist(), len, _SLICE_BYTES))
+    hashes, counts = zip(*map(_word_hashes, slices or [[]]))
+    return np.concatenate(hashes), bounds_of(np.concatenate(counts))
 
 
 @dataclass(frozen=True)
@@ -53,7 +62,7 @@ class Layout:
     spread_from: int  # the count from which a ranked word is spread
     tokens: int  # in the training texts, their ends included
     types: int  # the distinct ones among those
-    ranked_hashes: np.ndarray  # the boundary and then the commonest words; their number is bounded
+    word_hashes: np.ndarray  # the boundary and then the commonest words; their number is bounded
     ranked_counts: np.ndarray
 
     @property
@@ -68,7 +77,7 @@ class Layout:
 
     @cached_property
     def _ranks(self) -> pd.Index:
-        return pd.Index(self.ranked_hashes)
+        return pd.Index(self.word_hashes)
 
     @cached_property
     def _stretches(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +89,17 @@ class Layout:
         spread = np.where(self.ranked_counts >= self.spread_from, self.ranked_counts, 0)
         return bounds_of(self.ranked_counts) * scale, np.append(spread, 0) * scale
 
+    @cached_property
+    def _spread(self) -> np.ndarray:
+        """By rank, whether a word is spread. A last entry stands for all the rarer ones."""
+        return np.append(np.trim_zeros(self._stretches[1] > 0, "b"), False)
+
+    @cached_property
+    def _only_shards(self) -> np.ndarray:
+        """By rank, a word's one shard, or -1 if it is spread; and a last -1 for hashed words."""
+        starts, lengths = self._stretches
+        return np.append(np.where(lengths > 0, -1, starts)[:-1], -1).astype(np.int32)
+
     def is_ranked(self, words: np.ndarray) -> np.ndarray:
         """Whether each id is a rank."""
         return words < FIRST_HASH
@@ -90,7 +110,7 @@ class Layout:
 
     def is_spread(self, words: np.ndarray) -> np.ndarray:
         """Whether what follows each word may lie in several shards."""
-        return self._stretches[1].take(words, mode="clip") > 0
+        return self._spread.take(words, mode="clip")
 
     def spread_over(self, shard: int) -> np.ndarray:
         """The spread words that reach into a shard."""
@@ -99,10 +119,14 @@ class Layout:
 
     def shard_of(self, latest: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The shard for a context's latest word and the word that decides if that is spread."""
+        shards = self._only_shards.take(latest, mode="clip")
+        drawn = np.flatnonzero(shards < 0)
+        latest, others = latest[drawn], others[drawn]
         starts, lengths = (each.take(latest, mode="clip") for each in self._stretches)
         ranked = self.is_ranked(latest)
         shares = (scrambled(np.where(ranked, others, latest)) >> np.uint64(32)) / 2**32
-        return np.where(ranked, starts + lengths * shares, shares * self.shards).astype(np.int32)
+        shards[drawn] = np.where(ranked, starts + lengths * shares, shares * self.shards)
+        return shards
 
     def home_of(self, contexts: np.ndarray) -> np.ndarray:
         """The shard that is certain to know a context, whichever words followed it."""
@@ -110,16 +134,17 @@ class Layout:
         return self.shard_of(contexts[0], earlier)
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at each text's end, and the text it is from."""
-        hashes, numbers, bounds = tokenise(texts)
+        """The n-gram that ends at each word and at each text's end, and how many a text has."""
+        hashes, bounds = tokenise(texts)
         ranks = self._ranks.get_indexer(hashes)
-        lengths, padding = np.diff(bounds), self.order - 1
-        firsts = bounds_of(lengths + padding) + padding
-        line = np.full(firsts[-1], BOUNDARY)
-        line[ranges(firsts[:-1], lengths)] = np.where(ranks >= 0, ranks, hashes)[numbers]
-        ends = ranges(firsts[:-1], lengths + 1)
-        grams = np.array([line[ends - back] for back in (*range(1, self.order), 0)])
-        return grams, row_numbers(bounds_of(lengths + 1))
+        np.copyto(hashes, ranks, where=ranks >= 0)
+        counts = np.diff(bounds) + 1
+        grams, firsts = np.empty((self.order, counts.sum()), np.int64), bounds_of(counts)[:-1]
+        grams[-1] = np.insert(hashes, bounds[1:], BOUNDARY)
+        for back in range(self.order - 1):
+            grams[back, 1:] = grams[back - 1, :-1]
+            grams[back, firsts] = BOUNDARY
+        return grams, counts
 
 
 def summed(matrix: np.ndarray, sums: int = 1) -> np.ndarray:

@@ -79,7 +79,8 @@ class Level:
     ) -> dict[str, np.ndarray]:
         """The arrays of a level whose nodes are sorted by parent and word."""
         pointers = bounds_of(np.bincount(parents, minlength=parent_count))
-        gaps = np.where(np.diff(parents, prepend=-1) > 0, words + 1, np.diff(words, prepend=0))
+        gaps = words + 1
+        gaps[1:] -= gaps[:-1] * (parents[1:] == parents[:-1])
         return {
             f"{name}.pointers": EliasFano.of(pointers).words,
             f"{name}.labels": EliasFano.of(bounds_of(gaps)).words,
@@ -99,11 +100,12 @@ class Level:
     def _search(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """``children`` for ascending parents, whose ranges are each read once."""
         runs = run_bounds(parents)
-        starts, ends = self._pointers[parents[runs[:-1]]], self._pointers[parents[runs[:-1]] + 1]
+        distinct = parents.take(runs[:-1])
+        starts, ends = self._pointers[distinct], self._pointers[distinct + 1]
         # The labels are led by a zero, so the one at ``start`` is the last of the range before.
         starts, ends, before = np.repeat([starts, ends, self._labels[starts]], np.diff(runs), 1)
         places = self._labels.find(before + words + 1)
-        return np.where((places > starts) & (places <= ends), places - 1, -1)
+        return places * ((places > starts) & (places <= ends)) - 1
 
     def places(self, parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Each node's place among the children of its parent."""
@@ -112,13 +114,14 @@ class Level:
 
 @dataclass
 class _Depth:
-    """The contexts of one length and their next words. Keys are ``parent * width + word``."""
+    """The contexts of one length and their next words. Keys are ``parent << bits | word``."""
 
     context_keys: np.ndarray
     context_of: np.ndarray  # for each column given
     next_keys: np.ndarray
     next_of: np.ndarray  # for each n-gram given
-    counts: np.ndarray | None = None  # by next word
+    examples: np.ndarray | None = None  # by next word: one of those n-grams,
+    counts: np.ndarray | None = None  # and its count
     totals: np.ndarray | None = None  # by context: the sum of these counts,
     types: np.ndarray | None = None  # and how many they are
 
@@ -127,27 +130,28 @@ class CountedTrie:
     """N-grams, maybe repeated, with counts, and further contexts that have no next word here."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, contexts: np.ndarray):
-        columns = np.hstack([grams, np.pad(contexts, [(0, 1), (0, 0)])])
-        numbers, self.words = pd.factorize(columns.ravel(), sort=True)
-        numbers = numbers.astype(np.int32).reshape(columns.shape)
-        del columns
-        self.width = max(len(self.words), 1)
+        self.words, numbers = _numbered(np.hstack([grams, np.pad(contexts, [(0, 1), (0, 0)])]))
+        self.bits = len(self.words).bit_length()
         self.depths: list[_Depth] = []
         keys, nodes = np.arange(len(self.words)), numbers[0].astype(np.int64)
         for depth, earlier in enumerate(numbers[:-1]):
             if depth:
-                keys, nodes = distinct_and_places(nodes * self.width + earlier)
-            pairs = (nodes * self.width + numbers[-1])[: len(counts)]
+                keys, nodes = distinct_and_places(nodes << self.bits | earlier)
+            pairs = (nodes << self.bits | numbers[-1])[: len(counts)]
             self.depths.append(_Depth(keys, nodes, *distinct_and_places(pairs)))
 
         # Below the highest order, a word counts once for each longer context it followed.
-        examples = np.arange(len(counts))
+        examples = slice(None)
         for level in reversed(self.depths):
+            level.examples = _examples(level.next_of, len(level.next_keys))
             level.counts = np.bincount(level.next_of[examples], counts, len(level.next_keys))
-            parents = level.next_keys // self.width
+            parents = level.next_keys >> self.bits
             level.totals = np.bincount(parents, level.counts, len(level.context_keys))
             level.types = np.bincount(parents, minlength=len(level.context_keys))
-            examples, counts = _examples(level.next_of, len(level.next_keys)), None
+            examples, counts = level.examples, None
+
+    def _parents_and_words(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return keys >> self.bits, keys & ((1 << self.bits) - 1)
 
     def encode(
         self, word_counts: np.ndarray, mass: float, discount: float
@@ -159,30 +163,48 @@ class CountedTrie:
             "hashes": EliasFano.of(self.words[ranked:] - FIRST_HASH).words,
             "hashed_counts": PackedInts.of(word_counts[ranked:]).words,
         }
-        # By n-gram: its word's probability and label after the context that is one word shorter.
-        labels = self.depths[0].next_keys[self.depths[0].next_of] % self.width
-        chances = (word_counts[labels] + 0.5) / mass
+        # By node of the order below: its word's probability, and its place among its siblings.
+        chances, places = (word_counts + 0.5) / mass, np.arange(len(self.words))
         for depth, level in enumerate(self.depths):
             totals = np.maximum(level.totals, 1)
             backoffs = np.where(level.types > 0, discount * level.types / totals, 1)
+            parents, shorter = self._parents_and_words(level.next_keys)
             if depth:
-                above = len(self.depths[depth - 1].context_keys)
-                links = np.divmod(level.context_keys, self.width)
-                arrays |= Level.encode(f"context{depth}", above, *links, costs_of(backoffs))
+                above = self.depths[depth - 1]
+                links = *self._parents_and_words(level.context_keys), costs_of(backoffs)
+                arrays |= Level.encode(f"context{depth}", len(above.context_keys), *links)
+                shorter = above.next_of[level.examples]
             else:
                 arrays["backoffs"] = PackedInts.of(costs_of(backoffs)).words
-            parents = level.next_keys // self.width
-            examples = _examples(level.next_of, len(parents))
             own_shares = (level.counts - discount) / totals[parents]
-            chances = own_shares + backoffs[parents] * chances[examples]
+            chances = own_shares + backoffs[parents] * chances[shorter]
             arrays |= Level.encode(
-                f"next{depth}", len(totals), parents, labels[examples], costs_of(chances)
+                f"next{depth}", len(totals), parents, places[shorter], costs_of(chances)
             )
-            places = np.arange(len(parents)) - bounds_of(np.bincount(parents))[parents]
-            chances, labels = chances[level.next_of], places[level.next_of]
+            if level is not self.depths[-1]:
+                places = np.arange(len(parents)) - bounds_of(np.bincount(parents))[parents]
         return arrays
 
 
+def _places_by_rank(ranks: np.ndarray) -> np.ndarray:
+    """By rank, its place among these or -1. A last -1 stands for all higher ids."""
+    places = np.full(ranks.max(initial=0) + 2, -1, np.int32)
+    places[ranks] = np.arange(len(ranks))
+    return places
+
+
+def _numbered(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, ascending, and each one's place there. Only the hashes need sorting."""
+    is_hashed = words >= FIRST_HASH
+    used = np.zeros(words.max(initial=0, where=~is_hashed) + 2, bool)
+    used.put(words, True, mode="clip")
+    ranks, hashed = np.flatnonzero(used[:-1]), np.flatnonzero(is_hashed)
+    numbers = _places_by_rank(ranks).take(words, mode="clip")
+    places, hashes = pd.factorize(words.take(hashed), sort=True)
+    numbers.put(hashed, places + len(ranks))
+    return np.concatenate([ranks, hashes]), numbers
+
+
 def _examples(nodes: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` nodes, one place at which it occurs."""
     places = np.empty(count, np.int64)
@@ -209,21 +231,25 @@ class Trie:
     """
 
     def __init__(self, uri: str, layout: Layout):
-        arrays, self._layout = map_arrays(uri), layout
+        arrays = map_arrays(uri)
         self._ranks, self._hashes = EliasFano(arrays["ranks"]), EliasFano(arrays["hashes"])
-        self._hashed_counts = PackedInts(arrays["hashed_counts"])
+        ranks = self._ranks[np.arange(len(self._ranks))]
+        self._ranked_roots = _places_by_rank(ranks)
+        # By root, and last for an unknown word: its count, and its cost without any context.
+        hashed_counts = PackedInts(arrays["hashed_counts"])[np.arange(len(self._hashes))]
+        self._counts = np.concatenate([layout.counts_of(ranks), hashed_counts, [0]])
+        self._alone = costs_of((self._counts + 0.5) / layout.mass)
         self._backoffs = PackedInts(arrays["backoffs"])
         self._contexts = [Level(arrays, f"context{depth}") for depth in range(1, layout.order - 1)]
         self._next = [Level(arrays, f"next{depth}") for depth in range(layout.order - 1)]
 
-    def _roots(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's root, or -1, and its count."""
-        roots, counts = self._ranks.find(words), self._layout.counts_of(words)
+    def _roots(self, words: np.ndarray) -> np.ndarray:
+        """Each word's root, or -1."""
+        roots = self._ranked_roots.take(words, mode="clip").astype(np.int64)
         hashed = np.flatnonzero(words >= FIRST_HASH)
-        places = self._hashes.find(words[hashed] - FIRST_HASH)
-        roots[hashed] = np.where(places >= 0, places + len(self._ranks), -1)
-        counts[hashed] = _at(self._hashed_counts, places)
-        return roots, counts
+        places = self._hashes.find(words.take(hashed) - FIRST_HASH)
+        roots.put(hashed, np.where(places >= 0, places + len(self._ranks), -1))
+        return roots
 
     def look_up(self, grams: np.ndarray, with_word: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each n-gram: the count of its context's latest word, and the two parts of its cost.
@@ -231,24 +257,23 @@ class Trie:
         The first part charges for that latest word, not for the next one. Over a text this comes
         to the same, as one symbol marks both its ends. The second is 0 unless ``with_word``.
         """
-        numbers, distinct = pd.factorize(grams.ravel())
-        numbers, (roots, counts) = numbers.reshape(grams.shape), self._roots(distinct)
-        alone = costs_of((counts + 0.5) / self._layout.mass)
-
-        nodes, backoffs = roots[numbers[0]], _at(self._backoffs, roots)[numbers[0]]
+        roots = self._roots(grams)
+        nodes, backoffs = roots[0], _at(self._backoffs, roots[0])
         corrections, seen = np.zeros(len(nodes), np.int64), np.flatnonzero(with_word)
-        labels = roots[numbers[-1][seen]]
+        labels, alone = roots[-1][seen], self._alone.take(roots[-1])
         for depth, level in enumerate(self._next):
             if depth:
-                nodes = self._contexts[depth - 1].children(nodes, roots[numbers[depth]])
+                nodes = self._contexts[depth - 1].children(nodes, roots[depth])
                 backoffs += _at(self._contexts[depth - 1].costs, nodes)
             children = level.children(nodes[seen], labels)
-            seen, children = seen[children >= 0], children[children >= 0]
-            corrections[seen] = level.costs[children] - backoffs[seen] - alone[numbers[-1][seen]]
-            labels = level.places(nodes[seen], children)
-        return counts[numbers[0]], alone[numbers[0]] + backoffs, corrections
+            found = np.flatnonzero(children >= 0)
+            seen, children = seen[found], children[found]
+            corrections[seen] = level.costs[children] - backoffs[seen] - alone[seen]
+            if level is not self._next[-1]:
+                labels = level.places(nodes[seen], children)
+        return self._counts.take(roots[0]), self._alone.take(roots[0]) + backoffs, corrections
 
 
 def _at(values: PackedInts, nodes: np.ndarray) -> np.ndarray:
     """The values of the nodes, with 0 for -1."""
-    return np.where(nodes >= 0, values[np.maximum(nodes, 0)], 0)
+    return values[np.maximum(nodes, 0)] * (nodes >= 0)

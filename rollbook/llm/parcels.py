@@ -28,9 +28,11 @@ def send(shards: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
     # Given any other layout, ``take`` would copy the whole matrix for each parcel.
     matrix = np.ascontiguousarray(matrix)
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    bounds = run_bounds(shards[order], np.arange(len(order)) // _PARCEL_COLUMNS)
-    parts = [matrix.take(order[start:end], axis=1).ravel() for start, end in pairwise(bounds)]
-    values = np.concatenate([np.zeros(0, np.int64), *parts])
+    bounds = np.union1d(run_bounds(shards.take(order)), np.arange(0, len(order), _PARCEL_COLUMNS))
+    values = np.empty(matrix.size, np.int64)
+    for start, end in pairwise(bounds.tolist()):
+        parcel = values[start * len(matrix) : end * len(matrix)].reshape(len(matrix), -1)
+        matrix.take(order[start:end], axis=1, out=parcel, mode="clip")
     rows = as_lists(bounds_of(np.repeat(np.diff(bounds), len(matrix))), values)
     return [
         pa.array(shards[order[bounds[:-1]]], pa.int32()),
@@ -62,10 +64,8 @@ def sorted_by_shard(parcels: DataFrame) -> DataFrame:
     return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
 
 
-def opened_by_shard(
-    batches: Iterable[pa.RecordBatch], columns: int = BULK_COLUMNS
-) -> Iterator[tuple[int, Iterator]]:
+def opened_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
     """Each shard among a task's sorted parcels, with its matrices ``in_bulk``."""
     rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
     for shard, own in groupby(rows, key=lambda row: row[0]):
-        yield shard, in_bulk((_as_matrix(parcel) for _, parcel in own), columns)
+        yield shard, in_bulk(_as_matrix(parcel) for _, parcel in own)

@@ -6,6 +6,9 @@ from functools import cached_property
 
 import numpy as np
 
+# A search skips ahead in strides of so many values, and then bisects one stride.
+_STRIDE = 4
+
 
 class PackedInts:
     """Non-negative integers of one bit width, in 64-bit words after their count and that width."""
@@ -28,17 +31,21 @@ class PackedInts:
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bits = places.astype(np.int64, copy=False) * self.width
-        firsts, shifts = bits >> 6, (bits & 63).view(np.uint64)
-        values = self.words[2:].take(firsts) >> shifts
-        values |= self.words[3:].take(firsts) << (np.uint64(64) - shifts)
-        return values.view(np.int64) & ((1 << self.width) - 1)
+        firsts, shifts = bits >> 6, bits.view(np.uint64)
+        values, rests = self.words[2:].take(firsts), self.words[3:].take(firsts)
+        shifts &= np.uint64(63)
+        values >>= shifts
+        rests <<= np.subtract(np.uint64(64), shifts, out=shifts)
+        values |= rests
+        values &= np.uint64((1 << self.width) - 1)
+        return values.view(np.int64)
 
 
 class EliasFano:
     """A sequence that never descends, in about ``2 + log2(largest / length)`` bits per value.
 
     The low bits of each value are packed. The rest, its bucket, is kept in unary: a one for each
-    value, and a zero to end each bucket. The directories that find the n-th one or zero are not
+    value, and a zero to end each bucket. The directories of the ones and of the strides are not
     stored; they are built when first needed and live only as long as this object.
     """
 
@@ -60,39 +67,30 @@ class EliasFano:
     def __len__(self) -> int:
         return self._lows.length
 
-    def _others_before(self, bit: int) -> np.ndarray:
-        places = np.flatnonzero(np.unpackbits(self._unary if bit else ~self._unary).view(bool))
-        places -= np.arange(len(places))
-        return places
-
     @cached_property
-    def _bucket_of(self) -> np.ndarray:
-        return self._others_before(1)
+    def _ones(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self._unary).view(bool))
 
     @cached_property
-    def _bucket_bounds(self) -> np.ndarray:
-        """They end with an empty bucket, which serves for all targets beyond the last value."""
-        return np.concatenate([[0], self._others_before(0)])
+    def _stride_ends(self) -> np.ndarray:
+        return self[np.arange(_STRIDE - 1, len(self), _STRIDE)]
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._bucket_of[places] << self._lows.width | self._lows[places]
+        values = self._ones.take(places)
+        values -= places
+        if self._lows.width:
+            values <<= self._lows.width
+            values |= self._lows[places]
+        return values
 
     def successors(self, targets: np.ndarray) -> np.ndarray:
         """The place of the first value that is not below each target, or else the length."""
-        buckets = np.minimum(targets >> self._lows.width, len(self._bucket_bounds) - 2)
-        places, ends = self._bucket_bounds[buckets], self._bucket_bounds[buckets + 1]
-        lows = targets & ((1 << self._lows.width) - 1)
-        # Each bucket is bisected only as often as its own size needs, so the largest go first.
-        rounds = np.frexp(ends - places)[1].astype(np.int8)
-        order = np.argsort(-rounds, kind="stable")
-        starts, ends, lows = places[order], ends[order], lows[order]
-        needing = np.cumsum(np.bincount(rounds)[::-1])[:-1]
-        for power, count in zip(reversed(range(len(needing))), needing):
-            ahead = np.minimum(starts[:count] + (1 << power), ends[:count])
-            below = self._lows[ahead - 1] < lows[:count]
-            starts[:count] += (ahead - starts[:count]) * below
-        places[order] = starts
-        return places
+        # Strides are as short among crowded values as elsewhere, which buckets are not.
+        places, step = np.searchsorted(self._stride_ends, targets) * _STRIDE, _STRIDE // 2
+        while step and len(self):
+            places += (self[np.minimum(places + (step - 1), len(self) - 1)] < targets) * step
+            step //= 2
+        return np.minimum(places, len(self))
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The first place of each target, or -1 if it is not in the sequence."""

@@ -9,6 +9,7 @@ from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,8 +18,10 @@ from rollbook.llm import ngram_model, queries
 from rollbook.llm.arrays import distinct_and_places
 from rollbook.llm.corpus import read_table
 from rollbook.llm.ngram_model import DISCOUNT, NgramModel
-from rollbook.llm.ngram_trie import STEPS_PER_DECADE
-from rollbook.llm.succinct import EliasFano
+from rollbook.llm.ngram_shards import tokenise
+from rollbook.llm.ngram_trie import STEPS_PER_DECADE, save_arrays
+from rollbook.llm.parcels import opened
+from rollbook.llm.succinct import EliasFano, PackedInts
 from tests.comparing import rows_of
 from tests.llm.odd_rows import ODD_ROWS, in_order, texts_table
 from tests.volumes import shuffled_rows
@@ -152,3 +155,45 @@ def test_a_large_corpus_is_scored_in_lots_with_the_same_scores(spark, odd, monke
     in_lots = model.score(docs)
     assert rows_of(in_lots) == rows_of(at_once)
     assert 0 < shuffled_rows(in_lots, "variant") < 0.7 * shuffled_rows(at_once, "variant")
+
+
+def test_a_search_among_crowded_values_reads_few_of_them(monkeypatch):
+    crowded, reads, read = np.arange(4096), [], PackedInts.__getitem__
+    sequence = EliasFano.of(np.append(crowded, 2**40))
+
+    def counted(self, places):
+        reads.append(len(places))
+        return read(self, places)
+
+    monkeypatch.setattr(PackedInts, "__getitem__", counted)
+    assert sequence.successors(crowded).tolist() == crowded.tolist()
+    assert sum(reads) < 3 * len(crowded)
+
+
+def test_words_hash_alike_only_if_they_are_equal():
+    # Made-up words that differ only in zero bytes, in length or in the order of their pieces.
+    random = Random(0)
+    pieces = ["a", "A", "\0", "\0" * 8, "abcdefgh", "12345678", "É", "é", "\x08", "\x0e", "\xa0"]
+    pieces += [" ", "\t", "\x0b\r"]
+    texts = ["".join(random.choices(pieces, k=random.randint(0, 60))) for _ in range(5000)]
+    words = [re.findall(rb"[^\x20\x09-\x0d]+", text.encode().lower()) for text in texts]
+    hashes, bounds = tokenise(pa.array(texts))
+    assert np.diff(bounds).tolist() == list(map(len, words))
+    pairs = set(zip((word for each in words for word in each), hashes.tolist(), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
+
+
+def test_a_request_is_only_a_key_and_an_ngram_if_no_key_repeats(spark):
+    docs = texts_table(spark, ["a b c", "b c"])
+    model = NgramModel.fit(docs)
+    assert shuffled_rows(model.score(docs), "variant") == 0
+    batch = pa.record_batch({"id": [7], "text": ["a b"]})
+    sent = next(ngram_model._requests(spark.sparkContext.broadcast(model.layout), iter([batch])))
+    assert [each.shape for each in opened(pa.table(sent, ["shard", "parcel"]))] == [(4, 3)]
+
+
+def test_a_model_with_other_word_hashes_is_refused(spark, tmp_path):
+    arrays = dict.fromkeys(["sizes", "ranked_hashes", "ranked_counts"], np.ones(5, np.int64))
+    save_arrays((tmp_path / "layout.arrow").as_uri(), arrays)
+    with pytest.raises(ValueError, match="fit it again"):
+        NgramModel(spark, str(tmp_path))
